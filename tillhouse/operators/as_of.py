@@ -1,0 +1,29 @@
+"""Looking up what was true of a key on a given day."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import spread_join, union_all
+
+
+def as_of_day(rows: DataFrame, timeline: DataFrame, key: str, day: str, output: str) -> DataFrame:
+    """Add to each row, as struct ``output``, the latest ``timeline`` entry of its key on or before its day.
+
+    ``timeline`` has the columns ``key`` and ``day``, at most one row for each pair of them, and any
+    further columns. The struct is null if there is no such entry, or the row lacks its key or day.
+
+    Only the distinct days of a key are merged with its timeline, so the calendar bounds the window
+    however many rows the key has. ``rows`` are read more than once; pass a stored table.
+    """
+    entry = F.struct(*[name for name in timeline.columns if name != key])
+    entries = timeline.select(key, day, entry.alias(output), F.lit(False).alias("_asked"))
+    questions = rows.select(key, day).distinct().withColumn("_asked", F.lit(True))
+    so_far = Window.partitionBy(key).orderBy(day, "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answers = (
+        union_all([entries, questions])
+        .dropna(subset=[key, day])
+        .withColumn(output, F.last(output, ignorenulls=True).over(so_far))
+        .where("_asked")
+        .drop("_asked")
+    )
+    return spread_join(rows, answers, [key, day])

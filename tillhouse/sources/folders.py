@@ -1,0 +1,67 @@
+"""The few file operations the jobs need, on whichever file system Spark reads (HDFS, object store, local)."""
+
+import json
+import uuid
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder that every executor can reach. ``folder / "name"`` is a folder inside it."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def create(self) -> Self:
+        """Make the folder and its parents, if they are not there yet."""
+        self._file_system.mkdirs(self._hadoop_path)
+        return self
+
+    def absolute(self) -> Self:
+        """The same folder under its full address, scheme included."""
+        return type(self)(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that are not hidden; none if the folder is missing."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def move_to(self, target: Self) -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def write_note(self, name: str, content: dict) -> None:
+        """Add a small JSON file, which appears whole or not at all."""
+        draft = self / f".{name}.{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._hadoop_path)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
+    def read_note(self, name: str) -> dict:
+        stream = self._file_system.open((self / name)._hadoop_path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    @property
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

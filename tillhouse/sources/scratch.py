@@ -1,0 +1,43 @@
+"""Working space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.folders import Folder
+
+_choosing_root = threading.Lock()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder in the shared working space, grouped under the application's id."""
+    return _root(spark) / spark.sparkContext.applicationId / f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into Parquet in the shared working space, and read them back.
+
+    This cuts lineage in a way that survives lost executors. It also lets later steps prune columns
+    and lets Spark choose joins from the true size of the data.
+    """
+    path = scratch_folder(rows.sparkSession, "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _root(spark: SparkSession) -> Folder:
+    context = spark.sparkContext
+    with _choosing_root:
+        named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if named:
+            return Folder(spark, named)
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        own = tempfile.mkdtemp(prefix="tillhouse-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
+        return Folder(spark, context.getCheckpointDir())

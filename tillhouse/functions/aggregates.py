@@ -24,3 +24,11 @@ def count_each(conditions: Mapping[str, Column]) -> list[Column]:
 def commonest(value: Column, count: Column) -> Column:
     """Over rows that each give a value and its count, the commonest non-null value; ties go to the smallest."""
     return F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), value.alias("value"))))["value"]
+
+
+def distinct_sketch(column: str) -> Column:
+    """A mergeable HyperLogLog sketch of the column's non-null values: 16 KB at most, 0.8% standard error.
+
+    Values are hashed first because the sketch itself passes over empty text.
+    """
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), 14)

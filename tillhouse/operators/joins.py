@@ -47,6 +47,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def stack(column: str, /, **tables: DataFrame) -> DataFrame:
+    """The rows of all tables, led by a ``column`` that names the table each came from."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects ``rows`` to have."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

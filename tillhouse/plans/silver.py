@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import keep_first, key_counts
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import stack
 from tillhouse.rules import CUSTOMERS, ORDERS, Rules
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -56,7 +56,5 @@ def duplicate_check(bronze: DataFrame, rules: Rules) -> DataFrame:
     Which version of an id survives makes no difference to the counts, so only the id column is read.
     """
     ids = rules.prepare(bronze).select(rules.key)
-    stages = {"before": ids, "after": keep_first(ids, [rules.key], [F.col(rules.key)])}
-    return union_all(
-        key_counts(rows, rules.key).select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items()
-    )
+    kept = keep_first(ids, [rules.key], [F.col(rules.key)])
+    return stack("stage", before=key_counts(ids, rules.key), after=key_counts(kept, rules.key))

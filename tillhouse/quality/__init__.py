@@ -1,0 +1 @@
+"""Data quality: what cleaning drops and why, what is wrong with the files, and whether the layers balance."""

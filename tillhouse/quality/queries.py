@@ -1,0 +1,159 @@
+"""The quality checks as ready-made queries over a dataset folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.operators.joins import stack
+from tillhouse.plans import gold, silver
+from tillhouse.quality import customers, estimates, files, orders, profile, quarantine
+from tillhouse.quality.reconciliation import reconcile
+from tillhouse.rules import CUSTOMERS, ORDERS
+from tillhouse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
+from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.warehouse import Warehouse
+
+
+def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every order row that cleaning drops, with the reason."""
+    return quarantine.quarantine_orders(Warehouse.temporary(spark), Dataset(spark, data_dir).landed_orders)
+
+
+def customers_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every customer row that cleaning drops, with the reason and whether it could restore its customer."""
+    return quarantine.quarantine_customers(Warehouse.temporary(spark), Dataset(spark, data_dir).landed_customers)
+
+
+def load_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each order load and hold back those in which over a fifth of the rows share a fault."""
+    return quarantine.gate_loads(Warehouse.temporary(spark), Dataset(spark, data_dir).landed_orders)
+
+
+def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of both sets of files and infer each column's type from all its values."""
+    order_folder, customer_folder = Dataset(spark, data_dir).restore_files()
+    return stack(
+        "source",
+        orders=profile.inferred_types(read_csv(spark, order_folder, ORDER_FIELDS)),
+        customers=profile.inferred_types(read_csv(spark, customer_folder, CUSTOMER_FIELDS)),
+    )
+
+
+def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the CSV lines with broken quotes or the wrong number of fields."""
+    data = Dataset(spark, data_dir)
+    lines = stack(
+        "source",
+        orders=files.malformed_lines(data.order_file_lines),
+        customers=files.malformed_lines(data.customer_file_lines),
+    )
+    return Warehouse.temporary(spark).write("quarantine_csv_lines", lines)
+
+
+def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each delivered file for header drift, emptiness and having been sent before."""
+    data = Dataset(spark, data_dir)
+    return stack(
+        "source",
+        orders=files.audit_files(data.order_file_lines, ORDER_FIELDS),
+        customers=files.audit_files(data.customer_file_lines, CUSTOMER_FIELDS),
+    )
+
+
+def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order files by header name instead of position, keeping each row's file and line."""
+    rows = files.rows_by_header(Dataset(spark, data_dir).order_file_lines, ORDER_FIELDS)
+    return Warehouse.temporary(spark).write("bronze_orders_by_header", rows)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every raw column: nulls, blanks, padding, distinct values, length and commonest value."""
+    data = Dataset(spark, data_dir)
+    return stack(
+        "table_name",
+        landed_orders=profile.profile_columns(data.landed_orders, ORDER_FIELDS),
+        landed_customers=profile.profile_columns(data.landed_customers, CUSTOMER_FIELDS),
+    )
+
+
+def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distinct values of every raw column in one scan."""
+    data = Dataset(spark, data_dir)
+    return stack(
+        "table_name",
+        landed_orders=estimates.column_cardinality(data.landed_orders, ORDER_FIELDS),
+        landed_customers=estimates.column_cardinality(data.landed_customers, CUSTOMER_FIELDS),
+    )
+
+
+def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids and stores that stand on about one raw order in two hundred or more."""
+    return estimates.frequent_values(Dataset(spark, data_dir).landed_orders)
+
+
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every raw category spelling with the category it becomes, to show gaps in the mapping."""
+    return profile.category_spellings(Dataset(spark, data_dir).landed_orders)
+
+
+def top_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the twenty raw values that each cleaning rule most often cannot read."""
+    data = Dataset(spark, data_dir)
+    return profile.cleaning_losses(data.landed_orders, data.landed_customers)
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the values in the order feed have drifted from the loaded history."""
+    data = Dataset(spark, data_dir)
+    return profile.drift(data.landed_orders, data.order_feed)
+
+
+def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which repeated order ids hide real disagreements, and in which columns."""
+    return orders.duplicate_conflicts(Dataset(spark, data_dir).landed_orders)
+
+
+def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find orders that look entered twice under different ids."""
+    return orders.double_entries(ORDERS.clean(Dataset(spark, data_dir).landed_orders))
+
+
+def stated_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find orders whose total as the till states it disagrees with the recomputed one."""
+    return orders.total_mismatches(Dataset(spark, data_dir).landed_orders)
+
+
+def discount_mapping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how revenue would change if percentage discounts were read at face value."""
+    return orders.discount_impact(Dataset(spark, data_dir).landed_orders)
+
+
+def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag prices over three times above or below their product's median, such as a lost decimal point."""
+    return orders.price_outliers(ORDERS.clean(Dataset(spark, data_dir).landed_orders))
+
+
+def missing_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value orders without a readable price at their product's last known price."""
+    return orders.filled_prices(ORDERS.clean(Dataset(spark, data_dir).landed_orders))
+
+
+def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the buyer ids that find no clean customer, why, and with how much revenue."""
+    data = Dataset(spark, data_dir)
+    return customers.unmatched_buyers(
+        ORDERS.clean(data.landed_orders), CUSTOMERS.clean(data.landed_customers), data.landed_customers
+    )
+
+
+def customer_date_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find customers whose dates parse but cannot be true."""
+    data = Dataset(spark, data_dir)
+    return customers.date_violations(CUSTOMERS.clean(data.landed_customers), ORDERS.clean(data.landed_orders))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, then account for every order row and all revenue month by month."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    silver.publish_both(warehouse, data.landed_orders, data.landed_customers)
+    gold.publish_sales_fact(warehouse)
+    return reconcile(warehouse, data.landed_orders)

@@ -47,9 +47,12 @@ class Rules(ABC):
     def key(self) -> str:
         return self.fields[0]
 
+    def prepared_fields(self) -> list[Column]:
+        """The text fields in the form in which versions are compared and judged."""
+        return [F.col(name) for name in self.fields]
+
     def prepare(self, bronze: DataFrame) -> DataFrame:
-        """The bronze columns in the form in which versions are compared."""
-        return bronze.select(*self.fields, LOAD_TIME)
+        return bronze.select(*self.prepared_fields(), LOAD_TIME)
 
     def precedence(self) -> list[Column]:
         """The latest load first. Ties go to the smallest fields in column order, so the choice is repeatable."""
@@ -83,13 +86,13 @@ class Rules(ABC):
     def convert(self, prepared: DataFrame) -> DataFrame:
         """The same rows with cleaned values in place of ``converted_fields``, and any derived columns."""
 
-    def finish(self, chosen: DataFrame) -> DataFrame:
-        """The silver rows for prepared rows, each judged alone."""
-        return self.convert(chosen.where(self.accepts())).select(*self.silver_columns)
+    def finish(self, prepared: DataFrame, **extra: Column) -> DataFrame:
+        """The silver rows for prepared rows, each judged alone. ``extra`` columns are computed from the raw text."""
+        return self.convert(prepared.where(self.accepts()).withColumns(extra)).select(*self.silver_columns, *extra)
 
-    def clean(self, bronze: DataFrame) -> DataFrame:
-        """The silver table for a bronze table. Takes one shuffle."""
-        return self.finish(self.latest(bronze))
+    def clean(self, bronze: DataFrame, **extra: Column) -> DataFrame:
+        """The silver table for a bronze table, in one shuffle. ``extra`` is as for :meth:`finish`."""
+        return self.finish(self.latest(bronze), **extra)
 
 
 @dataclass(frozen=True)
@@ -167,8 +170,8 @@ class CustomerRules(Rules):
     gender_codes: Mapping[str, str] = field(default_factory=GENDER_CODES.copy)
     statuses: Sequence[str] = STATUSES
 
-    def prepare(self, bronze: DataFrame) -> DataFrame:
-        return bronze.select(*[F.trim(name).alias(name) for name in self.fields], LOAD_TIME)
+    def prepared_fields(self) -> list[Column]:
+        return [F.trim(name).alias(name) for name in self.fields]
 
     def accepts(self) -> Column:
         return is_email(F.col("email"))

@@ -32,3 +32,8 @@ def distinct_sketch(column: str) -> Column:
     Values are hashed first because the sketch itself passes over empty text.
     """
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), 14)
+
+
+def comparable(amount: Column | str) -> Column:
+    """A sum of money at four decimals: exact for real totals, and free of the noise that would break ties at random."""
+    return F.round(amount, 4)

@@ -7,7 +7,7 @@ divides at most one group, so there are at most two such rows per slice and they
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
@@ -17,7 +17,7 @@ _SLICE = "_slice"
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column) -> DataFrame:
-    """Add ``before``, the weight of the key's earlier rows in ``order``, and ``total``, that of all its rows.
+    """Add each row's ``place`` among its key's rows, from 1, the weight ``before`` it, and the key's ``total`` weight.
 
     ``order`` should tell the rows of a key apart. Without ``keys`` the whole table is one group.
     """
@@ -26,27 +26,33 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
     piece = [*keys, _SLICE]
     sliced = _slices(rows.withColumn("_weight", weight), keys, order)
-    pieces = _of_divided_groups(sliced.groupBy(*piece).agg(F.sum("_weight").alias("_weight")), keys)
-    carried = pieces.select(
+    pieces = sliced.groupBy(*piece).agg(F.count("*").alias("_rows"), F.sum("_weight").alias("_weight"))
+    carried = _of_divided_groups(pieces, keys).select(
         *piece,
-        F.sum("_weight").over(_earlier_slices(keys)).alias("_earlier"),
+        F.sum("_rows").over(_earlier_slices(keys)).alias("_earlier_rows"),
+        F.sum("_weight").over(_earlier_slices(keys)).alias("_earlier_weight"),
         F.sum("_weight").over(Window.partitionBy(*keys)).alias("_total"),
     )
     local = Window.partitionBy(*piece).orderBy(*order)
-    summed = sliced.withColumns(
-        {
-            "before": F.sum("_weight").over(local.rowsBetween(Window.unboundedPreceding, -1)),
-            "total": F.sum("_weight").over(local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    before = F.coalesce(F.col("before") + F.col("_earlier"), "before", "_earlier", F.lit(0))
-    return (
-        null_safe_join(summed, F.broadcast(carried), piece)
-        .withColumns({"before": before, "total": F.coalesce("_total", "total")})
-        .select(*rows.columns, "before", "total")
+    within_slice = {
+        "place": F.row_number().over(local),
+        "before": F.sum("_weight").over(local.rowsBetween(Window.unboundedPreceding, -1)),
+        "total": F.sum("_weight").over(local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    zero = F.lit(0)
+    return null_safe_join(sliced.withColumns(within_slice), F.broadcast(carried), piece).select(
+        *rows.columns,
+        (F.col("place") + F.coalesce("_earlier_rows", zero)).alias("place"),
+        (F.coalesce("before", zero) + F.coalesce("_earlier_weight", zero)).alias("before"),
+        F.coalesce("_total", "total").alias("total"),
     )
 
 
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add each row's ``place`` among its key's rows in ``order``, from 1."""
+    return running_total(rows, keys, order, F.lit(1)).drop("before", "total")
+
+
 def values_at(
     rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
@@ -140,5 +146,5 @@ def _of_divided_groups(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pieces.withColumn("_pieces", F.count("*").over(Window.partitionBy(*keys))).where("_pieces > 1")
 
 
-def _earlier_slices(keys: Sequence[str]):
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

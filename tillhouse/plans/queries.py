@@ -37,7 +37,7 @@ def order_id_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer dimension from the stored silver customers."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.write("silver_customers", CUSTOMERS.clean(Dataset(spark, data_dir).landed_customers))
+    warehouse.write("silver_customers", Dataset(spark, data_dir).clean_customers())
     return gold.publish_customer_dimension(warehouse)
 
 
@@ -49,18 +49,18 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every clean order its buyer's attributes and its year, month and day."""
     data = Dataset(spark, data_dir)
-    return gold.enriched_sales(ORDERS.clean(data.landed_orders), CUSTOMERS.clean(data.landed_customers))
+    return gold.enriched_sales(data.clean_orders(), data.clean_customers())
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the product dimension, settling conflicting names and categories by majority."""
-    orders = ORDERS.clean(Dataset(spark, data_dir).landed_orders)
+    orders = Dataset(spark, data_dir).clean_orders()
     return Warehouse.temporary(spark).write("gold_dim_product", star.product_dimension(orders))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a date dimension without gaps from the first order to the last."""
-    orders = ORDERS.clean(Dataset(spark, data_dir).landed_orders)
+    orders = Dataset(spark, data_dir).clean_orders()
     return Warehouse.temporary(spark).write("gold_dim_date", star.date_dimension(orders))
 
 
@@ -74,7 +74,7 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bi_monthly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales fact as CSV files by month, verify them, and return the manifest."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    fact = gold.sales_fact(ORDERS.clean(data.landed_orders), CUSTOMERS.clean(data.landed_customers))
+    fact = gold.sales_fact(data.clean_orders(), data.clean_customers())
     return export.export_by_month(warehouse.write("gold_fact_sales", fact), (warehouse.root / "export").path)
 
 

@@ -6,7 +6,6 @@ from tillhouse.operators.joins import stack
 from tillhouse.plans import gold, silver
 from tillhouse.quality import customers, estimates, files, orders, profile, quarantine
 from tillhouse.quality.reconciliation import reconcile
-from tillhouse.rules import CUSTOMERS, ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.dataset import Dataset
@@ -114,7 +113,7 @@ def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders that look entered twice under different ids."""
-    return orders.double_entries(ORDERS.clean(Dataset(spark, data_dir).landed_orders))
+    return orders.double_entries(Dataset(spark, data_dir).clean_orders())
 
 
 def stated_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,26 +128,24 @@ def discount_mapping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag prices over three times above or below their product's median, such as a lost decimal point."""
-    return orders.price_outliers(ORDERS.clean(Dataset(spark, data_dir).landed_orders))
+    return orders.price_outliers(Dataset(spark, data_dir).clean_orders())
 
 
 def missing_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value orders without a readable price at their product's last known price."""
-    return orders.filled_prices(ORDERS.clean(Dataset(spark, data_dir).landed_orders))
+    return orders.filled_prices(Dataset(spark, data_dir).clean_orders())
 
 
 def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the buyer ids that find no clean customer, why, and with how much revenue."""
     data = Dataset(spark, data_dir)
-    return customers.unmatched_buyers(
-        ORDERS.clean(data.landed_orders), CUSTOMERS.clean(data.landed_customers), data.landed_customers
-    )
+    return customers.unmatched_buyers(data.clean_orders(), data.clean_customers(), data.landed_customers)
 
 
 def customer_date_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers whose dates parse but cannot be true."""
     data = Dataset(spark, data_dir)
-    return customers.date_violations(CUSTOMERS.clean(data.landed_customers), ORDERS.clean(data.landed_orders))
+    return customers.date_violations(data.clean_customers(), data.clean_orders())
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

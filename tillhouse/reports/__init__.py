@@ -1,0 +1,6 @@
+"""Business reports over silver orders and customers. Every order counts, whatever its status."""
+
+from datetime import date
+
+# Reports that look back do so from this day unless they are given another.
+REPORT_DATE = date(2025, 1, 1)

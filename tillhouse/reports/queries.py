@@ -1,0 +1,114 @@
+"""The business reports as ready-made queries over a dataset folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.reports import customers, products, sales, stores
+from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.warehouse import Warehouse
+
+
+def revenue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the headline figures: orders, buyers, units, revenue and average order value."""
+    return sales.headline_figures(Dataset(spark, data_dir).clean_orders())
+
+
+def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each month's sales with the month before, the year before and the year so far."""
+    return sales.monthly_trend(Dataset(spark, data_dir).clean_orders())
+
+
+def category_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare categories by revenue, price range and the exact spread of order values."""
+    return sales.category_summary(Dataset(spark, data_dir).clean_orders())
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish sales for every combination of year, category and customer state, subtotals included."""
+    data = Dataset(spark, data_dir)
+    cube = sales.sales_cube(data.clean_orders(), data.clean_customers())
+    return Warehouse.temporary(spark).write("gold_sales_cube", cube)
+
+
+def sales_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break category sales down by the buyer's gender and age on the day of the order."""
+    data = Dataset(spark, data_dir)
+    return sales.by_age_and_gender(data.clean_orders(), data.clean_customers())
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a repeatable sample of a hundred clean orders from every category, for checking by eye."""
+    return sales.stratified_sample(Dataset(spark, data_dir).clean_orders())
+
+
+def store_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each store's orders split over statuses such as cancelled and returned."""
+    return stores.status_counts(Dataset(spark, data_dir).clean_orders())
+
+
+def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each store's daily revenue with moving averages over one and four weeks."""
+    return stores.daily_revenue(Dataset(spark, data_dir).clean_orders())
+
+
+def payment_mix_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out monthly store revenue with one column per payment method."""
+    return stores.payment_mix(Dataset(spark, data_dir).clean_orders())
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each store's median and upper quantiles of order value."""
+    return stores.order_value_quantiles(Dataset(spark, data_dir).clean_orders())
+
+
+def top_products_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the five products with the most revenue in each category and month."""
+    return products.top_by_category_month(Dataset(spark, data_dir).clean_orders())
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all products by revenue and class them A, B or C by their cumulative share."""
+    return products.abc_classes(Dataset(spark, data_dir).clean_orders())
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pairs of products that customers buy on the same day, with confidence and lift."""
+    return products.bought_together(Dataset(spark, data_dir).clean_orders())
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine sets of up to four products that are often bought together, as candidates for bundles."""
+    return products.bundle_candidates(Dataset(spark, data_dir).clean_orders())
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every trusted customer one line with lifetime orders, revenue, rhythm and favourite category."""
+    data = Dataset(spark, data_dir)
+    return customers.order_summary(data.clean_orders(), data.clean_customers())
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every buyer from 1 to 5 on recency, frequency and money spent."""
+    return customers.rfm_scores(Dataset(spark, data_dir).clean_orders())
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow customers by registration month: how many buy, and for how much, in each later month."""
+    data = Dataset(spark, data_dir)
+    return customers.cohort_retention(data.clean_orders(), data.clean_customers())
+
+
+def lapsed_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List customers marked active who have not ordered for 180 days, for a win-back mailing."""
+    data = Dataset(spark, data_dir)
+    return customers.lapsed(data.clean_orders(), data.clean_customers())
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each sales day's first-time buyers and the distinct buyers of the last 1, 7 and 30 days."""
+    return customers.rolling_buyers(Dataset(spark, data_dir).clean_orders())
+
+
+def approx_buyers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store monthly sketches of each category's buyers and estimate buyers per month, year and all time from them."""
+    sketches = customers.monthly_buyer_sketches(Dataset(spark, data_dir).clean_orders())
+    return customers.buyers_by_period(Warehouse.temporary(spark).write("gold_buyer_sketches", sketches))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.rules import CUSTOMERS, ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, LINES_SCHEMA, ORDER_FIELDS, bronze_schema
 from tillhouse.session import concurrently
 from tillhouse.sources import csv_files
@@ -42,6 +43,14 @@ class Dataset:
     def customer_file_lines(self) -> DataFrame:
         return self._read("customer_file_lines", LINES_SCHEMA)
 
+    def clean_orders(self) -> DataFrame:
+        """The silver rows of the landed orders, by the standard rules."""
+        return ORDERS.clean(self.landed_orders)
+
+    def clean_customers(self) -> DataFrame:
+        """The silver rows of the landed customers, by the standard rules."""
+        return CUSTOMERS.clean(self.landed_customers)
+
     def restore_order_files(self) -> str:
         """Lay the order lines out as CSV files in the shared working space; return their folder."""
         return csv_files.restore_files(self.order_file_lines, scratch_folder(self.spark, "order-files").path)

@@ -1,0 +1 @@
+"""Keeping stored tables current as new rows arrive, with the same result as a rebuild and none of its cost."""

@@ -49,3 +49,8 @@ def text_schema(fields: Sequence[str]) -> StructType:
 def bronze_schema(fields: Sequence[str]) -> StructType:
     """The schema of loaded rows: the source's text columns and the time of the load."""
     return text_schema(fields).add(LOAD_TIME, TimestampType())
+
+
+def traced_bronze_schema(fields: Sequence[str]) -> StructType:
+    """The schema of loaded rows that are led by the id of the file they came from."""
+    return StructType([LINES_SCHEMA["file_id"], *bronze_schema(fields)])

@@ -45,6 +45,11 @@ def file_id_of(path: Column) -> Column:
     return F.coalesce(*numbers, F.raise_error(F.concat(F.lit("no file id in "), path)))
 
 
+def with_file_id(rows: DataFrame) -> DataFrame:
+    """Lead rows just read from files with the ``file_id`` of the file that each came from."""
+    return rows.select(file_id_of(F.url_decode("_metadata.file_path")).alias("file_id"), "*")
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_id`` and ``path`` of every piece under ``path``. No content is read."""
     pieces = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
@@ -69,7 +74,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     blocks = (
         lines.groupBy(*block)
         .agg(F.max("position").alias("lines"), F.bool_or(~is_missing("line_text")).alias("has_text"))
-        .withColumn("file_id", file_id_of(F.col("file_path")))
+        .withColumn("file_id", file_id_of(F.url_decode("file_path")))
         .withColumn("skipped", repeats_header.cast("int"))
         .withColumn("preceding", F.coalesce(F.sum(F.col("lines") - F.col("skipped")).over(earlier), F.lit(0)))
     )

@@ -1,0 +1,5 @@
+"""Structured Streaming jobs. Their results depend neither on batch sizes, nor on arrival order, nor on restarts.
+
+None of them sets a watermark: orders are corrected and replayed months later, and no row may be
+ignored for being late.
+"""

@@ -34,7 +34,7 @@ def digits(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def recode(text: Column, mapping: Mapping[str, str], default: Column) -> Column:
+def recode(text: Column, mapping: Mapping[str, str | float], default: Column) -> Column:
     """The entry of ``mapping`` for the text, or ``default`` if there is none."""
     if not mapping:
         return default

@@ -1,0 +1 @@
+"""Finding the customer ids that belong to one person."""

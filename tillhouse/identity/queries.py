@@ -1,0 +1,31 @@
+"""Customer identity as ready-made queries over a dataset folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.identity import clusters, lookalikes, match_model
+from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.warehouse import Warehouse
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the customer ids that any chain of shared e-mail addresses and phone numbers connects."""
+    return clusters.identity_clusters(Dataset(spark, data_dir).landed_customers)
+
+
+def merged_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the map from customer ids to people, and one master record per person with points and sales."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    people = warehouse.write("gold_customer_clusters", clusters.identity_clusters(data.landed_customers))
+    masters = clusters.master_records(people, data.clean_customers(), data.clean_orders())
+    return warehouse.write("gold_master_customers", masters)
+
+
+def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest customers who may be one person: same birth date and city, names at most two edits apart."""
+    return lookalikes.similar_pairs(Dataset(spark, data_dir).clean_customers())
+
+
+def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn, without labels, how likely two customer records are one person."""
+    data = Dataset(spark, data_dir)
+    return match_model.match_probabilities(data.landed_customers.union(data.customer_feed))

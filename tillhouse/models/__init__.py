@@ -1,0 +1,6 @@
+"""Models learned from silver orders. Those that predict train only on orders before a cut-off day."""
+
+from datetime import date
+
+# Orders from this day on are held out for testing, unless a model is given another day.
+CUT_OFF = date(2024, 10, 1)

@@ -1,0 +1,47 @@
+"""The models as ready-made queries over a dataset folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.models import categories, customers, demand, orders, recommendations
+from tillhouse.plans.star import product_dimension
+from tillhouse.sources.dataset import Dataset
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn five customer segments from recency, frequency and money spent."""
+    return customers.segments(Dataset(spark, data_dir).clean_orders())
+
+
+def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict which customers will buy again next quarter, beside what they really did."""
+    return customers.repeat_purchases(Dataset(spark, data_dir).clean_orders())
+
+
+def order_return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict which orders will be returned, from what is known when they are placed."""
+    return orders.return_risk(Dataset(spark, data_dir).clean_orders())
+
+
+def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, for each category, how the units per order rise with the discount."""
+    return orders.discount_response(Dataset(spark, data_dir).clean_orders())
+
+
+def product_demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth each product's monthly units into a level and a trend, and project the next month."""
+    return demand.smoothed_product_demand(Dataset(spark, data_dir).clean_orders())
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast daily orders per category four weeks ahead, beside what really followed."""
+    return demand.category_forecast(Dataset(spark, data_dir).clean_orders())
+
+
+def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn categories from product names, to fill in products that never came with one."""
+    return categories.predict_categories(product_dimension(Dataset(spark, data_dir).clean_orders()))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend ten products to each customer that they have not bought yet."""
+    return recommendations.recommend(Dataset(spark, data_dir).clean_orders())

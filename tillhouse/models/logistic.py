@@ -1,10 +1,12 @@
 """The classifier behind the yes-or-no predictions."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import scratch_folder
+
 
 def with_probability(training: DataFrame, scored: DataFrame, penalty: float) -> DataFrame:
     """Add to ``scored`` the ``probability`` of a true ``label``, by logistic regression on vector ``features``.
@@ -16,5 +18,8 @@ def with_probability(training: DataFrame, scored: DataFrame, penalty: float) ->
     if not 0 < positives < rows:
         return scored.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
     learner = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4)
-    model = learner.fit(training.select("features", F.col("label").cast("double")))
-    return model.transform(scored).select(*scored.columns, vector_to_array("probability")[1].alias("probability"))
+    # A model fresh from fitting carries the whole session in its summary, which Spark cannot always ship to tasks.
+    path = scratch_folder(training.sparkSession, "model").path
+    learner.fit(training.select("features", F.col("label").cast("double"))).save(path)
+    predicted = LogisticRegressionModel.load(path).transform(scored)
+    return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("probability"))

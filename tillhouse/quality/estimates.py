@@ -39,13 +39,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str] = KEY_COLUMNS, share
         *[F.call_function("approx_top_k_accumulate", F.col(name), F.lit(TRACKED_VALUES)).alias(name) for name in columns],
     )
 
-    def most_frequent(name: str) -> Column:
-        sketch = F.call_function("approx_top_k_combine", F.col(name), F.lit(TRACKED_VALUES))
-        return F.call_function("approx_top_k_estimate", sketch, F.lit(int(2 / share))).alias(name)
-
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_VALUES))
     return (
-        partial.agg(F.sum("table_rows").alias("table_rows"), *map(most_frequent, columns))
-        .unpivot("table_rows", list(columns), "column_name", "values")
+        partial.unpivot("table_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.sum("table_rows").alias("table_rows"),
+            F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share))).alias("values"),
+        )
         .select("column_name", F.inline("values").alias("key_value", "approx_rows"), "table_rows")
         .where(F.col("approx_rows") >= F.col("table_rows") * share)
     )

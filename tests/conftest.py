@@ -1,8 +1,9 @@
 import pytest
 
-from tests import support
 from tests.hostile_data import write_empty_dataset, write_hostile_dataset
+from tests.support import AS_IF_LARGE, session_with
 from tillhouse.session import build_session
+from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -22,15 +23,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session in which small data takes the paths of large data."""
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture
-def as_if_large(spark):
-    with support.settings(spark, support.AS_IF_LARGE):
-        yield
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,11 @@ def hostile_dir(tmp_path_factory):
     return write_hostile_dataset(tmp_path_factory.mktemp("hostile"))
 
 
+@pytest.fixture(scope="session")
+def hostile(spark, hostile_dir):
+    return Dataset(spark, hostile_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_empty_dataset(tmp_path_factory.mktemp("empty"))

@@ -25,7 +25,9 @@ SCHEMAS = {
 
 ANY_TEXT = [None, "", " ", "\t", "N/A", "NULL", r"\N", '"', 'a "b", c', "back\\", "#1", "two\nlines", "cr\r\nlf", "é𝒳★"]
 DAYS = ["2023-03-01", "29/02/2024", "2024/03/01", "02-03-2024", "2024-07-04", "2024-07-05", "2024-09-30", "2024-10-01"]
-ODD_DAYS = ["2023-02-29", "2024-3-1", " 2024-03-01", "2024-03/01", "12/31/2024", "0000-01-01", "2025-01-01", "1999-12-31"]
+OTHER_LAYOUTS = ["2024-3-1", " 2024-03-01", "2024-03/01", "02/29/2024", "03-01-2024", "01.03.2024", "20240301"]
+ODD_DAYS = [*OTHER_LAYOUTS, "2023-02-29", "0000-01-01", "2025-01-01", "1999-12-31"]
+ODD_EMAILS = ["P1@SHOP.EXAMPLE", "p@shop", "p2@shop.example\n", "é@x.test"]
 ODD_NUMBERS = ["NaN", "Infinity", "1d", "0x10", "1e2", "1.", ".5", "+3", "-0", " 2\t", "1_0", "١٢", "2147483648", "-1"]
 
 # For each field, its usual values and its odd ones.
@@ -45,7 +47,7 @@ ORDER_VALUES = {
 }
 CUSTOMER_VALUES = {
     "customer_name": (["Ana Bell", "ANA BELL", "Anna Bel", "Aña Bell", "Ana  Belle", "Jo Tarn", "Jo"], ["J", "𝒳o"]),
-    "email": ([f"p{n}@shop.example" for n in range(900)], ["P1@SHOP.EXAMPLE", "p@shop", "p2@shop.example\n", "é@x.test"]),
+    "email": ([f"p{n}@shop.example" for n in range(900)], ODD_EMAILS),
     "phone": ([f"+999 555 {n:04d}" for n in range(900)], ["0000000000", "123456", "(999) 555-0001"]),
     "gender": (["Male", " female "], ["M", "F", "Other"]),
     "date_of_birth": (["29/02/2004", " 1994-03-02", "1904-03-01"], [*ODD_DAYS, "2024-08-01"]),
@@ -56,6 +58,7 @@ CUSTOMER_VALUES = {
     "status": (["Active", "active ", "Inactive"], ["Blocked", "unknown"]),
 }
 ORDER_IDS = (["O0"] * 200 + [f"O{n}" for n in range(400)], ["o1", "O1 "])
+DAMAGED_LINES = ["", "   ", "\t", "END", 'X1,"open, quote', 'half",x', 'X2, "a,b" ,5"', '"', 'X3,"', ",", "#X4,y"]
 LOAD_HOURS = [0, 0.25, 5, 23.99, 24, 24.0001, 48, 100, 2000]
 
 
@@ -65,11 +68,12 @@ def write_hostile_dataset(folder: Path, seed: int = 7) -> str:
     def pick(usual: list, odd: list) -> str | None:
         return chance.choice(chance.choices([usual, odd or usual, ANY_TEXT, [None]], [82, 10, 5, 3])[0])
 
+    def row(values: dict) -> dict:
+        texts = {name: pick(*choices) for name, choices in values.items()}
+        return {**texts, LOAD_TIME: load_time(chance.choice(LOAD_HOURS))}
+
     def rows(count: int, values: dict) -> list[dict]:
-        drawn = [
-            {**{name: pick(*choices) for name, choices in values.items()}, LOAD_TIME: load_time(chance.choice(LOAD_HOURS))}
-            for _ in range(count)
-        ]
+        drawn = [row(values) for _ in range(count)]
         return drawn + chance.sample(drawn, count // 10)
 
     def customer_values(known: int) -> dict:
@@ -102,9 +106,8 @@ def _file_lines(chance: random.Random, rows: list[dict], fields: tuple[str, ...]
         return '"' + text.replace('"', '\\"') + '"' if needs_quotes else text
 
     header = ",".join(fields)
-    damaged = ["", "   ", "\t", header, "END OF EXPORT", 'X1,"open, quote', 'half",x', 'X2, "a,b" ,5"', '"', ",", "#X3,y"]
     lines = [",".join(cell(row[name]) for name in fields) + chance.choice([""] * 9 + [",more"]) for row in rows]
-    lines += damaged * 2
+    lines += [header, *DAMAGED_LINES] * 2
     chance.shuffle(lines)
     parts = [lines[start::5] for start in range(5)]
     files = [
@@ -119,6 +122,8 @@ def _file_lines(chance: random.Random, rows: list[dict], fields: tuple[str, ...]
         [header, *reversed(parts[0])],
         [header],
         [header, *reversed(parts[0])],
+        ["\t", header],
+        [header, 'X5,"cut, \\"here', 'in two"' + ",1" * (len(fields) - 2), 'X6,"cut', 'short",1'],
     ]
     # Every other file numbers its lines with wide gaps, so it is stored in many pieces.
     return [

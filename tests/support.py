@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -26,27 +25,28 @@ INPUT_TABLES = (
 )
 
 # Makes small data take the paths of large data: nothing fits a broadcast and no shuffle shrinks to one task.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session beside ``spark``, on the same cluster and catalog, with other settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def load_time(hours: float = 0) -> datetime:
@@ -62,7 +62,8 @@ def order(order_id: str | None, hours: float = 0, **changes: str | None) -> dict
 def customer(customer_id: str | None, hours: float = 0, **changes: str | None) -> dict:
     """A sound bronze customer, loaded ``hours`` after the start of March 2024, with some fields changed."""
     # The person and the contact details are made up for the tests.
-    values = ("Ana Bell", "ana@shop.example", None, "Female", "1990-05-17", "Tarn", "West", "2020-01-01", "10", "Active")
+    person = ("Ana Bell", "ana@shop.example", None, "Female", "1990-05-17")
+    values = (*person, "Tarn", "West", "2020-01-01", "10", "Active")
     return {**dict(zip(CUSTOMER_FIELDS, (customer_id, *values), strict=True)), LOAD_TIME: load_time(hours), **changes}
 
 

@@ -19,6 +19,7 @@ class Folder:
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
 
     def create(self) -> Self:
@@ -37,7 +38,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only ever used on working space that this process made."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def move_to(self, target: Self) -> None:
+        """Rename this entry to ``target``, which must not exist yet."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 

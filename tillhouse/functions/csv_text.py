@@ -20,6 +20,30 @@ def has_sound_quotes(line: Column) -> Column:
     return line.rlike(rf"^{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line is sound but for its last field, whose quote never closes."""
+    return line.contains('"') & line.rlike(rf'^(?:{_SOUND_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
+def starts_inside_quotes(line: Column) -> Column:
+    """Whether the line would be sound if a quote had been opened before it."""
+    return line.contains('"') & line.rlike(rf'^{_INSIDE_QUOTES}"(?:,{_SOUND_FIELD})*+\z')
+
+
+def as_spark_reads_it(line: Column) -> Column:
+    """The line, or an equivalent one in the two cases that Spark's CSV reader gets wrong.
+
+    It skips a line of nothing but tabs or control characters, and it takes an opening quote at the very
+    end of a line for that field's text. Quoting the former and closing the latter keeps their meaning.
+    """
+    ends_on_opening_quote = line.endswith('"') & line.rlike(rf'^(?:{_SOUND_FIELD},)*+"\z')
+    return (
+        F.when(ends_on_opening_quote, F.concat(line, F.lit('"')))
+        .when(line.rlike(r"^ *+[\x00-\x1F][\x00-\x20]*+\z"), F.concat(F.lit('"'), line, F.lit('"')))
+        .otherwise(line)
+    )
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields as written, quotes included."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)

@@ -39,9 +39,8 @@ def to_price(text: Column) -> Column:
     """A decimal number rounded half-up to cents; null for anything else and on overflow."""
     # A number with an exponent is sized first: rescaling the likes of 1e-999999999 would stall a task.
     size = F.abs(F.when(is_number(text), text.try_cast("double")))
-    return (
-        F.when(text.rlike(_FIXED_POINT), text).when(size < 1e-3, "0").when(size < 1e9, text).try_cast(PRICE_TYPE)
-    )
+    readable = F.when(text.rlike(_FIXED_POINT), text).when(size < 1e-3, "0").when(size < 1e9, text)
+    return readable.try_cast(PRICE_TYPE)
 
 
 def digits_to_int(text: Column) -> Column:

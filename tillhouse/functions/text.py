@@ -34,6 +34,11 @@ def digits(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def shape(text: Column) -> Column:
+    """The text with ``9`` for each digit and ``a`` for each run of letters: ``$47.19 net`` gives ``$99.99 a``."""
+    return F.regexp_replace(F.regexp_replace(text, "[0-8]", "9"), r"\p{L}+", "a")
+
+
 def recode(text: Column, mapping: Mapping[str, str | float], default: Column) -> Column:
     """The entry of ``mapping`` for the text, or ``default`` if there is none."""
     if not mapping:

@@ -7,9 +7,10 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.identity.contacts import email_key, phone_key
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import spread_join
+from tillhouse.plans.gold import sales_per_buyer
 from tillhouse.rules import CUSTOMERS
 from tillhouse.schemas import LOAD_TIME
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def identity_clusters(bronze: DataFrame) -> DataFrame:
@@ -49,15 +50,14 @@ def clusters_of(ids: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def master_records(clusters: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per cluster: the name and e-mail of its most recently loaded silver customer, and its combined points and sales."""
-    sales = orders.groupBy("customer_id").agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue"))
+    """Per cluster: the name and e-mail of its latest silver customer, and its combined points and sales."""
     record = F.struct(
         (-F.unix_micros(LOAD_TIME)).alias("age"), F.col("customer_id").alias("master_id"), "customer_name", "email"
     )
     totals = ["loyalty_points", "order_count", "revenue"]
     return (
         clusters.join(customers.select("customer_id", "loyalty_points", record.alias("record")), "customer_id", "left")
-        .join(sales, "customer_id", "left")
+        .join(sales_per_buyer(orders), "customer_id", "left")
         .groupBy("cluster_id", "cluster_size")
         .agg(F.min("record").alias("master"), *[sum_or_zero(name).alias(name) for name in totals])
         .select("cluster_id", "cluster_size", "master.master_id", "master.customer_name", "master.email", *totals)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.similarity import similar_texts
+from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize
 
 
 def similar_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -30,7 +30,8 @@ def similar_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     )
 
     def bearers(side: str) -> DataFrame:
-        return people.withColumnsRenamed({"customer_name": f"text_{side}", "customer_id": f"id_{side}", "email": f"email_{side}"})
+        renamed = {"customer_name": f"text_{side}", "customer_id": f"id_{side}", "email": f"email_{side}"}
+        return people.withColumnsRenamed(renamed)
 
     firsts = spread_join(bearers("a"), names, [*block, "text_a"], "inner")
     scattered = firsts.repartition(shuffle_partitions(customers.sparkSession), "id_a")

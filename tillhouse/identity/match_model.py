@@ -21,12 +21,12 @@ from tillhouse.functions.aggregates import named
 from tillhouse.functions.text import empty_to_null, label, recode
 from tillhouse.identity.clusters import links_by_shared
 from tillhouse.identity.contacts import email_key, phone_key
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import join_both_ends
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.similarity import similar_texts
 from tillhouse.rules import CUSTOMERS, GENDER_CODES, CustomerRules
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import materialize
 
 # The levels at which each field can agree, and a first guess at their rates between records of one person.
 # A field that either record lacks has no level and says nothing.
@@ -77,8 +77,9 @@ class MatchModel:
         return model
 
     def probability(self, pattern: Pattern) -> float:
-        odds = self.prior + sum(weights.get(level, 0) for weights, level in zip(self.weights.values(), pattern, strict=True))
-        return 1 / (1 + math.exp(-odds))
+        """How likely a pair whose fields agree at these levels is one person."""
+        weight = sum(weights.get(level, 0) for weights, level in zip(self.weights.values(), pattern, strict=True))
+        return 1 / (1 + math.exp(-self.prior - weight))
 
     def score(self, compared: DataFrame) -> DataFrame:
         """Add ``match_weight``, the log odds that the fields give, and ``match_probability`` to compared pairs."""
@@ -125,7 +126,7 @@ def _profiles(bronze: DataFrame, rules: CustomerRules) -> DataFrame:
 
 
 def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs that agree in a telling field and have close names, or agree exactly in two such fields or in name and city.
+    """Pairs that share a telling field and have close names, or share two such fields, a contact, or name and city.
 
     Records that are alike in all of a rule's fields are paired with the first of them, who stands for
     the others. So all records that meet a rule are connected, though no group is ever squared.
@@ -147,7 +148,8 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     exact_rules = [*combinations(("sorted_name", *_TELLING_FIELDS), 2), ("sorted_name", "city"), ("email",), ("phone",)]
     exact = profiles.select("customer_id", F.explode(F.array(*[key(*rule) for rule in exact_rules])).alias("block"))
     pairs = close.select("id_a", "id_b").union(links_by_shared(exact, ["block"])).where("id_a != id_b")
-    return materialize(pairs.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct())
+    ordered = {"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")}
+    return materialize(pairs.select(*named(ordered)).distinct())
 
 
 def _random_pairs(profiles: DataFrame) -> DataFrame:
@@ -159,10 +161,9 @@ def _random_pairs(profiles: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    for side in "ab":
-        described = profiles.select(F.col("customer_id").alias(f"id_{side}"), F.struct("*").alias(side))
-        pairs = spread_join(pairs, described, [f"id_{side}"])
-    a, b = F.col("a"), F.col("b")
+    records = profiles.select(F.col("customer_id").alias("id"), F.struct("*").alias("record"))
+    pairs = join_both_ends(pairs, records, "id")
+    a, b = F.col("record_a"), F.col("record_b")
 
     def same(field: str) -> Column:
         return a[field] == b[field]
@@ -181,7 +182,9 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
             close=within(MAX_NAME_EDITS, "name") | within(MAX_NAME_EDITS, "sorted_name"),
             shared_word=F.arrays_overlap(F.split(a["name"], " "), F.split(b["name"], " ")),
         ),
-        "birth_date": level("birth_date", same=same("birth_date"), close=within(1, "birth_date") | day_and_month_swapped),
+        "birth_date": level(
+            "birth_date", same=same("birth_date"), close=within(1, "birth_date") | day_and_month_swapped
+        ),
         "place": level("city", same_city=same("city"), same_state=same("state") & ~same("city")),
         **{field: level(field, same=same(field)) for field in ("email", "phone", "gender")},
     }

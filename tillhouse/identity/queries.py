@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.identity import clusters, lookalikes, match_model
+from tillhouse.identity import best_known, clusters, lookalikes, match_model
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
 
+def best_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every customer id the latest usable value of each field, also where silver drops the customer."""
+    data = Dataset(spark, data_dir)
+    return best_known.best_known_records(data.landed_customers.union(data.customer_feed))
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that any chain of shared e-mail addresses and phone numbers connects."""
     return clusters.identity_clusters(Dataset(spark, data_dir).landed_customers)

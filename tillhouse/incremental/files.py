@@ -1,49 +1,45 @@
 """Appending to bronze only the files that are new, with a log of what happened to each."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import spread_join
 from tillhouse.plans.bronze import with_load_time
-from tillhouse.quality.files import fingerprint_files
+from tillhouse.rules import Rules
 from tillhouse.schemas import traced_bronze_schema
+from tillhouse.scratch import materialize
 from tillhouse.sources.batch_table import BATCH, BatchTable
-from tillhouse.sources.csv_files import list_files, read_csv, read_lines, with_file_id
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.csv_files import list_files, read_csv, with_file_id
+from tillhouse.sources.file_lines import fingerprint_files, read_lines
+from tillhouse.sources.warehouse import Warehouse
 
 LOG_SCHEMA = "file_id bigint, run_no int, outcome string, rows_loaded bigint, fingerprint string"
 
 
 class FileLoader:
-    """A bronze table under ``folder`` that takes every file once, even one sent again under another id.
+    """The table ``bronze_appended_<source>``, which takes every file once, even one sent again under another id.
 
     A run writes its rows first and its part of the log last, and rows count only once their run is in
     the log. A run that stops halfway is therefore done again in full and doubles nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fields: Sequence[str]):
-        self.spark = spark
-        self.fields = fields
-        self._rows = Folder(spark, folder) / "bronze"
-        self._log = BatchTable(Folder(spark, folder) / "load_log")
+    def __init__(self, warehouse: Warehouse, rules: Rules):
+        self.spark = warehouse.spark
+        self.fields = rules.fields
+        self._rows = warehouse.location(f"bronze_appended_{rules.source}")
+        self._log = BatchTable(warehouse.location(f"bronze_load_log_{rules.source}"))
 
     def load_new_files(self, inbox: str) -> None:
         """Handle the files in ``inbox`` that are not in the log yet. The others are not opened."""
         handled, run = self.log(), (self._log.last_batch() or 0) + 1
+        # Spark has just listed these paths in this process, so naming them costs no more than that did.
         paths = [piece.path for piece in list_files(self.spark, inbox).join(handled, "file_id", "anti").collect()]
         if not paths:
             return
 
-        is_first = F.col("file_id") == F.min("file_id").over(Window.partitionBy("fingerprint"))
-        seen = handled.where(F.col("outcome") == "loaded").select("fingerprint", F.lit(True).alias("seen"))
-        files = materialize(
-            fingerprint_files(read_lines(self.spark, paths))
-            .join(seen, "fingerprint", "left")
-            .withColumn("outcome", F.when(is_first & F.col("seen").isNull(), "loaded").otherwise("skipped_copy"))
-        )
+        files = materialize(self._with_outcome(fingerprint_files(read_lines(self.spark, paths), has_gaps=False)))
         wanted = files.where(F.col("outcome") == "loaded").select("file_id")
         rows = spread_join(with_file_id(read_csv(self.spark, paths, self.fields)), wanted, ["file_id"], "semi")
         with_load_time(rows).write.parquet(self._run_path(run), mode="overwrite")
@@ -54,13 +50,22 @@ class FileLoader:
 
     def log(self) -> DataFrame:
         """One row per handled file: its run, its ``outcome``, the rows it added and its fingerprint."""
-        return self._log.read().drop(BATCH) if self._log.batches() else self.spark.createDataFrame([], LOG_SCHEMA).limit(0)
+        if not self._log.batches():
+            return self.spark.createDataFrame([], LOG_SCHEMA).limit(0)
+        return self._log.read().drop(BATCH)
 
     def bronze(self) -> DataFrame:
         """All loaded rows, each with its file and load time."""
         return self._rows_of(self._log.batches())
 
-    def _rows_of(self, runs: Sequence[int]) -> DataFrame:
+    def _with_outcome(self, files: DataFrame) -> DataFrame:
+        """A file is ``loaded`` if it is the first with its content, in this run and all before."""
+        seen = self.log().where(F.col("outcome") == "loaded").select("fingerprint", F.lit(True).alias("seen"))
+        is_first = F.col("file_id") == F.min("file_id").over(Window.partitionBy("fingerprint"))
+        outcome = F.when(is_first & F.col("seen").isNull(), "loaded").otherwise("skipped_copy")
+        return files.join(seen, "fingerprint", "left").withColumn("outcome", outcome)
+
+    def _rows_of(self, runs: Iterable[int]) -> DataFrame:
         return self.spark.read.schema(traced_bronze_schema(self.fields)).parquet(*map(self._run_path, runs))
 
     def _run_path(self, run: int) -> str:

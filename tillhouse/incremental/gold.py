@@ -4,32 +4,32 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import comparable, sum_or_zero
 from tillhouse.incremental.silver import Advance, MergedSilver
-from tillhouse.operators.joins import null_safe_join, spread_join
+from tillhouse.operators.joins import null_safe_join, spread_join, union_all
 from tillhouse.plans import gold
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.keyed_table import SIGN, KeyedTable, signed
+from tillhouse.sources.warehouse import Warehouse
 
 
 class DerivedTable(ABC):
-    """A table under ``folder`` that is computed from ``sources``.
+    """A table that is computed from the merged silver tables ``sources``.
 
     Each commit records which versions of the sources it reflects. A refresh picks up from there, so it
     may be repeated, or be missed after any number of merges, without harm.
     """
 
+    name: ClassVar[str]
     keys: ClassVar[Sequence[str]]
 
-    def __init__(self, spark: SparkSession, folder: str, *sources: MergedSilver):
-        self.spark = spark
+    def __init__(self, warehouse: Warehouse, *sources: MergedSilver):
         self.sources = sources
-        self.table = KeyedTable(Folder(spark, folder), self.keys)
+        self.table = KeyedTable(warehouse, self.name, self.keys)
 
     def refresh(self) -> None:
         """Catch up with the sources: in full the first time, by their changes afterwards."""
@@ -39,9 +39,10 @@ class DerivedTable(ABC):
         if not seen:
             self.table.commit(self._build(*[step.after() for step in steps.values()]), progress=now)
         elif now != seen:
-            self.table.commit(*self._update(*steps.values()), progress=now)
+            self.table.commit(self._update(*steps.values()), progress=now)
 
     def read(self) -> DataFrame:
+        """The stored rows, as of the last refresh."""
         return self.table.read()
 
     @abstractmethod
@@ -49,21 +50,21 @@ class DerivedTable(ABC):
         """All rows of the table."""
 
     @abstractmethod
-    def _update(self, *steps: Advance) -> tuple[DataFrame, DataFrame]:
-        """The rows to write, and the keys to delete before that."""
+    def _update(self, *steps: Advance) -> DataFrame:
+        """The signed rows that bring the table up to date."""
 
 
 class CustomerDimension(DerivedTable):
     """The customer dimension, following the silver customers."""
 
+    name = "gold_merged_dim_customer"
     keys = ("customer_id",)
 
     def _build(self, customers: DataFrame) -> DataFrame:
         return gold.customer_dimension(customers)
 
-    def _update(self, customers: Advance) -> tuple[DataFrame, DataFrame]:
-        changes = customers.changes(gold.DIM_CUSTOMER_COLUMNS[1:])
-        return gold.customer_dimension(changes.where("sign > 0")), changes.where("sign < 0")
+    def _update(self, customers: Advance) -> DataFrame:
+        return customers.changes(gold.DIM_CUSTOMER_COLUMNS[1:])
 
 
 class SalesFact(DerivedTable):
@@ -73,22 +74,26 @@ class SalesFact(DerivedTable):
     their sums and only get the customer's new attributes.
     """
 
+    name = "gold_merged_fact_sales"
     keys = gold.FACT_GRAIN
 
     def _build(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
         return gold.sales_fact(orders, customers)
 
-    def _update(self, orders: Advance, customers: Advance) -> tuple[DataFrame, DataFrame]:
+    def _update(self, orders: Advance, customers: Advance) -> DataFrame:
         moved = orders.changes([*self.keys, "quantity", "unit_price", "total_amount"])
         redescribed = customers.changes(gold.BUYER_COLUMNS)
         groups, buyers = concurrently(
-            self.spark,
+            moved.sparkSession,
             lambda: materialize(moved.select(*self.keys).distinct()),
             lambda: materialize(redescribed.select("customer_id").dropna().distinct()),
         )
-        new_sums = gold.summed_sales(spread_join(orders.after(), groups, self.keys, "semi", nulls_match=True))
-        kept_sums = null_safe_join(self.table.read(matching=buyers), groups, self.keys, "anti")
-        return gold.describe_sales(new_sums.union(kept_sums.select(new_sums.columns)), customers.after()), groups
+        all_orders = orders.after()
+        new_sums = gold.summed_sales(spread_join(all_orders, groups, self.keys, "semi", nulls_match=True))
+        of_buyers = spread_join(self.table.read(), buyers, ["customer_id"], "semi")
+        kept_sums = null_safe_join(of_buyers, groups, self.keys, "anti").select(new_sums.columns)
+        rows = gold.describe_sales(new_sums.union(kept_sums), customers.after(), skewed_like=all_orders)
+        return signed(removed=groups, added=rows)
 
 
 class DailyCategoryRevenue(DerivedTable):
@@ -99,8 +104,10 @@ class DailyCategoryRevenue(DerivedTable):
     decimal can only come from nonsense discounts; they are summed apart rather than allowed to stop the job.
     """
 
+    name = "gold_daily_category_revenue"
     keys = ("order_date", "category")
 
+    _SUMS = ("order_count", "units", "exact_revenue", "outsized_revenue")
     _EXACT_TYPE = "decimal(38,10)"
     _EXACT_LIMIT = 1e18
 
@@ -109,15 +116,13 @@ class DailyCategoryRevenue(DerivedTable):
         return self.table.read().select(*self.keys, "order_count", "units", revenue.alias("revenue"))
 
     def _build(self, orders: DataFrame) -> DataFrame:
-        return self._summed(self._contributions(orders, F.lit(1)))
+        return self._moved_totals(self._contributions(orders.withColumn(SIGN, F.lit(1))))
 
-    def _update(self, orders: Advance) -> tuple[DataFrame, DataFrame]:
-        changes = orders.changes([*self.keys, "quantity", "total_amount"])
-        shifts = materialize(self._summed(self._contributions(changes, F.col("sign"))))
-        totals = self._summed(shifts.unionByName(self.table.read(matching=shifts.select(*self.keys))))
-        return totals.where("order_count > 0"), shifts
+    def _update(self, orders: Advance) -> DataFrame:
+        return self._moved_totals(union_all([self._contributions(orders.movements()), self.table.read()]))
 
-    def _contributions(self, orders: DataFrame, sign: Column) -> DataFrame:
+    def _contributions(self, orders: DataFrame) -> DataFrame:
+        sign = F.col(SIGN)
         amount = F.col("total_amount") * sign
         fits = F.abs(amount) < self._EXACT_LIMIT
         return orders.select(
@@ -126,7 +131,22 @@ class DailyCategoryRevenue(DerivedTable):
             (F.col("quantity") * sign).alias("units"),
             F.when(fits, amount).cast(self._EXACT_TYPE).alias("exact_revenue"),
             F.when(~fits, amount).alias("outsized_revenue"),
+            F.lit(True).alias("moved"),
         )
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*[sum_or_zero(name).alias(name) for name in rows.columns if name not in self.keys])
+    def _moved_totals(self, rows: DataFrame) -> DataFrame:
+        """The totals of the groups that some order moved in or out of, signed so that emptied ones are deleted."""
+        sums = [sum_or_zero(name).alias(name) for name in self._SUMS]
+        totals = rows.groupBy(*self.keys).agg(*sums, F.bool_or("moved").alias("moved")).where("moved").drop("moved")
+        return totals.withColumn(SIGN, F.when(F.col("order_count") > 0, 1).otherwise(-1))
+
+
+def merge_sales(
+    orders: MergedSilver, customers: MergedSilver, bronze_orders: DataFrame, bronze_customers: DataFrame
+) -> SalesFact:
+    """Merge a batch of each source into its silver table, then bring the sales fact of their warehouse up to date."""
+    warehouse = orders.table.warehouse
+    concurrently(warehouse.spark, lambda: orders.merge(bronze_orders), lambda: customers.merge(bronze_customers))
+    fact = SalesFact(warehouse, orders, customers)
+    fact.refresh()
+    return fact

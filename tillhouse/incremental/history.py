@@ -1,20 +1,19 @@
 """How customers and orders change over time, from the versions that silver discards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.text import label, names_where
-from tillhouse.operators.as_of import as_of_day
-from tillhouse.operators.joins import spread_join, union_all
+from tillhouse.operators.days import as_of_day
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.ordered import value_runs
 from tillhouse.plans.gold import DIM_CUSTOMER_COLUMNS
 from tillhouse.rules import CUSTOMERS, ORDERS, CustomerRules, OrderRules
 from tillhouse.schemas import LOAD_TIME
 from tillhouse.sources.batch_table import BatchTable
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.keyed_table import KeyedTable, signed
+from tillhouse.sources.warehouse import Warehouse
 
 # A change in any of these starts a new version of a customer.
 TRACKED = ("city", "state", "status")
@@ -40,27 +39,32 @@ def customer_versions(bronze: DataFrame, rules: CustomerRules = CUSTOMERS) -> Da
 
 
 class CustomerHistory:
-    """:func:`customer_versions` as a stored table under ``folder`` that takes records in any order.
+    """:func:`customer_versions` as the table ``gold_dim_customer_history``, which takes records in any order.
 
     A late record may split an old version or join two, so all records are kept, and a merge derives
     anew the versions of just the customers that it brings news of.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CustomerRules = CUSTOMERS):
+    def __init__(self, warehouse: Warehouse, rules: CustomerRules = CUSTOMERS):
         self.rules = rules
-        self.table = KeyedTable(Folder(spark, folder) / "versions", ["customer_id", "version_no"])
-        self._records = BatchTable(Folder(spark, folder) / "records")
+        self.table = KeyedTable(warehouse, "gold_dim_customer_history", ["customer_id", "version_no"])
+        self._records = BatchTable(warehouse.location("bronze_customer_records"))
 
     def merge(self, bronze: DataFrame) -> None:
-        batch = self._records.next_batch()
+        """Take in these records, and any that a merge stored but was stopped before it could apply."""
+        batch = len(self._records.batches())
         self._records.write(batch, self.rules.prepare(bronze))
-        records, outdated = self._records.read(), None
         if seen := self.table.progress:
             news = self._records.read(range(seen["records"] + 1, batch + 1)).select("customer_id").distinct()
-            records, outdated = spread_join(records, news, ["customer_id"], "semi"), self.table.read(matching=news)
-        self.table.commit(customer_versions(records, self.rules), outdated, progress={"records": batch})
+            records = spread_join(self._records.read(), news, ["customer_id"], "semi")
+            outdated = spread_join(self.table.read(), news, ["customer_id"], "semi")
+            rows = signed(removed=outdated, added=customer_versions(records, self.rules))
+        else:
+            rows = customer_versions(self._records.read(), self.rules)
+        self.table.commit(rows, progress={"records": batch})
 
     def read(self) -> DataFrame:
+        """All versions of all customers."""
         return self.table.read()
 
 
@@ -68,21 +72,21 @@ def orders_with_version(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order with the version of its customer that was current at the end of the order's day, in UTC.
 
     An order from before the customer's first record gets version 1 and is marked as ``backdated``.
-    ``versions`` are read more than once; pass a stored table.
+    Both inputs are read more than once; pass stored tables.
     """
-    begins, shown = utc_day("valid_from"), ["version_no", *TRACKED]
-    outlasts_its_day = ~begins.eqNullSafe(utc_day("valid_to"))
-    timeline = union_all(
-        versions.where(applies).select("customer_id", day.alias("order_date"), *shown, F.lit(backdated).alias("backdated"))
-        for applies, day, backdated in (
-            (outlasts_its_day, begins, False),
-            (F.col("version_no") == 1, F.lit("0000-01-01").cast("date"), True),
-        )
-    )
-    orders = materialize(orders.select("order_id", "order_date", "customer_id", "total_amount"))
-    return as_of_day(orders, timeline, "customer_id", "order_date", "version").select(
-        *orders.columns, *[f"version.{name}" for name in (*shown, "backdated")]
+    shown = ["version_no", *TRACKED, "backdated"]
+
+    def entries(applies: Column, day: Column, backdated: bool) -> DataFrame:
+        marked = versions.where(applies).withColumn("backdated", F.lit(backdated))
+        return marked.select("customer_id", day.alias("order_date"), *shown)
+
+    first_day, before_all_orders = utc_day("valid_from"), F.lit("0000-01-01").cast("date")
+    outlasts_its_day = ~first_day.eqNullSafe(utc_day("valid_to"))
+    timeline = entries(outlasts_its_day, first_day, backdated=False).union(
+        entries(F.col("version_no") == 1, before_all_orders, backdated=True)
     )
+    found = as_of_day(orders, timeline, "customer_id", "order_date", "version")
+    return found.select(*orders.columns, *[f"version.{name}" for name in shown])
 
 
 def dimension_changes(loaded: DataFrame, arrivals: DataFrame, rules: CustomerRules = CUSTOMERS) -> DataFrame:
@@ -99,26 +103,25 @@ def dimension_changes(loaded: DataFrame, arrivals: DataFrame, rules: CustomerRul
         for side, rows in (("old", earlier), ("new", earlier.unionByName(arrivals)))
     )
     is_update = old.isNotNull() & new.isNotNull()
+    differing = {name: is_update & ~old[name].eqNullSafe(new[name]) for name in attributes}
     return (
         before.join(after, old[key].eqNullSafe(new[key]), "full")
         .where(~old.eqNullSafe(new))
         .select(
             *[F.coalesce(new, old)[name].alias(name) for name in DIM_CUSTOMER_COLUMNS],
             F.when(is_update, "update").when(old.isNull(), "insert").otherwise("delete").alias("change_type"),
-            names_where({name: is_update & ~old[name].eqNullSafe(new[name]) for name in attributes}).alias(
-                "changed_columns"
-            ),
+            names_where(differing).alias("changed_columns"),
         )
     )
 
 
 def status_transitions(bronze: DataFrame, rules: OrderRules = ORDERS) -> DataFrame:
     """For each move from one order status to another: how often, for how many orders, and after how many hours."""
-    timeline = rules.latest_per_load(bronze).select("order_id", LOAD_TIME, label("order_status").alias("status")).dropna()
+    timeline = rules.latest_per_load(bronze).select("order_id", LOAD_TIME, label("order_status").alias("status"))
     following = F.col("next_run")
     hours = (F.unix_micros(following[LOAD_TIME]) - F.unix_micros(LOAD_TIME)) / MICROSECONDS_PER_HOUR
     return (
-        value_runs(timeline, ["order_id"], LOAD_TIME, ["status"])
+        value_runs(timeline.dropna(), ["order_id"], LOAD_TIME, ["status"])
         .where(following.isNotNull())
         .groupBy(F.col("status").alias("from_status"), following["status"].alias("to_status"))
         .agg(

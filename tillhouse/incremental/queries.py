@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import history, restatement
 from tillhouse.incremental.files import FileLoader
-from tillhouse.incremental.gold import SalesFact
+from tillhouse.incremental.gold import merge_sales
 from tillhouse.incremental.silver import MergedSilver
 from tillhouse.rules import CUSTOMERS, ORDERS, Rules
-from tillhouse.schemas import CUSTOMER_FIELDS
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.replay import Replay, earlier_and_later
-from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 
 def bronze_new_files_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer files in two runs, skipping those already loaded or sent twice; return the load log."""
     files = Replay.of_files(Dataset(spark, data_dir).customer_file_lines, instalments=2)
-    loader = FileLoader(spark, scratch_folder(spark, "bronze-customers").path, CUSTOMER_FIELDS)
+    loader = FileLoader(Warehouse.temporary(spark), CUSTOMERS)
     for instalment in range(2):
         files.deliver(instalment)
         loader.load_new_files(files.inbox.path)
@@ -28,34 +27,28 @@ def bronze_new_files_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order feed into the stored silver orders in two batches."""
     data = Dataset(spark, data_dir)
-    return _merged(spark, ORDERS, data.landed_orders, *earlier_and_later(data.order_feed)).read()
+    return _merged(spark, ORDERS, data.landed_orders, data.order_feed)
 
 
 def silver_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer feed into the stored silver customers in two batches."""
     data = Dataset(spark, data_dir)
-    return _merged(spark, CUSTOMERS, data.landed_customers, *earlier_and_later(data.customer_feed)).read()
+    return _merged(spark, CUSTOMERS, data.landed_customers, data.customer_feed)
 
 
 def gold_fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored sales fact up to date with both feeds, recomputing only the rows they affect."""
-    data = Dataset(spark, data_dir)
-    orders, customers = concurrently(
-        spark,
-        lambda: _merged(spark, ORDERS, data.landed_orders),
-        lambda: _merged(spark, CUSTOMERS, data.landed_customers),
-    )
-    fact = SalesFact(spark, scratch_folder(spark, "gold-fact-sales").path, orders, customers)
-    fact.refresh()
-    concurrently(spark, lambda: orders.merge(data.order_feed), lambda: customers.merge(data.customer_feed))
-    fact.refresh()
-    return fact.read()
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    orders, customers = MergedSilver(warehouse, ORDERS), MergedSilver(warehouse, CUSTOMERS)
+    merge_sales(orders, customers, data.landed_orders, data.landed_customers)
+    return merge_sales(orders, customers, data.order_feed, data.customer_feed).read()
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite only the months that the order feed touches, and report their figures before and after."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    orders = _merged(spark, ORDERS, data.landed_orders)
+    orders = MergedSilver(warehouse, ORDERS)
+    orders.merge(data.landed_orders)
     published = orders.table.version
     concurrently(
         spark,
@@ -65,6 +58,12 @@ def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     return restatement.restate(warehouse, orders.since(published))
 
 
+def monthly_revenue_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each month's orders and revenue as they were known at the end of every month that changed them."""
+    data = Dataset(spark, data_dir)
+    return restatement.revenue_vintages(data.landed_orders.union(data.order_feed))
+
+
 def dim_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the inserts, updates and deletes that the customer feed causes in the customer dimension."""
     data = Dataset(spark, data_dir)
@@ -74,8 +73,7 @@ def dim_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's city, state and status as versions with validity periods."""
-    data = Dataset(spark, data_dir)
-    stored = history.CustomerHistory(spark, scratch_folder(spark, "customer-history").path)
+    data, stored = Dataset(spark, data_dir), history.CustomerHistory(Warehouse.temporary(spark))
     stored.merge(data.landed_customers)
     stored.merge(data.customer_feed)
     return stored.read()
@@ -84,8 +82,12 @@ def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order the city, state and status that its customer had at the time."""
     data = Dataset(spark, data_dir)
-    versions = materialize(history.customer_versions(data.landed_customers.union(data.customer_feed)))
-    return history.orders_with_version(data.clean_orders(), versions)
+    orders, versions = concurrently(
+        spark,
+        lambda: materialize(data.clean_orders().select("order_id", "order_date", "customer_id", "total_amount")),
+        lambda: materialize(history.customer_versions(data.landed_customers.union(data.customer_feed))),
+    )
+    return history.orders_with_version(orders, versions)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +96,9 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(data.landed_orders.union(data.order_feed))
 
 
-def _merged(spark: SparkSession, rules: Rules, *batches: DataFrame) -> MergedSilver:
-    silver = MergedSilver(spark, scratch_folder(spark, f"silver-{rules.source}").path, rules)
+def _merged(spark: SparkSession, rules: Rules, landed: DataFrame, feed: DataFrame) -> DataFrame:
+    silver = MergedSilver(Warehouse.temporary(spark), rules)
+    _, batches = concurrently(spark, lambda: silver.merge(landed), lambda: earlier_and_later(feed))
     for batch in batches:
         silver.merge(batch)
-    return silver
+    return silver.read()

@@ -1,13 +1,16 @@
-"""Clean orders stored by month, of which late orders and corrections rewrite only the months they touch."""
+"""How late orders and corrections change months that were already reported."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.functions.dates import month_start
+from tillhouse.functions.aggregates import comparable, sum_or_zero
+from tillhouse.functions.dates import month_start, utc_day
 from tillhouse.incremental.silver import Advance
+from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import stack
-from tillhouse.schemas import ORDER_FIELDS
+from tillhouse.rules import ORDERS, OrderRules
+from tillhouse.schemas import LOAD_TIME, ORDER_FIELDS
+from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, is_among
 
 TABLE = "silver_orders_by_month"
@@ -25,21 +28,58 @@ def restate(warehouse: Warehouse, step: Advance) -> DataFrame:
     A mere resend changes nothing, and an order that moved touches both its months. Repeating the call
     for the same step, say after a stop, gives the same table and the same report.
     """
-    # One value per calendar month at most.
-    touched = [row[MONTH] for row in _with_month(step.changes(ORDER_FIELDS[1:])).select(MONTH).distinct().collect()]
-    warehouse.replace_partitions(TABLE, _with_month(step.after()), MONTH, touched)
-
-    sides = {side: F.col("side") == side for side in ("before", "after")}
-    return (
-        stack("side", before=_with_month(step.before()), after=warehouse.read(TABLE))
-        .where(is_among(MONTH, touched))
+    is_touched = is_among(MONTH, _months_in(_with_month(step.changes(ORDER_FIELDS[1:]))))
+    before, after = (_with_month(orders).where(is_touched) for orders in (step.before(), step.after()))
+    is_before, amount = F.col("side") == "before", F.col("total_amount")
+    report = materialize(
+        stack("side", before=before, after=after)
         .groupBy(MONTH)
         .agg(
-            *[F.count_if(is_side).alias(f"orders_{side}") for side, is_side in sides.items()],
-            *[sum_or_zero(F.when(is_side, F.col("total_amount"))).alias(f"revenue_{side}") for side, is_side in sides.items()],
+            F.count_if(is_before).alias("orders_before"),
+            F.count_if(~is_before).alias("orders_after"),
+            sum_or_zero(F.when(is_before, amount)).alias("revenue_before"),
+            sum_or_zero(F.when(~is_before, amount)).alias("revenue_after"),
+        )
+    )
+    warehouse.replace_partitions(TABLE, after, MONTH, emptied=_months_in(report.where("orders_after = 0")))
+    return report
+
+
+def revenue_vintages(bronze: DataFrame, rules: OrderRules = ORDERS) -> DataFrame:
+    """Each order month's orders and revenue as they were known at the end of each ``load_month`` that touched it.
+
+    This shows how far a month's first figure is from its final one, and reproduces any earlier report.
+    Each order keeps one version per load month, which counts from then until the next one replaces it.
+    """
+    monthly = rules.prepare(bronze).withColumn("load_month", month_start(utc_day(LOAD_TIME)))
+    replaced_in = F.lead("load_month").over(Window.partitionBy(rules.key).orderBy("load_month"))
+    versions = keep_first(monthly, [rules.key, "load_month"], rules.precedence()).withColumn("replaced_in", replaced_in)
+    entry_and_exit = F.array(
+        F.struct(F.col("load_month"), F.lit(1).alias("sign")),
+        F.struct(F.col("replaced_in").alias("load_month"), F.lit(-1).alias("sign")),
+    )
+    so_far = Window.partitionBy(MONTH).orderBy("load_month")
+    return (
+        _with_month(rules.finish(versions, moves=entry_and_exit))
+        .select(MONTH, "total_amount", F.inline("moves"))
+        .dropna(subset="load_month")
+        .groupBy(MONTH, "load_month")
+        .agg(F.sum("sign").alias("order_change"), sum_or_zero(F.col("total_amount") * F.col("sign")).alias("change"))
+        .select(
+            MONTH,
+            "load_month",
+            "order_change",
+            comparable("change").alias("revenue_change"),
+            F.sum("order_change").over(so_far).alias("order_count"),
+            comparable(F.sum("change").over(so_far)).alias("revenue"),
         )
     )
 
 
 def _with_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(MONTH, month_start("order_date"))
+
+
+def _months_in(rows: DataFrame) -> list:
+    """The calendar bounds this list."""
+    return [row[MONTH] for row in rows.select(MONTH).distinct().collect()]

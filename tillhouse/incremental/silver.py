@@ -3,50 +3,54 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import keep_first
 from tillhouse.rules import Rules
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.keyed_table import SIGN, KeyedTable, signed
+from tillhouse.sources.warehouse import Warehouse
 
 
 class MergedSilver:
-    """The silver table of one source under ``folder``.
+    """The table ``silver_merged_orders`` or ``silver_merged_customers``.
 
     Beside each silver row it keeps the raw text of the converted fields, to settle ties with rows that
     come later. A rejected version stays too, marked as not ``accepted``, so that a replay of an older
     version cannot bring its key back. Batches may thus come in any order and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules):
+    def __init__(self, warehouse: Warehouse, rules: Rules):
         self.rules = rules
-        self.table = KeyedTable(Folder(spark, folder), [rules.key])
+        self.table = KeyedTable(warehouse, f"silver_merged_{rules.source}", [rules.key])
 
     def merge(self, bronze: DataFrame) -> None:
-        """Insert, replace and remove the rows for which ``bronze`` holds the winning version. Only those are written."""
+        """Insert, replace and remove the rows for which ``bronze`` holds the winning version.
+
+        Only those are written, each beside the row it displaces. Tables further down can therefore follow
+        the changes without reading this one.
+        """
         rules = self.rules
-        winners = rules.latest(bronze) if self.table.version is None else self._beating_stored(rules.prepare(bronze))
-        judged = winners.withColumns({"accepted": rules.accepts(), "raw": F.struct(*rules.converted_fields)})
-        self.table.commit(rules.convert(judged))
+        marks = {"accepted": rules.accepts(), "raw": F.struct(*rules.converted_fields)}
+        incoming = rules.convert(rules.latest(bronze).withColumns(marks))
+        if self.table.version is None:
+            self.table.commit(incoming)
+            return
+
+        # A key has two rows here at most. The stored one is signed -1, so it wins against its own copy.
+        contest = Window.partitionBy(rules.key).orderBy(*rules.precedence(self._raw_text), SIGN)
+        rivals = signed(removed=self.table.read(keys_in=rules.prepare(bronze)), added=incoming)
+        self.table.commit(rivals.withColumn("winner", F.first(SIGN).over(contest)).where("winner > 0").drop("winner"))
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The silver rows at ``version``, or now; only those with a key in ``matching`` if that is given."""
-        return self.table.read(version, matching).where("accepted").select(*self.rules.silver_columns)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The silver rows at ``version``, or now."""
+        return self.table.read(version).where("accepted").select(*self.rules.silver_columns)
 
     def since(self, version: int | None) -> "Advance":
         """The step from ``version`` to the present one, unaffected by later merges."""
         return Advance(self, version, self.table.version)
 
-    def _beating_stored(self, incoming: DataFrame) -> DataFrame:
-        key = self.rules.key
-        stored = self.table.read(matching=incoming.select(key).distinct())
-        as_it_came = stored.withColumns({name: F.col("raw")[name] for name in self.rules.converted_fields})
-        contenders = incoming.withColumn("is_new", F.lit(True)).unionByName(
-            as_it_came.select(*incoming.columns, F.lit(False).alias("is_new"))
-        )
-        return keep_first(contenders, [key], [*self.rules.precedence(), F.asc("is_new")]).where("is_new").drop("is_new")
+    def _raw_text(self, name: str) -> Column:
+        return F.col(f"raw.{name}" if name in self.rules.converted_fields else name)
 
 
 @dataclass(frozen=True)
@@ -58,16 +62,18 @@ class Advance:
     end: int
 
     def before(self) -> DataFrame:
+        """The silver rows at the start."""
         return self.silver.read(self.start)
 
     def after(self) -> DataFrame:
+        """The silver rows at the end."""
         return self.silver.read(self.end)
 
+    def movements(self) -> DataFrame:
+        """Every silver row that left (``sign`` -1) or entered (+1) on the way."""
+        return self.silver.table.changes(self.start, self.end).where("accepted")
+
     def changes(self, columns: Sequence[str]) -> DataFrame:
-        """The key and ``columns`` of the rows that differ in those columns: ``sign`` -1 as they were, +1 as they are."""
-        keys, columns = self.silver.table.changed_keys(self.start, self.end), [self.silver.rules.key, *columns]
-        old, new = (
-            self.silver.read(version, keys).select(*columns, F.lit(sign).alias("sign"))
-            for version, sign in ((self.start, -1), (self.end, 1))
-        )
-        return old.union(new).groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        """The key and ``columns`` of the rows that differ in them: ``sign`` -1 as they were, +1 as they are."""
+        net = self.movements().groupBy(self.silver.rules.key, *columns).agg(F.sum(SIGN).alias(SIGN))
+        return net.where(F.col(SIGN) != 0)

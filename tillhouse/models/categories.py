@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_to_null
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 WORD_SLOTS = 2**16
 
@@ -19,7 +19,8 @@ def predict_categories(products: DataFrame, test_suffix: str = "0") -> DataFrame
     ``test_suffix``, and ``train`` for the rest, from which alone the model learns.
     """
     known = empty_to_null(F.col("category"))
-    role = F.when(known.isNull(), "unlabelled").when(F.col("product_id").endswith(test_suffix), "test").otherwise("train")
+    is_held_out = F.col("product_id").endswith(test_suffix)
+    role = F.when(known.isNull(), "unlabelled").when(is_held_out, "test").otherwise("train")
     caseless = F.lower(F.upper(F.coalesce("product_name", F.lit(""))))
     words = F.regexp_extract_all(caseless, F.lit(r"[\p{L}\p{M}]+"), 0)
     named = materialize(

@@ -11,7 +11,7 @@ from tillhouse.models import CUT_OFF
 from tillhouse.models.logistic import with_probability
 from tillhouse.reports import REPORT_DATE
 from tillhouse.reports.customers import rfm_measures
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def segments(orders: DataFrame, count: int = 5, report_date: date = REPORT_DATE, seed: int = 42) -> DataFrame:

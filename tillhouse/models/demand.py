@@ -10,7 +10,7 @@ from tillhouse.functions.dates import month_number
 from tillhouse.functions.numbers import snap_to_zero
 from tillhouse.models import CUT_OFF
 from tillhouse.reports import REPORT_DATE
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # The level of a category is taken from this many weeks before the cut-off, and its weekly rhythm from that many.
 LEVEL_WEEKS = 8

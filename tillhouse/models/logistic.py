@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.scratch import scratch_folder
 
 
 def with_probability(training: DataFrame, scored: DataFrame, penalty: float) -> DataFrame:

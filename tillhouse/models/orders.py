@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import snap_to_zero
 from tillhouse.functions.text import label
 from tillhouse.models import CUT_OFF
 from tillhouse.models.logistic import with_probability
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def return_risk(orders: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
@@ -46,14 +46,12 @@ def discount_response(orders: DataFrame) -> DataFrame:
     discount, quantity = F.col("discount"), F.col("quantity")
     discounts_vary, quantities_vary = F.min(discount) < F.max(discount), F.min(quantity) < F.max(quantity)
     covariance = F.covar_pop(discount, quantity)
-    slope = F.when(discounts_vary, F.when(quantities_vary, F.try_divide(covariance, F.var_pop(discount))).otherwise(0.0))
+    rise = F.when(quantities_vary, F.try_divide(covariance, F.var_pop(discount))).otherwise(0.0)
+    slope = F.when(discounts_vary, rise)
     fit = {
         "slope": slope,
         "intercept": F.avg(quantity) - slope * F.avg(discount),
         "r_squared": F.when(quantities_vary, F.try_divide(slope * covariance, F.var_pop(quantity))),
     }
-    return (
-        orders.where(discount.between(0, 1))
-        .groupBy("category")
-        .agg(F.count("*").alias("order_count"), *[snap_to_zero(value, 1e-12).alias(name) for name, value in fit.items()])
-    )
+    snapped = [snap_to_zero(value, 1e-12).alias(name) for name, value in fit.items()]
+    return orders.where(discount.between(0, 1)).groupBy("category").agg(F.count("*").alias("order_count"), *snapped)

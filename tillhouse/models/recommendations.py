@@ -1,97 +1,109 @@
-"""Products that a customer has not bought yet, learned from customers with the same favourites.
+"""Products that a customer has not bought yet, learned from customers of the same taste.
 
-Each customer is described by a few favourite products. Those who share a favourite form its audience,
-and the model is the list of what else each audience buys most. A customer is offered what the
-audiences of their own favourites buy. Customers are never paired with each other or with the whole
-range, so the work grows in step with the order history.
+Tastes are found by label propagation on the graph of who bought what (Raghavan, Albert and Kumara,
+"Near linear time algorithm to detect community structures in large-scale networks", 2007). A customer is
+then offered what most customers of their taste buy. Every purchase and every product takes part, yet
+nothing is ever paired up, so the work grows in step with the order history.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import commonest
 from tillhouse.models import CUT_OFF
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import spread_join, union_all
 from tillhouse.operators.ordered import number_rows
-from tillhouse.session import concurrently
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
-# The size of the model: favourites per customer, and products remembered per audience.
-FAVOURITES = 8
-AUDIENCE_PRODUCTS = 30
+# A customer's say in the tastes of products levels off at so many orders, or a shared account would decide them all.
+FULL_SAY_ORDERS = 200
 
-# Every audience counts as having this many more members who bought nothing, so a small one carries less weight.
-AUDIENCE_DAMPING = 10
+_PURCHASE = ["customer_id", "product_id"]
 
-_PAIR = ["customer_id", "product_id"]
 
-
-def recommend(orders: DataFrame, count: int = 10, cut_off: date = CUT_OFF) -> DataFrame:
+def recommend(orders: DataFrame, count: int = 10, cut_off: date = CUT_OFF, sweeps: int = 1) -> DataFrame:
     """For each customer who bought before ``cut_off``, ``count`` products new to them, or all that remain, best first.
 
-    Where the audiences suggest too few, the list is completed with the products that have the most buyers.
+    Where a taste has too few to offer, the list is completed with the products that have the most buyers.
+    More ``sweeps`` give fewer and broader tastes, for two more passes over the purchases each.
     """
-    history = materialize(
-        orders.where(F.col("order_date") < cut_off)
-        .dropna(subset=_PAIR)
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("orders"), F.max("order_date").alias("last_order_date"))
+    history = orders.where(F.col("order_date") < cut_off).dropna(subset=_PURCHASE)
+    purchases = materialize(history.groupBy(*_PURCHASE).agg(F.count("*").alias("orders")))
+    customers = learn_tastes(purchases, sweeps)
+
+    # Someone who has bought n products still lacks enough of the first n + count on any chart.
+    wanted = (
+        customers.withColumn("chart", _own_and_common_chart())
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + count)))
+        .select("customer_id", "chart", "place")
     )
-    suggested, bestsellers = concurrently(
-        orders.sparkSession,
-        lambda: materialize(_suggestions(history, count)),
-        lambda: materialize(_bestsellers(history)),
+    offers = spread_join(wanted, _charts(purchases, customers), ["chart", "place"], "inner", nulls_match=True)
+    is_common = F.col("chart").isNull()
+    unbought = (
+        union_all([offers, purchases])
+        .groupBy(*_PURCHASE)
+        .agg(
+            F.min(F.when(~is_common, F.col("place"))).alias("own_place"),
+            F.min(F.when(is_common, F.col("place"))).alias("common_place"),
+            F.count("orders").alias("bought"),
+        )
+        .where("bought = 0")
     )
-    offers = union_all([suggested, _fillers(history, suggested, bestsellers, count)])
-    order = [F.asc_nulls_last("suggestion"), F.asc("bestseller")]
-    return top_per_key(offers, ["customer_id"], order, count, "place").select("customer_id", "place", "product_id")
+    best_first = [F.asc_nulls_last("own_place"), F.asc("common_place")]
+    lists = top_per_key(unbought, ["customer_id"], best_first, count, "place")
+    return lists.select("customer_id", "place", "product_id")
 
 
-def _suggestions(history: DataFrame, count: int) -> DataFrame:
-    liking = [F.desc("orders"), F.desc("last_order_date"), F.asc("product_id")]
-    favourites = materialize(
-        top_per_key(history, ["customer_id"], liking, FAVOURITES, "rank").select(
-            "customer_id", F.col("product_id").alias("favourite")
+def learn_tastes(purchases: DataFrame, sweeps: int) -> DataFrame:
+    """Per customer in the stored ``purchases``: a ``taste`` label and their numbers of ``orders`` and ``products``.
+
+    Every product starts as a taste of its own. Customers take the taste that most of their orders have;
+    in each sweep, products then take the taste that most of their buyers have, and customers choose again.
+    """
+    customers = _choose_tastes(purchases.withColumn("taste", F.xxhash64("product_id")))
+    for _ in range(sweeps):
+        voters = customers.select("customer_id", "taste", F.col("orders").alias("all_orders"))
+        # Whole millionths add up to the same in any order, which keeps the tastes repeatable.
+        vote = F.ceil(1_000_000 * F.col("orders") / (F.col("all_orders") + FULL_SAY_ORDERS))
+        products = materialize(
+            spread_join(purchases, voters, ["customer_id"], "inner")
+            .groupBy("product_id", "taste")
+            .agg(F.sum(vote).alias("votes"))
+            .groupBy("product_id")
+            .agg(commonest(F.col("taste"), F.col("votes")).alias("taste"))
+        )
+        customers = _choose_tastes(spread_join(purchases, products, ["product_id"], "inner"))
+    return customers
+
+
+def _choose_tastes(labelled_purchases: DataFrame) -> DataFrame:
+    return materialize(
+        labelled_purchases.groupBy("customer_id", "taste")
+        .agg(F.sum("orders").alias("orders"), F.count("*").alias("products"))
+        .groupBy("customer_id")
+        .agg(
+            commonest(F.col("taste"), F.col("orders")).alias("taste"),
+            F.sum("orders").alias("orders"),
+            F.sum("products").alias("products"),
         )
     )
-    also_bought = (
-        spread_join(history.select(*_PAIR), favourites, ["customer_id"], "inner")
-        .where("favourite != product_id")
-        .groupBy("favourite", "product_id")
-        .agg(F.count("*").alias("buyers"))
-    )
-    audiences = favourites.groupBy("favourite").agg(F.count("*").alias("members"))
-    # Whole millionths add up to the same score in any order, which keeps the lists repeatable.
-    share = F.floor(1_000_000 * F.col("buyers") / (F.col("members") + AUDIENCE_DAMPING))
-    model = materialize(
-        top_per_key(also_bought, ["favourite"], [F.desc("buyers"), F.asc("product_id")], AUDIENCE_PRODUCTS, "rank")
-        .join(audiences, "favourite")
-        .select("favourite", "product_id", share.alias("share"))
-    )
-    scores = (
-        spread_join(favourites, model, ["favourite"], "inner")
-        .groupBy(*_PAIR)
-        .agg(F.sum("share").alias("score"))
-        .join(history, _PAIR, "anti")
-    )
-    best = top_per_key(scores, ["customer_id"], [F.desc("score"), F.asc("product_id")], count, "suggestion")
-    return best.select(*_PAIR, "suggestion")
 
 
-def _bestsellers(history: DataFrame) -> DataFrame:
-    ranked = number_rows(history.groupBy("product_id").count(), [], [F.desc("count"), F.asc("product_id")])
-    return ranked.select(F.col("place").alias("bestseller"), "product_id")
+def _own_and_common_chart() -> Column:
+    """Two rows: one for the chart of the customer's taste, and one for that of all customers, which is called null."""
+    return F.explode(F.array("taste", F.lit(None)))
 
 
-def _fillers(history: DataFrame, suggested: DataFrame, bestsellers: DataFrame, count: int) -> DataFrame:
-    """Bestsellers for short lists. Of the first n + ``count``, someone who has bought n products still lacks enough."""
-    taken = union_all([history.select(*_PAIR), suggested])
-    short = (
-        taken.groupBy("customer_id")
-        .agg(F.count("suggestion").alias("suggested"), F.count_if(F.isnull("suggestion")).alias("bought"))
-        .where(F.col("suggested") < count)
+def _charts(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each ``chart`` with all products that its customers bought, in ``place`` order by their number of buyers."""
+    buyers = (
+        spread_join(purchases, customers.select("customer_id", "taste"), ["customer_id"], "inner")
+        .withColumn("chart", _own_and_common_chart())
+        .groupBy("chart", "product_id")
+        .agg(F.count("*").alias("buyers"), F.sum("orders").alias("orders"))
     )
-    wanted = short.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("bought") + count)).alias("bestseller"))
-    return spread_join(wanted, bestsellers, ["bestseller"], "inner").join(taken, _PAIR, "anti")
+    ranked = number_rows(buyers, ["chart"], [F.desc("buyers"), F.desc("orders"), F.asc("product_id")])
+    return materialize(ranked.select("chart", "place", "product_id"))

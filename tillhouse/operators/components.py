@@ -3,25 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import spread_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import join_both_ends, spread_join
+from tillhouse.scratch import materialize
+
+_ENDS = ("node_a", "node_b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a table of two node columns, each ``node`` that has a neighbour and a ``component`` label, one of its nodes.
+    """For a table of two node columns, each ``node`` with a neighbour and its ``component``, named by one of its nodes.
 
     In every pass each node joins the neighbour, or itself, that draws the lowest lot, and the groups
     become the nodes of a smaller graph. A fixed share of the nodes goes each time, so even a long chain
     takes only logarithmically many passes, on ever less data.
     """
     passes = []
-    edges = materialize(_undirected(edges))
+    edges = _undirected(edges)
     while not edges.isEmpty():
-        groups = materialize(_lowest_neighbours(edges, seed=len(passes)))
-        passes.append(groups)
-        for end in ("one", "other"):
-            edges = spread_join(edges, groups.toDF(end, f"{end}_group"), [end]).drop(end)
-        edges = materialize(_undirected(edges))
+        passes.append(_lowest_neighbours(edges, seed=len(passes)))
+        edges = _undirected(join_both_ends(edges, passes[-1], "node").select("component_a", "component_b"))
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for groups in reversed(passes):
@@ -31,16 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.least(*edges.columns).alias("one"), F.greatest(*edges.columns).alias("other"))
-    return ends.where("one != other").distinct()
+    ordered = edges.select(F.least(*edges.columns), F.greatest(*edges.columns)).toDF(*_ENDS)
+    return materialize(ordered.where("node_a != node_b").distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
 
-    return (
-        edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(lot("one"), lot("other")).alias("lowest"))
-        .groupBy("node")
-        .agg(F.min("lowest")["node"].alias("component"))
-    )
+    neighbours = edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*map(lot, _ENDS)).alias("lowest"))
+    return materialize(neighbours.groupBy("node").agg(F.min("lowest")["node"].alias("component")))

@@ -1,4 +1,4 @@
-"""Looking up what was true of a key on a given day."""
+"""Operators on calendar days. The calendar bounds what any one task holds, however many rows there are."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import spread_join, union_all
 
 
+def fill_days(daily: DataFrame, day: str) -> DataFrame:
+    """A table with one row per ``day``, with a row of nulls for each day missing between its first and last."""
+    span = daily.agg(F.sequence(F.unix_date(F.min(day)), F.unix_date(F.max(day))).alias("numbers"))
+    calendar = span.select(F.explode("numbers").alias("number")).select(F.date_from_unix_date("number").alias(day))
+    return calendar.join(daily, day, "left")
+
+
 def as_of_day(rows: DataFrame, timeline: DataFrame, key: str, day: str, output: str) -> DataFrame:
     """Add to each row, as struct ``output``, the latest ``timeline`` entry of its key on or before its day.
 
     ``timeline`` has the columns ``key`` and ``day``, at most one row for each pair of them, and any
     further columns. The struct is null if there is no such entry, or the row lacks its key or day.
 
-    Only the distinct days of a key are merged with its timeline, so the calendar bounds the window
-    however many rows the key has. ``rows`` are read more than once; pass a stored table.
+    Only the distinct days of a key are merged with its timeline, never its rows. ``rows`` are read more
+    than once; pass a stored table.
     """
     entry = F.struct(*[name for name in timeline.columns if name != key])
     entries = timeline.select(key, day, entry.alias(output), F.lit(False).alias("_asked"))

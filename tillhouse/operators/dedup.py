@@ -37,10 +37,3 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], fl
         .withColumn(flag, (F.col("_heat") == finalists) & (F.row_number().over(heat) == 1))
         .drop("_heat")
     )
-
-
-def key_counts(rows: DataFrame, key: str) -> DataFrame:
-    """One row with ``row_count``, the non-null ``id_count`` and ``distinct_ids``."""
-    return rows.agg(
-        F.count("*").alias("row_count"), F.count(key).alias("id_count"), F.count_distinct(key).alias("distinct_ids")
-    )

@@ -10,9 +10,9 @@ Input is a stored table with the columns ``basket`` and ``item``, no row twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import spread_join, union_all
+from tillhouse.operators.joins import join_both_ends, spread_join, union_all
+from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize
 
 # No row ever holds or pairs up more than this many items of one basket while pairs are counted.
 CHUNK_SIZE = 64
@@ -41,8 +41,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, chunk_size: int = CHUN
     pairs = materialize(_count_pairs(_pairs_within(chunks).union(_pairs_between(chunks))))
 
     memberships = materialize(withheld.groupBy("item").agg(F.collect_list("basket").alias("withheld")))
-    for side in "ab":
-        pairs = spread_join(pairs, memberships.toDF(f"item_{side}", f"withheld_{side}"), [f"item_{side}"])
+    pairs = join_both_ends(pairs, memberships, "item")
     shared = F.coalesce(F.array_size(F.array_intersect("withheld_a", "withheld_b")), F.lit(0))
     return pairs.select("item_a", "item_b", (F.col("baskets") + shared).alias("baskets")).where(
         F.col("baskets") >= min_baskets
@@ -65,10 +64,11 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int, chunk_si
         return spread_join(rows, allowed, [on], "inner").select("prefix", tail.alias("tail")).where("size(tail) > 0")
 
     def extended(rows: DataFrame) -> DataFrame:
-        longer = rows.withColumn("item", F.explode("tail")).withColumn("prefix", F.array_append("prefix", F.col("item")))
-        return narrowed(longer, partners, "item")
+        longer = rows.withColumn("item", F.explode("tail"))
+        return narrowed(longer.withColumn("prefix", F.array_append("prefix", F.col("item"))), partners, "item")
 
-    baskets = spread_join(contents, paired_items, ["item"], "semi").groupBy("basket").agg(F.collect_list("item").alias("tail"))
+    paired = spread_join(contents, paired_items, ["item"], "semi")
+    baskets = paired.groupBy("basket").agg(F.collect_list("item").alias("tail"))
     rows = extended(baskets.where("size(tail) > 2").select(F.slice("tail", 1, 0).alias("prefix"), "tail"))
     for _ in range(3, max_size + 1):
         if levels[-1].isEmpty():
@@ -100,7 +100,10 @@ def _pairs_between(chunks: DataFrame) -> DataFrame:
         "basket", chunk.alias("low"), F.explode(F.sequence(chunk + 1, last)).alias("high"), "items"
     )
     highs = chunks.where(chunk > 0).select(
-        "basket", F.explode(F.sequence(F.lit(0), chunk - 1)).alias("low"), chunk.alias("high"), F.col("items").alias("others")
+        "basket",
+        F.explode(F.sequence(F.lit(0), chunk - 1)).alias("low"),
+        chunk.alias("high"),
+        F.col("items").alias("others"),
     )
     # A tile is small before it is expanded, so Spark must not merge these partitions by size.
     tasks = shuffle_partitions(chunks.sparkSession)

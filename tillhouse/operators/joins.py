@@ -6,14 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import fits_broadcast, shuffle_partitions
 
+# So many keys are salted, which covers all with over half a percent of the rows. Adaptive execution splits the rest.
 HOT_KEYS = 200
 _HOT_KEY_SAMPLE = 0.02
 
 
 def spread_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``other``, without sending any key's rows to one task.
 
@@ -21,6 +28,9 @@ def spread_join(
     the most frequent keys are salted: their rows scatter over all shuffle partitions, and their
     partners in ``other`` are copied to each. Which keys count as frequent never changes the result.
 
+    Finding those keys takes a pass over the key columns. If ``rows`` are costly to compute, name in
+    ``skewed_like`` a stored table that has the same keys about as often, such as the one they come from.
+
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Keys must have the same types on both sides.
     """
     join = null_safe_join if nulls_match else DataFrame.join
@@ -28,13 +38,22 @@ def spread_join(
         return join(rows, F.broadcast(other), list(on), how)
 
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*on).isin(_frequent_key_hashes(rows, on))
+    is_hot = F.xxhash64(*on).isin(_frequent_key_hashes(rows if skewed_like is None else skewed_like, on))
     # The input partition as salt separates even identical rows, and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
+def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """To stored pairs of ``<key>_a`` and ``<key>_b``, add each end's ``lookup`` columns under the same suffixes."""
+    joined = pairs
+    for end in "ab":
+        suffixed = lookup.toDF(*[f"{name}_{end}" for name in lookup.columns])
+        joined = spread_join(joined, suffixed, [f"{key}_{end}"], skewed_like=pairs)
+    return joined
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A left, inner, semi or anti join in which a null key equals a null key."""
     renamed = {key: f"_other_{key}" for key in on}
@@ -52,16 +71,6 @@ def stack(column: str, /, **tables: DataFrame) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner expects ``rows`` to have."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _frequent_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     seen = rows.select(F.xxhash64(*on).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
     return [row.key for row in seen.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 _SLICE = "_slice"
 

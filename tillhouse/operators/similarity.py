@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import spread_join, union_all
+from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize
 
 # A bucket that would need more comparisons than this is divided further.
 CROWDED = 4096

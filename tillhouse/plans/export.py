@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import DataCheckError
 from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # RFC 4180, with outer spaces kept. Null is written as nothing and empty text as two quotes.
 DIALECT = {
@@ -71,4 +71,5 @@ def _control_totals(fact: DataFrame) -> DataFrame:
 
 
 def _write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
-    rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path, "overwrite")
+    writer = rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).csv(path, "overwrite")

@@ -71,9 +71,15 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
     return customers.select(*DIM_CUSTOMER_COLUMNS)
 
 
-def with_buyer(rows: DataFrame, customers: DataFrame, columns: Sequence[str] = BUYER_COLUMNS) -> DataFrame:
-    """Add ``columns`` of the silver customer with exactly the row's ``customer_id``; nulls if there is none."""
-    return spread_join(rows, customers.select("customer_id", *columns), ["customer_id"])
+def with_buyer(
+    rows: DataFrame, customers: DataFrame, columns: Sequence[str] = BUYER_COLUMNS, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``columns`` of the silver customer with exactly the row's ``customer_id``; nulls if there is none.
+
+    Unless ``rows`` are stored, name in ``skewed_like`` the stored orders they come from: the busiest
+    buyers are then looked up there.
+    """
+    return spread_join(rows, customers.select("customer_id", *columns), ["customer_id"], skewed_like=skewed_like)
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
@@ -82,9 +88,9 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: part("order_date") for name, part in parts.items()})
 
 
-def enriched_sales(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every silver order once, with its buyer's attributes and calendar columns."""
-    return with_calendar(with_buyer(orders, customers)).select(*ENRICHED_COLUMNS)
+def enriched_sales(orders: DataFrame, customers: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Every silver order once, with its buyer's attributes and calendar columns. See :func:`with_buyer`."""
+    return with_calendar(with_buyer(orders, customers, skewed_like=skewed_like)).select(*ENRICHED_COLUMNS)
 
 
 def sales_fact(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -93,7 +99,7 @@ def sales_fact(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Orders are summed before buyers are attached, so customer attributes never travel through the
     aggregation's shuffle.
     """
-    return describe_sales(summed_sales(orders), customers)
+    return describe_sales(summed_sales(orders), customers, skewed_like=orders)
 
 
 def summed_sales(orders: DataFrame) -> DataFrame:
@@ -110,12 +116,16 @@ def summed_sales(orders: DataFrame) -> DataFrame:
     return orders.groupBy(*FACT_GRAIN).agg(*named(measures))
 
 
-def describe_sales(summed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Complete summed sales to rows of the fact, replacing any buyer attributes they already carry."""
-    described = with_calendar(with_buyer(summed.drop(*BUYER_COLUMNS), customers))
-    return described.withColumn("Avg_loyalty_points", F.col("loyalty_points").cast("double")).select(
-        *FACT_KEYS, *FACT_MEASURES
-    )
+def describe_sales(summed: DataFrame, customers: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Complete summed sales to rows of the fact. A row has one buyer, whose points are therefore also their mean."""
+    described = with_calendar(with_buyer(summed, customers, skewed_like=skewed_like))
+    described = described.withColumn("Avg_loyalty_points", F.col("loyalty_points").cast("double"))
+    return described.select(*FACT_KEYS, *FACT_MEASURES)
+
+
+def sales_per_buyer(orders: DataFrame) -> DataFrame:
+    """``order_count`` and ``revenue`` for each ``customer_id`` in the orders, null included."""
+    return orders.groupBy("customer_id").agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue"))
 
 
 def publish_customer_dimension(warehouse: Warehouse) -> DataFrame:

@@ -49,7 +49,7 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every clean order its buyer's attributes and its year, month and day."""
     data = Dataset(spark, data_dir)
-    return gold.enriched_sales(data.clean_orders(), data.clean_customers())
+    return gold.enriched_sales(data.clean_orders(), data.clean_customers(), skewed_like=data.landed_orders)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,8 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_monthly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales fact as CSV files by month, verify them, and return the manifest."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    fact = gold.sales_fact(data.clean_orders(), data.clean_customers())
-    return export.export_by_month(warehouse.write("gold_fact_sales", fact), (warehouse.root / "export").path)
+    warehouse = _silver_warehouse(spark, data_dir)
+    return export.export_by_month(gold.publish_sales_fact(warehouse), (warehouse.root / "export").path)
 
 
 def files_to_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.folders import Folder
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import bronze, gold, silver
-from tillhouse.rules import CUSTOMERS, ORDERS, CustomerRules, OrderRules
+from tillhouse.rules import RuleSet
 from tillhouse.session import concurrently
-from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,10 +39,9 @@ class Journal:
 
     @classmethod
     def latest(cls, warehouse: Warehouse) -> Self:
-        """The journal of the warehouse's most recent refresh."""
+        """The journal of the warehouse's most recent refresh; an empty one if there was none."""
         refreshes = warehouse.root / "journal"
-        names = refreshes.names()
-        return cls(refreshes / names[-1]) if names else cls.begin(warehouse)
+        return cls(refreshes / max(refreshes.names(), default=_numbered("refresh", 1)))
 
     @classmethod
     def begin(cls, warehouse: Warehouse) -> Self:
@@ -50,6 +49,7 @@ class Journal:
         return cls(_next_numbered(warehouse.root / "journal", "refresh"))
 
     def begin_run(self) -> Folder:
+        """The folder for the notes of a new run."""
         return _next_numbered(self.folder, "run")
 
     def finished(self) -> dict[str, int]:
@@ -61,11 +61,10 @@ def refresh(
     warehouse: Warehouse,
     orders_folder: str,
     customers_folder: str,
+    rules: RuleSet = RuleSet(),
     *,
     stop_after: str = TABLES[-1],
     resume: bool = False,
-    order_rules: OrderRules = ORDERS,
-    customer_rules: CustomerRules = CUSTOMERS,
 ) -> None:
     """Rebuild :data:`TABLES`, in order, up to and including ``stop_after``.
 
@@ -75,8 +74,8 @@ def refresh(
     builders: dict[str, Callable[[], DataFrame]] = {
         "bronze_orders": partial(bronze.load_orders, warehouse, orders_folder),
         "bronze_customers": partial(bronze.load_customers, warehouse, customers_folder),
-        "silver_orders": partial(silver.publish, warehouse, order_rules),
-        "silver_customers": partial(silver.publish, warehouse, customer_rules),
+        "silver_orders": partial(silver.publish, warehouse, rules.orders),
+        "silver_customers": partial(silver.publish, warehouse, rules.customers),
         "gold_dim_customer": partial(gold.publish_customer_dimension, warehouse),
         "gold_fact_sales": partial(gold.publish_sales_fact, warehouse),
     }
@@ -109,10 +108,14 @@ def refresh_status(warehouse: Warehouse, tables: Sequence[str] = TABLES) -> Data
     return union_all(status(table) for table in tables)
 
 
+def _numbered(kind: str, number: int) -> str:
+    return f"{kind}-{number:08d}"
+
+
 def _number_of(name: str) -> int:
     return int(name.rpartition("-")[2])
 
 
 def _next_numbered(parent: Folder, kind: str) -> Folder:
     number = max(map(_number_of, parent.names()), default=0) + 1
-    return (parent / f"{kind}-{number:08d}").create()
+    return (parent / _numbered(kind, number)).create()

@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import keep_first, key_counts
-from tillhouse.operators.joins import stack
+from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.operators.summaries import summary_rows
 from tillhouse.rules import CUSTOMERS, ORDERS, Rules
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -17,27 +17,20 @@ log = logging.getLogger(__name__)
 def publish(warehouse: Warehouse, rules: Rules, bronze: DataFrame | None = None) -> DataFrame:
     """Replace the silver table of a source, from ``bronze`` or else from its stored bronze table.
 
-    Logs ids and distinct ids before and after duplicates are removed. The first pair comes from a scan
-    of the id column alone; the second is counted while the table is written, where each id stands once.
+    Logs ids and distinct ids before and after duplicates are removed. The ids left afterwards are counted
+    while the table is written. The other figures come from the id column alone, as every id keeps a row.
     """
     table = f"silver_{rules.source}"
     bronze = warehouse.read(f"bronze_{rules.source}") if bronze is None else bronze
     after = Observation()
     chosen = rules.latest(bronze).observe(after, F.count(rules.key).alias("ids"))
-    stored, before = concurrently(
+    stored, (ids, distinct) = concurrently(
         warehouse.spark,
         lambda: warehouse.write(table, rules.finish(chosen)),
-        key_counts(rules.prepare(bronze), rules.key).first,
-    )
-    ids = after.get["ids"]
-    log.info(
-        "%s: %d ids (%d distinct) before duplicates are removed, %d ids (%d distinct) after",
-        table,
-        before.id_count,
-        before.distinct_ids,
-        ids,
-        ids,
+        lambda: rules.prepare(bronze).agg(F.count(rules.key), F.count_distinct(rules.key)).first(),
     )
+    log.info("%s: %d ids (%d distinct) before duplicates are removed", table, ids, distinct)
+    log.info("%s: %d ids (%d distinct) after duplicates are removed", table, after.get["ids"], distinct)
     return stored
 
 
@@ -53,8 +46,17 @@ def publish_both(warehouse: Warehouse, bronze_orders: DataFrame, bronze_customer
 def duplicate_check(bronze: DataFrame, rules: Rules) -> DataFrame:
     """Rows, ids and distinct ids at the stages ``before`` and ``after`` duplicates are removed.
 
-    Which version of an id survives makes no difference to the counts, so only the id column is read.
+    Which version of an id survives makes no difference to the counts, so only the id column is read, once.
     """
-    ids = rules.prepare(bronze).select(rules.key)
-    kept = keep_first(ids, [rules.key], [F.col(rules.key)])
-    return stack("stage", before=key_counts(ids, rules.key), after=key_counts(kept, rules.key))
+    key = F.col(rules.key)
+
+    def figures(stage: str, rows_per_id: Column) -> Column:
+        return F.struct(
+            F.lit(stage).alias("stage"),
+            sum_or_zero(rows_per_id).alias("row_count"),
+            sum_or_zero(F.when(key.isNotNull(), rows_per_id)).alias("id_count"),
+            F.count(key).alias("distinct_ids"),
+        )
+
+    ids = rules.prepare(bronze).groupBy(key).count()
+    return summary_rows(ids, [figures("before", F.col("count")), figures("after", F.lit(1))])

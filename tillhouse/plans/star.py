@@ -10,8 +10,10 @@ from tillhouse.errors import DataCheckError
 from tillhouse.functions.aggregates import commonest
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.text import label
+from tillhouse.operators.days import fill_days
 from tillhouse.operators.joins import spread_join, union_all
 from tillhouse.plans.gold import customer_dimension
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 
@@ -67,10 +69,8 @@ def product_dimension(orders: DataFrame) -> DataFrame:
 def date_dimension(orders: DataFrame) -> DataFrame:
     """Every day from the first order date to the last, with its calendar fields and whether it has orders."""
     day = F.col("calendar_date")
-    order_days = orders.select(F.col("order_date").alias("calendar_date")).dropna().distinct()
-    span = order_days.agg(F.sequence(F.unix_date(F.min(day)), F.unix_date(F.max(day))).alias("days"))
-    calendar = span.select(F.explode("days").alias("day")).select(F.date_from_unix_date("day").alias("calendar_date"))
-    return calendar.join(order_days.withColumn("has_orders", F.lit(True)), "calendar_date", "left").select(
+    order_days = orders.select(F.col("order_date").alias("calendar_date"), F.lit(True).alias("has_orders")).distinct()
+    return fill_days(materialize(order_days), "calendar_date").select(
         day,
         date_key(day).alias("date_key"),
         F.year(day).alias("year"),
@@ -92,16 +92,21 @@ def publish_star(warehouse: Warehouse) -> None:
     """Replace the four dimensions and the fact from the stored silver tables, then check the fact's keys."""
     orders, customers = warehouse.read("silver_orders"), warehouse.read("silver_customers")
     members = {
-        DATE: date_dimension(orders),
-        CUSTOMER: _keyed(customer_dimension(customers).dropna(subset="customer_id"), CUSTOMER),
-        PRODUCT: _keyed(product_dimension(orders), PRODUCT),
-        STORE: _keyed(store_dimension(orders), STORE),
+        DATE: lambda: date_dimension(orders),
+        CUSTOMER: lambda: _keyed(customer_dimension(customers).dropna(subset="customer_id"), CUSTOMER),
+        PRODUCT: lambda: _keyed(product_dimension(orders), PRODUCT),
+        STORE: lambda: _keyed(store_dimension(orders), STORE),
     }
-    concurrently(warehouse.spark, *[partial(_write_dimension, warehouse, *entry) for entry in members.items()])
 
-    fact = orders.withColumns({"store": label("store_location"), DATE.key: date_key("order_date")})
+    def write_dimension(dimension: Dimension) -> None:
+        unknown = warehouse.spark.range(0, 1, numPartitions=1).select(F.lit(UNKNOWN_MEMBER).alias(dimension.key))
+        warehouse.write(dimension.table, union_all([members[dimension](), unknown]))
+
+    concurrently(warehouse.spark, *[partial(write_dimension, dimension) for dimension in DIMENSIONS])
+
+    fact = labelled = orders.withColumns({"store": label("store_location"), DATE.key: date_key("order_date")})
     for dimension in _LOOKED_UP:
-        fact = spread_join(fact, _key_map(warehouse, dimension), [dimension.member])
+        fact = spread_join(fact, _key_map(warehouse, dimension), [dimension.member], skewed_like=labelled)
     keys = [dimension.key for dimension in DIMENSIONS]
     warehouse.write(FACT_TABLE, fact.select("order_id", *keys, "quantity", "total_amount").fillna(UNKNOWN_MEMBER, keys))
     check_keys(warehouse)
@@ -130,9 +135,9 @@ def check_keys(warehouse: Warehouse) -> None:
 
 def orders_with_members(warehouse: Warehouse) -> DataFrame:
     """The stored fact with the customer id, product id and store that its keys stand for."""
-    rows = warehouse.read(FACT_TABLE)
+    rows = fact = warehouse.read(FACT_TABLE)
     for dimension in _LOOKED_UP:
-        rows = spread_join(rows, _key_map(warehouse, dimension), [dimension.key])
+        rows = spread_join(rows, _key_map(warehouse, dimension), [dimension.key], skewed_like=fact)
     keys, members = [each.key for each in DIMENSIONS], [each.member for each in _LOOKED_UP]
     return rows.select("order_id", *keys, *members, "quantity", "total_amount")
 
@@ -143,10 +148,5 @@ def _keyed(members: DataFrame, dimension: Dimension) -> DataFrame:
     return members.sortWithinPartitions(dimension.member).select(key.alias(dimension.key), "*")
 
 
-def _write_dimension(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
-    unknown = warehouse.spark.range(0, 1, numPartitions=1).select(F.lit(UNKNOWN_MEMBER).alias(dimension.key))
-    warehouse.write(dimension.table, union_all([members, unknown]))
-
-
 def _key_map(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     return warehouse.read(dimension.table).select(dimension.key, dimension.member)

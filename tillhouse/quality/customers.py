@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import named
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.text import is_missing, tidy
+from tillhouse.plans.gold import sales_per_buyer
 from tillhouse.schemas import LOAD_TIME
 
 
@@ -14,7 +15,7 @@ def unmatched_buyers(orders: DataFrame, customers: DataFrame, bronze_customers:
 
     Orders are summed per buyer first, so every join has one row per id on each side.
     """
-    buyers = orders.groupBy("customer_id").agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue"))
+    buyers = sales_per_buyer(orders)
     known = bronze_customers.select(F.trim("customer_id").alias("known_id")).distinct()
     spellings = known.select(F.upper("known_id").alias("known_spelling")).distinct()
     reason = (

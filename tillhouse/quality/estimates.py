@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import distinct_sketch, sum_or_zero
+from tillhouse.operators.summaries import summary_rows
 
 KEY_COLUMNS = ("order_id", "customer_id", "product_id", "store_location")
 
@@ -18,9 +19,9 @@ _MERGE_GROUPS = 256
 
 def column_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of how many are distinct."""
-    partial = _in_merge_groups(rows).agg(
-        *[F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")).alias(name) for name in columns]
-    )
+
+    def sketched(name: str) -> Column:
+        return F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")).alias(name)
 
     def merged(name: str) -> Column:
         return F.struct(
@@ -29,16 +30,16 @@ def column_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"])).alias("approx_distinct"),
         )
 
-    return partial.agg(F.array(*map(merged, columns)).alias("columns")).select(F.inline("columns"))
+    return summary_rows(_in_merge_groups(rows).agg(*map(sketched, columns)), map(merged, columns))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str] = KEY_COLUMNS, share: float = FREQUENT_SHARE) -> DataFrame:
     """The values, null included, that stand on about ``share`` of the rows or more, with their estimated rows."""
-    partial = _in_merge_groups(rows).agg(
-        F.count("*").alias("table_rows"),
-        *[F.call_function("approx_top_k_accumulate", F.col(name), F.lit(TRACKED_VALUES)).alias(name) for name in columns],
-    )
 
+    def sketched(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name), F.lit(TRACKED_VALUES)).alias(name)
+
+    partial = _in_merge_groups(rows).agg(F.count("*").alias("table_rows"), *map(sketched, columns))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_VALUES))
     return (
         partial.unpivot("table_rows", list(columns), "column_name", "sketch")

@@ -1,29 +1,34 @@
-"""Checks on delivered CSV files, and a load that survives drifting columns.
+"""Checks on delivered CSV files, and loads that survive drifting columns and split records.
 
-All take files as numbered lines (``file_id``, ``line_no``, ``line_text``), the form in which
-:func:`tillhouse.sources.csv_files.read_lines` gives a folder. No file is ever gathered into one task.
+All take files as numbered lines, the form in which :func:`tillhouse.sources.file_lines.read_lines` gives a folder.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import field_value, has_sound_quotes, header_names, split_fields
+from tillhouse.functions.csv_text import (
+    ends_inside_quotes,
+    field_value,
+    has_sound_quotes,
+    header_names,
+    split_fields,
+    starts_inside_quotes,
+)
 from tillhouse.functions.text import is_missing
 from tillhouse.operators.joins import spread_join
-from tillhouse.sources.csv_files import LINES_PER_PIECE, header_lines
+from tillhouse.sources.file_lines import fingerprint_files, header_lines
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines that a lenient reader would pad, cut or split without a word, each with its ``problem``."""
     line, fields, expected = F.col("line_text"), F.col("field_count"), F.col("header_fields")
-    widths = header_lines(lines).withColumn("header_fields", F.size(F.split("header", ",")))
     problem = (
         F.when(fields.isNull(), "bad_quote").when(fields < expected, "too_few_fields").otherwise("too_many_fields")
     )
     return (
-        _data_lines(lines, widths)
+        _data_lines(lines, _headers(lines))
         .withColumn("field_count", F.when(has_sound_quotes(line), F.size(split_fields(line))))
         .where(~fields.eqNullSafe(expected))
         .select("file_id", "line_no", problem.alias("problem"), fields, expected, line)
@@ -32,15 +37,24 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def rows_by_header(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per data line, with its origin. Each value goes to the column that its own file's header names."""
-    names = header_names(F.col("header"))
-    places = F.array(*[F.nullif(F.array_position(names, name), F.lit(0)).cast("int") for name in fields])
-    split = _data_lines(lines, header_lines(lines).withColumn("places", places)).withColumn(
-        "fields", split_fields(F.col("line_text"))
+    return _placed(_data_lines(lines, _headers(lines, fields)), fields)
+
+
+def split_records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The records that a line break inside quotes cut in two, put together again and placed by header.
+
+    A line that ends inside quotes and the line after it are one record if that one closes the quotes and
+    they have as many fields together as the header. ``line_no`` is that of the first half.
+    """
+    line = F.col("line_text")
+    second_halves = lines.where(starts_inside_quotes(line)).withColumn("line_no", F.col("line_no") - 1)
+    joined = (
+        lines.where(ends_inside_quotes(line))
+        .join(second_halves.withColumnRenamed("line_text", "rest"), ["file_id", "line_no"])
+        .select("file_id", "line_no", F.concat_ws("\n", line, "rest").alias("line_text"))
     )
-    values = [
-        field_value(F.try_element_at("fields", F.col("places")[index])).alias(name) for index, name in enumerate(fields)
-    ]
-    return split.select("file_id", "line_no", *values)
+    records = _data_lines(joined, _headers(lines, fields), skewed_like=lines)
+    return _placed(records.where(F.size(split_fields(line)) == F.col("header_fields")), fields)
 
 
 def audit_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -68,32 +82,20 @@ def audit_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def fingerprint_files(lines: DataFrame, lines_per_block: int = LINES_PER_PIECE) -> DataFrame:
-    """Per file, its ``data_lines`` and a 192-bit ``fingerprint`` of its line texts and their order.
-
-    Each line is hashed together with its place in the file, and the hashes are combined in any order.
-    Places are counted block by block rather than taken from ``line_no``, which may have gaps.
-    """
-    block = ["file_id", "block"]
-    lines = lines.withColumn("block", F.floor(F.col("line_no") / lines_per_block))
-    preceding = F.sum("count").over(Window.partitionBy("file_id").orderBy("block")) - F.col("count")
-    blocks = lines.groupBy(*block).count().select(*block, preceding.alias("preceding"))
-    place = F.col("preceding") + F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+def _headers(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Per file, the header's line number, its number of fields, and the ``places`` it gives to ``fields``."""
+    names = header_names(F.col("header"))
+    places = F.array(*[F.nullif(F.array_position(names, name), F.lit(0)).cast("int") for name in fields])
+    return header_lines(lines).withColumns({"header_fields": F.size(names), "places": places}).drop("header")
 
-    def combined_hash(seed: int) -> Column:
-        return F.lpad(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "place", "line_text"))), 16, "0")
 
-    return (
-        lines.join(blocks, block)
-        .withColumn("place", place)
-        .groupBy("file_id")
-        .agg(
-            F.greatest(F.count_if(~is_missing("line_text")) - 1, F.lit(0)).alias("data_lines"),
-            F.concat(*map(combined_hash, range(3))).alias("fingerprint"),
-        )
-    )
+def _data_lines(lines: DataFrame, headers: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    filled = lines.where(~is_missing("line_text"))
+    return spread_join(filled, headers, ["file_id"], "inner", skewed_like=skewed_like).where("line_no > header_no")
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    filled = lines.where(~is_missing("line_text"))
-    return spread_join(filled, headers.drop("header"), ["file_id"], "inner").where("line_no > header_no")
+def _placed(data_lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    values = [
+        field_value(F.try_element_at("fields", F.col("places")[index])).alias(name) for index, name in enumerate(fields)
+    ]
+    return data_lines.withColumn("fields", split_fields(F.col("line_text"))).select("file_id", "line_no", *values)

@@ -1,20 +1,23 @@
-"""Orders that pass cleaning but deserve a second look: conflicts, twins, odd prices and doubtful totals."""
+"""Orders that pass cleaning but deserve a second look: conflicts, twins, and doubtful dates, prices and totals."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import parse_date, utc_day
 from tillhouse.functions.numbers import line_total, to_double
 from tillhouse.functions.text import names_where
-from tillhouse.operators.as_of import as_of_day
+from tillhouse.operators.days import as_of_day
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.ordered import values_at
-from tillhouse.rules import ORDERS, OrderRules
+from tillhouse.rules import GRACE_DAYS, ORDERS, OrderRules
 from tillhouse.schemas import LOAD_TIME, ORDER_FIELDS
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # Two orders that agree in all of these are taken for one order entered twice.
 TWIN_COLUMNS = ("customer_id", "product_id", "order_date", "quantity", "unit_price", "discount", "store_location")
 
+MONTH_FIRST_LAYOUTS = ("MM/dd/yyyy", "MM-dd-yyyy")
+
 _PERCENTAGE = r"^(\d++(?:\.\d++)?)%\z"
 
 
@@ -68,6 +71,24 @@ def double_entries(orders: DataFrame) -> DataFrame:
     )
 
 
+def month_first_dates(bronze: DataFrame, rules: OrderRules = ORDERS, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Clean orders whose date was probably written month first, with that reading as ``likely_date``.
+
+    Cleaning reads ``03/04/2024`` as 3 April and ``12/31/2024`` as nothing. The load time tells better: an
+    order is listed if the month-first reading lies within ``grace_days`` before its load and cleaning's does not.
+    """
+
+    def fits_load(day: str) -> Column:
+        return F.datediff(utc_day(LOAD_TIME), day).between(0, grace_days).eqNullSafe(True)
+
+    text = F.col("order_date")
+    return (
+        rules.clean(bronze, raw_order_date=text, likely_date=parse_date(text, MONTH_FIRST_LAYOUTS))
+        .where(fits_load("likely_date") & ~fits_load("order_date"))
+        .select("order_id", "raw_order_date", "order_date", "likely_date", LOAD_TIME, "total_amount")
+    )
+
+
 def total_mismatches(bronze: DataFrame, rules: OrderRules = ORDERS, tolerance: float = 0.01) -> DataFrame:
     """Clean orders whose stated total is missing, cannot be checked, or is off by more than ``tolerance``."""
     stated, computed = F.col("stated_total"), F.col("computed_total")
@@ -109,7 +130,8 @@ def price_outliers(orders: DataFrame, factor: int = 3, min_orders: int = 5) -> D
 
     Products with fewer than ``min_orders`` prices, or a median that is not positive, are not judged.
     """
-    priced = materialize(orders.select("order_id", "product_id", "unit_price").dropna(subset=["product_id", "unit_price"]))
+    needed = ["product_id", "unit_price"]
+    priced = materialize(orders.select("order_id", *needed).dropna(subset=needed))
     middle = {"lower": lambda count: F.floor((count - 1) / 2), "upper": lambda count: F.floor(count / 2)}
     # The median stays a decimal until it is compared, so that a price exactly on a limit is never flagged.
     price, median = F.col("unit_price"), F.col("median")

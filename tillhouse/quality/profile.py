@@ -1,16 +1,17 @@
-"""A first look at raw columns: their types, their values, what the rules cannot read, and how a feed drifts."""
+"""A first look at raw columns: their types, their values, and how a feed drifts from its history."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StructField
 
 from tillhouse.functions.aggregates import commonest, sum_or_zero
 from tillhouse.functions.numbers import is_number, to_integer
 from tillhouse.functions.text import tidy
-from tillhouse.operators.dedup import top_per_key
-from tillhouse.operators.joins import null_safe_join, union_all
-from tillhouse.rules import CUSTOMERS, ORDERS, UNKNOWN_GENDER, UNKNOWN_STATUS, CustomerRules, OrderRules
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.summaries import summary_rows
 
 # From the narrowest type to the widest.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
@@ -18,24 +19,44 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 DRIFT_COLUMNS = ("category", "discount", "payment_method", "store_location", "order_status")
 
 
+def schema_report(rows: DataFrame) -> DataFrame:
+    """A table's schema as a table: each column's position, name and type, beside the number of rows."""
+
+    def described(position: int, column: StructField) -> Column:
+        return F.struct(
+            F.lit(position).alias("position"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.dataType.simpleString()).alias("data_type"),
+            F.count("*").alias("row_count"),
+        )
+
+    # Files without a header have no columns; the stand-in at position 0 still gives the report its own.
+    columns = [StructField("", NullType()), *rows.schema]
+    return summary_rows(rows, starmap(described, enumerate(columns))).where("position > 0")
+
+
 def inferred_types(rows: DataFrame) -> DataFrame:
     """Per text column, the narrowest of :data:`INFERRED_TYPES` that holds all its values. One pass, no sampling."""
+    width = {name: index for index, name in enumerate(INFERRED_TYPES)}
 
     def described(position: int, name: str) -> Column:
         value = F.col(name)
         whole = to_integer(value, "bigint")
-        width = F.when(~is_number(value), 3).when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.isNotNull(), 1)
-        widest = F.coalesce(F.max(width.when(value.isNotNull(), 2)), F.lit(3))
+        needed = (
+            F.when(~is_number(value), width["string"])
+            .when(whole.between(-(2**31), 2**31 - 1), width["int"])
+            .when(whole.isNotNull(), width["bigint"])
+            .when(value.isNotNull(), width["double"])
+        )
         return F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("column_name"),
-            F.lit(list(INFERRED_TYPES))[widest].alias("inferred_type"),
+            F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(needed)), F.lit("string")).alias("inferred_type"),
             F.count("*").alias("row_count"),
             F.count(value).alias("filled_count"),
         )
 
-    columns = F.array(*[described(position, name) for position, name in enumerate(rows.columns, 1)])
-    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+    return summary_rows(rows, starmap(described, enumerate(rows.columns, 1)))
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,49 +84,6 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def category_spellings(bronze: DataFrame, rules: OrderRules = ORDERS) -> DataFrame:
-    """Every raw category with the standard one it becomes, its rows, and how many spellings share that category."""
-    spellings = (
-        bronze.groupBy("category")
-        .agg(F.count("*").alias("row_count"))
-        .select(F.col("category").alias("raw_category"), rules.values()["category"].alias("category"), "row_count")
-    )
-    return null_safe_join(spellings, spellings.groupBy("category").agg(F.count("*").alias("spellings")), ["category"])
-
-
-def cleaning_losses(
-    bronze_orders: DataFrame,
-    bronze_customers: DataFrame,
-    top: int = 20,
-    order_rules: OrderRules = ORDERS,
-    customer_rules: CustomerRules = CUSTOMERS,
-) -> DataFrame:
-    """For each cleaned column, the ``top`` raw values that its rule most often cannot read, and all its losses."""
-    order, customer = order_rules.values(), customer_rules.values()
-    lost_in_orders = {
-        **{name: order[name].isNull() for name in ("order_date", "unit_price", "discount")},
-        "quantity": ~order_rules.accepts(),
-    }
-    lost_in_customers = {
-        **{name: customer[name].isNull() for name in ("date_of_birth", "registration_date", "loyalty_points")},
-        "gender": customer["gender"] == UNKNOWN_GENDER,
-        "status": customer["status"] == UNKNOWN_STATUS,
-        "email": ~customer_rules.accepts(),
-    }
-    losses = (
-        _lost_values(bronze_orders, order_rules.prepared_fields(), lost_in_orders)
-        .union(_lost_values(bronze_customers, customer_rules.prepared_fields(), lost_in_customers))
-        .groupBy("column_name", "raw_value")
-        .agg(F.count("*").alias("row_count"))
-    )
-    totals = losses.groupBy("column_name").agg(F.sum("row_count").alias("column_losses"))
-    return (
-        top_per_key(losses, ["column_name"], [F.desc("row_count"), F.asc("raw_value")], top, "place")
-        .join(totals, "column_name")
-        .select("column_name", "place", "raw_value", "row_count", "column_losses")
-    )
-
-
 def drift(history: DataFrame, feed: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """Per column, the population stability index of the feed's values against the history's, with add-one smoothing.
 
@@ -138,10 +116,3 @@ def drift(history: DataFrame, feed: DataFrame, columns: Sequence[str] = DRIFT_CO
             F.greatest(index, F.lit(0.0)).alias("drift"),
         )
     )
-
-
-def _lost_values(bronze: DataFrame, prepared: Sequence[Column], is_lost: Mapping[str, Column]) -> DataFrame:
-    """One row per lost value. The rules judge the ``prepared`` fields, but the value is reported as it came."""
-    judged = bronze.select(F.struct(*is_lost).alias("raw"), *prepared)
-    lost = judged.select(*[F.when(holds, F.col("raw")[name]).alias(name) for name, holds in is_lost.items()])
-    return lost.unpivot([], None, "column_name", "raw_value").where(F.col("raw_value").isNotNull())

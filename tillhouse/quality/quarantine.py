@@ -9,8 +9,8 @@ from tillhouse.functions.text import is_missing
 from tillhouse.operators.joins import spread_join
 from tillhouse.rules import CUSTOMERS, ORDERS, CustomerRules, OrderRules, Rules
 from tillhouse.schemas import LOAD_TIME
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 TOLERATED_FAULT_SHARE = 0.2
@@ -52,7 +52,8 @@ def gate_loads(
     """Send each order load, whole, to ``bronze_accepted_orders`` or ``quarantine_order_loads``; return the scores."""
     scores = warehouse.write("bronze_load_scores", score_loads(bronze, rules, tolerated))
     held = scores.where(F.col("verdict") == "hold").select(LOAD_TIME)
-    accepted, withheld = (spread_join(bronze, held, [LOAD_TIME], how).select(bronze.columns) for how in ("anti", "semi"))
+    accepted = spread_join(bronze, held, [LOAD_TIME], "anti").select(bronze.columns)
+    withheld = spread_join(bronze, held, [LOAD_TIME], "semi").select(bronze.columns)
     concurrently(
         warehouse.spark,
         lambda: warehouse.write("bronze_accepted_orders", accepted),

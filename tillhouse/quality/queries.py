@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import stack
 from tillhouse.plans import gold, silver
-from tillhouse.quality import customers, estimates, files, orders, profile, quarantine
+from tillhouse.quality import customers, estimates, files, loads, orders, profile, quarantine, rule_checks
 from tillhouse.quality.reconciliation import reconcile
+from tillhouse.rules import CUSTOMERS, ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.csv_files import read_csv, read_csv_inferred
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,6 +28,26 @@ def load_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.gate_loads(Warehouse.temporary(spark), Dataset(spark, data_dir).landed_orders)
 
 
+def daily_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which no orders were loaded, or far fewer or more than usual for the weekday."""
+    return loads.daily_volumes(Dataset(spark, data_dir).landed_orders)
+
+
+def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of the orders has arrived so many days after their date, to decide when to close a day."""
+    return loads.arrival_delays(Dataset(spark, data_dir).landed_orders)
+
+
+def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read both sets of files with no schema at all, and report the column names, types and rows that Spark finds."""
+    order_folder, customer_folder = Dataset(spark, data_dir).restore_files()
+    return stack(
+        "source",
+        orders=profile.schema_report(read_csv_inferred(spark, order_folder)),
+        customers=profile.schema_report(read_csv_inferred(spark, customer_folder)),
+    )
+
+
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of both sets of files and infer each column's type from all its values."""
     order_folder, customer_folder = Dataset(spark, data_dir).restore_files()
@@ -64,6 +85,11 @@ def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).write("bronze_orders_by_header", rows)
 
 
+def csv_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the orders that a line break inside quotes cut in two."""
+    return files.split_records(Dataset(spark, data_dir).order_file_lines, ORDER_FIELDS)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: nulls, blanks, padding, distinct values, length and commonest value."""
     data = Dataset(spark, data_dir)
@@ -89,15 +115,40 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.frequent_values(Dataset(spark, data_dir).landed_orders)
 
 
+def order_cleaning_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every raw order's date, category, quantity, price, discount and total beside what cleaning makes of them."""
+    return rule_checks.cleaning_trace(Dataset(spark, data_dir).landed_orders, ORDERS)
+
+
+def customer_cleaning_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every raw customer's gender, dates, points and status beside what cleaning makes of them."""
+    return rule_checks.cleaning_trace(Dataset(spark, data_dir).landed_customers, CUSTOMERS)
+
+
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every raw category spelling with the category it becomes, to show gaps in the mapping."""
-    return profile.category_spellings(Dataset(spark, data_dir).landed_orders)
+    return rule_checks.category_spellings(Dataset(spark, data_dir).landed_orders)
 
 
 def top_cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twenty raw values that each cleaning rule most often cannot read."""
     data = Dataset(spark, data_dir)
-    return profile.cleaning_losses(data.landed_orders, data.landed_customers)
+    in_orders = rule_checks.cleaning_losses(data.landed_orders, ORDERS)
+    return in_orders.union(rule_checks.cleaning_losses(data.landed_customers, CUSTOMERS))
+
+
+def raw_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the patterns in which dates, numbers and codes are written, to show which layouts the rules lack."""
+    data = Dataset(spark, data_dir)
+    in_orders = rule_checks.value_shapes(data.landed_orders, ORDERS)
+    return in_orders.union(rule_checks.value_shapes(data.landed_customers, CUSTOMERS))
+
+
+def rule_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the silver values that the proposed extensions of the cleaning rules would change or recover."""
+    data = Dataset(spark, data_dir)
+    in_orders = rule_checks.preview_change(data.landed_orders, ORDERS, rule_checks.PROPOSED_ORDERS)
+    return in_orders.union(rule_checks.preview_change(data.landed_customers, CUSTOMERS, rule_checks.PROPOSED_CUSTOMERS))
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +167,11 @@ def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.double_entries(Dataset(spark, data_dir).clean_orders())
 
 
+def month_first_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find orders whose date was probably written month first, judging by when they were loaded."""
+    return orders.month_first_dates(Dataset(spark, data_dir).landed_orders)
+
+
 def stated_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose total as the till states it disagrees with the recomputed one."""
     return orders.total_mismatches(Dataset(spark, data_dir).landed_orders)

@@ -1,6 +1,6 @@
 """Accounting for every order row and all revenue from bronze through silver to gold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataCheckError
@@ -8,7 +8,7 @@ from tillhouse.functions.aggregates import named, sum_or_zero
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import union_all
 from tillhouse.rules import ORDERS, OrderRules
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 # The layers add the same doubles in different orders, so their sums may differ by this share of all amounts.
@@ -21,29 +21,7 @@ def reconcile(warehouse: Warehouse, bronze: DataFrame, rules: OrderRules = ORDER
     Raises :class:`DataCheckError` if in some month silver lacks or has gained rows, or gold's orders or
     revenue differ from silver's.
     """
-    raw_month, month = month_start(rules.values()["order_date"]), month_start("order_date")
-    layers = [
-        (bronze, raw_month, {"bronze_rows": F.count("*")}),
-        (rules.latest(bronze), raw_month, {"chosen_rows": F.count("*"), "bad_quantity_rows": F.count_if(~rules.accepts())}),
-        (
-            warehouse.read("silver_orders"),
-            month,
-            {
-                "silver_rows": F.count("*"),
-                "silver_ids": F.count("order_id"),
-                "silver_revenue": F.sum("total_amount"),
-                "turnover": F.sum(F.abs("total_amount")),
-            },
-        ),
-        (
-            warehouse.read("gold_fact_sales"),
-            month,
-            {"gold_orders": F.sum("Total_orders"), "gold_revenue": F.sum("Total_revenue")},
-        ),
-    ]
-    figures = union_all(rows.groupBy(key.alias("order_month")).agg(*named(measures)) for rows, key, measures in layers)
-    ledger = materialize(figures.groupBy("order_month").agg(*[sum_or_zero(name).alias(name) for name in figures.columns[1:]]))
-
+    ledger = materialize(_ledger(bronze, warehouse.read("silver_orders"), warehouse.read("gold_fact_sales"), rules))
     unbalanced = ledger.where(
         (F.col("silver_rows") != F.col("chosen_rows") - F.col("bad_quantity_rows"))
         | (F.col("gold_orders") != F.col("silver_ids"))
@@ -62,3 +40,27 @@ def reconcile(warehouse: Warehouse, bronze: DataFrame, rules: OrderRules = ORDER
         "silver_revenue",
         "gold_revenue",
     )
+
+
+def _ledger(bronze: DataFrame, silver: DataFrame, gold: DataFrame, rules: OrderRules) -> DataFrame:
+    """The figures of all layers side by side, one row per month; 0 where a layer lacks the month."""
+
+    def monthly(rows: DataFrame, day: Column | str, **figures: Column) -> DataFrame:
+        return rows.groupBy(month_start(day).alias("order_month")).agg(*named(figures))
+
+    raw_day, chosen = rules.values()["order_date"], rules.latest(bronze)
+    layers = [
+        monthly(bronze, raw_day, bronze_rows=F.count("*")),
+        monthly(chosen, raw_day, chosen_rows=F.count("*"), bad_quantity_rows=F.count_if(~rules.accepts())),
+        monthly(
+            silver,
+            "order_date",
+            silver_rows=F.count("*"),
+            silver_ids=F.count("order_id"),
+            silver_revenue=F.sum("total_amount"),
+            turnover=F.sum(F.abs("total_amount")),
+        ),
+        monthly(gold, "order_date", gold_orders=F.sum("Total_orders"), gold_revenue=F.sum("Total_revenue")),
+    ]
+    stacked = union_all(layers)
+    return stacked.groupBy("order_month").agg(*[sum_or_zero(name).alias(name) for name in stacked.columns[1:]])

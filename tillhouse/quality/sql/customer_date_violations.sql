@@ -3,7 +3,8 @@ WITH
     gaps (customer_id, rule, days_off) AS (
         SELECT customer_id, 'born_after_registration', date_of_birth - registration_date FROM c
         UNION ALL
-        SELECT customer_id, 'registered_after_load', registration_date - make_timestamp(epoch_us(ingest_timestamp))::DATE
+        SELECT
+            customer_id, 'registered_after_load', registration_date - make_timestamp(epoch_us(ingest_timestamp))::DATE
         FROM c
         UNION ALL
         SELECT customer_id, 'ordered_before_registration', max(registration_date - order_date)

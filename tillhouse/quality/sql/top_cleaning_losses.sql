@@ -1,27 +1,10 @@
-WITH
-    bronze_orders AS (FROM landed_orders),
-    bronze_customers AS (FROM landed_customers),
-    o AS ${valued_orders},
-    c AS ${valued_customers},
-    losses (column_name, raw_value) AS (
-        SELECT 'order_date', order_date FROM o WHERE clean_date IS NULL
-        UNION ALL SELECT 'unit_price', unit_price FROM o WHERE clean_price IS NULL
-        UNION ALL SELECT 'discount', discount FROM o WHERE clean_discount IS NULL
-        UNION ALL SELECT 'quantity', quantity FROM o WHERE NOT accepted
-        UNION ALL SELECT 'date_of_birth', raw.date_of_birth FROM c WHERE clean_birth IS NULL
-        UNION ALL SELECT 'registration_date', raw.registration_date FROM c WHERE clean_registration IS NULL
-        UNION ALL SELECT 'loyalty_points', raw.loyalty_points FROM c WHERE clean_points IS NULL
-        UNION ALL SELECT 'gender', raw.gender FROM c WHERE clean_gender = 'U'
-        UNION ALL SELECT 'status', raw.status FROM c WHERE clean_status = 'UNKNOWN'
-        UNION ALL SELECT 'email', raw.email FROM c WHERE NOT accepted
-    )
 SELECT
     column_name,
     row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, raw_value)::INTEGER AS place,
     raw_value,
     count(*) AS row_count,
     sum(count(*)) OVER (PARTITION BY column_name)::BIGINT AS column_losses
-FROM losses
-WHERE raw_value IS NOT NULL
+FROM ${judged_values}
+WHERE is_lost
 GROUP BY column_name, raw_value
 QUALIFY place <= 20

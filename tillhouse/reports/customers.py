@@ -13,7 +13,7 @@ from tillhouse.functions.aggregates import commonest, comparable, distinct_sketc
 from tillhouse.functions.dates import month_number, month_start
 from tillhouse.operators.ordered import values_at
 from tillhouse.reports import REPORT_DATE
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 ROLLING_DAYS = {"buyers_1_day": 1, "buyers_7_days": 7, "buyers_30_days": 30}
 
@@ -23,7 +23,9 @@ def order_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
     # One pass counts a buyer's orders by day and, apart from that, by category.
     by_day, by_category = ["customer_id", "order_date"], ["customer_id", "category"]
     counts = orders.groupingSets([by_day, by_category], "customer_id", "order_date", "category").agg(
-        (F.grouping("category") == 1).alias("is_day"), F.count("*").alias("orders"), F.sum("total_amount").alias("spent")
+        (F.grouping("category") == 1).alias("is_day"),
+        F.count("*").alias("orders"),
+        F.sum("total_amount").alias("spent"),
     )
     day_before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     buyers = (
@@ -118,7 +120,8 @@ def rolling_buyers(orders: DataFrame) -> DataFrame:
     and by how long they stay the latest, and those few counts are spread over the days that follow.
     """
     visits = Window.partitionBy("customer_id").orderBy("order_date")
-    days_as_latest = F.least(F.datediff(F.lead("order_date").over(visits), "order_date"), F.lit(max(ROLLING_DAYS.values())))
+    days_to_next = F.datediff(F.lead("order_date").over(visits), "order_date")
+    days_as_latest = F.least(days_to_next, F.lit(max(ROLLING_DAYS.values())))
     counted = (
         orders.select("customer_id", "order_date")
         .dropna()

@@ -1,18 +1,18 @@
-"""Which products earn the revenue, and which are bought together."""
+"""Which products earn the revenue, at what prices, and which are bought together."""
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import comparable, sum_or_zero
+from tillhouse.functions.aggregates import commonest, comparable, sum_or_zero
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import join_both_ends
 from tillhouse.operators.ordered import running_total
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # A product is in a class while the products ahead of it make up less than this percentage of revenue.
 CLASS_A_PERCENT = 80
@@ -61,13 +61,39 @@ def abc_classes(orders: DataFrame) -> DataFrame:
     )
 
 
+def price_history(orders: DataFrame) -> DataFrame:
+    """Each product's list prices as numbered versions, valid from one month until the next version's.
+
+    A month's list price is the positive price on most of its orders, the lowest if several tie. Months
+    without orders change nothing.
+    """
+    months = Window.partitionBy("product_id").orderBy("valid_from")
+    price, price_before = F.col("list_price"), F.lag("list_price").over(months)
+    return (
+        orders.where(F.col("unit_price") > 0)
+        .groupBy("product_id", month_start("order_date").alias("valid_from"), "unit_price")
+        .count()
+        .dropna()
+        .groupBy("product_id", "valid_from")
+        .agg(commonest(F.col("unit_price"), F.col("count")).alias("list_price"))
+        .withColumn("price_before", price_before)
+        .where(~price.eqNullSafe(F.col("price_before")))
+        .select(
+            "product_id",
+            F.row_number().over(months).alias("version_no"),
+            price,
+            "price_before",
+            "valid_from",
+            F.lead("valid_from").over(months).alias("valid_to"),
+        )
+    )
+
+
 def bought_together(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
     contents, all_baskets = _baskets(orders)
-    popularity = contents.groupBy("item").count()
     pairs = materialize(frequent_pairs(contents, min_baskets))
-    for side in "ab":
-        pairs = spread_join(pairs, popularity.toDF(f"item_{side}", f"with_{side}"), [f"item_{side}"])
+    pairs = join_both_ends(pairs, contents.groupBy("item").agg(F.count("*").alias("with")), "item")
     shared = F.col("baskets")
     return pairs.select(
         F.col("item_a").alias("product_a"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.reports import customers, products, sales, stores
+from tillhouse.reports import customers, finance, products, sales, stores
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break category sales down by the buyer's gender and age on the day of the order."""
     data = Dataset(spark, data_dir)
-    return sales.by_age_and_gender(data.clean_orders(), data.clean_customers())
+    return sales.by_age_and_gender(data.clean_orders(), data.clean_customers(), skewed_like=data.landed_orders)
 
 
 def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,16 @@ def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.stratified_sample(Dataset(spark, data_dir).clean_orders())
 
 
+def monthly_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk from each month's gross revenue through discounts, cancellations and returns to what is kept."""
+    return finance.net_sales(Dataset(spark, data_dir).clean_orders())
+
+
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's change in yearly revenue into volume, price, new products and dropped ones."""
+    return finance.revenue_bridge(Dataset(spark, data_dir).clean_orders())
+
+
 def store_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each store's orders split over statuses such as cancelled and returned."""
     return stores.status_counts(Dataset(spark, data_dir).clean_orders())
@@ -70,6 +80,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_classes(Dataset(spark, data_dir).clean_orders())
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive each product's list prices and the months they were in force from what its orders were charged."""
+    return products.price_history(Dataset(spark, data_dir).clean_orders())
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of products that customers buy on the same day, with confidence and lift."""
     return products.bought_together(Dataset(spark, data_dir).clean_orders())

@@ -9,7 +9,7 @@ from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.operators.ordered import exact_percentiles
 from tillhouse.plans.gold import with_buyer
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 OLDEST_PLAUSIBLE_AGE = 119
 
@@ -35,7 +35,9 @@ def monthly_trend(orders: DataFrame) -> DataFrame:
     """
     month, revenue = F.col("order_month"), F.col("revenue")
     months = orders.groupBy(month_start("order_date").alias("order_month")).agg(
-        F.count("*").alias("order_count"), F.sum("quantity").alias("units"), sum_or_zero("total_amount").alias("revenue")
+        F.count("*").alias("order_count"),
+        F.sum("quantity").alias("units"),
+        sum_or_zero("total_amount").alias("revenue"),
     )
     timeline = Window.partitionBy(month.isNull()).orderBy(month_number(month))
     dated_revenue = F.when(month.isNotNull(), revenue)
@@ -67,22 +69,22 @@ def category_summary(orders: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("revenue"),
         F.avg("total_amount").alias("avg_order_value"),
     )
-    spread = exact_percentiles(orders, ["category"], "total_amount", {"median_order_value": 0.5, "p90_order_value": 0.9})
-    return null_safe_join(totals, spread, ["category"])
+    shares = {"median_order_value": 0.5, "p90_order_value": 0.9}
+    return null_safe_join(totals, exact_percentiles(orders, ["category"], "total_amount", shares), ["category"])
 
 
 def sales_cube(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales by year, category and customer state with every subtotal; the ``all_*`` flags tell those from nulls.
 
-    Orders are summed per buyer, year and category first, so the join and the eightfold expansion of the
-    cube work on far fewer rows.
+    Orders are summed per buyer, year and category first. No buyer then weighs on the join, and the
+    eightfold expansion of the cube works on far fewer rows.
     """
     summed = orders.groupBy("customer_id", F.year("order_date").alias("year"), "category").agg(
         F.count("*").alias("order_count"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue")
     )
     flags = {"year": "all_years", "category": "all_categories", "state": "all_states"}
     return (
-        with_buyer(summed, customers.withColumn("state", F.upper("state")), ["state"])
+        summed.join(customers.select("customer_id", F.upper("state").alias("state")), "customer_id", "left")
         .cube(*flags)
         .agg(
             *[(F.grouping(dimension) == 1).alias(flag) for dimension, flag in flags.items()],
@@ -94,12 +96,15 @@ def sales_cube(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def by_age_and_gender(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Category sales by the buyer's gender and ten-year age band on the day of the order."""
+def by_age_and_gender(orders: DataFrame, customers: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Category sales by the buyer's gender and ten-year age band on the day of the order.
+
+    ``skewed_like`` is as for :func:`~tillhouse.plans.gold.with_buyer`.
+    """
     age = completed_years(F.col("date_of_birth"), F.col("order_date"))
     band = F.when(age.between(0, OLDEST_PLAUSIBLE_AGE), age - age % 10)
     return (
-        with_buyer(orders, customers, ["gender", "date_of_birth", "loyalty_points"])
+        with_buyer(orders, customers, ["gender", "date_of_birth", "loyalty_points"], skewed_like)
         .groupBy(band.alias("age_band"), "gender", "category")
         .agg(
             F.count("*").alias("order_count"),

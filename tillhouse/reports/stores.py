@@ -52,7 +52,7 @@ def payment_mix(orders: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(orders: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Per store, estimates of :data:`QUANTILES` of order value: real values, off by 1/``accuracy`` of the rows at most."""
+    """Per store, the :data:`QUANTILES` of order value: real values, off by 1/``accuracy`` of the rows at most."""
     return (
         orders.dropna(subset="total_amount")
         .groupBy(_store())

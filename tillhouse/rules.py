@@ -5,10 +5,12 @@ key; only then is that version accepted or rejected, so an older version never s
 newer one; and the accepted version's text is converted to typed, standard values.
 """
 
+import tomllib
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import ClassVar
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from pathlib import Path
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,27 @@ UNKNOWN_GENDER = "U"
 STATUSES = ("ACTIVE", "INACTIVE")
 UNKNOWN_STATUS = "UNKNOWN"
 
+# An order is on time if it is loaded at most so many days after its date.
+GRACE_DAYS = 3
+
+# The order fields whose rule can fail, and what quality scores call such failures.
+FAULT_NAMES = {
+    "order_date": "bad_dates",
+    "quantity": "bad_quantities",
+    "unit_price": "bad_prices",
+    "discount": "bad_discounts",
+}
+
+_Setting = Mapping[str, str] | Sequence[str]
+
+
+def _with_more(setting: _Setting, more: _Setting) -> _Setting:
+    if isinstance(setting, Mapping) and isinstance(more, Mapping):
+        return {**setting, **{text: str(value) for text, value in more.items()}}
+    if isinstance(setting, Sequence) and isinstance(more, list | tuple):
+        return (*setting, *[entry for entry in more if entry not in setting])
+    raise ValueError(f"{more!r} is not of the same kind as {setting!r}")
+
 
 class Rules(ABC):
     """How the bronze rows of one source become silver rows."""
@@ -45,18 +68,29 @@ class Rules(ABC):
 
     @property
     def key(self) -> str:
+        """The field that identifies an order or a customer."""
         return self.fields[0]
 
+    def extended(self, **additions: _Setting) -> Self:
+        """These rules with more entries in the named settings: a mapping gains or changes keys, and a list grows."""
+        if unknown := additions.keys() - vars(self).keys():
+            raise ValueError(f"rules for {self.source} have the settings {list(vars(self))}, not {sorted(unknown)}")
+        return replace(self, **{name: _with_more(getattr(self, name), more) for name, more in additions.items()})
+
     def prepared_fields(self) -> list[Column]:
         """The text fields in the form in which versions are compared and judged."""
         return [F.col(name) for name in self.fields]
 
     def prepare(self, bronze: DataFrame) -> DataFrame:
+        """The :meth:`prepared_fields` and the load time of every bronze row."""
         return bronze.select(*self.prepared_fields(), LOAD_TIME)
 
-    def precedence(self) -> list[Column]:
-        """The latest load first. Ties go to the smallest fields in column order, so the choice is repeatable."""
-        return [F.desc(LOAD_TIME), *[F.asc_nulls_last(name) for name in self.fields[1:]]]
+    def precedence(self, text_of: Callable[[str], Column] = F.col) -> list[Column]:
+        """The latest load first. Ties go to the smallest fields in column order, so the choice is repeatable.
+
+        ``text_of`` finds a field's prepared text in rows that do not hold it under the field's name.
+        """
+        return [F.desc(LOAD_TIME), *[text_of(name).asc_nulls_last() for name in self.fields[1:]]]
 
     def latest(self, bronze: DataFrame) -> DataFrame:
         """The chosen version of each key, not yet judged or converted. All null keys count as one."""
@@ -82,6 +116,10 @@ class Rules(ABC):
     def values(self) -> dict[str, Column]:
         """The cleaned value of each field that has a rule of its own."""
 
+    @abstractmethod
+    def failures(self) -> dict[str, Column]:
+        """For each field whose rule can fail, whether it leaves a prepared row without a usable value."""
+
     @abstractmethod
     def convert(self, prepared: DataFrame) -> DataFrame:
         """The same rows with cleaned values in place of ``converted_fields``, and any derived columns."""
@@ -128,19 +166,17 @@ class OrderRules(Rules):
             "discount": to_double(recode(discount, self.discount_words, default=discount)),
         }
 
+    def failures(self) -> dict[str, Column]:
+        values = self.values()
+        return {name: ~self.accepts() if name == "quantity" else values[name].isNull() for name in FAULT_NAMES}
+
     def convert(self, prepared: DataFrame) -> DataFrame:
         total = line_total(F.col("quantity"), F.col("unit_price"), F.col("discount"))
         return prepared.withColumns(self.values()).withColumn("total_amount", total)
 
     def faults(self) -> dict[str, Column]:
-        """For each kind of bad value, whether a raw row has it."""
-        values = self.values()
-        return {
-            "bad_dates": values["order_date"].isNull(),
-            "bad_quantities": ~self.accepts(),
-            "bad_prices": values["unit_price"].isNull(),
-            "bad_discounts": values["discount"].isNull(),
-        }
+        """The :meth:`failures` under the names that quality scores count them by."""
+        return {FAULT_NAMES[name]: fails for name, fails in self.failures().items()}
 
 
 @dataclass(frozen=True)
@@ -188,9 +224,33 @@ class CustomerRules(Rules):
             "status": recode(F.upper("status"), {name: name for name in self.statuses}, default=F.lit(UNKNOWN_STATUS)),
         }
 
+    def failures(self) -> dict[str, Column]:
+        values = self.values()
+        return {
+            "email": ~self.accepts(),
+            "gender": values["gender"] == UNKNOWN_GENDER,
+            **{name: values[name].isNull() for name in ("date_of_birth", "registration_date", "loyalty_points")},
+            "status": values["status"] == UNKNOWN_STATUS,
+        }
+
     def convert(self, prepared: DataFrame) -> DataFrame:
         return prepared.withColumns({**self.values(), "email_valid": self.accepts()})
 
 
 ORDERS = OrderRules()
 CUSTOMERS = CustomerRules()
+
+
+class RuleSet(NamedTuple):
+    """The rules of both sources, for jobs that clean both."""
+
+    orders: OrderRules = ORDERS
+    customers: CustomerRules = CUSTOMERS
+
+    @classmethod
+    def from_file(cls, path: Path) -> Self:
+        """The standard rules, extended by the sections ``[orders]`` and ``[customers]`` of a TOML file."""
+        sections = tomllib.loads(path.read_text(encoding="utf-8"))
+        if unknown := sections.keys() - cls._fields:
+            raise ValueError(f"{path} has unknown sections {sorted(unknown)}")
+        return cls(*[rules.extended(**sections.get(rules.source, {})) for rules in cls()])

@@ -1,4 +1,4 @@
-"""Working space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
+"""Working space that outlives any executor: this process's own folder under ``spark.checkpoint.dir``."""
 
 import atexit
 import shutil
@@ -8,14 +8,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.folders import Folder
+from tillhouse.folders import Folder
 
+_OWN_NAME = f"tillhouse-{uuid.uuid4().hex}"
 _choosing_root = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder in the shared working space, grouped under the application's id."""
-    return _root(spark) / spark.sparkContext.applicationId / f"{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new folder in the shared working space."""
+    return _own_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,15 +30,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _root(spark: SparkSession) -> Folder:
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove all that this process has put in the working space. DataFrames that read from there stop working."""
+    _own_folder(spark).remove()
+
+
+def _own_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, _shared_root(spark)) / _OWN_NAME
+
+
+def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_root:
         named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if named:
-            return Folder(spark, named)
-        if not context.master.startswith("local"):
+            return named
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         own = tempfile.mkdtemp(prefix="tillhouse-")
         atexit.register(shutil.rmtree, own, ignore_errors=True)
         context.setCheckpointDir(own)
-        return Folder(spark, context.getCheckpointDir())
+        return context.getCheckpointDir()

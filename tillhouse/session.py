@@ -1,11 +1,11 @@
-"""Start a Spark session that suits these jobs, and keep it busy."""
+"""Starting a Spark session that suits these jobs, asking it about sizes, and keeping it busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; they only make the jobs cheaper.
 SETTINGS = {
@@ -13,10 +13,17 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark otherwise records only average block sizes, which hides skew from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Joins with a small side per task then skip sorting the large one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One merge generates more classes than the default cache holds, so each batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -31,6 +38,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects ``rows`` to have. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle.
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
-from tillhouse.sources.folders import Folder
+from tillhouse.folders import Folder
 
 BATCH = "batch"
 
@@ -14,42 +14,58 @@ class BatchTable:
     """Rows in ``rows/batch=<n>/``. A batch counts once its note is in ``finished/``, which is written last.
 
     So readers never see half a batch, a batch that was cut short is simply written again, and a batch
-    that is delivered twice is ignored. There must be one writer at a time.
+    that is delivered twice is ignored. Batches are numbered without gaps, by one writer at a time.
     """
 
     def __init__(self, folder: Folder):
         self._rows = folder / "rows"
         self._finished = folder / "finished"
+        self._known = range(0)
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, rising."""
-        return sorted(map(int, self._finished.names()))
+    def batches(self) -> range:
+        """The numbers of the finished batches. The folder is listed only once, as a stream may write very many."""
+        if not self._known:
+            numbers = [int(name) for name in self._finished.names()]
+            self._known = range(min(numbers), max(numbers) + 1) if numbers else range(0)
+        while self._known and self.has(self._known.stop):
+            self._known = range(self._known.start, self._known.stop + 1)
+        return self._known
 
     def last_batch(self) -> int | None:
-        return max(self.batches(), default=None)
-
-    def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        """The number of the latest finished batch; ``None`` if there is none."""
+        batches = self.batches()
+        return batches[-1] if batches else None
 
     def has(self, batch: int) -> bool:
+        """Whether the batch is finished."""
         return (self._finished / str(batch)).exists()
 
     def write(self, batch: int, rows: DataFrame, **note) -> None:
         """Store ``rows`` as this batch, together with the JSON values in ``note``, unless it is already finished."""
         if not self.has(batch):
-            rows.write.parquet(self._path(batch), mode="overwrite")
-            self._finished.write_note(str(batch), {**note, "schema": rows.schema.jsonValue()})
+            rows.write.parquet(self.path(batch), mode="overwrite")
+            self.finish(batch, rows.schema, **note)
+
+    def finish(self, batch: int, schema: StructType, **note) -> None:
+        """Declare the files in the batch's :meth:`path` complete."""
+        self._finished.write_note(str(batch), {**note, "schema": schema.jsonValue()})
 
     def note(self, batch: int) -> dict:
+        """What was recorded with the batch."""
         return self._finished.read_note(str(batch))
 
+    def schema(self, batch: int) -> StructType:
+        """The columns that the batch was written with."""
+        return StructType.fromJson(self.note(batch)["schema"])
+
+    def path(self, batch: int) -> str:
+        """The folder of the batch's files."""
+        return (self._rows / f"{BATCH}={batch}").path
+
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones, with their number in column ``batch``."""
-        batches = self.batches() if batches is None else list(batches)
+        batches = list(self.batches() if batches is None else batches)
         if not batches:
             raise FileNotFoundError(f"nothing has been stored in {self._rows.path} yet")
-        schema = StructType.fromJson(self.note(batches[-1])["schema"]).add(BATCH, LongType())
-        return self._rows.spark.read.schema(schema).option("basePath", self._rows.path).parquet(*map(self._path, batches))
-
-    def _path(self, batch: int) -> str:
-        return (self._rows / f"{BATCH}={batch}").path
+        reader = self._rows.spark.read.schema(self.schema(batches[-1]).add(BATCH, LongType()))
+        return reader.option("basePath", self._rows.path).parquet(*map(self.path, batches))

@@ -1,4 +1,4 @@
-"""CSV files: as typed or text rows, as numbered lines, and restored from numbered lines.
+"""CSV files as rows, in batch or as a stream.
 
 A delivered file is known by its ``file_id``. It may come in several pieces that each start with the
 header, the way distributed exports are written, so that no file is too large to write or read.
@@ -6,18 +6,16 @@ header, the way distributed exports are written, so that no file is too large to
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import is_missing
-from tillhouse.operators.dedup import keep_first
 from tillhouse.schemas import text_schema
 
 CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
-LINES_PER_PIECE = 1_000_000
 
-_FOLDER_ID = r"/file_id=(-?\d+)/"
-_NAME_ID = r"(\d+)[^/\d]*$"
+_FOLDER_ID = r"(?<=/file_id=)-?\d+(?=/)"
+_NAME_ID = r"\d+(?=[^/\d]*$)"
 
 
 def read_csv(spark: SparkSession, path: str | list[str], fields: Sequence[str]) -> DataFrame:
@@ -35,13 +33,21 @@ def stream_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFra
 
 
 def read_csv_inferred(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """The rows of CSV files of unknown layout: names from the header, types guessed from all values."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, sep=separator, inferSchema=True)
+    """The rows of CSV files of unknown layout: names from the header, types guessed from all values.
+
+    A folder without files gives a table without rows or columns.
+    """
+    try:
+        return spark.read.options(**CSV_OPTIONS).csv(path, sep=separator, inferSchema=True)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.range(0).select()
 
 
 def file_id_of(path: Column) -> Column:
     """The id of the file at ``path``: that of its ``file_id=<n>`` folder, else the last number in its name."""
-    numbers = [F.regexp_extract(path, pattern, 1).try_cast("bigint") for pattern in (_FOLDER_ID, _NAME_ID)]
+    numbers = [F.regexp_substr(path, F.lit(pattern)).try_cast("bigint") for pattern in (_FOLDER_ID, _NAME_ID)]
     return F.coalesce(*numbers, F.raise_error(F.concat(F.lit("no file id in "), path)))
 
 
@@ -54,68 +60,3 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_id`` and ``path`` of every piece under ``path``. No content is read."""
     pieces = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return pieces.select(file_id_of(F.col("path")).alias("file_id"), "path")
-
-
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The files under ``path`` as ``file_id``, ``line_no`` and ``line_text``, without the repeated headers of pieces.
-
-    Lines are numbered within each block that a task reads, and blocks then learn how many lines precede them.
-    """
-    block = ["file_path", "file_block_start"]
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        *[f"_metadata.{name}" for name in block],
-        F.col("value").alias("line_text"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    lines = lines.withColumn("position", F.row_number().over(Window.partitionBy(*block).orderBy("read_order")))
-
-    earlier = Window.partitionBy("file_id").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    repeats_header = (F.col("file_block_start") == 0) & F.bool_or("has_text").over(earlier).eqNullSafe(True)
-    blocks = (
-        lines.groupBy(*block)
-        .agg(F.max("position").alias("lines"), F.bool_or(~is_missing("line_text")).alias("has_text"))
-        .withColumn("file_id", file_id_of(F.url_decode("file_path")))
-        .withColumn("skipped", repeats_header.cast("int"))
-        .withColumn("preceding", F.coalesce(F.sum(F.col("lines") - F.col("skipped")).over(earlier), F.lit(0)))
-    )
-    place = F.col("position") - F.col("skipped")
-    return (
-        lines.join(blocks, block)
-        .where(place > 0)
-        .select("file_id", (F.col("preceding") + place).alias("line_no"), "line_text")
-    )
-
-
-def header_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line that is not blank: ``file_id``, ``header_no`` and ``header``."""
-    first = keep_first(lines.where(~is_missing("line_text")), ["file_id"], [F.col("line_no")])
-    return first.select("file_id", F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
-
-
-def restore_files(lines: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
-    """Add the files that ``lines`` describe to the folder ``path``, as ``file_id=<n>/piece=<k>/``; return ``path``."""
-
-    def piece_of(line_no: str) -> Column:
-        return F.floor(F.col(line_no) / lines_per_piece)
-
-    lines = lines.withColumn("piece", piece_of("line_no"))
-    repeated_headers = (
-        lines.select("file_id", "piece")
-        .distinct()
-        .join(header_lines(lines), "file_id")
-        .where(F.col("piece") > piece_of("header_no"))
-        .withColumnsRenamed({"header_no": "line_no", "header": "line_text"})
-    )
-    # Spark's reader would skip a line of nothing but tabs or control characters; in quotes it is a value.
-    visible = F.regexp_replace("line_text", r"^( *+[\x00-\x1F][\x00-\x20]*+)\z", '"$1"')
-    (
-        lines.unionByName(repeated_headers)
-        .select("file_id", F.lpad("piece", 19, "0").alias("piece"), "line_no", visible.alias("line_text"))
-        .repartition("file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_id", "piece")
-        .mode("append")
-        .text(path)
-    )
-    return path

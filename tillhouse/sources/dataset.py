@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.rules import CUSTOMERS, ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, LINES_SCHEMA, ORDER_FIELDS, bronze_schema
+from tillhouse.scratch import scratch_folder
 from tillhouse.session import concurrently
-from tillhouse.sources import csv_files
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources import file_lines
 
 
 @dataclass(frozen=True)
@@ -21,26 +21,32 @@ class Dataset:
 
     @property
     def landed_orders(self) -> DataFrame:
+        """Every delivered version of an order, as raw text with the time of its load."""
         return self._read("landed_orders", bronze_schema(ORDER_FIELDS))
 
     @property
     def landed_customers(self) -> DataFrame:
+        """Every delivered version of a customer record, as raw text with the time of its load."""
         return self._read("landed_customers", bronze_schema(CUSTOMER_FIELDS))
 
     @property
     def order_feed(self) -> DataFrame:
+        """Order rows that came after the landed ones: new orders, corrections and replays."""
         return self._read("order_feed", bronze_schema(ORDER_FIELDS))
 
     @property
     def customer_feed(self) -> DataFrame:
+        """Customer rows that came after the landed ones."""
         return self._read("customer_feed", bronze_schema(CUSTOMER_FIELDS))
 
     @property
     def order_file_lines(self) -> DataFrame:
+        """The text of order CSV files, one row per line."""
         return self._read("order_file_lines", LINES_SCHEMA)
 
     @property
     def customer_file_lines(self) -> DataFrame:
+        """The text of customer CSV files, one row per line."""
         return self._read("customer_file_lines", LINES_SCHEMA)
 
     def clean_orders(self) -> DataFrame:
@@ -53,11 +59,11 @@ class Dataset:
 
     def restore_order_files(self) -> str:
         """Lay the order lines out as CSV files in the shared working space; return their folder."""
-        return csv_files.restore_files(self.order_file_lines, scratch_folder(self.spark, "order-files").path)
+        return file_lines.restore_files(self.order_file_lines, scratch_folder(self.spark, "order-files").path)
 
     def restore_customer_files(self) -> str:
         """Lay the customer lines out as CSV files in the shared working space; return their folder."""
-        return csv_files.restore_files(self.customer_file_lines, scratch_folder(self.spark, "customer-files").path)
+        return file_lines.restore_files(self.customer_file_lines, scratch_folder(self.spark, "customer-files").path)
 
     def restore_files(self) -> list[str]:
         """Lay out both sets of files; return the folders of the orders and of the customers."""

@@ -1,29 +1,46 @@
-"""Inserts, updates and deletes on plain Parquet, at the cost of the change rather than of the table."""
+"""Inserts, updates and deletes on plain Parquet that neither rewrite nor shuffle the rows they leave alone."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import null_safe_join, spread_join, union_all
+from tillhouse.operators.joins import union_all
+from tillhouse.session import estimated_bytes, shuffle_partitions
 from tillhouse.sources.batch_table import BATCH, BatchTable
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.warehouse import Warehouse
 
-_DELETED = "_deleted"
+# The column that marks a changed row: -1 if it leaves the table, +1 if it enters.
+SIGN = "sign"
+
+COMPACT_EVERY = 50
+MIN_BUCKET_BYTES = 2**20
+
+# The key columns are stored as one struct. Structs with nulls in them are equal, so a plain join matches every key.
+_KEY = "_key"
+
+
+def signed(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The change that takes the rows ``removed`` out of a table and puts the rows ``added`` in."""
+    return union_all([added.withColumn(SIGN, F.lit(1)), removed.withColumn(SIGN, F.lit(-1))])
 
 
 class KeyedTable:
-    """A table with one row per key, stored as a full snapshot followed by batches of changed rows.
+    """A table with one row per key: a snapshot that is bucketed by key, followed by batches of changed rows.
 
     Every commit adds one batch and touches no existing file, so a stop leaves the last complete version
-    readable. A version is the number of its batch. Reads grow dearer as changes pile up; :meth:`compact`
-    folds them into a new snapshot. Null is a key like any other.
+    readable. A version is the number of its batch. After ``compact_every`` commits the changes are folded
+    into a new snapshot, which keeps reads cheap. Null is a key like any other.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str]):
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY):
+        self.warehouse = warehouse
+        self.name = name
         self.keys = list(keys)
-        self._batches = BatchTable(folder)
+        self.compact_every = compact_every
+        self._batches = BatchTable(warehouse.location(name))
 
     @property
     def version(self) -> int | None:
@@ -33,49 +50,75 @@ class KeyedTable:
     @property
     def progress(self) -> dict:
         """What the latest commit recorded about the input it had taken in."""
-        return {} if self.version is None else self._batches.note(self.version)["progress"]
-
-    def commit(self, rows: DataFrame, deleted_keys: DataFrame | None = None, progress: dict | None = None) -> None:
-        """As one step: delete ``deleted_keys``, then insert or replace ``rows``, and record ``progress``."""
         version = self.version
-        if version is None:
-            self._batches.write(0, rows, snapshot=0, progress=progress or {})
+        return {} if version is None else self._batches.note(version)["progress"]
+
+    def commit(self, rows: DataFrame, progress: dict | None = None) -> None:
+        """As one step, insert or replace ``rows`` and record ``progress``.
+
+        If the rows have a :data:`SIGN`, the keys of the negative ones are deleted first, and only the others written.
+        """
+        rows = rows.withColumn(SIGN, F.col(SIGN).cast("int") if SIGN in rows.columns else F.lit(1))
+        last = self.version
+        if last is None:
+            self._write_snapshot(0, rows.where(F.col(SIGN) > 0).drop(SIGN), progress or {})
             return
-        changes = [rows.withColumn(_DELETED, F.lit(False))]
-        if deleted_keys is not None:
-            changes.append(deleted_keys.select(*self.keys, F.lit(True).alias(_DELETED)))
-        self._batches.write(version + 1, union_all(changes), snapshot=self._snapshot(version), progress=progress or {})
+        snapshot = self._snapshot_under(last)
+        self._batches.write(last + 1, self._packed(rows), snapshot=snapshot, progress=progress or {})
+        if last + 1 - snapshot >= self.compact_every:
+            self.compact()
 
     def compact(self) -> None:
         """Store the current rows as a new snapshot. Earlier batches stay for those who still read them."""
-        version = self.version
-        if version is not None and self._snapshot(version) != version:
-            self._batches.write(version + 1, self.read(version), snapshot=version + 1, progress=self.progress)
-
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows at ``version``, or now; only those that match a row of ``matching``, a table of key columns."""
-        version = self._batches.batches()[-1] if version is None else version
-        snapshot = self._snapshot(version)
-        unchanged = self._narrow(self._batches.read([snapshot]).drop(BATCH), matching)
-        if snapshot == version:
-            return unchanged
-        changes = self._narrow(self._batches.read(range(snapshot + 1, version + 1)), matching)
-        newest = keep_first(changes, self.keys, [F.desc(BATCH), F.asc(_DELETED)]).where(~F.col(_DELETED))
-        unchanged = null_safe_join(unchanged, changes.select(self.keys), self.keys, "anti")
-        return unchanged.unionByName(newest.drop(BATCH, _DELETED))
-
-    def changed_keys(self, since: int, until: int) -> DataFrame:
-        """The distinct keys that were written or deleted after version ``since``, up to version ``until``."""
-        changes = [version for version in range(since + 1, until + 1) if self._snapshot(version) != version]
-        rows = self._batches.read(changes) if changes else self._batches.read([until]).limit(0)
-        return rows.select(self.keys).distinct()
-
-    def _snapshot(self, version: int) -> int:
+        last = self.version
+        if last is not None and self._snapshot_under(last) != last:
+            self._write_snapshot(last + 1, self.read(last), self.progress)
+
+    def read(self, version: int | None = None, keys_in: DataFrame | None = None) -> DataFrame:
+        """The rows at ``version``, or now; if ``keys_in`` is given, only those whose key occurs in that table."""
+        version = self.version if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.name} yet")
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if keys_in is None:
+                return rows
+            return rows.join(self._packed(keys_in.select(self.keys).distinct()), _KEY, "semi")
+
+        snapshot = self._snapshot_under(version)
+        rows = wanted(self._read_snapshot(snapshot))
+        if snapshot < version:
+            changes = self._batches.read(range(snapshot + 1, version + 1))
+            newest = keep_first(wanted(changes), [_KEY], [F.desc(BATCH), F.desc(SIGN)]).where(F.col(SIGN) > 0)
+            rows = rows.join(changes.select(_KEY), _KEY, "anti").unionByName(newest.drop(BATCH, SIGN))
+        return self._unpacked(rows).select(self._batches.note(snapshot)["columns"])
+
+    def changes(self, since: int, until: int) -> DataFrame:
+        """The rows, each with its :data:`SIGN`, that were committed after version ``since`` and up to ``until``."""
+        commits = [version for version in range(since + 1, until + 1) if self._snapshot_under(version) != version]
+        if not commits:
+            return self.read(until).limit(0).withColumn(SIGN, F.lit(1))
+        return self._unpacked(self._batches.read(commits).drop(BATCH))
+
+    def _snapshot_under(self, version: int) -> int:
         return self._batches.note(version)["snapshot"]
 
-    def _narrow(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-        if matching is None:
-            return rows
-        if set(matching.columns) == set(self.keys):
-            return null_safe_join(rows, matching, self.keys, "semi")
-        return spread_join(rows, matching, matching.columns, "semi", nulls_match=True)
+    def _write_snapshot(self, version: int, rows: DataFrame, progress: dict) -> None:
+        packed, most = self._packed(rows), shuffle_partitions(self.warehouse.spark)
+        buckets = max(math.ceil(min(estimated_bytes(rows), most * MIN_BUCKET_BYTES) / MIN_BUCKET_BYTES), 1)
+        self.warehouse.write_bucketed(f"{self.name}_v{version}", packed, self._batches.path(version), _KEY, buckets)
+        self._batches.finish(
+            version, packed.schema, snapshot=version, buckets=buckets, columns=rows.columns, progress=progress
+        )
+
+    def _read_snapshot(self, version: int) -> DataFrame:
+        path, schema = self._batches.path(version), self._batches.schema(version)
+        buckets = self._batches.note(version)["buckets"]
+        return self.warehouse.read_bucketed(f"{self.name}_v{version}", schema, path, _KEY, buckets)
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_KEY, F.struct(*self.keys)).drop(*self.keys)
+
+    @staticmethod
+    def _unpacked(rows: DataFrame) -> DataFrame:
+        return rows.select(f"{_KEY}.*", "*").drop(_KEY)

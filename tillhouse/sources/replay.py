@@ -7,10 +7,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.folders import Folder
 from tillhouse.schemas import LOAD_TIME
-from tillhouse.sources.csv_files import restore_files
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.scratch import scratch_folder
+from tillhouse.sources.file_lines import restore_files
 
 
 @dataclass(frozen=True)

@@ -4,17 +4,18 @@ import hashlib
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.folders import Folder
+from tillhouse.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 
 
 class Warehouse:
-    """The catalog tables stored under one folder.
+    """The catalog tables stored under one folder: the destination of every job.
 
     A table's name starts with its layer: ``silver_orders`` is ``<name>_silver.silver_orders`` in the
     catalog and lies in ``<root>/silver/silver_orders``. Without a ``name`` one is derived from the
@@ -46,26 +47,36 @@ class Warehouse:
         return f"{self._namespace(table)}.{table}"
 
     def location(self, table: str) -> Folder:
+        """The folder that holds the table's files."""
         return self.root / _layer(table) / table
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the table's content and return the stored table."""
+        """Replace the table's whole content and return the stored table."""
         self._create_namespace(table)
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer = rows.write
+        if partition_by:
+            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+            writer = writer.option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.full_name(table), self.table_format, "overwrite", path=self.location(table).path)
         return self.spark.read.table(self.full_name(table))
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Sequence) -> None:
-        """Give the partitions with these ``values`` the matching ``rows`` as their content; leave the others alone."""
-        name, stored = self.full_name(table), self.read(table)
-        rows = rows.where(is_among(column, values)).select(*stored.columns)
-        filled = {row[0] for row in rows.select(column).distinct().collect()}
-        rows.hint("rebalance", column).write.partitionBy(column).save(
-            self.location(table).path, self.table_format, "overwrite", partitionOverwriteMode="dynamic"
-        )
+    def read(self, table: str) -> DataFrame:
+        """The stored table, by name. A catalog that has forgotten it learns it again from its files."""
+        name, catalog = self.full_name(table), self.spark.catalog
+        if not catalog.tableExists(name):
+            self._create_namespace(table)
+            catalog.createTable(name, self.location(table).path, self.table_format)
+            if any("=" in entry for entry in self.location(table).names()):
+                catalog.recoverPartitions(name)
+        return self.spark.read.table(name)
+
+    def replace_partitions(self, table: str, rows: DataFrame, column: str, emptied: Sequence = ()) -> None:
+        """Replace the partitions that ``rows`` fall into and clear those in ``emptied``; leave the others alone."""
+        name, rows = self.full_name(table), rows.select(self.read(table).columns)
+        writer = rows.hint("rebalance", column).write.partitionBy(column)
+        writer.save(self.location(table).path, self.table_format, "overwrite", partitionOverwriteMode="dynamic")
         self.spark.catalog.recoverPartitions(name)
-        # A dynamic overwrite passes over the partitions for which it has no rows.
-        for value in set(values) - filled:
+        for value in emptied:
             literal = "NULL" if value is None else _quoted(str(value))
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = {literal}) SELECT * FROM {{nothing}}",
@@ -73,14 +84,21 @@ class Warehouse:
             )
         self.spark.catalog.refreshTable(name)
 
-    def read(self, table: str) -> DataFrame:
-        """The stored table, by name. A catalog that has forgotten it learns it again from its files."""
-        name, catalog = self.full_name(table), self.spark.catalog
-        if not catalog.tableExists(name):
+    def write_bucketed(self, table: str, rows: DataFrame, path: str, column: str, buckets: int) -> None:
+        """Store ``rows`` in ``path`` as one Parquet file per bucket, so that joins on ``column`` need no shuffle."""
+        self._create_namespace(table)
+        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
+        writer.saveAsTable(self.full_name(table), "parquet", "overwrite", path=path)
+
+    def read_bucketed(self, table: str, schema: StructType, path: str, column: str, buckets: int) -> DataFrame:
+        """What :meth:`write_bucketed` stored. Files do not tell their bucketing, so a new catalog must be told it."""
+        name = self.full_name(table)
+        if not self.spark.catalog.tableExists(name):
             self._create_namespace(table)
-            catalog.createTable(name, self.location(table).path, self.table_format)
-            if any("=" in entry for entry in self.location(table).names()):
-                catalog.recoverPartitions(name)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
+                f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION {_quoted(path)}"
+            )
         return self.spark.read.table(name)
 
     def _namespace(self, table: str) -> str:
@@ -92,7 +110,7 @@ class Warehouse:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {location}")
 
 
-def is_among(column: str, values: Sequence):
+def is_among(column: str, values: Sequence) -> Column:
     """Like ``isin``, but a ``None`` among the values matches null."""
     listed = F.col(column).isin([value for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,39 +10,52 @@ from tillhouse.functions.dates import utc_day
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.bronze import with_load_time
 from tillhouse.plans.gold import with_buyer
-from tillhouse.rules import ORDERS, OrderRules
+from tillhouse.rules import GRACE_DAYS, ORDERS, OrderRules
 from tillhouse.schemas import LOAD_TIME, ORDER_FIELDS, bronze_schema, traced_bronze_schema
 from tillhouse.session import concurrently
 from tillhouse.sources.batch_table import BATCH, BatchTable
 from tillhouse.sources.csv_files import with_file_id
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
 
 class OrderFilesToBronze(StreamJob):
     """Appends each order file of a :func:`~tillhouse.sources.csv_files.stream_csv` once, with its id and load time."""
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "bronze_streamed_orders")
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(traced_bronze_schema(ORDER_FIELDS)).parquet((self.folder / "bronze_orders").path)
+        return self.warehouse.spark.read.schema(traced_bronze_schema(ORDER_FIELDS)).parquet(self.location.path)
 
     def _writer(self, files: DataFrame) -> DataStreamWriter:
-        rows = with_load_time(with_file_id(files))
-        return rows.writeStream.format("parquet").option("path", (self.folder / "bronze_orders").path)
+        return with_load_time(with_file_id(files)).writeStream.format("parquet").option("path", self.location.path)
 
 
 class FirstSightings(StreamJob):
     """Passes each distinct version of an order on once, however long after it the resends come.
 
-    The state holds a 32-byte digest per version rather than its text. Copies of one version meet in one
-    task, which drops them as they stream past.
+    The state holds a 32-byte digest per version rather than its text. Spark would send all copies of a
+    version to one task, so they are first thinned out in separate lanes, chosen by their input partition.
     """
 
+    _LANES = 1024
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "bronze_order_versions")
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(bronze_schema(ORDER_FIELDS)).parquet((self.folder / "versions").path)
+        return self.warehouse.spark.read.schema(bronze_schema(ORDER_FIELDS)).parquet(self.location.path)
 
     def _writer(self, orders: DataFrame) -> DataStreamWriter:
         digest = F.unhex(F.sha2(F.to_json(F.struct(*ORDER_FIELDS)), 256))
-        firsts = orders.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-        return firsts.writeStream.format("parquet").option("path", (self.folder / "versions").path)
+        firsts = (
+            orders.withColumns({"digest": digest, "lane": F.spark_partition_id() % self._LANES})
+            .dropDuplicates(["digest", "lane"])
+            .dropDuplicates(["digest"])
+            .drop("digest", "lane")
+        )
+        return firsts.writeStream.format("parquet").option("path", self.location.path)
 
 
 class EnrichedOrders(StreamJob):
@@ -51,11 +64,11 @@ class EnrichedOrders(StreamJob):
     _ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "category", "quantity", "total_amount")
     _BUYER_COLUMNS = ("customer_name", "city", "state", "gender")
 
-    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, rules: OrderRules = ORDERS):
-        super().__init__(spark, folder)
+    def __init__(self, warehouse: Warehouse, customers: DataFrame, rules: OrderRules = ORDERS):
+        super().__init__(warehouse, "gold_enriched_orders")
         self.customers = customers
         self.rules = rules
-        self._output = BatchTable(self.folder / "enriched")
+        self._output = BatchTable(self.location)
 
     def read(self) -> DataFrame:
         return self._output.read().drop(BATCH)
@@ -77,24 +90,26 @@ class LateOrderRouter(StreamJob):
 
     ROUTES = ("on_time", "late", "suspect")
 
-    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 3, rules: OrderRules = ORDERS):
-        super().__init__(spark, folder)
-        self.grace_days = grace_days
+    def __init__(self, warehouse: Warehouse, rules: OrderRules = ORDERS, grace_days: int = GRACE_DAYS):
+        super().__init__(warehouse, "bronze_routed_orders")
         self.rules = rules
-        self._outputs = {route: BatchTable(self.folder / route) for route in self.ROUTES}
+        self.grace_days = grace_days
+        self._outputs = {route: BatchTable(self.location / route) for route in self.ROUTES}
 
     def read(self) -> DataFrame:
         return union_all(self.read_route(route) for route in self.ROUTES)
 
     def read_route(self, route: str) -> DataFrame:
+        """The output of one of the :attr:`ROUTES`."""
         return self._outputs[route].read().drop(BATCH)
 
     def _writer(self, orders: DataFrame) -> DataStreamWriter:
         days = F.col("days_late")
+        route = F.when(days > self.grace_days, "late").when(days >= 0, "on_time").otherwise("suspect")
         return (
             orders.withColumns({"raw_order_date": F.col("order_date"), "order_date": self.rules.values()["order_date"]})
             .withColumn("days_late", F.datediff(utc_day(LOAD_TIME), "order_date"))
-            .withColumn("route", F.when(days > self.grace_days, "late").when(days >= 0, "on_time").otherwise("suspect"))
+            .withColumn("route", route)
             .writeStream.foreachBatch(self._append)
         )
 
@@ -105,6 +120,6 @@ class LateOrderRouter(StreamJob):
                 partial(output.write, batch, routed.where(F.col("route") == route))
                 for route, output in self._outputs.items()
             ]
-            concurrently(self.spark, *writes)
+            concurrently(self.warehouse.spark, *writes)
         finally:
             routed.unpersist()

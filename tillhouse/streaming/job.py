@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schemas import bronze_schema
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.warehouse import Warehouse
 
 
 def read_feed(spark: SparkSession, inbox: str, fields: Sequence[str], files_per_batch: int = 10_000) -> DataFrame:
@@ -17,15 +17,17 @@ def read_feed(spark: SparkSession, inbox: str, fields: Sequence[str], files_per_
 
 
 class StreamJob(ABC):
-    """A streaming query whose checkpoint and output lie under ``folder``. Started again, it resumes from there."""
+    """A streaming query that fills the warehouse table ``name``. Started again, it resumes from its checkpoint."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = Folder(spark, folder)
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse = warehouse
+        self.name = name
+        self.location = warehouse.location(name)
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in the ``feeds`` at intervals of ``every``, such as ``"1 minute"``; without it, catch up and stop."""
-        writer = self._writer(*feeds).option("checkpointLocation", (self.folder / "checkpoint").path)
+        checkpoint = self.warehouse.root / "checkpoints" / self.name
+        writer = self._writer(*feeds).option("checkpointLocation", checkpoint.path)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     @abstractmethod

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,6 +10,7 @@ from tillhouse.operators.joins import spread_join, union_all
 from tillhouse.rules import CUSTOMERS
 from tillhouse.schemas import LOAD_TIME
 from tillhouse.sources.batch_table import BATCH, BatchTable
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_loaded_at")
@@ -24,15 +25,13 @@ class NewCustomerOrders(StreamJob):
     instead, and every batch joins its new rows of each side to what the other side has delivered so far.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, known_customers: DataFrame, reach: timedelta = timedelta(hours=24)
-    ):
-        super().__init__(spark, folder)
+    def __init__(self, warehouse: Warehouse, known_customers: DataFrame, reach: timedelta = timedelta(hours=24)):
+        super().__init__(warehouse, "silver_new_customer_orders")
         self._known = CUSTOMERS.prepare(known_customers).select("customer_id").distinct()
         self._reach = reach // timedelta(microseconds=1)
-        self._arrivals = BatchTable(self.folder / "arrivals")
-        self._matched = BatchTable(self.folder / "matched")
-        self._unmatched = BatchTable(self.folder / "unmatched")
+        self._arrivals = BatchTable(self.location / "arrivals")
+        self._matched = BatchTable(self.location / "matched")
+        self._unmatched = BatchTable(self.location / "unmatched")
 
     def close(self) -> None:
         """Deliver the orders that are still without a record, once the streams have ended."""
@@ -62,7 +61,7 @@ class NewCustomerOrders(StreamJob):
         self._matched.write(batch, self._pairs(new, so_far).union(self._pairs(earlier, new)))
 
     def _pairs(self, order_arrivals: DataFrame, record_arrivals: DataFrame) -> DataFrame:
-        """Time is cut into periods as long as the reach, so an order meets only records of its own and the next ones."""
+        """Time is cut into periods as long as the reach; an order meets only records of its own and adjacent ones."""
 
         def period(loaded_at: str) -> Column:
             return F.call_function("div", F.unix_micros(loaded_at), F.lit(self._reach))

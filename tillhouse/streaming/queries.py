@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.rules import ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
+from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import stream_csv
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.replay import Replay
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import ingest, tables
 from tillhouse.streaming.job import StreamJob, read_feed
@@ -18,81 +18,85 @@ from tillhouse.streaming.new_customers import NewCustomerOrders
 
 INSTALMENTS = 3
 
-_Source = tuple[Replay, DataFrame]
+_Feed = tuple[Replay, DataFrame]
 
 
 def stream_order_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take order files into bronze as they arrive in a folder, each exactly once."""
     files = Replay.of_files(Dataset(spark, data_dir).order_file_lines, INSTALMENTS)
-    job = ingest.OrderFilesToBronze(spark, _job_folder(spark))
-    return _replay(job, (files, stream_csv(spark, files.inbox.path, ORDER_FIELDS)))
+    job = ingest.OrderFilesToBronze(Warehouse.temporary(spark))
+    _replay(job, (files, stream_csv(spark, files.inbox.path, ORDER_FIELDS)))
+    return job.read()
 
 
 def stream_drop_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct order version on once, dropping resends and replays."""
-    return _replay(ingest.FirstSightings(spark, _job_folder(spark)), _order_feed(spark, data_dir))
+    return _after_order_feed(ingest.FirstSightings(Warehouse.temporary(spark)), data_dir)
 
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each arriving order row and add attributes from the stored customers."""
-    customers = Warehouse.temporary(spark).write("silver_customers", Dataset(spark, data_dir).clean_customers())
-    return _replay(ingest.EnrichedOrders(spark, _job_folder(spark), customers), _order_feed(spark, data_dir))
+    warehouse = Warehouse.temporary(spark)
+    customers = warehouse.write("silver_customers", Dataset(spark, data_dir).clean_customers())
+    return _after_order_feed(ingest.EnrichedOrders(warehouse, customers), data_dir)
 
 
 def stream_late_order_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving orders to on-time, late and suspect outputs."""
-    routed = _replay(ingest.LateOrderRouter(spark, _job_folder(spark)), _order_feed(spark, data_dir))
+    routed = _after_order_feed(ingest.LateOrderRouter(Warehouse.temporary(spark)), data_dir)
     return routed.select("order_id", "order_date", "ingest_timestamp", "days_late", "route")
 
 
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a silver order table current from the order feed, starting empty."""
-    return _replay(tables.LiveSilver(spark, _job_folder(spark), ORDERS), _order_feed(spark, data_dir))
+    return _after_order_feed(tables.LiveSilver(Warehouse.temporary(spark), ORDERS), data_dir)
 
 
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension of the landed customers and keep it current from the customer feed."""
-    job = tables.LiveCustomerDimension(spark, _job_folder(spark))
-    job.take_in(Dataset(spark, data_dir).landed_customers)
-    return _replay(job, _customer_feed(spark, data_dir))
+    data, job = Dataset(spark, data_dir), tables.LiveGold.customer_dimension(Warehouse.temporary(spark))
+    _, feed = concurrently(spark, lambda: job.take_in(data.landed_customers), lambda: _customer_feed(data))
+    _replay(job, feed)
+    return job.read()
 
 
 def stream_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue by order day and category right under resends, corrections and late orders."""
-    return _replay(tables.LiveDailyRevenue(spark, _job_folder(spark)), _order_feed(spark, data_dir))
+    return _after_order_feed(tables.LiveGold.daily_revenue(Warehouse.temporary(spark)), data_dir)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bad values in the order feed over the last hour, every quarter of an hour."""
-    return _replay(tables.QualityWindows(spark, _job_folder(spark)), _order_feed(spark, data_dir))
+    return _after_order_feed(tables.QualityWindows(Warehouse.temporary(spark)), data_dir)
 
 
 def stream_new_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match orders of customers not yet loaded with their records within a day, whichever arrives first."""
-    job = NewCustomerOrders(spark, _job_folder(spark), Dataset(spark, data_dir).landed_customers)
-    _replay(job, _order_feed(spark, data_dir), _customer_feed(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    job = NewCustomerOrders(Warehouse.temporary(spark), data.landed_customers)
+    _replay(job, *concurrently(spark, lambda: _order_feed(data), lambda: _customer_feed(data)))
     job.close()
     return job.read()
 
 
-def _job_folder(spark: SparkSession) -> str:
-    return scratch_folder(spark, "stream").path
+def _order_feed(data: Dataset) -> _Feed:
+    replay = Replay.of_rows(data.order_feed, INSTALMENTS)
+    return replay, read_feed(data.spark, replay.inbox.path, ORDER_FIELDS)
 
 
-def _order_feed(spark: SparkSession, data_dir: str) -> _Source:
-    replay = Replay.of_rows(Dataset(spark, data_dir).order_feed, INSTALMENTS)
-    return replay, read_feed(spark, replay.inbox.path, ORDER_FIELDS)
+def _customer_feed(data: Dataset) -> _Feed:
+    replay = Replay.of_rows(data.customer_feed, INSTALMENTS)
+    return replay, read_feed(data.spark, replay.inbox.path, CUSTOMER_FIELDS)
 
 
-def _customer_feed(spark: SparkSession, data_dir: str) -> _Source:
-    replay = Replay.of_rows(Dataset(spark, data_dir).customer_feed, INSTALMENTS)
-    return replay, read_feed(spark, replay.inbox.path, CUSTOMER_FIELDS)
+def _after_order_feed(job: StreamJob, data_dir: str) -> DataFrame:
+    _replay(job, _order_feed(Dataset(job.warehouse.spark, data_dir)))
+    return job.read()
 
 
-def _replay(job: StreamJob, *sources: _Source) -> DataFrame:
-    replays, streams = zip(*sources, strict=True)
+def _replay(job: StreamJob, *feeds: _Feed) -> None:
+    replays, streams = zip(*feeds, strict=True)
     for instalment in range(INSTALMENTS):
         for replay in replays:
             replay.deliver(instalment)
         job.start(*streams).awaitTermination()
-    return job.read()

@@ -1,6 +1,8 @@
 """Streams that keep a table current. Each batch writes only the rows it changes, and may be applied twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Self
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,15 +12,16 @@ from tillhouse.incremental.silver import MergedSilver
 from tillhouse.rules import CUSTOMERS, ORDERS, CustomerRules, OrderRules, Rules
 from tillhouse.schemas import LOAD_TIME
 from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
 
 class LiveSilver(StreamJob):
-    """The silver table of one source. The stored table is the only state, so it can grow as large as storage allows."""
+    """The merged silver table of one source. The stored table is the only state, so storage alone limits its size."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules):
-        super().__init__(spark, folder)
-        self.silver = MergedSilver(spark, (self.folder / f"silver_{rules.source}").path, rules)
+    def __init__(self, warehouse: Warehouse, rules: Rules):
+        self.silver = MergedSilver(warehouse, rules)
+        super().__init__(warehouse, self.silver.table.name)
 
     def take_in(self, bronze: DataFrame) -> None:
         """Apply one batch. Call it before the stream first starts to begin from a loaded history."""
@@ -31,8 +34,22 @@ class LiveSilver(StreamJob):
         return feed.writeStream.foreachBatch(lambda bronze, _: self.take_in(bronze))
 
 
-class _LiveGold(LiveSilver):
-    gold: DerivedTable
+class LiveGold(LiveSilver):
+    """A :class:`LiveSilver` that also refreshes a gold table after every batch; run one or the other."""
+
+    def __init__(self, warehouse: Warehouse, rules: Rules, table: type[DerivedTable]):
+        super().__init__(warehouse, rules)
+        self.gold = table(warehouse, self.silver)
+
+    @classmethod
+    def customer_dimension(cls, warehouse: Warehouse, rules: CustomerRules = CUSTOMERS) -> Self:
+        """The customer dimension, from the customer feed."""
+        return cls(warehouse, rules, CustomerDimension)
+
+    @classmethod
+    def daily_revenue(cls, warehouse: Warehouse, rules: OrderRules = ORDERS) -> Self:
+        """Revenue per order day and category, from the order feed. A correction takes its earlier version back out."""
+        return cls(warehouse, rules, DailyCategoryRevenue)
 
     def take_in(self, bronze: DataFrame) -> None:
         super().take_in(bronze)
@@ -42,48 +59,28 @@ class _LiveGold(LiveSilver):
         return self.gold.read()
 
 
-class LiveCustomerDimension(_LiveGold):
-    """The customer dimension, from the customer feed."""
-
-    def __init__(self, spark: SparkSession, folder: str, rules: CustomerRules = CUSTOMERS):
-        super().__init__(spark, folder, rules)
-        self.gold = CustomerDimension(spark, (self.folder / "gold_dim_customer").path, self.silver)
-
-
-class LiveDailyRevenue(_LiveGold):
-    """Revenue per order day and category, from the order feed. A correction takes its earlier version back out."""
-
-    def __init__(self, spark: SparkSession, folder: str, rules: OrderRules = ORDERS):
-        super().__init__(spark, folder, rules)
-        self.gold = DailyCategoryRevenue(spark, (self.folder / "gold_daily_revenue").path, self.silver)
-
-
 class QualityWindows(StreamJob):
     """Counts of bad order values in sliding windows of load time. The state is one small row per window."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        length: str = "1 hour",
-        slide: str = "15 minutes",
-        rules: OrderRules = ORDERS,
+        self, warehouse: Warehouse, rules: OrderRules = ORDERS, length: str = "1 hour", slide: str = "15 minutes"
     ):
-        super().__init__(spark, folder)
+        super().__init__(warehouse, "bronze_quality_windows")
+        self.rules = rules
         self.length = length
         self.slide = slide
-        self.rules = rules
-        self.table = KeyedTable(self.folder / "windows", ["window_start"])
+        self.table = KeyedTable(warehouse, self.name, ["window_start"])
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _writer(self, orders: DataFrame) -> DataStreamWriter:
         faults = self.rules.faults()
+        limits = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         counts = (
             orders.select(LOAD_TIME, *named(faults))
             .groupBy(F.window(LOAD_TIME, self.length, self.slide))
             .agg(F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in faults])
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "row_count", *faults)
+            .select(*named(limits), "row_count", *faults)
         )
         return counts.writeStream.outputMode("update").foreachBatch(lambda updated, _: self.table.commit(updated))

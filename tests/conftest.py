@@ -29,6 +29,12 @@ def as_if_large(spark):
     return session_with(spark, AS_IF_LARGE)
 
 
+@pytest.fixture(params=["small", "as_if_large"])
+def any_size(request, spark, as_if_large):
+    """A session for each of the two paths that size-dependent operators can take."""
+    return spark if request.param == "small" else as_if_large
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -2,13 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -87,6 +89,22 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def applied(spark: SparkSession, rule: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column rule makes of each text."""
+    return dict(rows_of(frame(spark, [(text,) for text in texts], "text string").select("text", rule(F.col("text")))))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(rows_of(rows.select(F.spark_partition_id()))).values()
+    return max(sizes) / sum(sizes)
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """The data files under a folder, each with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, optionally of some columns only."""
     arrow = _as_arrow(table.select(list(columns)) if columns else table)

@@ -251,6 +251,7 @@ class RuleSet(NamedTuple):
     def from_file(cls, path: Path) -> Self:
         """The standard rules, extended by the sections ``[orders]`` and ``[customers]`` of a TOML file."""
         sections = tomllib.loads(path.read_text(encoding="utf-8"))
-        if unknown := sections.keys() - cls._fields:
-            raise ValueError(f"{path} has unknown sections {sorted(unknown)}")
+        for name, section in sections.items():
+            if name not in cls._fields or not isinstance(section, dict):
+                raise ValueError(f"{path} may hold only the sections [orders] and [customers], not {name!r}")
         return cls(*[rules.extended(**sections.get(rules.source, {})) for rules in cls()])

@@ -57,6 +57,10 @@ def with_file_id(rows: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id`` and ``path`` of every piece under ``path``. No content is read."""
+    """``file_id`` and ``path`` of every piece under ``path``. No content is read.
+
+    Readers take a path for a glob pattern, so the characters that are special in one come escaped.
+    """
     pieces = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return pieces.select(file_id_of(F.col("path")).alias("file_id"), "path")
+    escaped = F.regexp_replace("path", r"[\\\[\]{}*?]", r"\\$0")
+    return pieces.select(file_id_of(F.col("path")).alias("file_id"), escaped.alias("path"))

@@ -10,10 +10,12 @@ from tillhouse.functions.csv_text import as_spark_reads_it
 from tillhouse.functions.text import is_missing
 from tillhouse.operators.dedup import keep_first
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.csv_files import file_id_of
 
-# Files are handled in pieces of so many lines, about one Spark input partition each.
-LINES_PER_PIECE = 1_000_000
+# A long file is handled in pieces: at least worth a task each, and at most about one Spark input partition.
+MIN_PIECE_LINES = 20_000
+MAX_PIECE_LINES = 1_000_000
 
 _HASH_SEEDS = (1, 2)
 
@@ -79,15 +81,19 @@ def fingerprint_files(lines: DataFrame, has_gaps: bool = True) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, path: str) -> str:
-    """Add the files that ``lines`` describe to the folder ``path``, as ``file_id=<n>/piece=<k>/``; return ``path``."""
-    lines = lines.withColumn("piece", _piece_of("line_no"))
-    beyond_first_piece = lines.where(F.col("line_no") >= LINES_PER_PIECE)
-    if not beyond_first_piece.isEmpty():
+    """Add the files that ``lines`` describe to the folder ``path``, as ``file_id=<n>/piece=<k>/``; return ``path``.
+
+    A file that is more than one task's share of the lines is written in pieces that each start with its header.
+    """
+    all_lines, longest_file = lines.agg(F.count("*"), F.max("line_no")).first()
+    piece_lines = min(max(all_lines // shuffle_partitions(lines.sparkSession), MIN_PIECE_LINES), MAX_PIECE_LINES)
+    lines = lines.withColumn("piece", _piece_of("line_no", piece_lines))
+    if all_lines and longest_file >= piece_lines:
         repeated_headers = (
-            beyond_first_piece.select("file_id", "piece")
+            lines.select("file_id", "piece")
             .distinct()
             .join(header_lines(lines), "file_id")
-            .where(F.col("piece") > _piece_of("header_no"))
+            .where(F.col("piece") > _piece_of("header_no", piece_lines))
             .withColumnsRenamed({"header_no": "line_no", "header": "line_text"})
         )
         lines = lines.unionByName(repeated_headers)
@@ -103,13 +109,13 @@ def restore_files(lines: DataFrame, path: str) -> str:
     return path
 
 
-def _piece_of(line_no: str) -> Column:
-    return F.greatest(F.floor(F.col(line_no) / LINES_PER_PIECE), F.lit(0))
+def _piece_of(line_no: str, piece_lines: int) -> Column:
+    return F.greatest(F.floor(F.col(line_no) / piece_lines), F.lit(0))
 
 
 def _renumbered(lines: DataFrame) -> DataFrame:
     piece = ["file_id", "piece"]
-    lines = lines.withColumn("piece", _piece_of("line_no"))
+    lines = lines.withColumn("piece", _piece_of("line_no", MIN_PIECE_LINES))
     preceding = F.sum("count").over(Window.partitionBy("file_id").orderBy("piece")) - F.col("count")
     pieces = lines.groupBy(*piece).count().select(*piece, preceding.alias("preceding"))
     within_piece = F.row_number().over(Window.partitionBy(*piece).orderBy("line_no"))

@@ -64,9 +64,12 @@ class Warehouse:
         """The stored table, by name. A catalog that has forgotten it learns it again from its files."""
         name, catalog = self.full_name(table), self.spark.catalog
         if not catalog.tableExists(name):
+            entries = self.location(table).names()
+            if not entries:
+                raise FileNotFoundError(f"there is no table {table} in {self.root.path}")
             self._create_namespace(table)
             catalog.createTable(name, self.location(table).path, self.table_format)
-            if any("=" in entry for entry in self.location(table).names()):
+            if any("=" in entry for entry in entries):
                 catalog.recoverPartitions(name)
         return self.spark.read.table(name)
 

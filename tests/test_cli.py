@@ -87,11 +87,26 @@ def test_append(shop, result_of):
     assert rows_of(log, "outcome", "rows_loaded") == [("loaded", 2)]
 
 
-def test_merge(warehouse, hostile_dir):
+def test_a_folder_without_files_empties_no_table(spark, shop, tmp_path):
+    assert run("refresh", "--orders", tmp_path, "--customers", shop / "customers", "--warehouse", shop / "tables") == 1
+    assert Warehouse(spark, str(shop / "tables")).read("bronze_orders").count() == 2
+
+
+def test_rows_of_the_wrong_source_are_refused(warehouse, hostile_dir, caplog):
+    feed = f"{hostile_dir}/order_feed.parquet"
+    assert run("merge", "--orders", feed, "--customers", feed, "--warehouse", warehouse.root.path) == 1
+    assert run("stream", "dim-customer", "--inbox", feed, "--warehouse", warehouse.root.path) == 1
+    assert caplog.text.count("lacks the columns customer_name string") == 2
+    assert not warehouse.root.exists()
+
+
+def test_merged_tables_equal_a_rebuild_and_can_be_reported_on(warehouse, hostile_dir, result_of):
     for order_table, customer_table in [("landed_orders", "landed_customers"), ("order_feed", "customer_feed")]:
         batch = [f"--orders={hostile_dir}/{order_table}.parquet", f"--customers={hostile_dir}/{customer_table}.parquet"]
         assert run("merge", *batch, "--warehouse", warehouse.root.path) == 0
     assert_same(SalesFact(warehouse).read(), stated("gold_fact_sales_incremental", hostile_dir))
+    figures = result_of("report", "revenue_kpis", "--merged", "--warehouse", warehouse.root.path)
+    assert rows_of(figures, "order_count") == [(stated("silver_orders_upsert", hostile_dir).num_rows,)]
 
 
 @pytest.mark.parametrize("name", commands.STREAMS)

@@ -147,10 +147,7 @@ def test_each_file_is_appended_once_across_stops_and_resends(warehouse, tmp_path
     run()
 
     assert files_under(tmp_path / "warehouse") == stored
-    assert rows_of(loader.bronze(), "file_id", "customer_id") == [(1, "C1"), (1, "C2"), (3, "C1"), (3, "C2")]
-    assert rows_of(loader.log().drop("fingerprint")) == [
-        (1, 1, "loaded", 2),
-        (2, 2, "skipped_copy", 0),
-        (3, 2, "loaded", 2),
-        (4, 2, "skipped_copy", 0),
-    ]
+    assert rows_of(loader.bronze(), "customer_id") == [("C1",), ("C1",), ("C2",), ("C2",)]
+    entries = rows_of(loader.log(), "run_no", "outcome", "rows_loaded")
+    assert entries == [(1, "loaded", 2), (2, "loaded", 2), (2, "skipped_copy", 0), (2, "skipped_copy", 0)]
+    assert rows_of(loader.log().where("run_no = 1"), "path") == [(f"file:{inbox}/customers 1.csv",)]

@@ -1,6 +1,7 @@
 """The table operators against brute force, with one key holding a large share of the rows."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import accumulate, combinations, groupby
@@ -72,6 +73,15 @@ def test_a_spread_join_broadcasts_only_within_the_limit(spark, as_if_large):
     assert "Broadcast" not in plan(as_if_large)
 
 
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_a_large_table_is_narrowed_to_the_keys_of_a_few_rows(spark, how):
+    few = frame(spark, [(7,), (7,), (-1,), (None,)], "id bigint")
+    large = spark.range(2_000_000).withColumn("twice", F.col("id") * 2)
+    joined = spread_join(few, large, ["id"], how)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(joined))
+    assert_same(joined, few.join(large, "id", how))
+
+
 def test_exactly_the_kept_row_is_flagged_even_among_copies(as_if_large, timeline):
     rows, order = timeline_frame(as_if_large, timeline * 2), [F.desc("time")]
     flagged = flag_first(rows, ["key"], order, "is_first")

@@ -80,11 +80,20 @@ def test_a_rule_file_extends_the_standard_rules(spark, tmp_path):
         (date(2024, 3, 2), 0.05),
     ]
     assert rows_of(rules.customers.clean(customers(spark, customer("C1", gender="f"))), "gender") == [("F",)]
-    assert ORDERS.discount_words["5%"] == "0"
+    assert ORDERS.discount_words["5%"] == 0
 
 
 @pytest.mark.parametrize(
-    "content", ["[order]", "[orders]\nstatuses = ['NEW']", "[orders]\ndate_layouts = 'dd.MM.yyyy'", "orders = 1", "["]
+    "content",
+    [
+        "[",
+        "[order]",
+        "orders = 1",
+        "orders.statuses = ['NEW']",
+        "orders.date_layouts = 'dd.MM.yyyy'",
+        "customers.date_layouts = ['d/M/yy']",
+        "orders.discount_words.half = 'a half'",
+    ],
 )
 def test_a_mistaken_rule_file_is_refused(tmp_path, content):
     path = tmp_path / "rules.toml"

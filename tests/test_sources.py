@@ -10,7 +10,7 @@ from tillhouse.folders import Folder
 from tillhouse.scratch import clear_scratch, materialize, scratch_folder
 from tillhouse.session import concurrently
 from tillhouse.sources.batch_table import BatchTable
-from tillhouse.sources.csv_files import list_files, read_csv, read_csv_inferred, with_file_id
+from tillhouse.sources.csv_files import list_pieces, read_csv, read_csv_inferred, with_file_id
 from tillhouse.sources.file_lines import fingerprint_files, read_lines, restore_files
 from tillhouse.sources.keyed_table import KeyedTable, signed
 from tillhouse.sources.replay import Replay, earlier_and_later
@@ -37,15 +37,13 @@ class TestCsvFiles:
         types = read_csv_inferred(spark, str(tmp_path), ";").dtypes
         assert types == [("id", "int"), ("price", "double"), ("note", "string")]
 
-    def test_a_file_is_known_by_the_last_number_in_its_name(self, spark, tmp_path):
-        (tmp_path / "till 7 + export 0012 final.csv").write_text("a\nx\n")
-        assert rows_of(with_file_id(read_csv(spark, str(tmp_path), ["a"]))) == [(12, "x")]
-        assert rows_of(list_files(spark, str(tmp_path)), "file_id") == [(12,)]
-
-    def test_a_file_without_a_number_is_refused(self, spark, tmp_path):
-        (tmp_path / "export.csv").write_text("a\nx\n")
-        with pytest.raises(Exception, match="no file id in"):
-            list_files(spark, str(tmp_path)).collect()
+    def test_files_have_ids_of_their_own_unless_they_are_pieces_of_one(self, spark, tmp_path):
+        (tmp_path / "file_id=7").mkdir()
+        for name in ("orders-2024-01-05", "orders-2024-02-05", "till + [100%]", "file_id=7/a", "file_id=7/b"):
+            (tmp_path / f"{name}.csv").write_text("a\nx\n")
+        ids = rows_of(with_file_id(read_csv(spark, str(tmp_path), ["a"])), "file_id")
+        assert ids == rows_of(list_pieces(spark, str(tmp_path)), "file_id")
+        assert (len(set(ids)), ids.count((7,))) == (4, 2)
 
 
 class TestFileLines:

@@ -37,6 +37,7 @@ def parse(argv: Sequence[str] | None) -> Namespace:
 
     report = command(commands.report, _warehouse_options, _output_options)
     report.add_argument("name", choices=commands.SILVER_REPORTS, metavar="NAME", help="one of: %(choices)s")
+    report.add_argument("--merged", action="store_true", help="read the tables of merges and streams, not of refresh")
 
     inspect = command(commands.inspect, _output_options)
     inspect.add_argument("files", help="CSV file or folder")
@@ -79,7 +80,7 @@ def _rule_options(parser: ArgumentParser) -> None:
 
 def _source_options(parser: ArgumentParser) -> None:
     parser.add_argument("source", choices=RuleSet._fields)
-    parser.add_argument("files", help="folder of CSV files, each with its id as the last number in its name")
+    parser.add_argument("files", help="folder of CSV files")
 
 
 def _output_options(parser: ArgumentParser) -> None:

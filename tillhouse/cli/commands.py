@@ -16,9 +16,10 @@ from tillhouse.quality import reconciliation
 from tillhouse.quality.files import audit_files
 from tillhouse.quality.profile import schema_report
 from tillhouse.reports import customers, finance, products, sales, stores
-from tillhouse.rules import RuleSet
-from tillhouse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS, bronze_schema
-from tillhouse.sources.csv_files import read_csv_inferred, stream_csv
+from tillhouse.rules import Rules, RuleSet
+from tillhouse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
+from tillhouse.sources.csv_files import list_pieces, read_csv_inferred, stream_csv, with_path
+from tillhouse.sources.dataset import read_bronze
 from tillhouse.sources.file_lines import read_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import ingest, tables
@@ -77,6 +78,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the bronze, silver and gold tables from CSV files."""
+    for folder in (args.orders, args.customers):
+        if list_pieces(spark, folder).isEmpty():
+            raise FileNotFoundError(f"there are no files in {folder}; a refresh would empty the tables")
     full_refresh.refresh(
         _warehouse(spark, args), args.orders, args.customers, args.rules, stop_after=args.stop_after, resume=args.resume
     )
@@ -106,8 +110,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a business report on the stored silver tables."""
     warehouse, compute = _warehouse(spark, args), SILVER_REPORTS[args.name]
-    sources = [source for source in RuleSet._fields if source in signature(compute).parameters]
-    _deliver(compute(**{source: warehouse.read(f"silver_{source}") for source in sources}), args)
+
+    def silver(rules: Rules) -> DataFrame:
+        return MergedSilver(warehouse, rules).read() if args.merged else warehouse.read(f"silver_{rules.source}")
+
+    needed = signature(compute).parameters
+    _deliver(compute(**{rules.source: silver(rules) for rules in RuleSet() if rules.source in needed}), args)
 
 
 def inspect(spark: SparkSession, args: Namespace) -> None:
@@ -117,7 +125,8 @@ def inspect(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Check delivered CSV files for header drift, emptiness and copies."""
-    _deliver(audit_files(read_lines(spark, args.files), getattr(RuleSet(), args.source).fields), args)
+    files = audit_files(read_lines(spark, args.files), getattr(RuleSet(), args.source).fields)
+    _deliver(with_path(files, list_pieces(spark, args.files)), args)
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
@@ -133,16 +142,25 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     merge_sales(
         MergedSilver(warehouse, args.rules.orders),
         MergedSilver(warehouse, args.rules.customers),
-        spark.read.schema(bronze_schema(ORDER_FIELDS)).parquet(args.orders),
-        spark.read.schema(bronze_schema(CUSTOMER_FIELDS)).parquet(args.customers),
+        read_bronze(spark, args.orders, ORDER_FIELDS),
+        read_bronze(spark, args.customers, CUSTOMER_FIELDS),
     )
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder: CSV for order-files, else bronze Parquet."""
-    read = stream_csv if args.name == "order-files" else read_feed
-    feed = read(spark, args.inbox, CUSTOMER_FIELDS if args.name == "dim-customer" else ORDER_FIELDS)
-    _stream_job(args.name, _warehouse(spark, args), args.rules).start(feed, every=args.every).awaitTermination()
+    job = _stream_job(args.name, _warehouse(spark, args), args.rules)
+    job.start(_feed(spark, args.name, args.inbox), every=args.every).awaitTermination()
+
+
+def _feed(spark: SparkSession, name: str, inbox: str) -> DataFrame:
+    if name == "order-files":
+        return stream_csv(spark, inbox, ORDER_FIELDS)
+    fields = CUSTOMER_FIELDS if name == "dim-customer" else ORDER_FIELDS
+    if not list_pieces(spark, inbox).isEmpty():
+        # Refuses an inbox that holds another kind of rows.
+        read_bronze(spark, inbox, fields)
+    return read_feed(spark, inbox, fields)
 
 
 def _stream_job(name: str, warehouse: Warehouse, rules: RuleSet) -> StreamJob:
@@ -174,4 +192,4 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=60)
+        result.show(args.rows, truncate=100)

@@ -2,4 +2,4 @@
 
 
 class DataCheckError(RuntimeError):
-    """Stored data broke a rule that must hold before anyone may rely on it."""
+    """Data broke a rule that must hold before anyone may rely on it."""

@@ -12,12 +12,12 @@ from tillhouse.functions.text import empty_to_null
 
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\"?+)*+'
 _SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
-_NEXT_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
+_NEXT_FIELD = rf',("{_INSIDE_QUOTES}|[^,]*+)[^,]*+'
 
 
 def has_sound_quotes(line: Column) -> Column:
     """Whether every quoted field closes on the line and is followed by a comma or the line's end."""
-    return line.rlike(rf"^{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
+    return ~line.contains('"') | line.rlike(rf"^{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -45,14 +45,15 @@ def as_spark_reads_it(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
+    """The line's fields as written. A quoted one keeps its opening quote and ends before its closing one."""
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
+    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
 def field_value(field: Column) -> Column:
     """The value of a field from :func:`split_fields`: unquoted, and null if empty."""
-    inside = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"?', "$1")
-    return empty_to_null(F.when(field.startswith('"'), F.replace(inside, F.lit('\\"'), F.lit('"'))).otherwise(field))
+    unquoted = F.replace(F.substr(field, F.lit(2)), F.lit('\\"'), F.lit('"'))
+    return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
 
 
 def header_names(header: Column) -> Column:

@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The layouts in which the sources write dates. No text fits two of them.
-DATE_LAYOUTS = ("yyyy-MM-dd", "dd-MM-yyyy", "yyyy/MM/dd", "dd/MM/yyyy")
+DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "dd/MM/yyyy")
 
 SECONDS_PER_DAY = 86_400
 
@@ -19,16 +20,30 @@ def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
 
     A layout holds ``yyyy``, ``MM`` and ``dd`` once each and must fit exactly: zero-padded, nothing
     around it. Only text of the right shape reaches the cast, since a failed cast costs an exception.
+    Neighbouring layouts that differ only in their separators are tried together.
     """
-    return F.coalesce(*[_as_iso(text, layout).try_cast("date") for layout in layouts])
+    check_layouts(layouts)
+    readings = []
+    for starts, alike in groupby(layouts, key=_part_starts):
+        fits = text.rlike(rf"^(?:{'|'.join(map(_shape, alike))})\z")
+        parts = [text.substr(start + 1, len(part)) for start, part in zip(starts, _PART_PATTERNS, strict=True)]
+        readings.append(F.when(fits, F.concat_ws("-", *parts).try_cast("date")))
+    return F.coalesce(*readings)
 
 
-def _as_iso(text: Column, layout: str) -> Column:
-    if any(layout.count(part) != 1 for part in _PART_PATTERNS):
-        raise ValueError(f"date layout {layout!r} must hold yyyy, MM and dd exactly once")
-    shape = "".join(_PART_PATTERNS.get(piece, re.escape(piece)) for piece in re.split("(yyyy|MM|dd)", layout))
-    parts = [text.substr(layout.index(part) + 1, len(part)) for part in _PART_PATTERNS]
-    return F.when(text.rlike(rf"^{shape}\z"), F.concat_ws("-", *parts))
+def check_layouts(layouts: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless :func:`parse_date` can work with all these layouts."""
+    for layout in layouts:
+        if any(layout.count(part) != 1 for part in _PART_PATTERNS):
+            raise ValueError(f"date layout {layout!r} must hold yyyy, MM and dd exactly once")
+
+
+def _part_starts(layout: str) -> list[int]:
+    return [layout.index(part) for part in _PART_PATTERNS]
+
+
+def _shape(layout: str) -> str:
+    return "".join(_PART_PATTERNS.get(piece, re.escape(piece)) for piece in re.split("(yyyy|MM|dd)", layout))
 
 
 def utc_day(timestamp: Column | str) -> Column:

@@ -31,16 +31,16 @@ def is_number(text: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """A finite decimal number; null for anything else."""
-    number = F.when(is_number(text), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = text.try_cast("double")
+    return F.when(is_number(text) & (F.abs(number) < math.inf), number)
 
 
 def to_price(text: Column) -> Column:
     """A decimal number rounded half-up to cents; null for anything else and on overflow."""
     # A number with an exponent is sized first: rescaling the likes of 1e-999999999 would stall a task.
-    size = F.abs(F.when(is_number(text), text.try_cast("double")))
-    readable = F.when(text.rlike(_FIXED_POINT), text).when(size < 1e-3, "0").when(size < 1e9, text)
-    return readable.try_cast(PRICE_TYPE)
+    size = F.abs(text.try_cast("double"))
+    sized = F.when(size < 1e-3, "0").when(size < 1e9, text)
+    return F.when(text.rlike(_FIXED_POINT), text).when(is_number(text), sized).try_cast(PRICE_TYPE)
 
 
 def digits_to_int(text: Column) -> Column:

@@ -11,11 +11,11 @@ from tillhouse.rules import Rules
 from tillhouse.schemas import traced_bronze_schema
 from tillhouse.scratch import materialize
 from tillhouse.sources.batch_table import BATCH, BatchTable
-from tillhouse.sources.csv_files import list_files, read_csv, with_file_id
+from tillhouse.sources.csv_files import exactly, list_pieces, read_csv, with_file_id, with_path
 from tillhouse.sources.file_lines import fingerprint_files, read_lines
 from tillhouse.sources.warehouse import Warehouse
 
-LOG_SCHEMA = "file_id bigint, run_no int, outcome string, rows_loaded bigint, fingerprint string"
+LOG_SCHEMA = "file_id bigint, run_no int, outcome string, rows_loaded bigint, fingerprint string, path string"
 
 
 class FileLoader:
@@ -34,12 +34,14 @@ class FileLoader:
     def load_new_files(self, inbox: str) -> None:
         """Handle the files in ``inbox`` that are not in the log yet. The others are not opened."""
         handled, run = self.log(), (self._log.last_batch() or 0) + 1
+        pieces = list_pieces(self.spark, inbox)
         # Spark has just listed these paths in this process, so naming them costs no more than that did.
-        paths = [piece.path for piece in list_files(self.spark, inbox).join(handled, "file_id", "anti").collect()]
+        paths = [exactly(piece.path) for piece in pieces.join(handled, "file_id", "anti").collect()]
         if not paths:
             return
 
-        files = materialize(self._with_outcome(fingerprint_files(read_lines(self.spark, paths), has_gaps=False)))
+        files = fingerprint_files(read_lines(self.spark, paths), has_gaps=False)
+        files = materialize(self._with_outcome(with_path(files, pieces)))
         wanted = files.where(F.col("outcome") == "loaded").select("file_id")
         rows = spread_join(with_file_id(read_csv(self.spark, paths, self.fields)), wanted, ["file_id"], "semi")
         with_load_time(rows).write.parquet(self._run_path(run), mode="overwrite")
@@ -49,7 +51,7 @@ class FileLoader:
         self._log.write(run, entries.select(handled.columns))
 
     def log(self) -> DataFrame:
-        """One row per handled file: its run, its ``outcome``, the rows it added and its fingerprint."""
+        """One row per handled file: its run, its ``outcome``, the rows it added, its fingerprint and its path."""
         if not self._log.batches():
             return self.spark.createDataFrame([], LOG_SCHEMA).limit(0)
         return self._log.read().drop(BATCH)

@@ -21,7 +21,7 @@ def bronze_new_files_append(spark: SparkSession, data_dir: str) -> DataFrame:
     for instalment in range(2):
         files.deliver(instalment)
         loader.load_new_files(files.inbox.path)
-    return loader.log().drop("fingerprint")
+    return loader.log().drop("fingerprint", "path")
 
 
 def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def spread_join(
     If ``other`` is within the session's broadcast limit, ``rows`` are not shuffled at all. Otherwise
     the most frequent keys are salted: their rows scatter over all shuffle partitions, and their
     partners in ``other`` are copied to each. Which keys count as frequent never changes the result.
+    If it is ``rows`` that are within the limit, as a stream's batch may be, only their partners are shuffled.
 
     Finding those keys takes a pass over the key columns. If ``rows`` are costly to compute, name in
     ``skewed_like`` a stored table that has the same keys about as often, such as the one they come from.
@@ -36,6 +37,8 @@ def spread_join(
     join = null_safe_join if nulls_match else DataFrame.join
     if fits_broadcast(other):
         return join(rows, F.broadcast(other), list(on), how)
+    if fits_broadcast(rows):
+        other = join(other, F.broadcast(rows.select(*on)), list(on), "semi")
 
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*on).isin(_frequent_key_hashes(rows if skewed_like is None else skewed_like, on))

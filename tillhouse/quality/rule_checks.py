@@ -17,7 +17,7 @@ _MORE_DATE_LAYOUTS = ("dd.MM.yyyy", "yyyyMMdd")
 PROPOSED_ORDERS = ORDERS.extended(
     date_layouts=_MORE_DATE_LAYOUTS,
     category_spellings={"CLOTHS": "CLOTHING", "ELECTORNICS": "ELECTRONICS", "HOME&LIVING": "HOME & LIVING"},
-    discount_words={"none": "0", "five": "0.05", "Ten": "0.1", **{f"{n}%": str(n / 100) for n in range(0, 35, 5)}},
+    discount_words={"none": 0.0, "five": 0.05, "Ten": 0.1, **{f"{n}%": n / 100 for n in range(0, 35, 5)}},
 )
 PROPOSED_CUSTOMERS = CUSTOMERS.extended(date_layouts=_MORE_DATE_LAYOUTS, gender_codes={"M": "M", "F": "F"})
 

@@ -15,7 +15,7 @@ from typing import ClassVar, NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DATE_LAYOUTS, parse_date
+from tillhouse.functions.dates import DATE_LAYOUTS, check_layouts, parse_date
 from tillhouse.functions.numbers import digits_to_int, line_total, to_double, to_integer, to_price
 from tillhouse.functions.text import is_email, is_missing, recode, tidy
 from tillhouse.operators.dedup import flag_first, keep_first
@@ -26,7 +26,7 @@ CATEGORY_SPELLINGS = {"ELECTRONIC": "ELECTRONICS", "HOME AND LIVING": "HOME & LI
 
 # Discounts that tills write as words, and the fraction each is booked as. '5%' has always been booked
 # as 0; the discount_mapping_impact query shows what reading it at face value would change.
-DISCOUNT_WORDS = {"ten": "0.1", "5%": "0", "10%": "0.1"}
+DISCOUNT_WORDS = {"ten": 0.1, "5%": 0.0, "10%": 0.1}
 
 # Upper-cased gender words and their codes, and the code for everything else.
 GENDER_CODES = {"MALE": "M", "FEMALE": "F"}
@@ -47,12 +47,12 @@ FAULT_NAMES = {
     "discount": "bad_discounts",
 }
 
-_Setting = Mapping[str, str] | Sequence[str]
+_Setting = Mapping[str, str | float] | Sequence[str]
 
 
 def _with_more(setting: _Setting, more: _Setting) -> _Setting:
     if isinstance(setting, Mapping) and isinstance(more, Mapping):
-        return {**setting, **{text: str(value) for text, value in more.items()}}
+        return {**setting, **more}
     if isinstance(setting, Sequence) and isinstance(more, list | tuple):
         return (*setting, *[entry for entry in more if entry not in setting])
     raise ValueError(f"{more!r} is not of the same kind as {setting!r}")
@@ -144,7 +144,12 @@ class OrderRules(Rules):
 
     date_layouts: Sequence[str] = DATE_LAYOUTS
     category_spellings: Mapping[str, str] = field(default_factory=CATEGORY_SPELLINGS.copy)
-    discount_words: Mapping[str, str] = field(default_factory=DISCOUNT_WORDS.copy)
+    discount_words: Mapping[str, float] = field(default_factory=DISCOUNT_WORDS.copy)
+
+    def __post_init__(self) -> None:
+        check_layouts(self.date_layouts)
+        if not all(isinstance(fraction, int | float) for fraction in self.discount_words.values()):
+            raise ValueError(f"discount words must stand for numbers: {self.discount_words}")
 
     def accepts(self) -> Column:
         return F.coalesce(to_integer(F.col("quantity")) >= 0, F.lit(False))
@@ -163,7 +168,7 @@ class OrderRules(Rules):
             "category": recode(category, self.category_spellings, default=category),
             "quantity": to_integer(F.col("quantity")),
             "unit_price": to_price(F.col("unit_price")),
-            "discount": to_double(recode(discount, self.discount_words, default=discount)),
+            "discount": recode(discount, self.discount_words, default=to_double(discount)),
         }
 
     def failures(self) -> dict[str, Column]:
@@ -206,6 +211,9 @@ class CustomerRules(Rules):
     gender_codes: Mapping[str, str] = field(default_factory=GENDER_CODES.copy)
     statuses: Sequence[str] = STATUSES
 
+    def __post_init__(self) -> None:
+        check_layouts(self.date_layouts)
+
     def prepared_fields(self) -> list[Column]:
         return [F.trim(name).alias(name) for name in self.fields]
 

@@ -17,8 +17,15 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Joins with a small side per task then skip sorting the large one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # One merge generates more classes than the default cache holds, so each batch would compile them again.
+    # This data unpacks to some twenty times its stored size, so small inputs are worth more tasks than usual.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # Batches and restarts of a job generate the same classes; these three let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method. Stages that need one, say for many date layouts, are split up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,9 +1,10 @@
 """CSV files as rows, in batch or as a stream.
 
-A delivered file is known by its ``file_id``. It may come in several pieces that each start with the
-header, the way distributed exports are written, so that no file is too large to write or read.
+A delivered file is known by its ``file_id``, a hash of its address. A file too large for one writer may instead
+come as a folder ``file_id=<n>`` of pieces that each start with the header, the way distributed exports are written.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -14,8 +15,7 @@ from tillhouse.schemas import text_schema
 
 CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
 
-_FOLDER_ID = r"(?<=/file_id=)-?\d+(?=/)"
-_NAME_ID = r"\d+(?=[^/\d]*$)"
+_ID_FOLDER = "/file_id="
 
 
 def read_csv(spark: SparkSession, path: str | list[str], fields: Sequence[str]) -> DataFrame:
@@ -45,22 +45,27 @@ def read_csv_inferred(spark: SparkSession, path: str, separator: str = ",") -> D
         return spark.range(0).select()
 
 
-def file_id_of(path: Column) -> Column:
-    """The id of the file at ``path``: that of its ``file_id=<n>`` folder, else the last number in its name."""
-    numbers = [F.regexp_substr(path, F.lit(pattern)).try_cast("bigint") for pattern in (_FOLDER_ID, _NAME_ID)]
-    return F.coalesce(*numbers, F.raise_error(F.concat(F.lit("no file id in "), path)))
+def file_id_of(url: Column) -> Column:
+    """The id of the file at ``url``: that of its ``file_id=<n>`` folder, else a hash of the address."""
+    of_folder = F.substring_index(F.substring_index(url, _ID_FOLDER, -1), "/", 1).try_cast("bigint")
+    return F.coalesce(F.when(url.contains(_ID_FOLDER), of_folder), F.xxhash64(url))
 
 
 def with_file_id(rows: DataFrame) -> DataFrame:
     """Lead rows just read from files with the ``file_id`` of the file that each came from."""
-    return rows.select(file_id_of(F.url_decode("_metadata.file_path")).alias("file_id"), "*")
+    return rows.select(file_id_of(F.col("_metadata.file_path")).alias("file_id"), "*")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id`` and ``path`` of every piece under ``path``. No content is read.
+def list_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id`` and ``path`` of every piece under ``path``. No content is read."""
+    return with_file_id(spark.read.load(path, "binaryFile", recursiveFileLookup=True)).select("file_id", "path")
 
-    Readers take a path for a glob pattern, so the characters that are special in one come escaped.
-    """
-    pieces = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    escaped = F.regexp_replace("path", r"[\\\[\]{}*?]", r"\\$0")
-    return pieces.select(file_id_of(F.col("path")).alias("file_id"), escaped.alias("path"))
+
+def with_path(files: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add to rows about files the ``path`` of each file's first piece, from :func:`list_pieces`."""
+    return files.join(pieces.groupBy("file_id").agg(F.min("path").alias("path")), "file_id")
+
+
+def exactly(path: str) -> str:
+    """The pattern that matches only ``path``. Spark takes every path it is given for a glob pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)

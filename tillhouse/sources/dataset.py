@@ -1,10 +1,12 @@
-"""The six input tables of a shop chain, as Parquet in one folder."""
+"""Input that comes as Parquet: a batch of bronze rows, or the six input tables of a shop chain in one folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import DataCheckError
 from tillhouse.rules import CUSTOMERS, ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, LINES_SCHEMA, ORDER_FIELDS, bronze_schema
 from tillhouse.scratch import scratch_folder
@@ -12,6 +14,18 @@ from tillhouse.session import concurrently
 from tillhouse.sources import file_lines
 
 
+def read_bronze(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """Bronze rows from Parquet files. Raises :class:`DataCheckError` if the files hold something else.
+
+    Spark would fill missing columns with nulls, and such rows would displace good ones in a merge.
+    """
+    rows = spark.read.parquet(path, recursiveFileLookup=True)
+    declared = [(column.name, column.dataType.simpleString()) for column in bronze_schema(fields)]
+    if missing := [" ".join(column) for column in declared if column not in rows.dtypes]:
+        raise DataCheckError(f"{path} lacks the columns {', '.join(missing)}")
+    return rows.select(*[name for name, _ in declared])
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Orders and customers, each in three forms: loaded history, later arrivals and CSV files not yet loaded."""

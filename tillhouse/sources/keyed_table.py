@@ -1,5 +1,6 @@
 """Inserts, updates and deletes on plain Parquet that neither rewrite nor shuffle the rows they leave alone."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -12,6 +13,8 @@ from tillhouse.session import estimated_bytes, shuffle_partitions
 from tillhouse.sources.batch_table import BATCH, BatchTable
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The column that marks a changed row: -1 if it leaves the table, +1 if it enters.
 SIGN = "sign"
 
@@ -65,6 +68,7 @@ class KeyedTable:
             return
         snapshot = self._snapshot_under(last)
         self._batches.write(last + 1, self._packed(rows), snapshot=snapshot, progress=progress or {})
+        log.info("%s: committed version %d", self.name, last + 1)
         if last + 1 - snapshot >= self.compact_every:
             self.compact()
 
@@ -110,6 +114,7 @@ class KeyedTable:
         self._batches.finish(
             version, packed.schema, snapshot=version, buckets=buckets, columns=rows.columns, progress=progress
         )
+        log.info("%s: stored version %d as a snapshot in %d buckets", self.name, version, buckets)
 
     def _read_snapshot(self, version: int) -> DataFrame:
         path, schema = self._batches.path(version), self._batches.schema(version)

@@ -1,6 +1,7 @@
 """Named tables in one namespace per layer."""
 
 import hashlib
+import threading
 from collections.abc import Sequence
 from typing import Self
 
@@ -13,6 +14,8 @@ from tillhouse.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 
+_creating_namespace = threading.Lock()
+
 
 class Warehouse:
     """The catalog tables stored under one folder: the destination of every job.
@@ -110,7 +113,8 @@ class Warehouse:
 
     def _create_namespace(self, table: str) -> None:
         location = _quoted((self.root / _layer(table)).path)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {location}")
+        with _creating_namespace:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {location}")
 
 
 def is_among(column: str, values: Sequence) -> Column:

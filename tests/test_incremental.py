@@ -107,7 +107,7 @@ def test_a_late_record_splits_an_old_version_even_if_its_merge_was_stopped(spark
 def test_restating_replaces_touched_months_and_leaves_the_files_of_others(spark, warehouse, tmp_path):
     silver = MergedSilver(warehouse, ORDERS)
     resent = order("O1", order_date="2024-01-05")
-    silver.merge(orders(spark, resent, order("O2", order_date="2024-02-05"), order("O3", order_date=None)))
+    silver.merge(orders(spark, resent, order("O2", order_date="0001-01-01"), order("O3", order_date=None)))
     restatement.publish_by_month(warehouse, silver.read())
     [january] = tmp_path.rglob("order_month=2024-01-01")
     january_files = files_under(january)
@@ -117,7 +117,7 @@ def test_restating_replaces_touched_months_and_leaves_the_files_of_others(spark,
     for _ in range(2):
         assert rows_of(restatement.restate(warehouse, silver.since(0))) == [
             (None, 1, 0, 20.0, 0.0),
-            (date(2024, 2, 1), 1, 0, 20.0, 0.0),
+            (date.min, 1, 0, 20.0, 0.0),
             (date(2024, 3, 1), 0, 2, 0.0, 40.0),
         ]
         assert_same(warehouse.read(restatement.TABLE).drop(restatement.MONTH), silver.read())

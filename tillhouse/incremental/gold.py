@@ -7,7 +7,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import comparable, sum_or_zero
+from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.functions.money import AMOUNT_PARTS, amount_parts, whole_amount
 from tillhouse.incremental.silver import Advance, MergedSilver
 from tillhouse.operators.joins import null_safe_join, spread_join, union_all
 from tillhouse.plans import gold
@@ -99,20 +100,16 @@ class SalesFact(DerivedTable):
 class DailyCategoryRevenue(DerivedTable):
     """Orders, units and revenue per order day and category, following the silver orders.
 
-    A changed order is subtracted from its old group and added to its new one. Revenue is kept as a
-    decimal, so that no rounding error builds up however often this happens. Amounts too large for the
-    decimal can only come from nonsense discounts; they are summed apart rather than allowed to stop the job.
+    A changed order is subtracted from its old group and added to its new one.
     """
 
     name = "gold_daily_category_revenue"
     keys = ("order_date", "category")
 
-    _SUMS = ("order_count", "units", "exact_revenue", "outsized_revenue")
-    _EXACT_TYPE = "decimal(38,10)"
-    _EXACT_LIMIT = 1e18
+    _SUMS = ("order_count", "units", *AMOUNT_PARTS)
 
     def read(self) -> DataFrame:
-        revenue = comparable("exact_revenue").cast("double") + F.col("outsized_revenue")
+        revenue = whole_amount(*map(F.col, AMOUNT_PARTS))
         return self.table.read().select(*self.keys, "order_count", "units", revenue.alias("revenue"))
 
     def _build(self, orders: DataFrame) -> DataFrame:
@@ -123,14 +120,11 @@ class DailyCategoryRevenue(DerivedTable):
 
     def _contributions(self, orders: DataFrame) -> DataFrame:
         sign = F.col(SIGN)
-        amount = F.col("total_amount") * sign
-        fits = F.abs(amount) < self._EXACT_LIMIT
         return orders.select(
             *self.keys,
             sign.alias("order_count"),
             (F.col("quantity") * sign).alias("units"),
-            F.when(fits, amount).cast(self._EXACT_TYPE).alias("exact_revenue"),
-            F.when(~fits, amount).alias("outsized_revenue"),
+            *amount_parts(F.col("total_amount") * sign),
             F.lit(True).alias("moved"),
         )
 

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import comparable, sum_or_zero
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.dates import month_start, utc_day
+from tillhouse.functions.money import AMOUNT_PARTS, amount_parts, whole_amount
 from tillhouse.incremental.silver import Advance
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import stack
 from tillhouse.rules import ORDERS, OrderRules
 from tillhouse.schemas import LOAD_TIME, ORDER_FIELDS
 from tillhouse.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse, is_among
+from tillhouse.sources.warehouse import Warehouse
 
 TABLE = "silver_orders_by_month"
 MONTH = "order_month"
@@ -28,7 +29,8 @@ def restate(warehouse: Warehouse, step: Advance) -> DataFrame:
     A mere resend changes nothing, and an order that moved touches both its months. Repeating the call
     for the same step, say after a stop, gives the same table and the same report.
     """
-    is_touched = is_among(MONTH, _months_in(_with_month(step.changes(ORDER_FIELDS[1:]))))
+    touched = _months_in(_with_month(step.changes(ORDER_FIELDS[1:])))
+    is_touched = F.col(MONTH).cast("string").isin(touched) | (F.isnull(MONTH) & (None in touched))
     before, after = (_with_month(orders).where(is_touched) for orders in (step.before(), step.after()))
     is_before, amount = F.col("side") == "before", F.col("total_amount")
     report = materialize(
@@ -63,15 +65,16 @@ def revenue_vintages(bronze: DataFrame, rules: OrderRules = ORDERS) -> DataFrame
         _with_month(rules.finish(versions, moves=entry_and_exit))
         .select(MONTH, "total_amount", F.inline("moves"))
         .dropna(subset="load_month")
+        .select("*", *amount_parts(F.col("total_amount") * F.col("sign")))
         .groupBy(MONTH, "load_month")
-        .agg(F.sum("sign").alias("order_change"), sum_or_zero(F.col("total_amount") * F.col("sign")).alias("change"))
+        .agg(F.sum("sign").alias("order_change"), *[sum_or_zero(part).alias(part) for part in AMOUNT_PARTS])
         .select(
             MONTH,
             "load_month",
             "order_change",
-            comparable("change").alias("revenue_change"),
+            whole_amount(*map(F.col, AMOUNT_PARTS)).alias("revenue_change"),
             F.sum("order_change").over(so_far).alias("order_count"),
-            comparable(F.sum("change").over(so_far)).alias("revenue"),
+            whole_amount(*[F.sum(part).over(so_far) for part in AMOUNT_PARTS]).alias("revenue"),
         )
     )
 
@@ -80,6 +83,6 @@ def _with_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(MONTH, month_start("order_date"))
 
 
-def _months_in(rows: DataFrame) -> list:
-    """The calendar bounds this list."""
-    return [row[MONTH] for row in rows.select(MONTH).distinct().collect()]
+def _months_in(rows: DataFrame) -> list[str | None]:
+    """The calendar bounds this list. It holds text, as PySpark cannot pass dates before the year 1000 back in."""
+    return [month for (month,) in rows.select(F.col(MONTH).cast("string")).distinct().collect()]

@@ -76,8 +76,9 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, shares:
     for name, share in shares.items():
         positions[f"{name}_below"] = lambda count, share=share: F.floor((count - 1) * share)
         positions[f"{name}_above"] = lambda count, share=share: F.ceil((count - 1) * share)
-        below, above, position = F.col(f"{name}_below"), F.col(f"{name}_above"), (F.col("value_count") - 1) * share
-        percentiles.append((below + (above - below) * (position - F.floor(position))).alias(name))
+        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
+        between = below + (above - below) * ((F.col("value_count") - 1) * share % 1)
+        percentiles.append(F.when(below == above, below).otherwise(between).alias(name))
     return values_at(rows, keys, value, positions).select(*keys, *percentiles)
 
 

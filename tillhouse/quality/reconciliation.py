@@ -22,10 +22,11 @@ def reconcile(warehouse: Warehouse, bronze: DataFrame, rules: OrderRules = ORDER
     revenue differ from silver's.
     """
     ledger = materialize(_ledger(bronze, warehouse.read("silver_orders"), warehouse.read("gold_fact_sales"), rules))
+    gold, silver = F.col("gold_revenue"), F.col("silver_revenue")
     unbalanced = ledger.where(
         (F.col("silver_rows") != F.col("chosen_rows") - F.col("bad_quantity_rows"))
         | (F.col("gold_orders") != F.col("silver_ids"))
-        | (F.abs(F.col("gold_revenue") - F.col("silver_revenue")) > F.col("turnover") * REVENUE_TOLERANCE)
+        | ((gold != silver) & (F.abs(gold - silver) > F.col("turnover") * REVENUE_TOLERANCE))
     ).take(3)
     if unbalanced:
         raise DataCheckError(f"the layers do not balance, for example in {unbalanced}")

@@ -5,8 +5,7 @@ import threading
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
@@ -76,14 +75,14 @@ class Warehouse:
                 catalog.recoverPartitions(name)
         return self.spark.read.table(name)
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str, emptied: Sequence = ()) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, column: str, emptied: Sequence[str | None] = ()) -> None:
         """Replace the partitions that ``rows`` fall into and clear those in ``emptied``; leave the others alone."""
         name, rows = self.full_name(table), rows.select(self.read(table).columns)
         writer = rows.hint("rebalance", column).write.partitionBy(column)
         writer.save(self.location(table).path, self.table_format, "overwrite", partitionOverwriteMode="dynamic")
         self.spark.catalog.recoverPartitions(name)
         for value in emptied:
-            literal = "NULL" if value is None else _quoted(str(value))
+            literal = "NULL" if value is None else _quoted(value)
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = {literal}) SELECT * FROM {{nothing}}",
                 nothing=rows.drop(column).limit(0),
@@ -117,12 +116,6 @@ class Warehouse:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {location}")
 
 
-def is_among(column: str, values: Sequence) -> Column:
-    """Like ``isin``, but a ``None`` among the values matches null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
-
-
 def _layer(table: str) -> str:
     layer = table.partition("_")[0]
     if layer not in LAYERS:

@@ -14,6 +14,9 @@ from tillhouse.incremental.history import CustomerHistory
 from tillhouse.incremental.silver import MergedSilver
 from tillhouse.plans import gold
 from tillhouse.rules import CUSTOMERS, ORDERS, RuleSet
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources import keyed_table
+from tillhouse.sources.warehouse import Warehouse
 
 
 def stop_before_commit(step):
@@ -39,6 +42,14 @@ class TestMergedSilver:
         assert silver.table.changes(version, silver.table.version).isEmpty()
         assert_same(silver.read(), rules.clean(bronze))
 
+    def test_the_first_load_gets_one_file_per_bucket_from_its_only_shuffle(self, as_if_large, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MIN_BUCKET_BYTES", 1)
+        silver = MergedSilver(Warehouse(as_if_large, str(tmp_path)), ORDERS)
+        bronze = orders(as_if_large, order(None), *[order(f"O{number}") for number in range(100)])
+        monkeypatch.setattr(type(bronze), "repartition", lambda *_: pytest.fail("the rows were shuffled again"))
+        silver.merge(bronze)
+        assert len(files_under(tmp_path)) == shuffle_partitions(as_if_large)
+
     def test_a_removed_order_is_revived_by_a_later_version_but_not_by_a_replay(self, spark, warehouse):
         silver = MergedSilver(warehouse, ORDERS)
         steps = [(0, "1", [(1,)]), (1, "-1", []), (0, "1", []), (2, "3", [(3,)])]
@@ -76,6 +87,14 @@ class TestDerivedTables:
         assert_same(fact.read(), gold.sales_fact(*[table.read() for table in silver]))
         assert {buyer for (buyer,) in rows_of(fact.table.changes(0, 1), "customer_id")} == set(buyers[:4])
 
+    def test_orders_that_stay_in_a_group_are_summed_with_those_that_join_it(self, spark, warehouse):
+        silver, buyer = (MergedSilver(warehouse, ORDERS), MergedSilver(warehouse, CUSTOMERS)), customer("C1")
+        stored = [order(None), order("dearest", product_id="P2", unit_price="99"), order("stays", product_id="P2")]
+        merge_sales(*silver, orders(spark, *stored), customers(spark, buyer))
+        fact = merge_sales(*silver, orders(spark, order("dearest", 1, unit_price="99")), customers(spark))
+        measures = rows_of(fact.read(), "product_id", "Total_orders", "Total_quantity", "Min_price", "Max_price")
+        assert measures == [("P1", 1, 4.0, 10, 99), ("P2", 1, 2.0, 10, 10)]
+
     def test_totals_catch_up_after_missed_merges_and_drop_emptied_groups(self, spark, warehouse):
         silver = MergedSilver(warehouse, ORDERS)
         silver.table.compact_every = 1

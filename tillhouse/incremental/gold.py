@@ -71,30 +71,43 @@ class CustomerDimension(DerivedTable):
 class SalesFact(DerivedTable):
     """The sales fact, following the silver orders and the silver customers, given in that order.
 
-    Groups that an order left or entered are summed again. The other rows of a changed customer keep
-    their sums and only get the customer's new attributes.
+    Groups that an order left or entered are summed again. Most of them hold changed orders only; just
+    the others are looked up in silver. The remaining rows of a changed customer keep their sums and only
+    get the customer's new attributes.
     """
 
     name = "gold_merged_fact_sales"
     keys = gold.FACT_GRAIN
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(*gold.FACT_KEYS, *gold.FACT_MEASURES)
+
     def _build(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
-        return gold.sales_fact(orders, customers)
+        return gold.describe_sales(gold.summed_sales(orders), customers, skewed_like=orders)
 
     def _update(self, orders: Advance, customers: Advance) -> DataFrame:
-        moved = orders.changes([*self.keys, "quantity", "unit_price", "total_amount"])
-        redescribed = customers.changes(gold.BUYER_COLUMNS)
-        groups, buyers = concurrently(
-            moved.sparkSession,
-            lambda: materialize(moved.select(*self.keys).distinct()),
-            lambda: materialize(redescribed.select("customer_id").dropna().distinct()),
+        fact = self.table.read()
+        moved = materialize(orders.changes([*self.keys, "quantity", "unit_price", "total_amount"]))
+        outdated, buyers = concurrently(
+            fact.sparkSession,
+            lambda: materialize(self._stored_groups(moved)),
+            lambda: materialize(customers.changes(gold.BUYER_COLUMNS).select("customer_id").distinct()),
         )
-        all_orders = orders.after()
-        new_sums = gold.summed_sales(spread_join(all_orders, groups, self.keys, "semi", nulls_match=True))
-        of_buyers = spread_join(self.table.read(), buyers, ["customer_id"], "semi")
-        kept_sums = null_safe_join(of_buyers, groups, self.keys, "anti").select(new_sums.columns)
-        rows = gold.describe_sales(new_sums.union(kept_sums), customers.after(), skewed_like=all_orders)
-        return signed(removed=groups, added=rows)
+        shared = outdated.where("staying > 0")
+        of_shared = spread_join(orders.after(), shared, self.keys, "semi", nulls_match=True)
+        of_others = spread_join(moved.where(F.col(SIGN) > 0), shared, self.keys, "anti", nulls_match=True)
+        new_sums = gold.summed_sales(union_all([of_shared, of_others]))
+
+        of_buyers = spread_join(fact, buyers, ["customer_id"], "semi")
+        kept_sums = null_safe_join(of_buyers, outdated, self.keys, "anti").select(new_sums.columns)
+        rows = gold.describe_sales(new_sums.union(kept_sums), customers.after(), skewed_like=fact)
+        return signed(removed=outdated.drop("staying"), added=rows)
+
+    def _stored_groups(self, moved: DataFrame) -> DataFrame:
+        """The stored groups that the ``moved`` orders leave or enter, with the number of orders ``staying`` in each."""
+        leaving = moved.where(F.col(SIGN) < 0).select(*self.keys, F.col(SIGN).alias("row_count"))
+        stored = self.table.read(keys_in=moved).select(leaving.columns)
+        return stored.union(leaving).groupBy(*self.keys).agg(F.sum("row_count").alias("staying"))
 
 
 class DailyCategoryRevenue(DerivedTable):

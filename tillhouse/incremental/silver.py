@@ -33,7 +33,7 @@ class MergedSilver:
         marks = {"accepted": rules.accepts(), "raw": F.struct(*rules.converted_fields)}
         incoming = rules.convert(rules.latest(bronze).withColumns(marks))
         if self.table.version is None:
-            self.table.commit(incoming)
+            self.table.commit(incoming, grouped=True)
             return
 
         # A key has two rows here at most. The stored one is signed -1, so it wins against its own copy.

@@ -40,12 +40,14 @@ def spread_join(
     if fits_broadcast(rows):
         other = join(other, F.broadcast(rows.select(*on)), list(on), "semi")
 
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*on).isin(_frequent_key_hashes(rows if skewed_like is None else skewed_like, on))
+    salts, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*on)
+    is_hot = key_hash.isin(_frequent_key_hashes(rows if skewed_like is None else skewed_like, on))
     # The input partition as salt separates even identical rows, and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return join(salted, copied, [*on, "_salt"], how).drop("_salt")
+    # Mixed with the hash and put first, the salt also spares the join's sort from comparing the keys themselves.
+    salted, copied = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (salted, copied))
+    return join(salted, copied, ["_salt", *on], how).drop("_salt")
 
 
 def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

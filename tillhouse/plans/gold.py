@@ -99,11 +99,14 @@ def sales_fact(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Orders are summed before buyers are attached, so customer attributes never travel through the
     aggregation's shuffle.
     """
-    return describe_sales(summed_sales(orders), customers, skewed_like=orders)
+    return describe_sales(summed_sales(orders), customers, skewed_like=orders).select(*FACT_KEYS, *FACT_MEASURES)
 
 
 def summed_sales(orders: DataFrame) -> DataFrame:
-    """The measures of the fact that need orders alone. Silver order ids are unique, so a plain count is distinct."""
+    """Per row of the fact, the measures that need orders alone, and the ``row_count`` of orders behind them.
+
+    Silver order ids are unique, so a plain count of them is a distinct one.
+    """
     measures = {
         "Total_revenue": F.sum("total_amount"),
         "Total_quantity": F.sum("quantity").cast("double"),
@@ -113,14 +116,13 @@ def summed_sales(orders: DataFrame) -> DataFrame:
         "Min_price": F.min("unit_price"),
         "Max_price": F.max("unit_price"),
     }
-    return orders.groupBy(*FACT_GRAIN).agg(*named(measures))
+    return orders.groupBy(*FACT_GRAIN).agg(*named(measures), F.count("*").alias("row_count"))
 
 
 def describe_sales(summed: DataFrame, customers: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-    """Complete summed sales to rows of the fact. A row has one buyer, whose points are therefore also their mean."""
-    described = with_calendar(with_buyer(summed, customers, skewed_like=skewed_like))
-    described = described.withColumn("Avg_loyalty_points", F.col("loyalty_points").cast("double"))
-    return described.select(*FACT_KEYS, *FACT_MEASURES)
+    """Add the fact's other columns to summed sales. A row has one buyer, whose points are therefore also their mean."""
+    described = with_calendar(with_buyer(summed, customers, skewed_like=skewed_like)).drop("Day")
+    return described.withColumn("Avg_loyalty_points", F.col("loyalty_points").cast("double"))
 
 
 def sales_per_buyer(orders: DataFrame) -> DataFrame:

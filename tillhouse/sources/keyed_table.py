@@ -1,7 +1,6 @@
 """Inserts, updates and deletes on plain Parquet that neither rewrite nor shuffle the rows they leave alone."""
 
 import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,10 +18,11 @@ log = logging.getLogger(__name__)
 SIGN = "sign"
 
 COMPACT_EVERY = 50
-MIN_BUCKET_BYTES = 2**20
+MIN_BUCKET_BYTES = 512 * 1024
 
-# The key columns are stored as one struct. Structs with nulls in them are equal, so a plain join matches every key.
-_KEY = "_key"
+# Rows are bucketed and joined by these two. The key columns form one struct, because structs with nulls in them
+# are equal in a plain join, and its hash goes first, because a number sorts much faster.
+_STORED_KEY = ["_hash", "_key"]
 
 
 def signed(removed: DataFrame, added: DataFrame) -> DataFrame:
@@ -56,15 +56,16 @@ class KeyedTable:
         version = self.version
         return {} if version is None else self._batches.note(version)["progress"]
 
-    def commit(self, rows: DataFrame, progress: dict | None = None) -> None:
+    def commit(self, rows: DataFrame, progress: dict | None = None, grouped: bool = False) -> None:
         """As one step, insert or replace ``rows`` and record ``progress``.
 
         If the rows have a :data:`SIGN`, the keys of the negative ones are deleted first, and only the others written.
+        Say ``grouped`` if they come straight from ``keep_first`` on the keys, which partitions them as a snapshot does.
         """
         rows = rows.withColumn(SIGN, F.col(SIGN).cast("int") if SIGN in rows.columns else F.lit(1))
         last = self.version
         if last is None:
-            self._write_snapshot(0, rows.where(F.col(SIGN) > 0).drop(SIGN), progress or {})
+            self._write_snapshot(0, rows.where(F.col(SIGN) > 0).drop(SIGN), progress or {}, grouped)
             return
         snapshot = self._snapshot_under(last)
         self._batches.write(last + 1, self._packed(rows), snapshot=snapshot, progress=progress or {})
@@ -87,14 +88,14 @@ class KeyedTable:
         def wanted(rows: DataFrame) -> DataFrame:
             if keys_in is None:
                 return rows
-            return rows.join(self._packed(keys_in.select(self.keys).distinct()), _KEY, "semi")
+            return rows.join(self._packed(keys_in.select(self.keys).distinct()), _STORED_KEY, "semi")
 
         snapshot = self._snapshot_under(version)
         rows = wanted(self._read_snapshot(snapshot))
         if snapshot < version:
             changes = self._batches.read(range(snapshot + 1, version + 1))
-            newest = keep_first(wanted(changes), [_KEY], [F.desc(BATCH), F.desc(SIGN)]).where(F.col(SIGN) > 0)
-            rows = rows.join(changes.select(_KEY), _KEY, "anti").unionByName(newest.drop(BATCH, SIGN))
+            newest = keep_first(wanted(changes), _STORED_KEY, [F.desc(BATCH), F.desc(SIGN)]).where(F.col(SIGN) > 0)
+            rows = rows.join(changes.select(_STORED_KEY), _STORED_KEY, "anti").unionByName(newest.drop(BATCH, SIGN))
         return self._unpacked(rows).select(self._batches.note(snapshot)["columns"])
 
     def changes(self, since: int, until: int) -> DataFrame:
@@ -107,10 +108,13 @@ class KeyedTable:
     def _snapshot_under(self, version: int) -> int:
         return self._batches.note(version)["snapshot"]
 
-    def _write_snapshot(self, version: int, rows: DataFrame, progress: dict) -> None:
-        packed, most = self._packed(rows), shuffle_partitions(self.warehouse.spark)
-        buckets = max(math.ceil(min(estimated_bytes(rows), most * MIN_BUCKET_BYTES) / MIN_BUCKET_BYTES), 1)
-        self.warehouse.write_bucketed(f"{self.name}_v{version}", packed, self._batches.path(version), _KEY, buckets)
+    def _write_snapshot(self, version: int, rows: DataFrame, progress: dict, grouped: bool = False) -> None:
+        tasks = shuffle_partitions(rows.sparkSession)
+        buckets = min(estimated_bytes(rows) // MIN_BUCKET_BYTES + 1, tasks)
+        packed, path = self._packed(rows), self._batches.path(version)
+        if not (grouped and buckets == tasks):
+            packed = packed.repartition(buckets, *_STORED_KEY)
+        self.warehouse.write_bucketed(f"{self.name}_v{version}", packed, path, _STORED_KEY, buckets)
         self._batches.finish(
             version, packed.schema, snapshot=version, buckets=buckets, columns=rows.columns, progress=progress
         )
@@ -119,11 +123,11 @@ class KeyedTable:
     def _read_snapshot(self, version: int) -> DataFrame:
         path, schema = self._batches.path(version), self._batches.schema(version)
         buckets = self._batches.note(version)["buckets"]
-        return self.warehouse.read_bucketed(f"{self.name}_v{version}", schema, path, _KEY, buckets)
+        return self.warehouse.read_bucketed(f"{self.name}_v{version}", schema, path, _STORED_KEY, buckets)
 
     def _packed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_KEY, F.struct(*self.keys)).drop(*self.keys)
+        return rows.withColumns({"_hash": F.xxhash64(*self.keys), "_key": F.struct(*self.keys)}).drop(*self.keys)
 
     @staticmethod
     def _unpacked(rows: DataFrame) -> DataFrame:
-        return rows.select(f"{_KEY}.*", "*").drop(_KEY)
+        return rows.select("_key.*", "*").drop(*_STORED_KEY)

@@ -89,20 +89,24 @@ class Warehouse:
             )
         self.spark.catalog.refreshTable(name)
 
-    def write_bucketed(self, table: str, rows: DataFrame, path: str, column: str, buckets: int) -> None:
-        """Store ``rows`` in ``path`` as one Parquet file per bucket, so that joins on ``column`` need no shuffle."""
+    def write_bucketed(self, table: str, rows: DataFrame, path: str, columns: Sequence[str], buckets: int) -> None:
+        """Store ``rows`` in ``path`` as Parquet, such that joins on ``columns`` need not shuffle them.
+
+        Every task writes a file for each bucket that it has rows of, so partition ``rows`` to match.
+        """
         self._create_namespace(table)
-        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
-        writer.saveAsTable(self.full_name(table), "parquet", "overwrite", path=path)
+        rows.write.bucketBy(buckets, *columns).saveAsTable(self.full_name(table), "parquet", "overwrite", path=path)
 
-    def read_bucketed(self, table: str, schema: StructType, path: str, column: str, buckets: int) -> DataFrame:
+    def read_bucketed(
+        self, table: str, schema: StructType, path: str, columns: Sequence[str], buckets: int
+    ) -> DataFrame:
         """What :meth:`write_bucketed` stored. Files do not tell their bucketing, so a new catalog must be told it."""
         name = self.full_name(table)
         if not self.spark.catalog.tableExists(name):
             self._create_namespace(table)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
-                f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION {_quoted(path)}"
+                f"CLUSTERED BY ({', '.join(columns)}) INTO {buckets} BUCKETS LOCATION {_quoted(path)}"
             )
         return self.spark.read.table(name)
 

@@ -158,11 +158,12 @@ def test_recommendations_hit_far_more_often_than_bestsellers(clean):
     assert hits(products_by_customer(recommend(clean))) > 1.5 * hits(popular)
 
 
-def test_every_customer_gets_a_full_list_of_new_products_or_all_that_remain(hostile):
-    bought = products_by_customer(hostile.clean_orders().where(F.col("order_date") < CUT_OFF))
+def test_every_customer_gets_a_full_list_of_new_products_or_all_that_remain(any_size, hostile_dir):
+    odd_orders = Dataset(any_size, hostile_dir).clean_orders()
+    bought = products_by_customer(odd_orders.where(F.col("order_date") < CUT_OFF))
     on_offer = set().union(*bought.values())
     lists = defaultdict(dict)
-    for customer, place, product in rows_of(recommend(hostile.clean_orders())):
+    for customer, place, product in rows_of(recommend(odd_orders)):
         lists[customer][place] = product
 
     assert lists.keys() <= bought.keys()

@@ -65,6 +65,11 @@ def test_a_spread_join_scatters_a_frequent_key(lopsided):
     assert largest_task_share(spread_join(lopsided, other, ["key"])) < 0.12
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="different types"):
+        spread_join(spark.range(3), frame(spark, [(1,)], "id int"), ["id"])
+
+
 def test_a_spread_join_broadcasts_only_within_the_limit(spark, as_if_large):
     def plan(session):
         return plan_of(spread_join(session.range(100), session.range(10), ["id"], "semi"))
@@ -193,7 +198,7 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_edits", "crowded"), [(1, 4096), (2, 4096), (2, 30)])
+@pytest.mark.parametrize(("max_edits", "crowded"), [(2, 10**6), (1, 4096), (2, 4096), (2, 30)])
 def test_similar_texts_finds_every_close_pair(spark, chance, max_edits, crowded):
     stems = ["", "ana ", "𝒳 bell "]
     texts = sorted({chance.choice(stems) + "".join(chance.choices("abñ", k=chance.randint(0, 6))) for _ in range(150)})

@@ -11,20 +11,14 @@ Spark reduces all pairs to counts per combination of levels, of which there are
 import math
 from collections import Counter
 from dataclasses import dataclass
-from itertools import combinations
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import named
-from tillhouse.functions.text import empty_to_null, label, recode
-from tillhouse.identity.clusters import links_by_shared
-from tillhouse.identity.contacts import email_key, phone_key
-from tillhouse.operators.joins import join_both_ends
-from tillhouse.operators.ordered import number_rows
-from tillhouse.operators.similarity import similar_texts
-from tillhouse.rules import CUSTOMERS, GENDER_CODES, CustomerRules
+from tillhouse.functions.text import recode
+from tillhouse.identity.record_pairs import candidate_pairs, comparable_profiles, compare, random_pairs
+from tillhouse.rules import CUSTOMERS, CustomerRules
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 
@@ -39,12 +33,6 @@ FIRST_GUESS = {
     "gender": {"same": 0.95, "different": 0.05},
 }
 
-MAX_NAME_EDITS = 2
-STRANGERS_PER_RECORD = 5
-
-# Fields that few people share, on which the search for candidates relies.
-_TELLING_FIELDS = ("birth_date", "email", "phone")
-
 Pattern = tuple[str | None, ...]
 Rates = dict[str, dict[str, float]]
 
@@ -93,104 +81,17 @@ def match_probabilities(bronze: DataFrame, rules: CustomerRules = CUSTOMERS) ->
 
     Each id is judged by its latest record, whether or not silver accepts it.
     """
-    profiles = materialize(_profiles(bronze, rules))
+    profiles = materialize(comparable_profiles(bronze, rules))
     candidates, strangers, records = concurrently(
         bronze.sparkSession,
-        lambda: materialize(_compare(_candidate_pairs(profiles), profiles)),
-        lambda: _pattern_counts(_compare(_random_pairs(profiles), profiles)),
+        lambda: materialize(compare(candidate_pairs(profiles), profiles)),
+        lambda: _pattern_counts(compare(random_pairs(profiles), profiles)),
         profiles.count,
     )
     scored = MatchModel.fit(_pattern_counts(candidates), strangers, records).score(candidates)
     return scored.withColumnsRenamed({field: f"{field}_agreement" for field in FIRST_GUESS})
 
 
-def _profiles(bronze: DataFrame, rules: CustomerRules) -> DataFrame:
-    given_name_first = F.regexp_replace(F.lower("customer_name"), r"^([^,]*+),([^,]*+)\z", "$2 $1")
-    words = F.regexp_extract_all(F.regexp_replace(given_name_first, "['’.]", ""), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    genders = {**GENDER_CODES, **{code: code for code in GENDER_CODES.values()}}
-    return (
-        rules.latest(bronze)
-        .where(F.col("customer_id") != "")
-        .select(
-            "customer_id",
-            empty_to_null(F.array_join(words, " ")).alias("name"),
-            empty_to_null(F.array_join(F.sort_array(words), " ")).alias("sorted_name"),
-            rules.values()["date_of_birth"].cast("string").alias("birth_date"),
-            label("city").alias("city"),
-            label("state").alias("state"),
-            email_key(F.col("email")).alias("email"),
-            phone_key(F.col("phone")).alias("phone"),
-            recode(F.upper("gender"), genders, default=F.lit(None)).alias("gender"),
-        )
-    )
-
-
-def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs that share a telling field and have close names, or share two such fields, a contact, or name and city.
-
-    Records that are alike in all of a rule's fields are paired with the first of them, who stands for
-    the others. So all records that meet a rule are connected, though no group is ever squared.
-    """
-
-    def key(*fields: str) -> Column:
-        return F.concat(*[part for field in fields for part in (F.lit(f"|{field}="), F.col(field))])
-
-    blocked = materialize(
-        profiles.withColumn("block", F.explode(F.array(*map(key, _TELLING_FIELDS))))
-        .select("customer_id", "block", F.explode(F.array_distinct(F.array("name", "sorted_name"))).alias("text"))
-        .dropna()
-    )
-    firsts = blocked.groupBy("block", "text").agg(F.min("customer_id"))
-    close = similar_texts(blocked, ["block"], "text", MAX_NAME_EDITS)
-    for side in "ab":
-        close = close.join(firsts.toDF("block", f"text_{side}", f"id_{side}"), ["block", f"text_{side}"])
-
-    exact_rules = [*combinations(("sorted_name", *_TELLING_FIELDS), 2), ("sorted_name", "city"), ("email",), ("phone",)]
-    exact = profiles.select("customer_id", F.explode(F.array(*[key(*rule) for rule in exact_rules])).alias("block"))
-    pairs = close.select("id_a", "id_b").union(links_by_shared(exact, ["block"])).where("id_a != id_b")
-    ordered = {"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")}
-    return materialize(pairs.select(*named(ordered)).distinct())
-
-
-def _random_pairs(profiles: DataFrame) -> DataFrame:
-    """Each record with the next few in a repeatable random order."""
-    shuffled = number_rows(profiles.select("customer_id"), [], [F.xxhash64("customer_id"), F.col("customer_id")])
-    following = F.sequence(F.col("place") + 1, F.col("place") + STRANGERS_PER_RECORD)
-    seeking = shuffled.select(F.col("customer_id").alias("id_a"), F.explode(following).alias("place"))
-    return seeking.join(shuffled.toDF("id_b", "place"), "place").drop("place")
-
-
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    records = profiles.select(F.col("customer_id").alias("id"), F.struct("*").alias("record"))
-    pairs = join_both_ends(pairs, records, "id")
-    a, b = F.col("record_a"), F.col("record_b")
-
-    def same(field: str) -> Column:
-        return a[field] == b[field]
-
-    def within(edits: int, field: str) -> Column:
-        return F.levenshtein(a[field], b[field], edits) >= 0
-
-    def level(field: str, **levels: Column) -> Column:
-        return F.coalesce(*[F.when(holds, name) for name, holds in {**levels, "different": ~same(field)}.items()])
-
-    day_and_month_swapped = F.regexp_replace(a["birth_date"], r"-(\d\d)-(\d\d)", "-$2-$1") == b["birth_date"]
-    levels = {
-        "name": level(
-            "name",
-            same=same("sorted_name"),
-            close=within(MAX_NAME_EDITS, "name") | within(MAX_NAME_EDITS, "sorted_name"),
-            shared_word=F.arrays_overlap(F.split(a["name"], " "), F.split(b["name"], " ")),
-        ),
-        "birth_date": level(
-            "birth_date", same=same("birth_date"), close=within(1, "birth_date") | day_and_month_swapped
-        ),
-        "place": level("city", same_city=same("city"), same_state=same("state") & ~same("city")),
-        **{field: level(field, same=same(field)) for field in ("email", "phone", "gender")},
-    }
-    return pairs.select(F.col("id_a").alias("customer_id_a"), F.col("id_b").alias("customer_id_b"), *named(levels))
-
-
 def _pattern_counts(compared: DataFrame) -> Counter[Pattern]:
     counted = compared.groupBy(*FIRST_GUESS).count().collect()
     return Counter({tuple(pattern): count for *pattern, count in sorted(counted, key=repr)})

@@ -22,7 +22,8 @@ class FileLoader:
     """The table ``bronze_appended_<source>``, which takes every file once, even one sent again under another id.
 
     A run writes its rows first and its part of the log last, and rows count only once their run is in
-    the log. A run that stops halfway is therefore done again in full and doubles nothing.
+    the log. A run that stops halfway is therefore done again in full and doubles nothing. Files must
+    appear in the inbox complete and not change afterwards.
     """
 
     def __init__(self, warehouse: Warehouse, rules: Rules):

@@ -11,6 +11,7 @@ from tillhouse.operators.ordered import value_runs
 from tillhouse.plans.gold import DIM_CUSTOMER_COLUMNS
 from tillhouse.rules import CUSTOMERS, ORDERS, CustomerRules, OrderRules
 from tillhouse.schemas import LOAD_TIME
+from tillhouse.scratch import materialize
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.keyed_table import KeyedTable, signed
 from tillhouse.sources.warehouse import Warehouse
@@ -117,11 +118,14 @@ def dimension_changes(loaded: DataFrame, arrivals: DataFrame, rules: CustomerRul
 
 def status_transitions(bronze: DataFrame, rules: OrderRules = ORDERS) -> DataFrame:
     """For each move from one order status to another: how often, for how many orders, and after how many hours."""
-    timeline = rules.latest_per_load(bronze).select("order_id", LOAD_TIME, label("order_status").alias("status"))
+    versions = rules.latest_per_load(bronze).select("order_id", LOAD_TIME, label("order_status").alias("status"))
+    timeline = materialize(versions.dropna())
+    # Most orders come once and never move, so only the others are put in order of time.
+    repeated = materialize(timeline.groupBy("order_id").count().where("count > 1").drop("count"))
     following = F.col("next_run")
     hours = (F.unix_micros(following[LOAD_TIME]) - F.unix_micros(LOAD_TIME)) / MICROSECONDS_PER_HOUR
     return (
-        value_runs(timeline.dropna(), ["order_id"], LOAD_TIME, ["status"])
+        value_runs(spread_join(timeline, repeated, ["order_id"], "semi"), ["order_id"], LOAD_TIME, ["status"])
         .where(following.isNotNull())
         .groupBy(F.col("status").alias("from_status"), following["status"].alias("to_status"))
         .agg(

@@ -47,7 +47,8 @@ def repeat_purchases(orders: DataFrame, cut_off: date = CUT_OFF, horizon: timede
         .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("spent"))
         .dropna(subset=["customer_id", "order_date"])
     )
-    training = _buyers_as_of(visits, cut_off - horizon, horizon).withColumnRenamed("bought_again", "label")
+    earlier = _buyers_as_of(visits, cut_off - horizon, horizon)
+    training = materialize(earlier.select("features", F.col("bought_again").alias("label"), F.lit(1).alias("count")))
     return with_probability(training, _buyers_as_of(visits, cut_off, horizon), penalty=1e-3).drop("features")
 
 

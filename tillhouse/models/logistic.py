@@ -5,21 +5,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.scratch import scratch_folder
 
 
 def with_probability(training: DataFrame, scored: DataFrame, penalty: float) -> DataFrame:
     """Add to ``scored`` the ``probability`` of a true ``label``, by logistic regression on vector ``features``.
 
-    Unless ``training`` holds both outcomes there is nothing to tell apart, and every row gets the
-    smoothed share of true labels. ``training`` is read more than once; derive it from a stored table.
+    Each row of ``training`` stands for ``count`` cases. It is read more than once; derive it from a stored
+    table. Unless it holds both outcomes there is nothing to tell apart, and every row gets the smoothed
+    share of true labels.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if("label")).first()
-    if not 0 < positives < rows:
-        return scored.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
-    learner = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4)
+    cases, positives = training.agg(sum_or_zero("count"), sum_or_zero(F.when(F.col("label"), F.col("count")))).first()
+    if not 0 < positives < cases:
+        return scored.withColumn("probability", F.lit((positives + 1) / (cases + 2)))
+    learner = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4, weightCol="count")
     # A model fresh from fitting carries the whole session in its summary, which Spark cannot always ship to tasks.
     path = scratch_folder(training.sparkSession, "model").path
-    learner.fit(training.select("features", F.col("label").cast("double"))).save(path)
+    learner.fit(training.select("features", "count", F.col("label").cast("double"))).save(path)
     predicted = LogisticRegressionModel.load(path).transform(scored)
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("probability"))

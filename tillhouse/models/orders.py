@@ -13,21 +13,25 @@ from tillhouse.models import CUT_OFF
 from tillhouse.models.logistic import with_probability
 from tillhouse.scratch import materialize
 
+# Prices and quantities count in steps of about a quarter of their size.
+_LOG_STEPS = 4
+
 
 def return_risk(orders: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     """For delivered and returned orders from ``cut_off`` on, the probability of a return, learned from earlier ones.
 
     Only what is known at the till is used. Features are hashed, so the model has a fixed size and copes
-    with nulls and with stores or categories that it has never seen.
+    with nulls and with stores or categories that it has never seen. Numbers are rounded, so that the
+    orders of any history boil down to a limited number of distinct cases to train on.
     """
     features = {
         "category": F.col("category"),
         "store": label("store_location"),
         "payment_method": label("payment_method"),
-        "discount": F.when(F.col("discount").between(0, 1), F.col("discount")),
-        "log_price": F.log1p(F.greatest(F.col("unit_price"), F.lit(0))),
+        "discount": F.when(F.col("discount").between(0, 1), F.rint(F.col("discount") * 100)),
+        "log_price": F.rint(F.log1p(F.greatest(F.col("unit_price"), F.lit(0))) * _LOG_STEPS),
         "has_price": F.coalesce(F.col("unit_price") > 0, F.lit(False)),
-        "log_quantity": F.log1p("quantity"),
+        "log_quantity": F.rint(F.log1p("quantity") * _LOG_STEPS),
     }
     status, day = label("order_status"), F.col("order_date")
     settled = materialize(
@@ -35,9 +39,9 @@ def return_risk(orders: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
             "order_id", day, (status == "RETURNED").alias("was_returned"), *named(features)
         )
     )
-    hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14).transform(settled)
-    training = hashed.where(day < cut_off).withColumnRenamed("was_returned", "label")
-    scored = with_probability(training, hashed.where(day >= cut_off), penalty=5e-3)
+    cases = materialize(settled.where(day < cut_off).groupBy(*features, F.col("was_returned").alias("label")).count())
+    hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14).transform
+    scored = with_probability(hashed(cases), hashed(settled.where(day >= cut_off)), penalty=5e-3)
     return scored.select("order_id", day, "was_returned", "probability")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in column ``place``. Null is a key.
 
-    Spark applies the limit in every map task before it shuffles, so a key with very many rows sends at
-    most ``count`` of them per task. The key's hash leads the sort because ids tend to share their
+    Spark applies a limit of up to 1,000 in every map task before it shuffles, so a key with very many rows
+    sends at most ``count`` of them per task. The key's hash leads the sort because ids tend to share their
     first eight bytes, which is all that Spark's fast sort path looks at.
     """
     ranking = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)

@@ -34,6 +34,10 @@ def spread_join(
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Keys must have the same types on both sides.
     """
+    types, other_types = dict(rows.dtypes), dict(other.dtypes)
+    if differing := [key for key in on if types[key] != other_types[key]]:
+        raise TypeError(f"the keys {differing} have different types on the two sides, so their hashes would differ")
+
     join = null_safe_join if nulls_match else DataFrame.join
     if fits_broadcast(other):
         return join(rows, F.broadcast(other), list(on), how)

@@ -1,16 +1,16 @@
-"""An exact edit-distance join that does not compare all texts of a block with each other.
+"""An exact edit-distance join whose work per text stays bounded in blocks of any size.
 
-It rests on the pigeonhole filter of Li, Deng, Wang and Feng ("Pass-Join", VLDB 2011): cut a text into
-k + 1 segments, and any text within k edits holds one of them unchanged, at nearly the same place. So
-texts meet only in buckets named after a shared segment.
+Texts meet only in buckets, which at first are their blocks. A crowded bucket is divided by the pigeonhole
+filter of Li, Deng, Wang and Feng ("Pass-Join", VLDB 2011): cut a text into k + 1 segments, and any text
+within k edits holds one of them unchanged, at nearly the same place. Each segment names a finer bucket.
 
 Many texts may share a segment, as people share a first name. What is left of them without that segment
-is still within k edits, so a crowded bucket is divided by applying the same filter to the remainders.
+is still within k edits, so a bucket that is still crowded is divided again by their remainders.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import spread_join, union_all
@@ -30,45 +30,57 @@ def similar_texts(
     """All pairs of different texts in one block that are at most ``max_edits`` apart, each pair once.
 
     Returns the ``block`` columns, ``text_a < text_b`` and their Levenshtein ``distance``. Rows with a
-    null in any of the named columns take no part. ``rows`` are read more than once; pass a stored table.
+    null in any of the named columns take no part.
     """
     texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
-    shared_blocks = texts.groupBy(*block).count().where("count > 1").drop("count")
-    entries = spread_join(texts, shared_blocks, block, "semi").select(
-        "*",
-        F.xxhash64(*block).alias("bucket"),
-        F.col("text").alias("rest"),
-        F.explode(F.lit([True, False])).alias("is_longer"),
+    entries = texts.withColumns(
+        {"letters": _letter_set(F.col("text")), "bucket": F.xxhash64(*block), "rest": F.col("text")}
+    ).withColumn("is_longer", F.explode(F.lit([True, False])))
+
+    # Texts of equal length meet in both roles. An edit adds at most one letter to a text and takes at most one away.
+    longer, shorter = F.col("longer"), F.col("shorter")
+    worth_measuring = (
+        (F.bit_count(F.expr("longer_letters & ~shorter_letters")) <= max_edits)
+        & (F.bit_count(F.expr("shorter_letters & ~longer_letters")) <= max_edits)
+        & ((longer < shorter) | (F.length(longer) > F.length(shorter)))
     )
-
-    candidates = []
-    for _ in range(MAX_DIVISIONS):
-        entries = materialize(_divide(entries, max_edits))
-        buckets = materialize(_buckets_with_pairs(entries, crowded))
-        roomy, packed = (buckets.where(F.col("is_crowded") == state).select("bucket") for state in (False, True))
-        longer, shorter = _sides(spread_join(entries, roomy, ["bucket"], "semi"), block)
-        candidates.append(longer.join(shorter, ["bucket", *block]))
-        if packed.isEmpty():
-            break
-        entries = spread_join(entries, packed, ["bucket"], "semi").distinct()
-    else:
-        longer, shorter = _sides(materialize(entries), block)
-        scattered = longer.repartition(shuffle_partitions(rows.sparkSession), "longer")
-        candidates.append(spread_join(scattered, shorter, ["bucket", *block], "inner"))
-
     return (
-        union_all(candidates)
+        union_all(_meetings(entries, block, max_edits, crowded))
         .select(
             *block,
-            F.least("longer", "shorter").alias("text_a"),
-            F.greatest("longer", "shorter").alias("text_b"),
-            F.levenshtein("longer", "shorter", max_edits).alias("distance"),
+            F.least(longer, shorter).alias("text_a"),
+            F.greatest(longer, shorter).alias("text_b"),
+            F.when(worth_measuring, F.levenshtein(longer, shorter, max_edits)).alias("distance"),
         )
         .where("distance > 0")
         .distinct()
     )
 
 
+def _letter_set(text: Column) -> Column:
+    """The characters that occur in the text, folded into the 64 bits of a number."""
+    none, first = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    bits = F.transform(F.split(text, ""), lambda letter: F.call_function("shiftleft", first, F.ascii(letter) % 64))
+    return F.when(text != "", F.aggregate(bits, none, lambda seen, bit: seen.bitwiseOR(bit))).otherwise(none)
+
+
+def _meetings(entries: DataFrame, block: Sequence[str], max_edits: int, crowded: int) -> Iterator[DataFrame]:
+    """The pairs of entries that share a bucket, one table for each depth of division."""
+    for _ in range(MAX_DIVISIONS):
+        entries = materialize(entries)
+        buckets = materialize(_buckets_with_pairs(entries, crowded))
+        roomy, packed = (buckets.where(F.col("is_crowded") == state).select("bucket") for state in (False, True))
+        longer, shorter = _sides(spread_join(entries, roomy, ["bucket"], "semi"), block)
+        yield longer.join(shorter, ["bucket", *block])
+        if packed.isEmpty():
+            return
+        entries = _divide(spread_join(entries, packed, ["bucket"], "semi").distinct(), max_edits)
+
+    longer, shorter = _sides(materialize(entries.distinct()), block)
+    scattered = longer.repartition(shuffle_partitions(entries.sparkSession), "longer")
+    yield spread_join(scattered, shorter, ["bucket", *block], "inner", skewed_like=longer)
+
+
 def _divide(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry to one finer bucket per segment that it might share, and cut that segment from its rest.
 
@@ -114,6 +126,8 @@ def _buckets_with_pairs(entries: DataFrame, crowded: int) -> DataFrame:
 
 
 def _sides(entries: DataFrame, block: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    longer = entries.where("is_longer").select("bucket", *block, F.col("text").alias("longer"))
-    shorter = entries.where("NOT is_longer").select("bucket", *block, F.col("text").alias("shorter"))
-    return longer, shorter
+    def side(role: str, is_longer: bool) -> DataFrame:
+        playing = entries.where(F.col("is_longer") == is_longer)
+        return playing.select("bucket", *block, F.col("text").alias(role), F.col("letters").alias(f"{role}_letters"))
+
+    return side("longer", True), side("shorter", False)

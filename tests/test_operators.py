@@ -99,6 +99,23 @@ def test_flagging_scatters_a_frequent_key(lopsided):
     assert largest_task_share(flagged.where("NOT is_first")) < 0.2
 
 
+@pytest.mark.parametrize(
+    "scatter",
+    [
+        lambda rows: spread_join(rows, rows.sparkSession.range(9).toDF("key"), ["key"]),
+        lambda rows: flag_first(rows, ["key"], [F.col("id")], "is_first").drop("is_first"),
+    ],
+    ids=["join", "flag"],
+)
+def test_scattered_rows_go_the_same_way_when_a_lost_shuffle_is_computed_again(as_if_large, scatter):
+    rows = as_if_large.range(0, 3000, numPartitions=6).selectExpr("id % 2 AS key", "id")
+    one_task_at_a_time = scatter(rows).toLocalIterator()
+    first_row = next(one_task_at_a_time)
+    environment = as_if_large._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted([first_row, *one_task_at_a_time]) == rows_of(rows)
+
+
 def test_running_totals_carry_across_slices(spark, timeline):
     ranked = ordered.running_total(timeline_frame(spark, timeline), ["key"], [F.col("time")], F.col("time"))
     expected = {}

@@ -97,16 +97,33 @@ def value_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence
         .where("_changed")
         .withColumns({"run_no": F.row_number().over(local), "next_run": F.lead(start).over(local)})
     )
+    return (
+        null_safe_join(starts, F.broadcast(_runs_across_cuts(starts, keys, time, values)), piece)
+        .where((F.col("run_no") > 1) | ~F.col("_continues").eqNullSafe(True))
+        .select(
+            *keys,
+            time,
+            *values,
+            (F.col("run_no") + F.coalesce("_shift", F.lit(0))).alias("run_no"),
+            F.coalesce("next_run", "_opened_later").alias("next_run"),
+        )
+    )
 
-    # A slice's first row opens no run if the slice before it ended on the same values.
+
+def _runs_across_cuts(starts: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """What each slice of a divided key must know of the key's other slices, given the ``starts`` of runs within each.
+
+    ``_continues`` is true if the slice before ended on the values that this one begins with, ``_shift`` is to
+    be added to its run numbers, and ``_opened_later`` is the first run that really starts in a later slice.
+    """
     is_first, is_last = F.col("run_no") == 1, F.col("next_run").isNull()
     edges = (
         starts.where(is_first | is_last)
-        .groupBy(*piece)
+        .groupBy(*keys, _SLICE)
         .agg(
-            F.max(F.when(is_first, start)).alias("first"),
+            F.max(F.when(is_first, F.struct(time, *values))).alias("first"),
             F.max(F.when(is_first, F.col("next_run"))).alias("second"),
-            F.max(F.when(is_last, state)).alias("closing"),
+            F.max(F.when(is_last, F.struct(*values))).alias("closing"),
             F.max("run_no").alias("runs"),
         )
     )
@@ -115,27 +132,17 @@ def value_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence
     continues = F.col("_continues")
     earlier_runs = F.coalesce(F.sum(F.col("runs") - continues.cast("int")).over(_earlier_slices(keys)), F.lit(0))
     first_opened = F.when(continues, F.col("second")).otherwise(F.col("first"))
-    carried = (
+    return (
         _of_divided_groups(edges, keys)
         .withColumn("_continues", F.col("first").dropFields(time).eqNullSafe(F.lag("closing").over(forward)))
         .select(
-            *piece,
+            *keys,
+            _SLICE,
             continues,
             (earlier_runs - continues.cast("int")).alias("_shift"),
             F.last(first_opened, ignorenulls=True).over(later_slices).alias("_opened_later"),
         )
     )
-    return (
-        null_safe_join(starts, F.broadcast(carried), piece)
-        .where(~(is_first & continues.eqNullSafe(True)))
-        .select(
-            *keys,
-            time,
-            *values,
-            (F.col("run_no") + F.coalesce("_shift", F.lit(0))).alias("run_no"),
-            F.coalesce("next_run", "_opened_later").alias("next_run"),
-        )
-    )
 
 
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -1,7 +1,6 @@
 """The table operators against brute force, with one key holding a large share of the rows."""
 
 import random
-import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import accumulate, combinations, groupby
@@ -16,7 +15,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.days import as_of_day, fill_days
 from tillhouse.operators.dedup import flag_first, keep_first
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import null_safe_join, spread_join
+from tillhouse.operators.joins import narrowed_to, null_safe_join, spread_join
 from tillhouse.operators.similarity import similar_texts
 
 
@@ -78,13 +77,16 @@ def test_a_spread_join_broadcasts_only_within_the_limit(spark, as_if_large):
     assert "Broadcast" not in plan(as_if_large)
 
 
-@pytest.mark.parametrize("how", ["left", "anti"])
-def test_a_large_table_is_narrowed_to_the_keys_of_a_few_rows(spark, how):
-    few = frame(spark, [(7,), (7,), (-1,), (None,)], "id bigint")
-    large = spark.range(2_000_000).withColumn("twice", F.col("id") * 2)
-    joined = spread_join(few, large, ["id"], how)
-    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(joined))
-    assert_same(joined, few.join(large, "id", how))
+def test_rows_that_only_look_small_are_not_broadcast(spark):
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(10**7))).alias("id"))
+    large = spark.range(2_000_000)
+    assert "Broadcast" not in plan_of(spread_join(exploded, large, ["id"], "inner", skewed_like=spark.range(1)))
+
+
+def test_a_large_table_is_narrowed_to_the_keys_of_a_small_batch_only(spark):
+    few, large = frame(spark, [(7,), (7,), (-1,), (None,)], "id bigint"), spark.range(2_000_000)
+    assert rows_of(narrowed_to(large, few, ["id"])) == [(7,)]
+    assert narrowed_to(large, large, ["id"]) is large
 
 
 def test_exactly_the_kept_row_is_flagged_even_among_copies(as_if_large, timeline):

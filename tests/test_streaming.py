@@ -5,11 +5,11 @@ from datetime import timedelta
 import pytest
 
 from tests.support import assert_same, customer, customers, load_time, order, orders, rows_of, stated
+from tillhouse.operators import joins
 from tillhouse.rules import CUSTOMERS, ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, LOAD_TIME, ORDER_FIELDS
-from tillhouse.streaming import ingest, queries, tables
+from tillhouse.streaming import ingest, new_customers, queries, tables
 from tillhouse.streaming.job import read_feed
-from tillhouse.streaming.new_customers import NewCustomerOrders
 
 ORDER_JOBS = {
     "first sightings": ingest.FirstSightings,
@@ -91,6 +91,18 @@ def test_every_distinct_version_is_passed_on_once(spark, hostile):
     assert set(rows_of(passed)) <= set(rows_of(hostile.order_feed))
 
 
+@pytest.mark.parametrize("query", [queries.stream_enrich_orders, queries.stream_new_customer_orders])
+def test_batches_that_are_small_beside_the_stored_tables_give_the_same_rows(spark, hostile_dir, monkeypatch, query):
+    def narrowed_as_if_large(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(joins, "fits_broadcast", lambda rows: rows is not arguments[0])
+            return joins.narrowed_to(*arguments)
+
+    for module in (ingest, new_customers):
+        monkeypatch.setattr(module, "narrowed_to", narrowed_as_if_large)
+    assert_same(query(spark, hostile_dir), stated(query.__name__, hostile_dir))
+
+
 def test_each_route_has_an_output_of_its_own(spark, warehouse, order_inbox):
     written = {"third day": "2024-02-27", "fourth day": "2024-02-26", "tomorrow": "2024-03-02", "undated": "soon"}
     order_inbox.deliver(orders(spark, *[order(name, 23.9, order_date=day) for name, day in written.items()]))
@@ -104,7 +116,7 @@ def test_each_route_has_an_output_of_its_own(spark, warehouse, order_inbox):
 
 
 def test_orders_meet_their_customers_whichever_comes_first(spark, warehouse, tmp_path, order_inbox, customer_inbox):
-    job = NewCustomerOrders(warehouse, customers(spark, customer(" known")), reach=timedelta(hours=24))
+    job = new_customers.NewCustomerOrders(warehouse, customers(spark, customer(" known")), reach=timedelta(hours=24))
 
     def arrive(buyers, *records):
         order_inbox.deliver(orders(spark, *[order("O1", customer_id=buyer) for buyer in buyers]))

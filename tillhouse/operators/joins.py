@@ -27,7 +27,6 @@ def spread_join(
     If ``other`` is within the session's broadcast limit, ``rows`` are not shuffled at all. Otherwise
     the most frequent keys are salted: their rows scatter over all shuffle partitions, and their
     partners in ``other`` are copied to each. Which keys count as frequent never changes the result.
-    If it is ``rows`` that are within the limit, as a stream's batch may be, only their partners are shuffled.
 
     Finding those keys takes a pass over the key columns. If ``rows`` are costly to compute, name in
     ``skewed_like`` a stored table that has the same keys about as often, such as the one they come from.
@@ -41,8 +40,9 @@ def spread_join(
     join = null_safe_join if nulls_match else DataFrame.join
     if fits_broadcast(other):
         return join(rows, F.broadcast(other), list(on), how)
-    if fits_broadcast(rows):
-        other = join(other, F.broadcast(rows.select(*on)), list(on), "semi")
+    if how == "inner" and fits_broadcast(rows):
+        # Spark would broadcast them instead, on an estimate that does not see how far an explode multiplies them.
+        rows = rows.hint("merge")
 
     salts, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*on)
     is_hot = key_hash.isin(_frequent_key_hashes(rows if skewed_like is None else skewed_like, on))
@@ -54,6 +54,17 @@ def spread_join(
     return join(salted, copied, ["_salt", *on], how).drop("_salt")
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A stand-in for ``table`` in a join with a ``batch`` read from files, so that a small batch shuffles little.
+
+    If only the batch is within the broadcast limit, these are the rows whose key occurs in it; else all rows.
+    """
+    keys = batch.select(*on)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), list(on), "semi")
+
+
 def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """To stored pairs of ``<key>_a`` and ``<key>_b``, add each end's ``lookup`` columns under the same suffixes."""
     joined = pairs

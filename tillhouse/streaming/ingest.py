@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import narrowed_to, union_all
 from tillhouse.plans.bronze import with_load_time
 from tillhouse.plans.gold import with_buyer
 from tillhouse.rules import GRACE_DAYS, ORDERS, OrderRules
@@ -77,7 +77,7 @@ class EnrichedOrders(StreamJob):
         return self.rules.finish(orders).select(*self._ORDER_COLUMNS, LOAD_TIME).writeStream.foreachBatch(self._append)
 
     def _append(self, orders: DataFrame, batch: int) -> None:
-        enriched = with_buyer(orders, self.customers, self._BUYER_COLUMNS)
+        enriched = with_buyer(orders, narrowed_to(self.customers, orders, ["customer_id"]), self._BUYER_COLUMNS)
         self._output.write(batch, enriched.select(*self._ORDER_COLUMNS, *self._BUYER_COLUMNS, LOAD_TIME))
 
 

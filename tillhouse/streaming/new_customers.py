@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.joins import spread_join, union_all
+from tillhouse.operators.joins import narrowed_to, spread_join, union_all
 from tillhouse.rules import CUSTOMERS
 from tillhouse.schemas import LOAD_TIME
 from tillhouse.sources.batch_table import BATCH, BatchTable
@@ -27,7 +27,7 @@ class NewCustomerOrders(StreamJob):
 
     def __init__(self, warehouse: Warehouse, known_customers: DataFrame, reach: timedelta = timedelta(hours=24)):
         super().__init__(warehouse, "silver_new_customer_orders")
-        self._known = CUSTOMERS.prepare(known_customers).select("customer_id").distinct()
+        self._known = CUSTOMERS.prepare(known_customers).select("customer_id")
         self._reach = reach // timedelta(microseconds=1)
         self._arrivals = BatchTable(self.location / "arrivals")
         self._matched = BatchTable(self.location / "matched")
@@ -55,8 +55,10 @@ class NewCustomerOrders(StreamJob):
         return union_all(sides).dropna(subset="customer_id").writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, arrivals: DataFrame, batch: int) -> None:
-        self._arrivals.write(batch, spread_join(arrivals, self._known, ["customer_id"], "anti"))
-        new, so_far = self._arrivals.read([batch]), self._arrivals.read()
+        known = narrowed_to(self._known, arrivals, ["customer_id"]).distinct()
+        self._arrivals.write(batch, spread_join(arrivals, known, ["customer_id"], "anti"))
+        new = self._arrivals.read([batch])
+        so_far = narrowed_to(self._arrivals.read(), new, ["customer_id"])
         earlier = so_far.where(F.col(BATCH) < batch)
         self._matched.write(batch, self._pairs(new, so_far).union(self._pairs(earlier, new)))
 

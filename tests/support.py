@@ -3,12 +3,14 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -46,6 +48,18 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[pytest.Item, Future]]:
+    """The body of a fixture that starts ``run`` on the parameters of each selected test that uses it.
+
+    A query on small data leaves most cores idle, so several are run at once.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test for test in tests if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(run, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -54,8 +54,9 @@ def test_reports_read_the_stored_silver_tables(shop, result_of, name):
     assert rows_of(result_of("report", name, "--warehouse", shop / "tables"), "order_count", "revenue") == [(1, 19.0)]
 
 
-def test_reports_go_by_the_names_of_their_queries():
-    assert commands.SILVER_REPORTS.keys() <= all_queries().keys()
+def test_a_report_looks_back_from_the_given_day(shop, result_of):
+    scores = result_of("report", "customer_rfm_scores", "--warehouse", shop / "tables", "--as-of", "2024-03-10")
+    assert rows_of(scores, "recency_days") == [(10,)]
 
 
 def test_reconcile(shop, result_of):

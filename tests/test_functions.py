@@ -1,8 +1,9 @@
 """The column rules, value by value. All addresses, numbers and damaged lines are made up for the tests."""
 
+import math
 import random
 from datetime import UTC, date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,23 @@ def test_doubles_are_finite_and_decimal(session):
     assert_rule(session, numbers.to_double, readable, ["NaN", "Infinity", "1e999", "0x10", "1f", "15%", "", None])
 
 
+def test_numbers_agree_with_the_decimals_of_python(spark):
+    chance = random.Random(2)
+    texts = {"".join(chance.choices("0015599.e+- \t", k=chance.randint(1, 12))) for _ in range(30_000)}
+    lenient = Context(prec=50, rounding=ROUND_HALF_UP, traps=[])
+    values = {raw: lenient.create_decimal(raw.strip()) for raw in texts}
+    values = {raw: value for raw, value in values.items() if not value.is_nan()}
+
+    cents = {raw: lenient.quantize(value, Decimal("0.01")) for raw, value in values.items()}
+    readable = {
+        numbers.to_price: {raw: price for raw, price in cents.items() if price.is_finite() and abs(price) < 10**8},
+        numbers.to_double: {raw: float(raw) for raw in values if math.isfinite(float(raw))},
+        numbers.to_integer: {raw: int(raw) for raw in values if set(raw).isdisjoint(".e") and abs(int(raw)) < 2**31},
+    }
+    for rule, expected in readable.items():
+        assert_rule(spark, rule, expected, texts - expected.keys())
+
+
 def test_points_are_the_digits_of_the_text(session):
     readable = {"1,200 pts": 1200, "-50": 50, "12.5": 125}
     assert_rule(session, numbers.digits_to_int, readable, ["none", "99999999999", "", None])

@@ -1,11 +1,10 @@
 """Every ready-made query against its SQL statement, on three very different datasets."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same, data_dir, plan_of, session_with, stated
+from tests.support import AS_IF_LARGE, assert_same, data_dir, plan_of, session_with, side_by_side, stated
 from tillhouse.catalog import all_queries
 from tillhouse.statements import statement_files
 
@@ -19,7 +18,7 @@ UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, hostile_dir, empty_dir):
-    """The plan, rows and stated rows of the selected cases. They run side by side, as one alone leaves cores idle."""
+    """The plan, rows and stated rows of each selected case."""
     datasets = {
         "sample": (spark, data_dir("sf0.001")),
         "hostile": (session_with(spark, UNUSUAL_SETTINGS), hostile_dir),
@@ -31,10 +30,7 @@ def outcomes(request, spark, hostile_dir, empty_dir):
         result = QUERIES[name](session, folder)
         return plan_of(result), result.toArrow(), stated(name, folder) if name in statement_files() else None
 
-    cases = [item for item in request.session.items if "outcomes" in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {case: pool.submit(run, **case.callspec.params) for case in cases}
-        pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", QUERIES)

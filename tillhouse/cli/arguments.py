@@ -2,10 +2,12 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from tillhouse.catalog import all_queries
 from tillhouse.cli import commands
+from tillhouse.cli.analyses import ANALYSES
 from tillhouse.plans.refresh import TABLES
 from tillhouse.rules import RuleSet
 
@@ -35,9 +37,16 @@ def parse(argv: Sequence[str] | None) -> Namespace:
     export = command(commands.export, _warehouse_options, _output_options)
     export.add_argument("--to", required=True, help="folder of the export; an earlier one there is replaced")
 
-    report = command(commands.report, _warehouse_options, _output_options)
-    report.add_argument("name", choices=commands.SILVER_REPORTS, metavar="NAME", help="one of: %(choices)s")
-    report.add_argument("--merged", action="store_true", help="read the tables of merges and streams, not of refresh")
+    report = command(commands.report, _warehouse_options, _rule_options, _output_options)
+    report.add_argument("name", choices=ANALYSES, metavar="NAME", help="one of: %(choices)s")
+    report.add_argument("--merged", action="store_true", help="read the silver tables of merges and streams")
+    report.add_argument(
+        "--as-of",
+        type=date.fromisoformat,
+        default=date.today(),
+        metavar="DAY",
+        help="day that recency is counted from and predictions start on; today by default",
+    )
 
     inspect = command(commands.inspect, _output_options)
     inspect.add_argument("files", help="CSV file or folder")

@@ -1,11 +1,11 @@
 """What each command does. Its docstring is its help text."""
 
 from argparse import Namespace
-from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import PACKAGES, all_queries, queries_of
+from tillhouse.cli.analyses import ANALYSES, Inputs
 from tillhouse.incremental.files import FileLoader
 from tillhouse.incremental.gold import merge_sales
 from tillhouse.incremental.silver import MergedSilver
@@ -15,8 +15,7 @@ from tillhouse.plans.star import publish_star
 from tillhouse.quality import reconciliation
 from tillhouse.quality.files import audit_files
 from tillhouse.quality.profile import schema_report
-from tillhouse.reports import customers, finance, products, sales, stores
-from tillhouse.rules import Rules, RuleSet
+from tillhouse.rules import RuleSet
 from tillhouse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
 from tillhouse.sources.csv_files import list_pieces, read_csv_inferred, stream_csv, with_path
 from tillhouse.sources.dataset import read_bronze
@@ -25,32 +24,6 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import ingest, tables
 from tillhouse.streaming.job import StreamJob, read_feed
 
-# The reports that need nothing but the silver tables, under the names of their ready-made queries.
-SILVER_REPORTS = {
-    "revenue_kpis": sales.headline_figures,
-    "monthly_sales_trend": sales.monthly_trend,
-    "category_sales_summary": sales.category_summary,
-    "sales_cube": sales.sales_cube,
-    "sales_by_age_and_gender": sales.by_age_and_gender,
-    "stratified_order_sample": sales.stratified_sample,
-    "monthly_net_sales": finance.net_sales,
-    "category_revenue_bridge": finance.revenue_bridge,
-    "store_status_counts": stores.status_counts,
-    "store_daily_revenue": stores.daily_revenue,
-    "payment_mix_by_store": stores.payment_mix,
-    "approx_order_value_quantiles": stores.order_value_quantiles,
-    "top_products_by_category_month": products.top_by_category_month,
-    "product_abc_classes": products.abc_classes,
-    "product_price_history": products.price_history,
-    "products_bought_together": products.bought_together,
-    "frequent_product_sets": products.bundle_candidates,
-    "customer_order_summary": customers.order_summary,
-    "customer_rfm_scores": customers.rfm_scores,
-    "cohort_retention": customers.cohort_retention,
-    "lapsed_active_customers": customers.lapsed,
-    "rolling_active_customers": customers.rolling_buyers,
-}
-
 STREAMS = (
     "order-files",
     "first-sightings",
@@ -108,14 +81,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a business report on the stored silver tables."""
-    warehouse, compute = _warehouse(spark, args), SILVER_REPORTS[args.name]
-
-    def silver(rules: Rules) -> DataFrame:
-        return MergedSilver(warehouse, rules).read() if args.merged else warehouse.read(f"silver_{rules.source}")
-
-    needed = signature(compute).parameters
-    _deliver(compute(**{rules.source: silver(rules) for rules in RuleSet() if rules.source in needed}), args)
+    """Run a business report, quality check or model on the stored tables."""
+    _deliver(ANALYSES[args.name](Inputs(_warehouse(spark, args), args.rules, args.as_of, args.merged)), args)
 
 
 def inspect(spark: SparkSession, args: Namespace) -> None:

@@ -99,6 +99,12 @@ def test_exactly_the_kept_row_is_flagged_even_among_copies(as_if_large, timeline
 def test_flagging_scatters_a_frequent_key(lopsided):
     flagged = flag_first(lopsided, ["key"], [F.col("key")], "is_first")
     assert largest_task_share(flagged.where("NOT is_first")) < 0.2
+    assert flagged.where("is_first").count() == 20_001
+
+
+def test_flagging_scatters_the_versions_of_a_key_that_come_from_one_task(as_if_large):
+    rows = as_if_large.range(0, 3000, numPartitions=1).selectExpr("sign(id + 1) AS key", "id")
+    assert largest_task_share(flag_first(rows, ["key"], [F.col("id")], "is_first").where("NOT is_first")) < 0.6
 
 
 @pytest.mark.parametrize(

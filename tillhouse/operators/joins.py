@@ -6,12 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import has_hot_key
 from tillhouse.session import fits_broadcast, shuffle_partitions
 
-# So many keys are salted, which covers all with over half a percent of the rows. Adaptive execution splits the rest.
-HOT_KEYS = 200
-_HOT_KEY_SAMPLE = 0.02
-
 
 def spread_join(
     rows: DataFrame,
@@ -45,7 +42,7 @@ def spread_join(
         rows = rows.hint("merge")
 
     salts, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*on)
-    is_hot = key_hash.isin(_frequent_key_hashes(rows if skewed_like is None else skewed_like, on))
+    is_hot = has_hot_key(rows if skewed_like is None else skewed_like, on)
     # The input partition as salt separates even identical rows, and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
@@ -89,8 +86,3 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack(column: str, /, **tables: DataFrame) -> DataFrame:
     """The rows of all tables, led by a ``column`` that names the table each came from."""
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
-
-
-def _frequent_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    seen = rows.select(F.xxhash64(*on).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
-    return [row.key for row in seen.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)]

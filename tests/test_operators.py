@@ -17,6 +17,7 @@ from tillhouse.operators.dedup import flag_first, keep_first
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import narrowed_to, null_safe_join, spread_join
 from tillhouse.operators.similarity import similar_texts
+from tillhouse.scratch import materialize
 
 
 @pytest.fixture
@@ -64,6 +65,14 @@ def test_a_spread_join_scatters_a_frequent_key(lopsided):
     assert largest_task_share(spread_join(lopsided, other, ["key"])) < 0.12
 
 
+def test_a_chain_of_joins_keeps_a_frequent_key_scattered(lopsided):
+    rows = numbered = lopsided.withColumn("id", F.monotonically_increasing_id())
+    for step in range(3):
+        other = lopsided.sparkSession.range(9).selectExpr("id AS key", f"id AS partner_{step}")
+        rows = spread_join(rows, other, ["key"], skewed_like=numbered, scatter_by=["id"])
+    assert largest_task_share(rows) < 0.06
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="different types"):
         spread_join(spark.range(3), frame(spark, [(1,)], "id int"), ["id"])
@@ -103,7 +112,7 @@ def test_flagging_scatters_a_frequent_key(lopsided):
 
 
 def test_flagging_scatters_the_versions_of_a_key_that_come_from_one_task(as_if_large):
-    rows = as_if_large.range(0, 3000, numPartitions=1).selectExpr("sign(id + 1) AS key", "id")
+    rows = materialize(as_if_large.range(0, 3000, numPartitions=1).selectExpr("1 AS key", "id"))
     assert largest_task_share(flag_first(rows, ["key"], [F.col("id")], "is_first").where("NOT is_first")) < 0.6
 
 

@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import has_hot_key
-from tillhouse.session import shuffle_partitions
-
-# Several small heats fill the tasks more evenly than one large one each.
-_HEATS_PER_TASK = 8
+from tillhouse.operators.skew import has_hot_key, lane
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
@@ -32,7 +28,7 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], fl
     """All rows, with column ``flag`` true on exactly one row per key: the one :func:`keep_first` keeps.
 
     No row may be dropped early here, so a single window would put a hot key into one task. The rows of such
-    keys are dealt out to heats, by their content and input partition, and only the winners meet in a final.
+    keys are dealt out to heats, and only the winners of those meet in a final.
     ``rows`` are read more than once; pass a stored table.
     """
 
@@ -40,10 +36,9 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], fl
         return F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys, *within).orderBy(*order)) == 1
 
     is_hot, heat, final = has_hot_key(rows, keys), F.col("_heat"), -1
-    heats = F.lit(_HEATS_PER_TASK * shuffle_partitions(rows.sparkSession))
     hot = (
         rows.where(is_hot)
-        .withColumn("_heat", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), heats))
+        .withColumn("_heat", lane(rows.sparkSession, rows.columns))
         .withColumn("_heat", F.when(comes_first("_heat"), final).otherwise(heat))
         .withColumn(flag, (heat == final) & comes_first("_heat"))
         .drop("_heat")

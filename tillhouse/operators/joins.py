@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import has_hot_key
-from tillhouse.session import fits_broadcast, shuffle_partitions
+from tillhouse.operators.skew import has_hot_key, lane, lane_count
+from tillhouse.session import fits_broadcast
 
 
 def spread_join(
@@ -18,6 +18,7 @@ def spread_join(
     *,
     nulls_match: bool = False,
     skewed_like: DataFrame | None = None,
+    scatter_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``other``, without sending any key's rows to one task.
 
@@ -27,6 +28,8 @@ def spread_join(
 
     Finding those keys takes a pass over the key columns. If ``rows`` are costly to compute, name in
     ``skewed_like`` a stored table that has the same keys about as often, such as the one they come from.
+    The rows of one input partition stay together unless they differ in ``scatter_by``. Name such columns in a
+    chain of joins, where partitions would otherwise clump more with each step.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Keys must have the same types on both sides.
     """
@@ -41,11 +44,11 @@ def spread_join(
         # Spark would broadcast them instead, on an estimate that does not see how far an explode multiplies them.
         rows = rows.hint("merge")
 
-    salts, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*on)
+    spark, key_hash = rows.sparkSession, F.xxhash64(*on)
     is_hot = has_hot_key(rows if skewed_like is None else skewed_like, on)
-    # The input partition as salt separates even identical rows, and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    last_salt = F.when(is_hot, lane_count(spark) - 1).otherwise(0)
+    salted = rows.withColumn("_salt", F.when(is_hot, lane(spark, scatter_by)).otherwise(0))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     # Mixed with the hash and put first, the salt also spares the join's sort from comparing the keys themselves.
     salted, copied = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (salted, copied))
     return join(salted, copied, ["_salt", *on], how).drop("_salt")
@@ -64,10 +67,10 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
 
 def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """To stored pairs of ``<key>_a`` and ``<key>_b``, add each end's ``lookup`` columns under the same suffixes."""
-    joined = pairs
-    for end in "ab":
-        suffixed = lookup.toDF(*[f"{name}_{end}" for name in lookup.columns])
-        joined = spread_join(joined, suffixed, [f"{key}_{end}"], skewed_like=pairs)
+    joined, ends = pairs, [f"{key}_a", f"{key}_b"]
+    for suffix in ("_a", "_b"):
+        suffixed = lookup.toDF(*[name + suffix for name in lookup.columns])
+        joined = spread_join(joined, suffixed, [key + suffix], skewed_like=pairs, scatter_by=ends)
     return joined
 
 

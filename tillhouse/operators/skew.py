@@ -1,14 +1,19 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and dealing their rows out to lanes."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 # So many keys count as hot, which covers every key with over half a percent of the rows.
 HOT_KEYS = 200
 _SHARE_INSPECTED = 0.02
 
+# Lanes fall to tasks at random, and several narrow ones fill them more evenly than a wide one each.
+_LANES_PER_TASK = 4
+
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the most frequent keys of ``rows``, which are estimated now, in one pass over the key columns.
@@ -18,3 +23,16 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     key_hash = F.xxhash64(*keys)
     seen = rows.select(key_hash.alias("hash")).sample(_SHARE_INSPECTED, seed=0).groupBy("hash").count()
     return key_hash.isin([row.hash for row in seen.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)])
+
+
+def lane_count(spark: SparkSession) -> int:
+    """How many lanes the rows of a hot key are dealt out to."""
+    return _LANES_PER_TASK * shuffle_partitions(spark)
+
+
+def lane(spark: SparkSession, columns: Sequence[str] = ()) -> Column:
+    """A row's lane, from 0: a hash of its ``columns`` and its input partition, which separates even identical rows.
+
+    Unlike a random number, it is the same when a task is run again after an executor was lost.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(lane_count(spark)))

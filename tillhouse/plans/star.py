@@ -1,7 +1,9 @@
 """The star schema: customer, product, store and date dimensions around a fact with one row per order."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,9 +106,8 @@ def publish_star(warehouse: Warehouse) -> None:
 
     concurrently(warehouse.spark, *[partial(write_dimension, dimension) for dimension in DIMENSIONS])
 
-    fact = labelled = orders.withColumns({"store": label("store_location"), DATE.key: date_key("order_date")})
-    for dimension in _LOOKED_UP:
-        fact = spread_join(fact, _key_map(warehouse, dimension), [dimension.member], skewed_like=labelled)
+    labelled = orders.withColumns({"store": label("store_location"), DATE.key: date_key("order_date")})
+    fact = _looked_up(warehouse, labelled, by=attrgetter("member"))
     keys = [dimension.key for dimension in DIMENSIONS]
     warehouse.write(FACT_TABLE, fact.select("order_id", *keys, "quantity", "total_amount").fillna(UNKNOWN_MEMBER, keys))
     check_keys(warehouse)
@@ -135,9 +136,7 @@ def check_keys(warehouse: Warehouse) -> None:
 
 def orders_with_members(warehouse: Warehouse) -> DataFrame:
     """The stored fact with the customer id, product id and store that its keys stand for."""
-    rows = fact = warehouse.read(FACT_TABLE)
-    for dimension in _LOOKED_UP:
-        rows = spread_join(rows, _key_map(warehouse, dimension), [dimension.key], skewed_like=fact)
+    rows = _looked_up(warehouse, warehouse.read(FACT_TABLE), by=attrgetter("key"))
     keys, members = [each.key for each in DIMENSIONS], [each.member for each in _LOOKED_UP]
     return rows.select("order_id", *keys, *members, "quantity", "total_amount")
 
@@ -148,5 +147,10 @@ def _keyed(members: DataFrame, dimension: Dimension) -> DataFrame:
     return members.sortWithinPartitions(dimension.member).select(key.alias(dimension.key), "*")
 
 
-def _key_map(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    return warehouse.read(dimension.table).select(dimension.key, dimension.member)
+def _looked_up(warehouse: Warehouse, orders: DataFrame, by: Callable[[Dimension], str]) -> DataFrame:
+    """Give stored orders both the key and the member of each dimension; ``by`` names the one they already have."""
+    rows = orders
+    for dimension in _LOOKED_UP:
+        key_map = warehouse.read(dimension.table).select(dimension.key, dimension.member)
+        rows = spread_join(rows, key_map, [by(dimension)], skewed_like=orders, scatter_by=["order_id"])
+    return rows

@@ -65,7 +65,7 @@ def double_entries(orders: DataFrame) -> DataFrame:
         .where("set_size > 1")
     )
     return (
-        spread_join(complete, sets, TWIN_COLUMNS, "inner", nulls_match=True)
+        spread_join(complete, sets, TWIN_COLUMNS, "inner", nulls_match=True, scatter_by=["order_id"])
         .where("order_id != first_order_id")
         .select("order_id", "first_order_id", "set_size", "total_amount")
     )
@@ -142,7 +142,7 @@ def price_outliers(orders: DataFrame, factor: int = 3, min_orders: int = 5) -> D
     )
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        spread_join(priced, materialize(medians), ["product_id"], "inner")
+        spread_join(priced, materialize(medians), ["product_id"], "inner", scatter_by=["order_id"])
         .select(
             *priced.columns,
             median.cast("double").alias("median_price"),

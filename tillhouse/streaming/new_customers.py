@@ -74,7 +74,7 @@ class NewCustomerOrders(StreamJob):
             "customer_id", *RECORD_COLUMNS, F.explode(F.sequence(own - 1, own + 1)).alias("period")
         )
         apart = F.abs(F.unix_micros("order_loaded_at") - F.unix_micros("customer_loaded_at"))
-        nearby = spread_join(orders, records, ["customer_id", "period"], "inner")
+        nearby = spread_join(orders, records, ["customer_id", "period"], "inner", scatter_by=ORDER_COLUMNS)
         return nearby.where(apart <= self._reach).select(*ORDER_COLUMNS, *RECORD_COLUMNS)
 
 

@@ -49,10 +49,14 @@ class Folder:
 
     def write_note(self, name: str, content: dict) -> None:
         """Add a small JSON file, which appears whole or not at all."""
+        self.write_file(name, json.dumps(content).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         draft = self / f".{name}.{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._hadoop_path)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)

@@ -1,5 +1,6 @@
 """Column expressions for documents, and carrying what was found out about a document back to its row."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def most_frequent(counts: DataFrame, count: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows of a stored table: those whose positive ``count`` passes a threshold.
+
+    The threshold is read off a histogram of at most 256 bands, so no task has to merge the top rows of all others.
+    """
+    band = F.floor(4 * F.log2(count))
+    lowest, taken = math.inf, 0
+    for value, size in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        if (taken := taken + size) <= limit:
+            lowest = value
+    return counts.where(band >= lowest)
+
+
 def row_key(*content: str) -> list[Column]:
     """The two :data:`ROW_KEY` columns: never null, and equal only for rows alike in id, text and ``content``.
 

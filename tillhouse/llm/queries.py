@@ -4,11 +4,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.corpus import read_table
+from tillhouse.llm.corpus import in_fold, read_table
 from tillhouse.llm.curriculum import Curriculum, schedules_in_rotation
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import QualityRules
+from tillhouse.llm.sanitising import Sanitiser
+from tillhouse.llm.scoring import score_documents
+from tillhouse.llm.simhash import NearDuplicates
 from tillhouse.llm.token_store import TokenStore
+from tillhouse.llm.toxicity import ToxicityModel
 from tillhouse.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -28,11 +32,33 @@ def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     return Curriculum(schedules_in_rotation(docs)).plan(docs)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by context mixing and by word counts, both learned from nine tenths of the documents."""
+    return score_documents(read_table(spark, folder, "documents"), held_out=in_fold(0, 10))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each document's addresses, card and phone numbers, and the terms that would give them away."""
+    return Sanitiser().report(read_table(spark, folder, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each document by its repetitions and by what is left of it without its source's boilerplate lines."""
     return QualityRules().judge(read_table(spark, folder, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints are linked by steps of at most three bits."""
+    return NearDuplicates().group(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, having learned from the labels of two thirds of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    scores = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "log_ordinary", "log_toxic")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and tell where each piece lies."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), with_ids=False)

@@ -5,13 +5,14 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,7 +38,9 @@ AS_IF_LARGE = {
 
 
 def data_dir(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(root) / scale)
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -65,6 +68,35 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``inspect`` every DataFrame that is about to be written."""
+
+    def watched(write: Callable) -> Callable:
+        def inspect_and_write(writer: DataFrameWriter, *arguments, **options):
+            inspect(writer._df)
+            return write(writer, *arguments, **options)
+
+        return inspect_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "saveAsTable", "insertInto", "parquet", "orc", "csv", "text"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, in a session without adaptive execution, and count what all their shuffles moved."""
+
+    def below(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def load_time(hours: float = 0) -> datetime:
     return datetime(2024, 3, 1, tzinfo=UTC) + timedelta(hours=hours)
 

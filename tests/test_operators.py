@@ -9,14 +9,25 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same, frame, largest_task_share, plan_of, rows_of, session_with
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same,
+    frame,
+    largest_task_share,
+    plan_of,
+    rows_of,
+    session_with,
+    watching_writes,
+)
 from tillhouse.operators import ordered
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.days import as_of_day, fill_days
 from tillhouse.operators.dedup import flag_first, keep_first
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import narrowed_to, null_safe_join, spread_join
+from tillhouse.operators.joins import having_keys, lacking_keys, narrowed_to, null_safe_join, spread_join
+from tillhouse.operators.pairs import member_pairs
 from tillhouse.operators.similarity import similar_texts
+from tillhouse.operators.skew import lanes_needed
 from tillhouse.scratch import materialize
 
 
@@ -73,6 +84,34 @@ def test_a_chain_of_joins_keeps_a_frequent_key_scattered(lopsided):
     assert largest_task_share(rows) < 0.06
 
 
+def test_only_hot_keys_get_lanes_however_many_they_are(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "1000"})
+
+    def lanes(key):
+        rows = session.range(120_000).selectExpr(f"{key} AS key")
+        return dict(rows_of(rows.distinct().select("key", lanes_needed(rows, ["key"]))))
+
+    assert set(lanes("id % 5000").values()) == {1}
+    skewed = lanes("CASE WHEN id < 30000 THEN -1 WHEN id < 90000 THEN id % 300 ELSE id END")
+    assert {key for key, count in skewed.items() if count > 1} == set(range(-1, 300))
+    assert (skewed[-1], skewed[0]) == (2048, 16)
+
+
+def test_rows_are_divided_by_whether_their_key_is_listed(any_size, timeline):
+    rows = timeline_frame(any_size, timeline)
+    listed = [("hot", 1), ("hot", 1), (None, None), ("a", 1), ("z", 2)]
+    keys = frame(any_size, listed, "key string, value int")
+    for operator, is_listed in ((having_keys, True), (lacking_keys, False)):
+        expected = [row for row in timeline if (row[::2] in listed) == is_listed]
+        assert_same(operator(rows, keys), timeline_frame(any_size, expected))
+
+
+def test_the_pairs_of_a_large_group_are_all_listed(as_if_large):
+    members = frame(as_if_large, [*[(1, n) for n in range(40)], (2, 39), (2, 50), (3, 6), (3, 61)], "group int, id int")
+    links = frame(as_if_large, [(1, 1), (2, 1)], "group_a int, group_b int")
+    assert rows_of(member_pairs(links, members, chunk_size=4)) == list(combinations([*range(40), 50], 2))
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="different types"):
         spread_join(spark.range(3), frame(spark, [(1,)], "id int"), ["id"])
@@ -216,6 +255,15 @@ def test_frequent_pairs_count_large_baskets_in_full(spark, baskets, min_baskets,
     assert {(a, b): count for a, b, count in rows_of(pairs)} == counted_sets(baskets, [2], min_baskets)
 
 
+def test_no_rare_pair_of_many_large_baskets_is_written(spark, chance):
+    baskets = [sorted(f"item{number:04}" for number in chance.sample(range(1000), 100)) for _ in range(20)]
+    written = []
+    with watching_writes(written.append):
+        pairs = rows_of(frequent_pairs(contents_of(spark, baskets), min_baskets=3))
+    assert {(a, b): count for a, b, count in pairs} == counted_sets(baskets, [2], min_baskets=3)
+    assert [rows.count() for rows in written if "item_a" in rows.columns] == [len(pairs)]
+
+
 def test_frequent_sets(spark, baskets):
     found = frequent_sets(contents_of(spark, baskets), min_baskets=5, max_size=4, chunk_size=8)
     expected = counted_sets(baskets, [2, 3, 4], min_baskets=5)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import has_hot_key, lane
+from tillhouse.operators.skew import lane, lanes_needed
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
@@ -35,10 +35,11 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], fl
     def comes_first(*within: str) -> Column:
         return F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys, *within).orderBy(*order)) == 1
 
-    is_hot, heat, final = has_hot_key(rows, keys), F.col("_heat"), -1
+    lanes = lanes_needed(rows, keys)
+    is_hot, heat, final = lanes > 1, F.col("_heat"), -1
     hot = (
         rows.where(is_hot)
-        .withColumn("_heat", lane(rows.sparkSession, rows.columns))
+        .withColumn("_heat", lane(lanes, rows.columns))
         .withColumn("_heat", F.when(comes_first("_heat"), final).otherwise(heat))
         .withColumn(flag, (heat == final) & comes_first("_heat"))
         .drop("_heat")

@@ -22,30 +22,23 @@ MAX_WITHHELD_BASKETS = 4096
 def frequent_pairs(contents: DataFrame, min_baskets: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets, with that number as ``baskets``.
 
-    Three things keep large baskets from dominating, and none changes the result. Items in too few
-    baskets are removed first. The largest baskets, fewer than ``min_baskets`` of them, are withheld: a
-    frequent pair must also occur outside them, so they only ever add to pairs found elsewhere. Any
-    other large basket is cut into chunks whose combinations are spread over the cluster.
+    Items in too few baskets are removed first, and the others are counted under integer codes. A large basket is
+    cut into chunks whose combinations are spread over the cluster. Rare pairs are dropped as soon as they are counted.
+
+    With a high threshold the very largest baskets, at most a quarter of its number, are not expanded at all: a
+    frequent pair must reach the other three quarters without them, and only such pairs are looked up in them.
     """
-    frequent_items = contents.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > chunk_size))
-    contents = spread_join(contents, frequent_items, ["item"], "semi")
+    frequent_items = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
+    codes = materialize(frequent_items.select("item", F.monotonically_increasing_id().alias("code")))
+    large = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > chunk_size))
+    coded = spread_join(contents, codes, ["item"], "inner").select("basket", F.col("code").alias("item"))
     if large.isEmpty():
-        return _count_pairs(_pairs_within(_chunks(contents, F.lit(1)))).where(F.col("baskets") >= min_baskets)
-
-    largest = large.orderBy(F.desc("size"), "basket").limit(min(min_baskets - 1, MAX_WITHHELD_BASKETS))
-    withheld, expanded = (contents.join(F.broadcast(largest), "basket", how) for how in ("semi", "anti"))
-    chunk_count = F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1))
-    chunks = materialize(_chunks(spread_join(expanded, large, ["basket"]), chunk_count))
-    pairs = materialize(_count_pairs(_pairs_within(chunks).union(_pairs_between(chunks))))
-
-    memberships = materialize(withheld.groupBy("item").agg(F.collect_list("basket").alias("withheld")))
-    pairs = join_both_ends(pairs, memberships, "item")
-    shared = F.coalesce(F.array_size(F.array_intersect("withheld_a", "withheld_b")), F.lit(0))
-    return pairs.select("item_a", "item_b", (F.col("baskets") + shared).alias("baskets")).where(
-        F.col("baskets") >= min_baskets
-    )
+        pairs = _count_pairs(_pairs_within(_chunks(coded, F.lit(1))), min_baskets)
+    else:
+        pairs = _pairs_with_large_baskets(materialize(coded), large, min_baskets, chunk_size)
+    named = join_both_ends(materialize(pairs), codes.toDF("name", "item"), "item")
+    ends = F.least("name_a", "name_b").alias("item_a"), F.greatest("name_a", "name_b").alias("item_b")
+    return named.select(*ends, "baskets")
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -80,6 +73,25 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int, chunk_si
     return union_all(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
 
+def _pairs_with_large_baskets(contents: DataFrame, large: DataFrame, min_baskets: int, chunk_size: int) -> DataFrame:
+    withheld_count = min(min_baskets // 4, MAX_WITHHELD_BASKETS)
+    largest = large.orderBy(F.desc("size"), "basket").limit(withheld_count)
+    withheld, expanded = (contents.join(F.broadcast(largest), "basket", how) for how in ("semi", "anti"))
+    chunk_count = F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1))
+    chunks = materialize(_chunks(spread_join(expanded, large, ["basket"]), chunk_count))
+    pairs = _count_pairs(_pairs_within(chunks).union(_pairs_between(chunks)), min_baskets - withheld_count)
+    if not withheld_count:
+        return pairs
+
+    memberships = materialize(withheld.groupBy("item").agg(F.collect_list("basket").alias("withheld")))
+    shared = F.coalesce(F.array_size(F.array_intersect("withheld_a", "withheld_b")), F.lit(0))
+    return (
+        join_both_ends(materialize(pairs), memberships, "item")
+        .select("item_a", "item_b", (F.col("baskets") + shared).alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )
+
+
 def _chunks(contents: DataFrame, chunk_count: Column) -> DataFrame:
     chunk = F.pmod(F.xxhash64("item"), chunk_count)
     grouped = contents.groupBy("basket", chunk_count.alias("chunk_count"), chunk.alias("chunk"))
@@ -111,6 +123,6 @@ def _pairs_between(chunks: DataFrame) -> DataFrame:
     return tiles.select(F.explode("items").alias("one"), "others").select("one", F.explode("others").alias("other"))
 
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
+def _count_pairs(pairs: DataFrame, at_least: int) -> DataFrame:
     ordered = [F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")]
-    return pairs.groupBy(*ordered).agg(F.count("*").alias("baskets"))
+    return pairs.groupBy(*ordered).agg(F.count("*").alias("baskets")).where(F.col("baskets") >= at_least)

@@ -3,11 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import has_hot_key, lane, lane_count
-from tillhouse.session import fits_broadcast
+from tillhouse.functions.arrays import constant_array
+from tillhouse.operators.skew import lane, lanes_needed
+from tillhouse.session import estimated_bytes, fits_broadcast
+
+# A sieve of keys has so many 64-bit words: as many bytes as the keys themselves, but at most 4 MB.
+_MIN_SIEVE_WORDS, _MAX_SIEVE_WORDS = 1 << 8, 1 << 19
 
 
 def spread_join(
@@ -23,8 +27,8 @@ def spread_join(
     """Join ``rows``, whose keys may be skewed, to ``other``, without sending any key's rows to one task.
 
     If ``other`` is within the session's broadcast limit, ``rows`` are not shuffled at all. Otherwise
-    the most frequent keys are salted: their rows scatter over all shuffle partitions, and their
-    partners in ``other`` are copied to each. Which keys count as frequent never changes the result.
+    hot keys are salted: their rows scatter over as many lanes as their size calls for, and their
+    partners in ``other`` are copied to each. Which keys count as hot never changes the result.
 
     Finding those keys takes a pass over the key columns. If ``rows`` are costly to compute, name in
     ``skewed_like`` a stored table that has the same keys about as often, such as the one they come from.
@@ -44,11 +48,9 @@ def spread_join(
         # Spark would broadcast them instead, on an estimate that does not see how far an explode multiplies them.
         rows = rows.hint("merge")
 
-    spark, key_hash = rows.sparkSession, F.xxhash64(*on)
-    is_hot = has_hot_key(rows if skewed_like is None else skewed_like, on)
-    last_salt = F.when(is_hot, lane_count(spark) - 1).otherwise(0)
-    salted = rows.withColumn("_salt", F.when(is_hot, lane(spark, scatter_by)).otherwise(0))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    key_hash, lanes = F.xxhash64(*on), lanes_needed(rows if skewed_like is None else skewed_like, on)
+    salted = rows.withColumn("_salt", lane(lanes, scatter_by))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # Mixed with the hash and put first, the salt also spares the join's sort from comparing the keys themselves.
     salted, copied = (side.withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt"))) for side in (salted, copied))
     return join(salted, copied, ["_salt", *on], how).drop("_salt")
@@ -65,6 +67,24 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
     return table.join(F.broadcast(keys), list(on), "semi")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in all its columns; null equals null. Pass stored tables.
+
+    If the keys are too many to broadcast, a sieve still keeps most other rows out of the shuffle.
+    """
+    if fits_broadcast(keys):
+        return null_safe_join(rows, F.broadcast(keys), keys.columns, "semi")
+    return spread_join(rows.where(_sieve(keys)), keys.distinct(), keys.columns, "semi", nulls_match=True)
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`having_keys` leaves out. Those that the sieve rejects are not shuffled."""
+    if fits_broadcast(keys):
+        return null_safe_join(rows, F.broadcast(keys), keys.columns, "anti")
+    passes = _sieve(keys)
+    return rows.where(~passes).unionByName(null_safe_join(rows.where(passes), keys, keys.columns, "anti"))
+
+
 def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """To stored pairs of ``<key>_a`` and ``<key>_b``, add each end's ``lookup`` columns under the same suffixes."""
     joined, ends = pairs, [f"{key}_a", f"{key}_b"]
@@ -89,3 +109,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack(column: str, /, **tables: DataFrame) -> DataFrame:
     """The rows of all tables, led by a ``column`` that names the table each came from."""
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
+
+
+def _sieve(keys: DataFrame) -> Column:
+    """A test that every row of ``keys`` passes and few others do: a bitmap of their hashes, of bounded size."""
+    size = min(max(estimated_bytes(keys) // 8, _MIN_SIEVE_WORDS), _MAX_SIEVE_WORDS)
+    key_hash = F.xxhash64(*keys.columns)
+    word, bit = F.pmod(key_hash, F.lit(size)).cast("int"), F.shiftrightunsigned(key_hash, 58).cast("int")
+    marked = dict(keys.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).collect())
+    return F.getbit(constant_array([marked.get(place, 0) for place in range(size)], "long")[word], bit) == 1

@@ -1,38 +1,47 @@
 """Finding the keys that hold too many rows for one task, and dealing their rows out to lanes."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import estimated_bytes, shuffle_partitions
 
-# So many keys count as hot, which covers every key with over half a percent of the rows.
-HOT_KEYS = 200
-_SHARE_INSPECTED = 0.02
+# A key is hot if it has more than this part of one task's fair share of the rows.
+_HOT_SHARE = 0.5
 
 # Lanes fall to tasks at random, and several narrow ones fill them more evenly than a wide one each.
-_LANES_PER_TASK = 4
+_LANES_PER_TASK = 8
 
+_LEAST_SHARE_INSPECTED = 0.02
+_LEAST_BYTES_INSPECTED = 1 << 20
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the most frequent keys of ``rows``, which are estimated now, in one pass over the key columns.
 
-    The test is never null. It only chooses the route that a row takes, so a wrong guess cannot change a result.
-    """
-    key_hash = F.xxhash64(*keys)
-    seen = rows.select(key_hash.alias("hash")).sample(_SHARE_INSPECTED, seed=0).groupBy("hash").count()
-    return key_hash.isin([row.hash for row in seen.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)])
+def lanes_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """How many lanes a row's key needs: one, or for a hot key a number in proportion to its rows. Never null.
 
+    Sizes are estimated now, in one pass over the key columns. At most two keys per task can be hot, which bounds
+    what is collected. Lanes only choose the route that a row takes, so a wrong guess cannot change a result.
+    """
+    key_hash, tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
+    hashes = rows.select(key_hash.alias("hash"))
+    share = min(max(_LEAST_BYTES_INSPECTED / max(estimated_bytes(hashes), 1), _LEAST_SHARE_INSPECTED), 1.0)
+    seen = hashes.sample(share, seed=0).rollup("hash").count()
+    largest = dict(seen.orderBy(F.desc("count"), "hash").take(int(tasks / _HOT_SHARE) + 1))
+    fair_share = largest.pop(None, 0) / tasks
 
-def lane_count(spark: SparkSession) -> int:
-    """How many lanes the rows of a hot key are dealt out to."""
-    return _LANES_PER_TASK * shuffle_partitions(spark)
+    hot = defaultdict(list)
+    for value, count in largest.items():
+        if count - 3 * math.sqrt(count) > _HOT_SHARE * fair_share:
+            hot[1 << math.ceil(math.log2(_LANES_PER_TASK * count / fair_share))].append(value)
+    return F.coalesce(*[F.when(key_hash.isin(values), lanes) for lanes, values in hot.items()], F.lit(1))
 
 
-def lane(spark: SparkSession, columns: Sequence[str] = ()) -> Column:
+def lane(lanes: Column, columns: Sequence[str] = ()) -> Column:
     """A row's lane, from 0: a hash of its ``columns`` and its input partition, which separates even identical rows.
 
     Unlike a random number, it is the same when a task is run again after an executor was lost.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(lane_count(spark)))
+    return F.when(lanes > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *columns), lanes)).otherwise(0)

@@ -3,6 +3,7 @@
 import json
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -38,8 +39,16 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def path_from(self, parent: Self) -> str:
+        """The rest of this path, below ``parent``."""
+        return self.path.removeprefix(parent.path).lstrip("/")
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def remove(self) -> None:
-        """Delete the folder with all it holds. Only ever used on working space that this process made."""
+        """Delete the folder with all it holds. Only ever used on folders that this process made."""
         self._file_system.delete(self._hadoop_path, True)
 
     def move_to(self, target: Self) -> None:
@@ -68,10 +77,10 @@ class Folder:
         finally:
             stream.close()
 
-    @property
+    @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,8 +1,9 @@
 """The whole job, from two folders of CSV files to the six tables, and its resumption after a stop."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
 from typing import Self
@@ -10,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import DataCheckError
 from tillhouse.folders import Folder
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import bronze, gold, silver
@@ -27,6 +29,8 @@ LAYER_TABLES = (
 )
 TABLES = tuple(table for layer in LAYER_TABLES for table in layer)
 
+_INPUTS_NOTE = "_inputs"
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -48,8 +52,13 @@ class Journal:
         """An empty journal. From here on, the tables of earlier refreshes no longer count as finished."""
         return cls(_next_numbered(warehouse.root / "journal", "refresh"))
 
-    def begin_run(self) -> Folder:
-        """The folder for the notes of a new run."""
+    def begin_run(self, inputs: dict) -> Folder:
+        """The folder for the notes of a new run. Raises :class:`DataCheckError` if an earlier one had other inputs."""
+        if not (self.folder / _INPUTS_NOTE).exists():
+            self.folder.write_note(_INPUTS_NOTE, inputs)
+        recorded = self.folder.read_note(_INPUTS_NOTE)
+        if differing := [name for name, value in json.loads(json.dumps(inputs)).items() if value != recorded[name]]:
+            raise DataCheckError(f"cannot resume a refresh that was begun with other {' and '.join(differing)}")
         return _next_numbered(self.folder, "run")
 
     def finished(self) -> dict[str, int]:
@@ -69,7 +78,8 @@ def refresh(
     """Rebuild :data:`TABLES`, in order, up to and including ``stop_after``.
 
     Each table is built from the stored tables of the layer before. With ``resume``, the warehouse's
-    latest refresh is carried on and the tables it has finished are left untouched.
+    latest refresh is carried on and the tables it has finished are left untouched. That is refused with other
+    folders or rules, as it would mix tables that do not belong together.
     """
     builders: dict[str, Callable[[], DataFrame]] = {
         "bronze_orders": partial(bronze.load_orders, warehouse, orders_folder),
@@ -82,7 +92,8 @@ def refresh(
     wanted = set(TABLES[: TABLES.index(stop_after) + 1])
     journal = Journal.latest(warehouse) if resume else Journal.begin(warehouse)
     pending = wanted - journal.finished().keys()
-    run = journal.begin_run()
+    folders = [Folder(warehouse.spark, folder).absolute().path for folder in (orders_folder, customers_folder)]
+    run = journal.begin_run({"folders": folders, "rules": [asdict(source_rules) for source_rules in rules]})
 
     def build(table: str) -> None:
         builders[table]()

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,13 +42,17 @@ def _own_folder(spark: SparkSession) -> Folder:
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     with _choosing_root:
-        named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if named:
-            return named
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        own = tempfile.mkdtemp(prefix="tillhouse-")
-        atexit.register(shutil.rmtree, own, ignore_errors=True)
-        context.setCheckpointDir(own)
-        return context.getCheckpointDir()
+        return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    """A stand-in for a session that runs in one process and names no folder. Its settings stay as they are."""
+    own = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    return f"file:{own}"

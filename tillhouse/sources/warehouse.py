@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folder
 from tillhouse.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "quarantine")
 
+# Formats that are plain files, whose overwrite deletes before it writes.
+_PLAIN_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
 _creating_namespace = threading.Lock()
 
 
@@ -23,6 +25,9 @@ class Warehouse:
     catalog and lies in ``<root>/silver/silver_orders``. Without a ``name`` one is derived from the
     folder, so two warehouses never share tables by accident. ``table_format`` may be any format the
     cluster has installed, and ``catalog`` any catalog it knows.
+
+    A table of plain files has two copies that are written in turn, and its name is a view of the last complete one.
+    Other formats are trusted to replace their content in one step themselves.
     """
 
     def __init__(
@@ -38,6 +43,7 @@ class Warehouse:
         self.name = name or f"retail_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
         self.table_format = table_format
         self.catalog = catalog
+        self._shown: dict[str, int] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -53,62 +59,70 @@ class Warehouse:
         return self.root / _layer(table) / table
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the table's whole content and return the stored table."""
+        """Replace the table's whole content and return the stored table.
+
+        Readers find the old content until the new one is complete, and still do if the write fails.
+        """
         self._create_namespace(table)
+        version = self._show_latest(table) + 1
         writer = rows.write
         if partition_by:
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
             writer = writer.option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.full_name(table), self.table_format, "overwrite", path=self.location(table).path)
+        name, folder = self._copy(table, version)
+        writer.saveAsTable(name, self.table_format, "overwrite", path=folder.path)
+        (self.location(table) / "versions").write_note(str(version), {})
+        self._show(table, version)
         return self.spark.read.table(self.full_name(table))
 
     def read(self, table: str) -> DataFrame:
-        """The stored table, by name. A catalog that has forgotten it learns it again from its files."""
-        name, catalog = self.full_name(table), self.spark.catalog
-        if not catalog.tableExists(name):
-            entries = self.location(table).names()
-            if not entries:
-                raise FileNotFoundError(f"there is no table {table} in {self.root.path}")
-            self._create_namespace(table)
-            catalog.createTable(name, self.location(table).path, self.table_format)
-            if any("=" in entry for entry in entries):
-                catalog.recoverPartitions(name)
-        return self.spark.read.table(name)
+        """The stored table, by name. A catalog that has forgotten it, or is behind, learns it again from its files."""
+        if not self._show_latest(table):
+            raise FileNotFoundError(f"there is no table {table} in {self.root.path}")
+        return self.spark.read.table(self.full_name(table))
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, emptied: Sequence[str | None] = ()) -> None:
         """Replace the partitions that ``rows`` fall into and clear those in ``emptied``; leave the others alone."""
-        name, rows = self.full_name(table), rows.select(self.read(table).columns)
+        rows = rows.select(self.read(table).columns)
+        name, folder = self._copy(table, self._shown[table])
         writer = rows.hint("rebalance", column).write.partitionBy(column)
-        writer.save(self.location(table).path, self.table_format, "overwrite", partitionOverwriteMode="dynamic")
+        writer.save(folder.path, self.table_format, "overwrite", partitionOverwriteMode="dynamic")
         self.spark.catalog.recoverPartitions(name)
         for value in emptied:
             literal = "NULL" if value is None else _quoted(value)
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = {literal}) SELECT * FROM {{nothing}}",
-                nothing=rows.drop(column).limit(0),
+                nothing=self.spark.createDataFrame([], rows.drop(column).schema).limit(0),
             )
         self.spark.catalog.refreshTable(name)
 
-    def write_bucketed(self, table: str, rows: DataFrame, path: str, columns: Sequence[str], buckets: int) -> None:
-        """Store ``rows`` in ``path`` as Parquet, such that joins on ``columns`` need not shuffle them.
-
-        Every task writes a file for each bucket that it has rows of, so partition ``rows`` to match.
-        """
-        self._create_namespace(table)
-        rows.write.bucketBy(buckets, *columns).saveAsTable(self.full_name(table), "parquet", "overwrite", path=path)
-
-    def read_bucketed(
-        self, table: str, schema: StructType, path: str, columns: Sequence[str], buckets: int
-    ) -> DataFrame:
-        """What :meth:`write_bucketed` stored. Files do not tell their bucketing, so a new catalog must be told it."""
-        name = self.full_name(table)
-        if not self.spark.catalog.tableExists(name):
+    def _copy(self, table: str, version: int) -> tuple[str, Folder]:
+        """The catalog name and the folder of the copy that holds this version."""
+        if self.table_format not in _PLAIN_FORMATS:
+            return self.full_name(table), self.location(table) / "rows"
+        return f"{self.full_name(table)}_copy{version % 2}", self.location(table) / f"copy{version % 2}"
+
+    def _show_latest(self, table: str) -> int:
+        """Make the table's name stand for its latest complete version, and return that; 0 if there is none."""
+        version = max(map(int, (self.location(table) / "versions").names()), default=0)
+        if version != self._shown.get(table, 0):
+            (name, folder), catalog = self._copy(table, version), self.spark.catalog
             self._create_namespace(table)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
-                f"CLUSTERED BY ({', '.join(columns)}) INTO {buckets} BUCKETS LOCATION {_quoted(path)}"
-            )
-        return self.spark.read.table(name)
+            if not catalog.tableExists(name):
+                catalog.createTable(name, folder.path, self.table_format)
+            if any("=" in entry for entry in folder.names()):
+                catalog.recoverPartitions(name)
+            catalog.refreshTable(name)
+            self._show(table, version)
+        return version
+
+    def _show(self, table: str, version: int) -> None:
+        name, (copy, _) = self.full_name(table), self._copy(table, version)
+        if copy != name:
+            # Altering is one step in the catalog, whereas replacing a view drops it first.
+            verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+            self.spark.sql(f"{verb} VIEW {name} AS SELECT * FROM {copy}")
+        self._shown[table] = version
 
     def _namespace(self, table: str) -> str:
         namespace = f"{self.name}_{_layer(table)}"

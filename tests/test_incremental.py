@@ -1,11 +1,25 @@
 """Tables that are kept current must equal a rebuild, whatever the batches, their order, and the stops between them."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, customer, customers, files_under, load_time, order, orders, rows_of
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same,
+    customer,
+    customers,
+    files_under,
+    load_time,
+    order,
+    orders,
+    rows_of,
+    session_with,
+    shuffled_rows,
+    watching_writes,
+)
 from tillhouse.folders import Folder
 from tillhouse.incremental import restatement
 from tillhouse.incremental.files import FileLoader
@@ -14,7 +28,6 @@ from tillhouse.incremental.history import CustomerHistory
 from tillhouse.incremental.silver import MergedSilver
 from tillhouse.plans import gold
 from tillhouse.rules import CUSTOMERS, ORDERS, RuleSet
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources import keyed_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,24 +45,19 @@ def stop_before_commit(step):
 
 class TestMergedSilver:
     @pytest.mark.parametrize("rules", RuleSet(), ids=RuleSet._fields)
-    def test_any_order_of_batches_equals_a_rebuild_and_a_repeat_changes_nothing(self, warehouse, hostile, rules):
+    def test_any_order_of_batches_equals_a_rebuild_and_a_repeat_changes_nothing(
+        self, warehouse, hostile, rules, monkeypatch
+    ):
+        monkeypatch.setattr(keyed_table, "MAX_CHANGE_PARTS", 2)
+        monkeypatch.setattr(keyed_table, "RANGE_BYTES", 10_000)
         bronze = getattr(hostile, f"landed_{rules.source}")
         silver = MergedSilver(warehouse, rules)
-        silver.table.compact_every = 2
         for batch in (2, 0, 1, 0):
             version = silver.table.version
             silver.merge(bronze.where(F.pmod(F.hash(*bronze.columns), F.lit(3)) == batch))
         assert silver.table.changes(version, silver.table.version).isEmpty()
         assert_same(silver.read(), rules.clean(bronze))
 
-    def test_the_first_load_gets_one_file_per_bucket_from_its_only_shuffle(self, as_if_large, tmp_path, monkeypatch):
-        monkeypatch.setattr(keyed_table, "MIN_BUCKET_BYTES", 1)
-        silver = MergedSilver(Warehouse(as_if_large, str(tmp_path)), ORDERS)
-        bronze = orders(as_if_large, order(None), *[order(f"O{number}") for number in range(100)])
-        monkeypatch.setattr(type(bronze), "repartition", lambda *_: pytest.fail("the rows were shuffled again"))
-        silver.merge(bronze)
-        assert len(files_under(tmp_path)) == shuffle_partitions(as_if_large)
-
     def test_a_removed_order_is_revived_by_a_later_version_but_not_by_a_replay(self, spark, warehouse):
         silver = MergedSilver(warehouse, ORDERS)
         steps = [(0, "1", [(1,)]), (1, "-1", []), (0, "1", []), (2, "3", [(3,)])]
@@ -95,9 +103,9 @@ class TestDerivedTables:
         measures = rows_of(fact.read(), "product_id", "Total_orders", "Total_quantity", "Min_price", "Max_price")
         assert measures == [("P1", 1, 4.0, 10, 99), ("P2", 1, 2.0, 10, 10)]
 
-    def test_totals_catch_up_after_missed_merges_and_drop_emptied_groups(self, spark, warehouse):
+    def test_totals_catch_up_after_missed_merges_and_drop_emptied_groups(self, spark, warehouse, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MAX_CHANGE_PARTS", 1)
         silver = MergedSilver(warehouse, ORDERS)
-        silver.table.compact_every = 1
         totals = DailyCategoryRevenue(warehouse, silver)
         silver.merge(orders(spark, order("O1"), order("O2", category="Books")))
         totals.refresh()
@@ -107,6 +115,34 @@ class TestDerivedTables:
             totals.refresh()
             assert rows_of(totals.read()) == [(date(2024, 2, 29), "BOOKS", 2, 7, 70.0)]
 
+    @pytest.mark.parametrize("discount", ["1e308", "1e40"])
+    def test_an_outsized_amount_is_taken_back_without_a_trace(self, spark, warehouse, discount):
+        silver = MergedSilver(warehouse, ORDERS)
+        totals = DailyCategoryRevenue(warehouse, silver)
+        revenues = []
+        for batch in ([order("O1", discount=discount), order("O2")], [order("O1", 1)]):
+            silver.merge(orders(spark, *batch))
+            totals.refresh()
+            revenues += rows_of(totals.read(), "revenue")
+        assert revenues == [(pytest.approx(-20 * float(discount)),), (40.0,)]
+
+    def test_an_update_neither_opens_nor_shuffles_most_stored_rows(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed_table, "estimated_bytes", lambda _: 12 * keyed_table.RANGE_BYTES)
+        settings = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"}
+        session = session_with(spark, settings)
+        silver = [MergedSilver(Warehouse(session, str(tmp_path)), rules) for rules in RuleSet()]
+        stored = orders(session, *[order(f"O{n:04}", customer_id=f"C{n // 4:03}") for n in range(2400)])
+        merge_sales(*silver, stored, customers(session, *[customer(f"C{n:03}") for n in range(600)]))
+        files, written = {path.name + path.parent.name for path in files_under(tmp_path)}, []
+
+        corrected, moved = order("O0100", 1, customer_id="C026"), customer("C027", 1, city="Öst")
+        with watching_writes(written.append):
+            fact = merge_sales(*silver, orders(session, corrected), customers(session, moved))
+        opened = {Path(file).name + Path(file).parent.name for rows in written for file in rows.inputFiles()}
+        assert 0 < len(opened & files) <= len(files) / 6
+        assert sum(map(shuffled_rows, written)) < 240
+        assert_same(fact.read(), gold.sales_fact(*[table.read() for table in silver]))
+
 
 def test_a_late_record_splits_an_old_version_even_if_its_merge_was_stopped(spark, warehouse, monkeypatch):
     history = CustomerHistory(warehouse)
@@ -143,7 +179,8 @@ def test_restating_replaces_touched_months_and_leaves_the_files_of_others(spark,
     assert files_under(january) == january_files
 
 
-def test_each_file_is_appended_once_across_stops_and_resends(warehouse, tmp_path):
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_each_file_is_appended_once_across_stops_and_resends(warehouse, tmp_path, files_per_batch):
     inbox = tmp_path / "till [exports]"
     inbox.mkdir()
 
@@ -151,7 +188,7 @@ def test_each_file_is_appended_once_across_stops_and_resends(warehouse, tmp_path
         (inbox / f"customers {number}.csv").write_text("\n".join(["customer_id", *ids]))
 
     def run() -> None:
-        FileLoader(warehouse, CUSTOMERS).load_new_files(str(tmp_path / "till*"))
+        FileLoader(warehouse, CUSTOMERS, files_per_batch).load_new_files(str(tmp_path / "till*"))
 
     deliver(1, "C1", "C2")
     run()

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_same, customer, customers, load_time, order, orders, rows_of, stated
+from tests.support import assert_same, customer, customers, load_time, order, orders, rows_of, stated, watching_writes
 from tillhouse.operators import joins
 from tillhouse.rules import CUSTOMERS, ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, LOAD_TIME, ORDER_FIELDS
@@ -132,3 +132,14 @@ def test_orders_meet_their_customers_whichever_comes_first(spark, warehouse, tmp
     assert rows_of(job.read(), "customer_id", "customer_loaded_at") == matches
     job.close()
     assert rows_of(job.read(), "customer_id", "customer_loaded_at") == [*matches, ("too late", None)]
+
+
+def test_a_batch_opens_only_the_arrivals_of_neighbouring_periods(spark, warehouse, order_inbox, customer_inbox):
+    job, written = new_customers.NewCustomerOrders(warehouse, customers(spark)), []
+    customer_inbox.deliver(customers(spark, *[customer("C1", 24 * day) for day in range(10)]))
+    catch_up(job, order_inbox, customer_inbox)
+    order_inbox.deliver(orders(spark, order("O1", 24 * 5)))
+    with watching_writes(written.append):
+        catch_up(job, order_inbox, customer_inbox)
+    assert len({file for rows in written for file in rows.inputFiles() if "/arrivals/" in file}) == 3 + 1
+    assert rows_of(job.read(), "customer_loaded_at") == [(load_time(24 * day),) for day in (4, 5, 6)]

@@ -1,7 +1,8 @@
 """Amounts in a form that can be added and taken back any number of times without rounding error.
 
 That form is a decimal. Amounts too large for it can only come from nonsense discounts; they are carried
-apart, as a double, rather than allowed to stop a job.
+apart, as a double, rather than allowed to stop a job. That part must never be subtracted from a sum: it would
+leave rounding error behind, or NaN if it is infinite.
 """
 
 from pyspark.sql import Column
@@ -9,17 +10,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import comparable
 
-AMOUNT_PARTS = ("exact_amount", "outsized_amount")
+EXACT, OUTSIZED = "exact_amount", "outsized_amount"
 
 _EXACT_TYPE = "decimal(38,10)"
 _EXACT_LIMIT = 1e18
 
 
 def amount_parts(amount: Column) -> list[Column]:
-    """The amount as the two columns :data:`AMOUNT_PARTS`, each to be summed on its own."""
+    """The amount as the two columns :data:`EXACT` and :data:`OUTSIZED`, of which at least one is null."""
     fits = F.abs(amount) < _EXACT_LIMIT
-    exact, outsized = AMOUNT_PARTS
-    return [F.when(fits, amount).cast(_EXACT_TYPE).alias(exact), F.when(~fits, amount).alias(outsized)]
+    return [F.when(fits, amount).cast(_EXACT_TYPE).alias(EXACT), F.when(~fits, amount).alias(OUTSIZED)]
 
 
 def whole_amount(exact: Column, outsized: Column) -> Column:

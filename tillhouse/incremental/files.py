@@ -1,9 +1,10 @@
 """Appending to bronze only the files that are new, with a log of what happened to each."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import spread_join
 from tillhouse.plans.bronze import with_load_time
@@ -12,44 +13,35 @@ from tillhouse.schemas import traced_bronze_schema
 from tillhouse.scratch import materialize
 from tillhouse.sources.batch_table import BATCH, BatchTable
 from tillhouse.sources.csv_files import exactly, list_pieces, read_csv, with_file_id, with_path
-from tillhouse.sources.file_lines import fingerprint_files, read_lines
+from tillhouse.sources.file_lines import fingerprint_folder
 from tillhouse.sources.warehouse import Warehouse
 
 LOG_SCHEMA = "file_id bigint, run_no int, outcome string, rows_loaded bigint, fingerprint string, path string"
+FILES_PER_BATCH = 10_000
 
 
 class FileLoader:
     """The table ``bronze_appended_<source>``, which takes every file once, even one sent again under another id.
 
-    A run writes its rows first and its part of the log last, and rows count only once their run is in
-    the log. A run that stops halfway is therefore done again in full and doubles nothing. Files must
-    appear in the inbox complete and not change afterwards.
+    A run takes the new files in batches of ``files_per_batch``, by ascending id. A batch writes its rows first and
+    its part of the log last, and rows count only once their batch is in the log, so a stop doubles nothing and
+    loses one batch's work at most. Files must appear in the inbox complete and not change afterwards.
     """
 
-    def __init__(self, warehouse: Warehouse, rules: Rules):
+    def __init__(self, warehouse: Warehouse, rules: Rules, files_per_batch: int = FILES_PER_BATCH):
         self.spark = warehouse.spark
         self.fields = rules.fields
+        self.files_per_batch = files_per_batch
         self._rows = warehouse.location(f"bronze_appended_{rules.source}")
         self._log = BatchTable(warehouse.location(f"bronze_load_log_{rules.source}"))
 
     def load_new_files(self, inbox: str) -> None:
         """Handle the files in ``inbox`` that are not in the log yet. The others are not opened."""
-        handled, run = self.log(), (self._log.last_batch() or 0) + 1
-        pieces = list_pieces(self.spark, inbox)
-        # Spark has just listed these paths in this process, so naming them costs no more than that did.
-        paths = [exactly(piece.path) for piece in pieces.join(handled, "file_id", "anti").collect()]
-        if not paths:
-            return
-
-        files = fingerprint_files(read_lines(self.spark, paths), has_gaps=False)
-        files = materialize(self._with_outcome(with_path(files, pieces)))
-        wanted = files.where(F.col("outcome") == "loaded").select("file_id")
-        rows = spread_join(with_file_id(read_csv(self.spark, paths, self.fields)), wanted, ["file_id"], "semi")
-        with_load_time(rows).write.parquet(self._run_path(run), mode="overwrite")
-
-        stored = self._rows_of([run]).groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
-        entries = files.join(stored, "file_id", "left").fillna(0, "rows_loaded").withColumn("run_no", F.lit(run))
-        self._log.write(run, entries.select(handled.columns))
+        last = self._log.last_batch()
+        run = 1 if last is None else self._log.note(last)["run_no"] + 1
+        pieces = materialize(list_pieces(self.spark, inbox).join(self.log(), "file_id", "anti"))
+        for paths in self._in_batches(pieces):
+            self._load(paths, pieces, run)
 
     def log(self) -> DataFrame:
         """One row per handled file: its run, its ``outcome``, the rows it added, its fingerprint and its path."""
@@ -61,6 +53,24 @@ class FileLoader:
         """All loaded rows, each with its file and load time."""
         return self._rows_of(self._log.batches())
 
+    def _in_batches(self, pieces: DataFrame) -> Iterator[list[str]]:
+        """The paths of one batch of files after another. The pieces of a file stay together."""
+        files = waiting = pieces.groupBy("file_id").agg(F.collect_list("path").alias("paths"))
+        while batch := waiting.orderBy("file_id").take(self.files_per_batch):
+            yield [exactly(path) for file in batch for path in file.paths]
+            waiting = files.where(F.col("file_id") > batch[-1].file_id)
+
+    def _load(self, paths: list[str], pieces: DataFrame, run: int) -> None:
+        batch = len(self._log.batches())
+        files = materialize(self._with_outcome(with_path(fingerprint_folder(self.spark, paths), pieces)))
+        wanted = files.where(F.col("outcome") == "loaded").select("file_id")
+        rows = spread_join(with_file_id(read_csv(self.spark, paths, self.fields)), wanted, ["file_id"], "semi")
+        with_load_time(rows).write.parquet(self._batch_path(batch), mode="overwrite")
+
+        stored = self._rows_of([batch]).groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
+        entries = files.join(stored, "file_id", "left").fillna(0, "rows_loaded").withColumn("run_no", F.lit(run))
+        self._log.write(batch, entries.select(StructType.fromDDL(LOG_SCHEMA).names), run_no=run)
+
     def _with_outcome(self, files: DataFrame) -> DataFrame:
         """A file is ``loaded`` if it is the first with its content, in this run and all before."""
         seen = self.log().where(F.col("outcome") == "loaded").select("fingerprint", F.lit(True).alias("seen"))
@@ -68,8 +78,8 @@ class FileLoader:
         outcome = F.when(is_first & F.col("seen").isNull(), "loaded").otherwise("skipped_copy")
         return files.join(seen, "fingerprint", "left").withColumn("outcome", outcome)
 
-    def _rows_of(self, runs: Iterable[int]) -> DataFrame:
-        return self.spark.read.schema(traced_bronze_schema(self.fields)).parquet(*map(self._run_path, runs))
+    def _rows_of(self, batches: Iterable[int]) -> DataFrame:
+        return self.spark.read.schema(traced_bronze_schema(self.fields)).parquet(*map(self._batch_path, batches))
 
-    def _run_path(self, run: int) -> str:
-        return (self._rows / f"run_no={run}").path
+    def _batch_path(self, batch: int) -> str:
+        return (self._rows / f"{BATCH}={batch}").path

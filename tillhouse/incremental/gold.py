@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.functions.money import AMOUNT_PARTS, amount_parts, whole_amount
+from tillhouse.functions.money import EXACT, OUTSIZED, amount_parts, whole_amount
 from tillhouse.incremental.silver import Advance, MergedSilver
-from tillhouse.operators.joins import null_safe_join, spread_join, union_all
+from tillhouse.operators.joins import null_safe_join, union_all
 from tillhouse.plans import gold
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.keyed_table import SIGN, KeyedTable, signed
 from tillhouse.sources.warehouse import Warehouse
 
+# The grain of the sales fact, in the order that keeps a buyer's rows, and within them a day's, together.
+_GRAIN_BY_BUYER = ("customer_id", "order_date", "product_id", "product_name", "category")
+_SOLD = (*_GRAIN_BY_BUYER, "quantity", "unit_price", "total_amount")
+
 
 class DerivedTable(ABC):
     """A table that is computed from the merged silver tables ``sources``.
@@ -38,7 +42,8 @@ class DerivedTable(ABC):
         steps = {source.rules.source: source.since(seen.get(source.rules.source)) for source in self.sources}
         now = {name: step.end for name, step in steps.items()}
         if not seen:
-            self.table.commit(self._build(*[step.after() for step in steps.values()]), progress=now)
+            silver = [step.after() for step in steps.values()]
+            self.table.commit(self._build(*silver), progress=now, sized_like=silver[0])
         elif now != seen:
             self.table.commit(self._update(*steps.values()), progress=now)
 
@@ -68,16 +73,38 @@ class CustomerDimension(DerivedTable):
         return customers.changes(gold.DIM_CUSTOMER_COLUMNS[1:])
 
 
+class OrdersByBuyer(DerivedTable):
+    """What the sales fact needs of the silver orders, clustered as the fact is, so that a group can be looked up."""
+
+    name = "gold_merged_orders_by_buyer"
+    keys = (*_GRAIN_BY_BUYER, "order_id")
+
+    def _build(self, orders: DataFrame) -> DataFrame:
+        return orders.select("order_id", *_SOLD)
+
+    def _update(self, orders: Advance) -> DataFrame:
+        return orders.changes(_SOLD)
+
+
 class SalesFact(DerivedTable):
     """The sales fact, following the silver orders and the silver customers, given in that order.
 
-    Groups that an order left or entered are summed again. Most of them hold changed orders only; just
-    the others are looked up in silver. The remaining rows of a changed customer keep their sums and only
-    get the customer's new attributes.
+    Groups that an order left or entered are summed again. The remaining rows of a changed customer keep their
+    sums and only get the customer's new attributes. Orders, stored sums and customers are all looked up by key.
     """
 
     name = "gold_merged_fact_sales"
-    keys = gold.FACT_GRAIN
+    keys = _GRAIN_BY_BUYER
+
+    def __init__(self, warehouse: Warehouse, *sources: MergedSilver):
+        super().__init__(warehouse, *sources)
+        self._orders = OrdersByBuyer(warehouse, *sources[:1])
+
+    def refresh(self) -> None:
+        if self.table.version is None:
+            concurrently(self.table.warehouse.spark, self._orders.refresh, super().refresh)
+        else:
+            super().refresh()
 
     def read(self) -> DataFrame:
         return self.table.read().select(*gold.FACT_KEYS, *gold.FACT_MEASURES)
@@ -86,65 +113,54 @@ class SalesFact(DerivedTable):
         return gold.describe_sales(gold.summed_sales(orders), customers, skewed_like=orders)
 
     def _update(self, orders: Advance, customers: Advance) -> DataFrame:
-        fact = self.table.read()
-        moved = materialize(orders.changes([*self.keys, "quantity", "unit_price", "total_amount"]))
-        outdated, buyers = concurrently(
-            fact.sparkSession,
-            lambda: materialize(self._stored_groups(moved)),
+        _, groups, buyers = concurrently(
+            self.table.warehouse.spark,
+            self._orders.refresh,
+            lambda: materialize(orders.changes(_SOLD).select(*self.keys).distinct()),
             lambda: materialize(customers.changes(gold.BUYER_COLUMNS).select("customer_id").distinct()),
         )
-        shared = outdated.where("staying > 0")
-        of_shared = spread_join(orders.after(), shared, self.keys, "semi", nulls_match=True)
-        of_others = spread_join(moved.where(F.col(SIGN) > 0), shared, self.keys, "anti", nulls_match=True)
-        new_sums = gold.summed_sales(union_all([of_shared, of_others]))
-
-        of_buyers = spread_join(fact, buyers, ["customer_id"], "semi")
-        kept_sums = null_safe_join(of_buyers, outdated, self.keys, "anti").select(new_sums.columns)
-        rows = gold.describe_sales(new_sums.union(kept_sums), customers.after(), skewed_like=fact)
-        return signed(removed=outdated.drop("staying"), added=rows)
-
-    def _stored_groups(self, moved: DataFrame) -> DataFrame:
-        """The stored groups that the ``moved`` orders leave or enter, with the number of orders ``staying`` in each."""
-        leaving = moved.where(F.col(SIGN) < 0).select(*self.keys, F.col(SIGN).alias("row_count"))
-        stored = self.table.read(keys_in=moved).select(leaving.columns)
-        return stored.union(leaving).groupBy(*self.keys).agg(F.sum("row_count").alias("staying"))
+        new_sums = gold.summed_sales(self._orders.table.read(keys_in=groups))
+        kept_sums = null_safe_join(self.table.read(keys_in=buyers), groups, self.keys, "anti")
+        sums = materialize(new_sums.union(kept_sums.select(new_sums.columns)))
+        return signed(removed=groups, added=gold.describe_sales(sums, customers.after(keys_in=sums)))
 
 
 class DailyCategoryRevenue(DerivedTable):
     """Orders, units and revenue per order day and category, following the silver orders.
 
-    A changed order is subtracted from its old group and added to its new one.
+    A changed order is subtracted from its old group and added to its new one. An outsized amount could not be
+    subtracted exactly, so it is part of the stored key instead, and taking it back only lowers a count.
     """
 
     name = "gold_daily_category_revenue"
-    keys = ("order_date", "category")
+    keys = ("order_date", "category", OUTSIZED)
 
-    _SUMS = ("order_count", "units", *AMOUNT_PARTS)
+    _SUMS = ("order_count", "units", EXACT)
 
     def read(self) -> DataFrame:
-        revenue = whole_amount(*map(F.col, AMOUNT_PARTS))
-        return self.table.read().select(*self.keys, "order_count", "units", revenue.alias("revenue"))
+        revenue = whole_amount(F.sum(EXACT), sum_or_zero(F.col(OUTSIZED) * F.col("order_count")))
+        sums = [F.sum(name).alias(name) for name in ("order_count", "units")]
+        return self.table.read().groupBy("order_date", "category").agg(*sums, revenue.alias("revenue"))
 
     def _build(self, orders: DataFrame) -> DataFrame:
-        return self._moved_totals(self._contributions(orders.withColumn(SIGN, F.lit(1))))
+        return self._totals(self._contributions(orders.withColumn(SIGN, F.lit(1))))
 
     def _update(self, orders: Advance) -> DataFrame:
-        return self._moved_totals(union_all([self._contributions(orders.movements()), self.table.read()]))
+        moved = self._contributions(orders.movements())
+        return self._totals(union_all([moved, self.table.read(keys_in=moved)]))
 
     def _contributions(self, orders: DataFrame) -> DataFrame:
         sign = F.col(SIGN)
-        return orders.select(
+        return orders.select("*", *amount_parts(F.col("total_amount"))).select(
             *self.keys,
             sign.alias("order_count"),
             (F.col("quantity") * sign).alias("units"),
-            *amount_parts(F.col("total_amount") * sign),
-            F.lit(True).alias("moved"),
+            F.when(sign > 0, F.col(EXACT)).otherwise(-F.col(EXACT)).alias(EXACT),
         )
 
-    def _moved_totals(self, rows: DataFrame) -> DataFrame:
-        """The totals of the groups that some order moved in or out of, signed so that emptied ones are deleted."""
-        sums = [sum_or_zero(name).alias(name) for name in self._SUMS]
-        totals = rows.groupBy(*self.keys).agg(*sums, F.bool_or("moved").alias("moved")).where("moved").drop("moved")
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        """The sums per key, signed so that emptied groups are deleted."""
+        totals = rows.groupBy(*self.keys).agg(*[sum_or_zero(name).alias(name) for name in self._SUMS])
         return totals.withColumn(SIGN, F.when(F.col("order_count") > 0, 1).otherwise(-1))
 
 

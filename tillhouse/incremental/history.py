@@ -12,7 +12,6 @@ from tillhouse.plans.gold import DIM_CUSTOMER_COLUMNS
 from tillhouse.rules import CUSTOMERS, ORDERS, CustomerRules, OrderRules
 from tillhouse.schemas import LOAD_TIME
 from tillhouse.scratch import materialize
-from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.keyed_table import KeyedTable, signed
 from tillhouse.sources.warehouse import Warehouse
 
@@ -49,20 +48,21 @@ class CustomerHistory:
     def __init__(self, warehouse: Warehouse, rules: CustomerRules = CUSTOMERS):
         self.rules = rules
         self.table = KeyedTable(warehouse, "gold_dim_customer_history", ["customer_id", "version_no"])
-        self._records = BatchTable(warehouse.location("bronze_customer_records"))
+        self._records = KeyedTable(warehouse, "bronze_customer_records", ["customer_id", LOAD_TIME, "digest"])
 
     def merge(self, bronze: DataFrame) -> None:
         """Take in these records, and any that a merge stored but was stopped before it could apply."""
-        batch = len(self._records.batches())
-        self._records.write(batch, self.rules.prepare(bronze))
+        digest = F.xxhash64(F.to_json(F.struct(*self.rules.fields)))
+        self._records.commit(self.rules.latest_per_load(bronze).withColumn("digest", digest))
+        stored = self._records.version
         if seen := self.table.progress:
-            news = self._records.read(range(seen["records"] + 1, batch + 1)).select("customer_id").distinct()
-            records = spread_join(self._records.read(), news, ["customer_id"], "semi")
-            outdated = spread_join(self.table.read(), news, ["customer_id"], "semi")
-            rows = signed(removed=outdated, added=customer_versions(records, self.rules))
+            news = self._records.changes(seen["records"], stored).select("customer_id")
+            records = self._records.read(keys_in=news)
+            rows = signed(removed=self.table.read(keys_in=news), added=customer_versions(records, self.rules))
         else:
-            rows = customer_versions(self._records.read(), self.rules)
-        self.table.commit(rows, progress={"records": batch})
+            records = self._records.read()
+            rows = customer_versions(records, self.rules)
+        self.table.commit(rows, progress={"records": stored}, sized_like=records)
 
     def read(self) -> DataFrame:
         """All versions of all customers."""

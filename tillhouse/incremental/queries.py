@@ -16,7 +16,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 def bronze_new_files_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer files in two runs, skipping those already loaded or sent twice; return the load log."""
-    files = Replay.of_files(Dataset(spark, data_dir).customer_file_lines, instalments=2)
+    files = Replay.of_files(Dataset(spark, data_dir).customer_csv_lines(), instalments=2)
     loader = FileLoader(Warehouse.temporary(spark), CUSTOMERS)
     for instalment in range(2):
         files.deliver(instalment)

@@ -1,17 +1,18 @@
 """How late orders and corrections change months that were already reported."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.dates import month_start, utc_day
-from tillhouse.functions.money import AMOUNT_PARTS, amount_parts, whole_amount
+from tillhouse.functions.money import EXACT, OUTSIZED, amount_parts, whole_amount
 from tillhouse.incremental.silver import Advance
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import lacking_keys, null_safe_join, union_all
 from tillhouse.rules import ORDERS, OrderRules
 from tillhouse.schemas import LOAD_TIME, ORDER_FIELDS
 from tillhouse.scratch import materialize
+from tillhouse.sources.keyed_table import SIGN
 from tillhouse.sources.warehouse import Warehouse
 
 TABLE = "silver_orders_by_month"
@@ -27,55 +28,67 @@ def restate(warehouse: Warehouse, step: Advance) -> DataFrame:
     """Rewrite the months in which ``step`` changed an order; return their orders and revenue before and after.
 
     A mere resend changes nothing, and an order that moved touches both its months. Repeating the call
-    for the same step, say after a stop, gives the same table and the same report.
+    for the same step, say after a stop, gives the same table and the same report. Only the step's changes and
+    the touched months of the monthly table are read.
     """
     touched = _months_in(_with_month(step.changes(ORDER_FIELDS[1:])))
     is_touched = F.col(MONTH).cast("string").isin(touched) | (F.isnull(MONTH) & (None in touched))
-    before, after = (_with_month(orders).where(is_touched) for orders in (step.before(), step.after()))
-    is_before, amount = F.col("side") == "before", F.col("total_amount")
+    moved = materialize(_with_month(step.changes([*ORDER_FIELDS[1:], LOAD_TIME])).where(is_touched))
+    staying = lacking_keys(warehouse.read(TABLE).where(is_touched), moved.select("order_id"))
+    rows = union_all([staying.withColumn(SIGN, F.lit(0)), moved])
+    is_before, is_after, amount = F.col(SIGN) <= 0, F.col(SIGN) >= 0, F.col("total_amount")
     report = materialize(
-        stack("side", before=before, after=after)
-        .groupBy(MONTH)
-        .agg(
+        rows.groupBy(MONTH).agg(
             F.count_if(is_before).alias("orders_before"),
-            F.count_if(~is_before).alias("orders_after"),
+            F.count_if(is_after).alias("orders_after"),
             sum_or_zero(F.when(is_before, amount)).alias("revenue_before"),
-            sum_or_zero(F.when(~is_before, amount)).alias("revenue_after"),
+            sum_or_zero(F.when(is_after, amount)).alias("revenue_after"),
         )
     )
-    warehouse.replace_partitions(TABLE, after, MONTH, emptied=_months_in(report.where("orders_after = 0")))
+    emptied = _months_in(report.where("orders_after = 0"))
+    warehouse.replace_partitions(TABLE, rows.where(is_after), MONTH, emptied)
     return report
 
 
 def revenue_vintages(bronze: DataFrame, rules: OrderRules = ORDERS) -> DataFrame:
-    """Each order month's orders and revenue as they were known at the end of each ``load_month`` that touched it.
+    """Each order month's orders and revenue as they were known at the end of each ``load_month`` that changed them.
 
     This shows how far a month's first figure is from its final one, and reproduces any earlier report.
     Each order keeps one version per load month, which counts from then until the next one replaces it.
+    Versions are summed by that span, so the calendar bounds all further work.
     """
-    monthly = rules.prepare(bronze).withColumn("load_month", month_start(utc_day(LOAD_TIME)))
-    replaced_in = F.lead("load_month").over(Window.partitionBy(rules.key).orderBy("load_month"))
-    versions = keep_first(monthly, [rules.key, "load_month"], rules.precedence()).withColumn("replaced_in", replaced_in)
-    entry_and_exit = F.array(
-        F.struct(F.col("load_month"), F.lit(1).alias("sign")),
-        F.struct(F.col("replaced_in").alias("load_month"), F.lit(-1).alias("sign")),
+    monthly = rules.prepare(bronze).withColumn("since", month_start(utc_day(LOAD_TIME)))
+    replaced_in = F.lead("since").over(Window.partitionBy(rules.key).orderBy("since"))
+    versions = keep_first(monthly, [rules.key, "since"], rules.precedence()).withColumn("until", replaced_in)
+    figures = ("order_count", EXACT, OUTSIZED)
+    sums = [sum_or_zero(name).alias(name) for name in figures]
+    spans = materialize(
+        _with_month(rules.finish(versions, since=F.col("since"), until=F.col("until")))
+        .select("*", F.lit(1).alias("order_count"), *amount_parts(F.col("total_amount")))
+        .groupBy(MONTH, "since", "until")
+        .agg(*sums)
     )
-    so_far = Window.partitionBy(MONTH).orderBy("load_month")
+    moments = spans.select(MONTH, F.explode(F.array_compact(F.array("since", "until"))).alias("load_month")).distinct()
+    in_force = (F.col("since") <= F.col("load_month")) & ~(F.col("until") <= F.col("load_month")).eqNullSafe(True)
+
+    def change(name: str) -> Column:
+        earlier = F.lag(name, 1, 0).over(Window.partitionBy(MONTH).orderBy("load_month"))
+        return F.when(F.col(name) != earlier, F.col(name) - earlier).otherwise(0)
+
     return (
-        _with_month(rules.finish(versions, moves=entry_and_exit))
-        .select(MONTH, "total_amount", F.inline("moves"))
-        .dropna(subset="load_month")
-        .select("*", *amount_parts(F.col("total_amount") * F.col("sign")))
+        null_safe_join(moments, spans, [MONTH], "inner")
+        .withColumns({name: F.when(in_force, F.col(name)) for name in figures})
         .groupBy(MONTH, "load_month")
-        .agg(F.sum("sign").alias("order_change"), *[sum_or_zero(part).alias(part) for part in AMOUNT_PARTS])
+        .agg(*sums)
         .select(
             MONTH,
             "load_month",
-            "order_change",
-            whole_amount(*map(F.col, AMOUNT_PARTS)).alias("revenue_change"),
-            F.sum("order_change").over(so_far).alias("order_count"),
-            whole_amount(*[F.sum(part).over(so_far) for part in AMOUNT_PARTS]).alias("revenue"),
+            change("order_count").alias("order_change"),
+            whole_amount(change(EXACT), change(OUTSIZED)).alias("revenue_change"),
+            "order_count",
+            whole_amount(F.col(EXACT), F.col(OUTSIZED)).alias("revenue"),
         )
+        .where("order_change != 0 OR revenue_change != 0")
     )
 
 

@@ -33,7 +33,7 @@ class MergedSilver:
         marks = {"accepted": rules.accepts(), "raw": F.struct(*rules.converted_fields)}
         incoming = rules.convert(rules.latest(bronze).withColumns(marks))
         if self.table.version is None:
-            self.table.commit(incoming, grouped=True)
+            self.table.commit(incoming)
             return
 
         # A key has two rows here at most. The stored one is signed -1, so it wins against its own copy.
@@ -41,9 +41,9 @@ class MergedSilver:
         rivals = signed(removed=self.table.read(keys_in=rules.prepare(bronze)), added=incoming)
         self.table.commit(rivals.withColumn("winner", F.first(SIGN).over(contest)).where("winner > 0").drop("winner"))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The silver rows at ``version``, or now."""
-        return self.table.read(version).where("accepted").select(*self.rules.silver_columns)
+    def read(self, version: int | None = None, keys_in: DataFrame | None = None) -> DataFrame:
+        """The silver rows at ``version``, or now; if ``keys_in`` is given, only those whose key occurs there."""
+        return self.table.read(version, keys_in).where("accepted").select(*self.rules.silver_columns)
 
     def since(self, version: int | None) -> "Advance":
         """The step from ``version`` to the present one, unaffected by later merges."""
@@ -61,13 +61,9 @@ class Advance:
     start: int | None
     end: int
 
-    def before(self) -> DataFrame:
-        """The silver rows at the start."""
-        return self.silver.read(self.start)
-
-    def after(self) -> DataFrame:
-        """The silver rows at the end."""
-        return self.silver.read(self.end)
+    def after(self, keys_in: DataFrame | None = None) -> DataFrame:
+        """The silver rows at the end; if ``keys_in`` is given, only those whose key occurs there."""
+        return self.silver.read(self.end, keys_in)
 
     def movements(self) -> DataFrame:
         """Every silver row that left (``sign`` -1) or entered (+1) on the way."""

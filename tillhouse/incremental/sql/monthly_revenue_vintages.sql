@@ -34,4 +34,4 @@ SELECT
     round(sum(if(is_known, amount, 0)), 4) AS revenue
 FROM compared
 GROUP BY order_month, load_month
-HAVING bool_or(moved != 0)
+HAVING order_change != 0 OR revenue_change != 0

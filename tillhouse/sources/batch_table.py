@@ -43,11 +43,11 @@ class BatchTable:
     def write(self, batch: int, rows: DataFrame, **note) -> None:
         """Store ``rows`` as this batch, together with the JSON values in ``note``, unless it is already finished."""
         if not self.has(batch):
-            rows.write.parquet(self.path(batch), mode="overwrite")
+            rows.write.parquet(self.folder(batch).path, mode="overwrite")
             self.finish(batch, rows.schema, **note)
 
     def finish(self, batch: int, schema: StructType, **note) -> None:
-        """Declare the files in the batch's :meth:`path` complete."""
+        """Declare the files in the batch's :meth:`folder` complete."""
         self._finished.write_note(str(batch), {**note, "schema": schema.jsonValue()})
 
     def note(self, batch: int) -> dict:
@@ -58,9 +58,9 @@ class BatchTable:
         """The columns that the batch was written with."""
         return StructType.fromJson(self.note(batch)["schema"])
 
-    def path(self, batch: int) -> str:
+    def folder(self, batch: int) -> Folder:
         """The folder of the batch's files."""
-        return (self._rows / f"{BATCH}={batch}").path
+        return self._rows / f"{BATCH}={batch}"
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones, with their number in column ``batch``."""
@@ -68,4 +68,4 @@ class BatchTable:
         if not batches:
             raise FileNotFoundError(f"nothing has been stored in {self._rows.path} yet")
         reader = self._rows.spark.read.schema(self.schema(batches[-1]).add(BATCH, LongType()))
-        return reader.option("basePath", self._rows.path).parquet(*map(self.path, batches))
+        return reader.option("basePath", self._rows.path).parquet(*[self.folder(batch).path for batch in batches])

@@ -1,15 +1,21 @@
-"""Inserts, updates and deletes on plain Parquet that neither rewrite nor shuffle the rows they leave alone."""
+"""Inserts, updates and deletes on plain Parquet, at a cost that follows the batch rather than the table."""
 
 import logging
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.arrays import count_at_most
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import union_all
-from tillhouse.session import estimated_bytes, shuffle_partitions
-from tillhouse.sources.batch_table import BATCH, BatchTable
+from tillhouse.operators.joins import having_keys, lacking_keys, union_all
+from tillhouse.session import estimated_bytes
+from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,12 +23,14 @@ log = logging.getLogger(__name__)
 # The column that marks a changed row: -1 if it leaves the table, +1 if it enters.
 SIGN = "sign"
 
-COMPACT_EVERY = 50
-MIN_BUCKET_BYTES = 512 * 1024
+RANGE_BYTES = 256 << 20
+MAX_CHANGE_PARTS = 64
+VERSIONS_KEPT = 100
 
-# Rows are bucketed and joined by these two. The key columns form one struct, because structs with nulls in them
-# are equal in a plain join, and its hash goes first, because a number sorts much faster.
-_STORED_KEY = ["_hash", "_key"]
+_RANGE, _VERSION = "key_range", "_version"
+_SORTED_CHARS = 64
+# Spark gives sizes beyond this when it does not know.
+_NO_GUESS = 1 << 50
 
 
 def signed(removed: DataFrame, added: DataFrame) -> DataFrame:
@@ -30,20 +38,37 @@ def signed(removed: DataFrame, added: DataFrame) -> DataFrame:
     return union_all([added.withColumn(SIGN, F.lit(1)), removed.withColumn(SIGN, F.lit(-1))])
 
 
+class _Range(NamedTuple):
+    """The keys from ``low`` up to the next range: the folders of their snapshot and their changes, with their bytes."""
+
+    low: str
+    snapshot: dict[str, int]
+    changes: dict[str, int]
+
+    def is_oversized(self) -> bool:
+        return sum(self.snapshot.values()) > 4 * RANGE_BYTES
+
+    def is_due(self) -> bool:
+        worth_a_rewrite = max(sum(self.snapshot.values()), RANGE_BYTES) / 2
+        return sum(self.changes.values()) > worth_a_rewrite or len(self.changes) >= MAX_CHANGE_PARTS
+
+
 class KeyedTable:
-    """A table with one row per key: a snapshot that is bucketed by key, followed by batches of changed rows.
+    """A table with one row per key, cut into key ranges. Each range is a snapshot followed by changed rows.
 
-    Every commit adds one batch and touches no existing file, so a stop leaves the last complete version
-    readable. A version is the number of its batch. After ``compact_every`` commits the changes are folded
-    into a new snapshot, which keeps reads cheap. Null is a key like any other.
+    A look-up opens only the ranges that can hold its keys. A commit adds files and changes none, so a stop leaves
+    the last complete version readable. A range is rewritten, and split if it has grown, once its changes weigh half
+    as much as it does or lie in too many parts. Null is a key like any other.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY):
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
         self.warehouse = warehouse
         self.name = name
         self.keys = list(keys)
-        self.compact_every = compact_every
-        self._batches = BatchTable(warehouse.location(name))
+        self._folder = warehouse.location(name)
+        self._batches = BatchTable(self._folder)
+        # The snapshots that this writer has made, each with the last version known to use it.
+        self._own_snapshots: dict[str, float] = {}
 
     @property
     def version(self) -> int | None:
@@ -56,78 +81,141 @@ class KeyedTable:
         version = self.version
         return {} if version is None else self._batches.note(version)["progress"]
 
-    def commit(self, rows: DataFrame, progress: dict | None = None, grouped: bool = False) -> None:
+    def commit(self, rows: DataFrame, progress: dict | None = None, sized_like: DataFrame | None = None) -> None:
         """As one step, insert or replace ``rows`` and record ``progress``.
 
         If the rows have a :data:`SIGN`, the keys of the negative ones are deleted first, and only the others written.
-        Say ``grouped`` if they come straight from ``keep_first`` on the keys, which partitions them as a snapshot does.
+        The first commit cuts the ranges by Spark's guess at its size, or that of ``sized_like``, and cuts them
+        again if the guess was far too low.
         """
         rows = rows.withColumn(SIGN, F.col(SIGN).cast("int") if SIGN in rows.columns else F.lit(1))
         last = self.version
         if last is None:
-            self._write_snapshot(0, rows.where(F.col(SIGN) > 0).drop(SIGN), progress or {}, grouped)
+            rows = rows.where(F.col(SIGN) > 0).drop(SIGN)
+            guess = estimated_bytes(rows if sized_like is None else sized_like)
+            self._rewrite(0, rows, guess if guess < _NO_GUESS else 0, [_Range("", {}, {})], {0}, progress or {})
+            self._compact(0, _Range.is_oversized)
             return
-        snapshot = self._snapshot_under(last)
-        self._batches.write(last + 1, self._packed(rows), snapshot=snapshot, progress=progress or {})
-        log.info("%s: committed version %d", self.name, last + 1)
-        if last + 1 - snapshot >= self.compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        """Store the current rows as a new snapshot. Earlier batches stay for those who still read them."""
-        last = self.version
-        if last is not None and self._snapshot_under(last) != last:
-            self._write_snapshot(last + 1, self.read(last), self.progress)
+
+        ranges = self._ranges(last)
+        placed = rows.withColumns({_VERSION: F.lit(last + 1), _RANGE: _place(ranges, _sort_text(rows, self.keys))})
+        parts = self._write(last + 1, placed.hint("rebalance", _RANGE) if len(ranges) > 1 else placed)
+        for number, part in parts.items():
+            ranges[int(number)].changes.update(part)
+        changes = [path for part in parts.values() for path in part]
+        self._batches.finish(last + 1, self._schema, ranges=ranges, changes=changes, progress=progress or {})
+        log.info("%s: version %d changes %d of %d ranges", self.name, last + 1, len(parts), len(ranges))
+        self._compact(last + 1, _Range.is_due)
 
     def read(self, version: int | None = None, keys_in: DataFrame | None = None) -> DataFrame:
-        """The rows at ``version``, or now; if ``keys_in`` is given, only those whose key occurs in that table."""
+        """The rows at ``version``, or now.
+
+        If the stored table ``keys_in`` is given, only those that agree with one of its rows in as many
+        of the leading key columns as it has.
+        """
         version = self.version if version is None else version
         if version is None:
             raise FileNotFoundError(f"nothing has been stored in {self.name} yet")
+        ranges = self._ranges(version)
+        if keys_in is None:
+            return self._rows(ranges)
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            if keys_in is None:
-                return rows
-            return rows.join(self._packed(keys_in.select(self.keys).distinct()), _STORED_KEY, "semi")
-
-        snapshot = self._snapshot_under(version)
-        rows = wanted(self._read_snapshot(snapshot))
-        if snapshot < version:
-            changes = self._batches.read(range(snapshot + 1, version + 1))
-            newest = keep_first(wanted(changes), _STORED_KEY, [F.desc(BATCH), F.desc(SIGN)]).where(F.col(SIGN) > 0)
-            rows = rows.join(changes.select(_STORED_KEY), _STORED_KEY, "anti").unionByName(newest.drop(BATCH, SIGN))
-        return self._unpacked(rows).select(self._batches.note(snapshot)["columns"])
+        wanted = keys_in.select(*takewhile(keys_in.columns.__contains__, self.keys))
+        if len(ranges) > 1:
+            first, last = (_place(ranges, _sort_text(wanted, wanted.columns, end)) for end in "\0\1")
+            touched = wanted.select(F.explode(F.sequence(first, last))).distinct().collect()
+            ranges = [ranges[number] for (number,) in touched]
+        return self._rows(ranges, wanted)
 
     def changes(self, since: int, until: int) -> DataFrame:
         """The rows, each with its :data:`SIGN`, that were committed after version ``since`` and up to ``until``."""
-        commits = [version for version in range(since + 1, until + 1) if self._snapshot_under(version) != version]
-        if not commits:
-            return self.read(until).limit(0).withColumn(SIGN, F.lit(1))
-        return self._unpacked(self._batches.read(commits).drop(BATCH))
-
-    def _snapshot_under(self, version: int) -> int:
-        return self._batches.note(version)["snapshot"]
-
-    def _write_snapshot(self, version: int, rows: DataFrame, progress: dict, grouped: bool = False) -> None:
-        tasks = shuffle_partitions(rows.sparkSession)
-        buckets = min(estimated_bytes(rows) // MIN_BUCKET_BYTES + 1, tasks)
-        packed, path = self._packed(rows), self._batches.path(version)
-        if not (grouped and buckets == tasks):
-            packed = packed.repartition(buckets, *_STORED_KEY)
-        self.warehouse.write_bucketed(f"{self.name}_v{version}", packed, path, _STORED_KEY, buckets)
-        self._batches.finish(
-            version, packed.schema, snapshot=version, buckets=buckets, columns=rows.columns, progress=progress
-        )
-        log.info("%s: stored version %d as a snapshot in %d buckets", self.name, version, buckets)
-
-    def _read_snapshot(self, version: int) -> DataFrame:
-        path, schema = self._batches.path(version), self._batches.schema(version)
-        buckets = self._batches.note(version)["buckets"]
-        return self.warehouse.read_bucketed(f"{self.name}_v{version}", schema, path, _STORED_KEY, buckets)
-
-    def _packed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"_hash": F.xxhash64(*self.keys), "_key": F.struct(*self.keys)}).drop(*self.keys)
-
-    @staticmethod
-    def _unpacked(rows: DataFrame) -> DataFrame:
-        return rows.select("_key.*", "*").drop(*_STORED_KEY)
+        paths = [path for version in range(since + 1, until + 1) for path in self._batches.note(version)["changes"]]
+        return self._scan(paths).drop(_VERSION)
+
+    @property
+    def _schema(self) -> StructType:
+        return self._batches.schema(0)
+
+    def _ranges(self, version: int) -> list[_Range]:
+        return [_Range(*entry) for entry in self._batches.note(version)["ranges"]]
+
+    def _rows(self, ranges: Sequence[_Range], wanted: DataFrame | None = None) -> DataFrame:
+        snapshots = [path for entry in ranges for path in entry.snapshot]
+        changes = [path for entry in ranges for path in entry.changes]
+
+        def newest(rows: DataFrame) -> DataFrame:
+            latest = keep_first(rows, self.keys, [F.desc(_VERSION), F.desc(SIGN)]) if changes else rows
+            return latest.where(~F.col(SIGN).eqNullSafe(-1))
+
+        if wanted is not None:
+            rows = newest(having_keys(self._scan(snapshots + changes), wanted))
+        elif changes:
+            changed = self._scan(changes)
+            rows = lacking_keys(self._scan(snapshots), changed.select(self.keys)).unionByName(newest(changed))
+        else:
+            rows = self._scan(snapshots)
+        return rows.select(self._schema.names)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in these folders. Those of a snapshot have no sign and no version."""
+        reader = self.warehouse.spark.read.schema(self._schema.add(SIGN, "integer").add(_VERSION, "integer"))
+        return reader.parquet(*[(self._folder / path).path for path in paths])
+
+    def _write(self, version: int, placed: DataFrame) -> dict[str, dict[str, int]]:
+        """Store the rows in a folder per range; return each range's folder with its bytes."""
+        folder = self._batches.folder(version)
+        placed.write.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", _RANGE)
+        parts = {name.partition("=")[2]: folder / name for name in folder.names()}
+        return {label: {part.path_from(self._folder): part.size()} for label, part in parts.items()}
+
+    def _compact(self, last: int, is_due: Callable[[_Range], bool]) -> None:
+        ranges = self._ranges(last)
+        if due := {number: entry for number, entry in enumerate(ranges) if is_due(entry)}:
+            size = sum(sum((entry.snapshot | entry.changes).values()) for entry in due.values())
+            self._rewrite(last + 1, self._rows(list(due.values())), size, ranges, due, self.progress)
+            self._retire([path for entry in due.values() for path in entry.snapshot], last)
+
+    def _rewrite(
+        self, version: int, rows: DataFrame, size: int, ranges: list[_Range], replaced: Collection[int], progress: dict
+    ) -> None:
+        """Store ``rows``, of about ``size`` bytes, as new snapshots in place of the ranges numbered ``replaced``."""
+        text, count = _sort_text(rows, self.keys), math.ceil(size / RANGE_BYTES)
+        splits = count > len(replaced)
+        label = F.concat_ws("_", _place(ranges, text), F.spark_partition_id() if splits else F.lit(0))
+        clustered = rows.repartitionByRange(count, text) if count > 1 else rows
+        parts = self._write(version, clustered.withColumn(_RANGE, label))
+        lows = dict.fromkeys(parts, "")
+        if splits and parts:
+            stored = rows.sparkSession.read.parquet(self._batches.folder(version).path)
+            lows = dict(stored.groupBy(_RANGE).agg(F.min(text)).collect())
+
+        successors = defaultdict(list)
+        for name in sorted(parts, key=lows.get):
+            successors[int(name.partition("_")[0])].append(_Range(lows[name], parts[name], {}))
+        renewed = []
+        for number, entry in enumerate(ranges):
+            first, *rest = (successors[number] or [_Range("", {}, {})]) if number in replaced else [entry]
+            renewed += [first._replace(low=entry.low), *rest]
+        self._batches.finish(version, rows.schema, ranges=renewed, changes=[], progress=progress)
+        self._own_snapshots |= {path: math.inf for part in parts.values() for path in part}
+        log.info("%s: version %d rewrites %d ranges as %d", self.name, version, len(replaced), len(parts))
+
+    def _retire(self, snapshots: Sequence[str], last_used: int) -> None:
+        """Remove this writer's own snapshots that have been out of use for :data:`VERSIONS_KEPT` versions."""
+        self._own_snapshots |= dict.fromkeys(self._own_snapshots.keys() & snapshots, last_used)
+        for path in [path for path, version in self._own_snapshots.items() if version + VERSIONS_KEPT <= last_used]:
+            (self._folder / path).remove()
+            del self._own_snapshots[path]
+
+
+def _sort_text(rows: DataFrame, keys: Sequence[str], end: str = "\0") -> Column:
+    """The keys as one short text to cut ranges by. Rows that agree in leading keys get texts that start alike."""
+    types = dict(rows.dtypes)
+    values = [(F.unix_micros(key) if types[key] == "timestamp" else F.col(key)).cast("string") for key in keys]
+    pieces = [F.coalesce(F.substring(value, 1, _SORTED_CHARS), F.lit("")) for value in values]
+    return F.concat(F.concat_ws("\0", *pieces), F.lit(end))
+
+
+def _place(ranges: Sequence[_Range], text: Column) -> Column:
+    """The number of the range that a :func:`_sort_text` falls into."""
+    return count_at_most([entry.low for entry in ranges[1:]], text)

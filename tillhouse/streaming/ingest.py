@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.operators.joins import narrowed_to, union_all
+from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.joins import narrowed_to, null_safe_join, union_all
 from tillhouse.plans.bronze import with_load_time
 from tillhouse.plans.gold import with_buyer
 from tillhouse.rules import GRACE_DAYS, ORDERS, OrderRules
-from tillhouse.schemas import LOAD_TIME, ORDER_FIELDS, bronze_schema, traced_bronze_schema
+from tillhouse.schemas import LOAD_TIME, ORDER_FIELDS, traced_bronze_schema
 from tillhouse.session import concurrently
 from tillhouse.sources.batch_table import BATCH, BatchTable
 from tillhouse.sources.csv_files import with_file_id
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
@@ -35,27 +37,30 @@ class OrderFilesToBronze(StreamJob):
 class FirstSightings(StreamJob):
     """Passes each distinct version of an order on once, however long after it the resends come.
 
-    The state holds a 32-byte digest per version rather than its text. Spark would send all copies of a
-    version to one task, so they are first thinned out in separate lanes, chosen by their input partition.
+    All that is remembered is one SHA-256 digest per version, in a table clustered by order id. Unlike Spark's state
+    store, this lets the copies of a version be thinned out before they are shuffled.
     """
 
-    _LANES = 1024
+    _KEYS = ("order_id", "digest")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "bronze_order_versions")
+        self._output = BatchTable(self.location)
+        self._seen = KeyedTable(warehouse, f"{self.name}_seen", self._KEYS)
 
     def read(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(bronze_schema(ORDER_FIELDS)).parquet(self.location.path)
+        return self._output.read().drop(BATCH, "digest")
 
     def _writer(self, orders: DataFrame) -> DataStreamWriter:
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*ORDER_FIELDS)), 256))
-        firsts = (
-            orders.withColumns({"digest": digest, "lane": F.spark_partition_id() % self._LANES})
-            .dropDuplicates(["digest", "lane"])
-            .dropDuplicates(["digest"])
-            .drop("digest", "lane")
-        )
-        return firsts.writeStream.format("parquet").option("path", self.location.path)
+        digest = F.sha2(F.to_json(F.struct(*ORDER_FIELDS)), 256)
+        return orders.withColumn("digest", digest).writeStream.foreachBatch(self._append)
+
+    def _append(self, orders: DataFrame, batch: int) -> None:
+        firsts = keep_first(orders, self._KEYS, [F.col(LOAD_TIME)])
+        if self._seen.version is not None:
+            firsts = null_safe_join(firsts, self._seen.read(keys_in=orders), self._KEYS, "anti")
+        self._output.write(batch, firsts)
+        self._seen.commit(self._output.read([batch]).select(*self._KEYS))
 
 
 class EnrichedOrders(StreamJob):

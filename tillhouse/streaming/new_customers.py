@@ -1,43 +1,54 @@
 """Matching orders of customers not yet loaded with their records in the customer feed, whichever comes first."""
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.folders import Folder
 from tillhouse.operators.joins import narrowed_to, spread_join, union_all
 from tillhouse.rules import CUSTOMERS
 from tillhouse.schemas import LOAD_TIME
 from tillhouse.sources.batch_table import BATCH, BatchTable
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_loaded_at")
 RECORD_COLUMNS = ("customer_loaded_at", "customer_name", "city")
 
+_ARRIVAL_SCHEMA = (
+    "order_id string, customer_id string, order_loaded_at timestamp, "
+    f"customer_loaded_at timestamp, customer_name string, city string, period long, {BATCH} long"
+)
+
 
 class NewCustomerOrders(StreamJob):
     """Pairs each order of a buyer missing from bronze ``known_customers`` with that buyer's records within ``reach``.
 
     Start it with the order feed and the customer feed. Spark's own outer join of two streams needs a
     watermark, which would drop replayed rows, and keeps each buyer in one task. So arrivals are stored
-    instead, and every batch joins its new rows of each side to what the other side has delivered so far.
+    instead, in periods of load time as long as the reach. Every batch joins its new rows of each side to what the
+    other side has delivered for the same and the adjacent periods, and opens no others. The known ids are stored
+    when the stream first runs, and looked up by key from then on.
     """
 
     def __init__(self, warehouse: Warehouse, known_customers: DataFrame, reach: timedelta = timedelta(hours=24)):
         super().__init__(warehouse, "silver_new_customer_orders")
-        self._known = CUSTOMERS.prepare(known_customers).select("customer_id")
+        self._known_customers = known_customers
+        self._known_ids = KeyedTable(warehouse, "silver_known_customer_ids", ["customer_id"])
         self._reach = reach // timedelta(microseconds=1)
-        self._arrivals = BatchTable(self.location / "arrivals")
+        self._arrivals = self.location / "arrivals"
         self._matched = BatchTable(self.location / "matched")
         self._unmatched = BatchTable(self.location / "unmatched")
 
     def close(self) -> None:
         """Deliver the orders that are still without a record, once the streams have ended."""
         found = self._matched.read().select("customer_id", "order_loaded_at").distinct()
-        waiting = spread_join(_orders(self._arrivals.read()), found, found.columns, "anti")
-        self._unmatched.write(self._matched.last_batch(), waiting)
+        waiting = spread_join(_orders(self._read_arrivals([self._arrivals])), found, found.columns, "anti")
+        self._unmatched.write(self._matched.last_batch(), waiting.drop("period"))
 
     def read(self) -> DataFrame:
         """The matches so far. After :meth:`close`, and until another batch comes, also the orders without one."""
@@ -52,31 +63,41 @@ class NewCustomerOrders(StreamJob):
             .withColumnRenamed(LOAD_TIME, "customer_loaded_at")
             .select("customer_id", *RECORD_COLUMNS),
         ]
-        return union_all(sides).dropna(subset="customer_id").writeStream.foreachBatch(self._take_in)
+        loaded_at = F.unix_micros(F.coalesce("order_loaded_at", "customer_loaded_at"))
+        arrivals = union_all(sides).withColumn("period", F.call_function("div", loaded_at, F.lit(self._reach)))
+        return arrivals.dropna(subset=["customer_id", "period"]).writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, arrivals: DataFrame, batch: int) -> None:
-        known = narrowed_to(self._known, arrivals, ["customer_id"]).distinct()
-        self._arrivals.write(batch, spread_join(arrivals, known, ["customer_id"], "anti"))
-        new = self._arrivals.read([batch])
-        so_far = narrowed_to(self._arrivals.read(), new, ["customer_id"])
+        if self._known_ids.version is None:
+            self._known_ids.commit(CUSTOMERS.prepare(self._known_customers).select("customer_id").distinct())
+        unknown = spread_join(arrivals, self._known_ids.read(keys_in=arrivals), ["customer_id"], "anti")
+        writer = unknown.withColumn(BATCH, F.lit(batch)).hint("rebalance", "period").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._arrivals.path, "overwrite", ["period", BATCH])
+
+        periods = arrivals.select(_with_neighbours("period")).distinct().collect()
+        nearby = self._read_arrivals(self._arrivals / f"period={period}" for (period,) in periods)
+        new = nearby.where(F.col(BATCH) == batch)
+        so_far = narrowed_to(nearby, arrivals, ["customer_id"])
         earlier = so_far.where(F.col(BATCH) < batch)
         self._matched.write(batch, self._pairs(new, so_far).union(self._pairs(earlier, new)))
 
-    def _pairs(self, order_arrivals: DataFrame, record_arrivals: DataFrame) -> DataFrame:
-        """Time is cut into periods as long as the reach; an order meets only records of its own and adjacent ones."""
-
-        def period(loaded_at: str) -> Column:
-            return F.call_function("div", F.unix_micros(loaded_at), F.lit(self._reach))
+    def _read_arrivals(self, folders: Iterable[Folder]) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(_ARRIVAL_SCHEMA).option("basePath", self._arrivals.path)
+        return reader.parquet(*[folder.path for folder in folders if folder.exists()])
 
-        own = period("customer_loaded_at")
-        orders = _orders(order_arrivals).withColumn("period", period("order_loaded_at"))
+    def _pairs(self, order_arrivals: DataFrame, record_arrivals: DataFrame) -> DataFrame:
         records = record_arrivals.where(F.col("customer_loaded_at").isNotNull()).select(
-            "customer_id", *RECORD_COLUMNS, F.explode(F.sequence(own - 1, own + 1)).alias("period")
+            "customer_id", *RECORD_COLUMNS, _with_neighbours("period")
         )
         apart = F.abs(F.unix_micros("order_loaded_at") - F.unix_micros("customer_loaded_at"))
-        nearby = spread_join(orders, records, ["customer_id", "period"], "inner", scatter_by=ORDER_COLUMNS)
+        on = ["customer_id", "period"]
+        nearby = spread_join(_orders(order_arrivals), records, on, "inner", scatter_by=ORDER_COLUMNS)
         return nearby.where(apart <= self._reach).select(*ORDER_COLUMNS, *RECORD_COLUMNS)
 
 
 def _orders(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(F.col("order_loaded_at").isNotNull()).select(*ORDER_COLUMNS)
+    return arrivals.where(F.col("order_loaded_at").isNotNull()).select(*ORDER_COLUMNS, "period")
+
+
+def _with_neighbours(period: str) -> Column:
+    return F.explode(F.sequence(F.col(period) - 1, F.col(period) + 1)).alias(period)

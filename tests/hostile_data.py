@@ -124,6 +124,8 @@ def _file_lines(chance: random.Random, rows: list[dict], fields: tuple[str, ...]
         [header, *reversed(parts[0])],
         ["\t", header],
         [header, 'X5,"cut, \\"here', 'in two"' + ",1" * (len(fields) - 2), 'X6,"cut', 'short",1'],
+        [header],
+        [header, 'X7,"cut', "", 'twice","and', "once, more", '"' + ",1" * (len(fields) - 3), 'X8,"open', "X9,1"],
     ]
     # Every other file numbers its lines with wide gaps, so it is stored in many pieces.
     return [

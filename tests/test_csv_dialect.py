@@ -31,6 +31,8 @@ def plain_reading(tokens: tuple[str, ...]) -> tuple[list[str], bool] | None:
         else:
             state = "plain"
             fields[-1] += token
+    if state == "quoted" and not fields[-1]:
+        fields[-1] = '"'
     return fields, state == "quoted"
 
 
@@ -42,7 +44,7 @@ def as_row(fields: list[str]) -> tuple:
 def readings():
     spelled = (tokens for length in range(1, 7) for tokens in product(TOKENS, repeat=length))
     every = {"".join(tokens): plain_reading(tokens) for tokens in spelled}
-    return {line: reading for line, reading in every.items() if reading and line.strip(" ")}
+    return {line: reading for line, reading in every.items() if reading and line.strip(" \t")}
 
 
 @pytest.fixture(scope="module")

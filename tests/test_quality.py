@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, customer, customers, data_dir, file_lines, order, orders, rows_of, stated
+from tests.support import assert_same, customer, customers, file_lines, order, orders, rows_of
 from tillhouse.errors import DataCheckError
 from tillhouse.plans import gold
-from tillhouse.quality import files, loads, quarantine, queries
+from tillhouse.quality import files, loads, quarantine
 from tillhouse.quality.orders import month_first_dates, price_outliers
 from tillhouse.quality.reconciliation import reconcile
 from tillhouse.rules import CUSTOMERS, ORDERS, OrderRules
@@ -67,6 +67,15 @@ def test_only_halves_that_make_a_whole_record_are_joined(spark):
     assert rows_of(files.split_records(lines, ["a", "b", "c"])) == [(1, 2, "1", "two\nlines", "x")]
 
 
+def test_records_of_any_number_of_lines_and_broken_fields_are_joined(any_size):
+    records = [("1", "three\nshort, plain\nlines", "x"), ("two\nbroken", "fields\n", "y"), ("3", "\n" * 40, "z\n\nz")]
+    text = "\n".join(",".join(f'"{value}"' for value in record) for record in [("0", "whole", "w"), *records])
+    lines = file_lines(any_size, {1: ["a,b,c", *text.split("\n")]})
+    found = files.split_records(lines, ["a", "b", "c"])
+    assert rows_of(found) == [(1, line_no, *record) for line_no, record in zip((3, 6, 9), records, strict=True)]
+    assert files.split_records(lines.where("line_no != 4"), ["a"]).count() == 2
+
+
 def test_a_date_is_suspected_month_first_only_if_that_alone_fits_the_load(spark):
     written = ["03/01/2024", "02/29/2024", "01/03/2024", "05/06/2023"]
     found = month_first_dates(orders(spark, *[order(text, order_date=text) for text in written]))
@@ -89,9 +98,12 @@ def test_load_volumes_are_compared_with_the_same_weekday(spark):
     assert verdicts[::7] == ["normal", "normal", "low", "high", "missing", "normal"]
 
 
-def test_the_schema_report_counts_every_data_line_and_names_the_declared_columns(spark):
-    folder = data_dir("sf0.001")
-    report, declared = queries.csv_schema_report(spark, folder), stated("csv_inferred_types", folder)
-    named = report.withColumn("column_name", F.lower(F.trim("column_name")))
-    columns = ["source", "column_name", "row_count"]
-    assert set(rows_of(named, *columns)) >= set(rows_of(declared, *columns))
+def test_schemas_are_inferred_for_each_header_from_its_sound_lines(spark):
+    delivered = {1: ["a,b", "1,x", "END"], 2: ["a,b", '"3000000000",'], 3: [" B,a", "0.5,7"], 4: ["c"]}
+    assert rows_of(files.schemas_by_header(file_lines(spark, delivered))) == [
+        (" B,a", 1, 1, " B", "double", 1),
+        (" B,a", 1, 2, "a", "int", 1),
+        ("a,b", 2, 1, "a", "bigint", 2),
+        ("a,b", 2, 2, "b", "string", 2),
+        ("c", 1, 1, "c", "string", 0),
+    ]

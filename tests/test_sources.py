@@ -4,11 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same, file_lines, files_under, frame, plan_of, rows_of, session_with
+from tests.support import assert_same, file_lines, files_under, frame, rows_of, session_with
 from tillhouse.folders import Folder
+from tillhouse.functions.csv_text import as_spark_reads_it
 from tillhouse.scratch import clear_scratch, materialize, scratch_folder
 from tillhouse.session import concurrently
+from tillhouse.sources import keyed_table
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.csv_files import list_pieces, read_csv, read_csv_inferred, with_file_id
 from tillhouse.sources.file_lines import fingerprint_files, read_lines, restore_files
@@ -23,7 +26,9 @@ def pairs(spark, *rows):
 
 def forget(warehouse, table):
     """Leave the table's files but drop it from the catalog, as happens between two applications."""
-    warehouse.spark.sql(f"DROP TABLE {warehouse.full_name(table)}")
+    warehouse.spark.sql(f"DROP VIEW {warehouse.full_name(table)}")
+    warehouse.spark.sql(f"DROP TABLE {warehouse.full_name(table)}_copy1")
+    return Warehouse(warehouse.spark, warehouse.root.path)
 
 
 class TestCsvFiles:
@@ -32,6 +37,13 @@ class TestCsvFiles:
         rows = read_csv(spark, str(tmp_path), ["a", "b"])
         assert rows_of(rows) == [("1", 'x, "y"'), ("2", None), ("3", " "), ("4", None)]
 
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    def test_a_carriage_return_inside_a_field_ends_no_line(self, spark, tmp_path, line_end):
+        lines = ["a,b", '"x\ry",1', "2,", "3,z"]
+        (tmp_path / "shop.csv").write_bytes(line_end.join([*lines, ""]).encode())
+        assert rows_of(read_csv(spark, str(tmp_path), ["a", "b"])) == [("2", None), ("3", "z"), ("x\ry", "1")]
+        assert rows_of(read_lines(spark, str(tmp_path)), "line_no", "line_text") == list(enumerate(lines, 1))
+
     def test_types_can_be_inferred(self, spark, tmp_path):
         (tmp_path / "shop.csv").write_text("id;price;note\n1;2.5;a\n2;;3\n")
         types = read_csv_inferred(spark, str(tmp_path), ";").dtypes
@@ -55,8 +67,9 @@ class TestFileLines:
         assert_same(read_lines(session, str(tmp_path)), lines)
         assert read_csv(session, str(tmp_path), ["n"]).count() == 50_001
 
-    def test_lines_that_spark_would_misread_keep_their_meaning(self, spark, tmp_path):
-        restore_files(file_lines(spark, {1: ["a,b", "\t", '1,"', '2,"x,"', '3,"\\""']}), str(tmp_path))
+    def test_customer_lines_that_spark_would_misread_keep_their_meaning(self, spark, tmp_path):
+        lines = file_lines(spark, {1: ["a,b", "\t", '1,"', '2,"x,"', '3,"\\""']})
+        restore_files(lines.withColumn("line_text", as_spark_reads_it(F.col("line_text"))), str(tmp_path))
         rows = read_csv(spark, str(tmp_path), ["a", "b"])
         assert rows_of(rows) == [("\t", None), ("1", None), ("2", "x,"), ("3", '"')]
 
@@ -88,8 +101,26 @@ class TestWarehouse:
     def test_a_new_catalog_finds_the_table_again(self, spark, warehouse, partition_by):
         rows = pairs(spark, ("a", 1), ("b", None))
         warehouse.write("gold_things", rows, partition_by)
-        forget(warehouse, "gold_things")
-        assert_same(warehouse.read("gold_things"), rows)
+        assert_same(forget(warehouse, "gold_things").read("gold_things"), rows)
+
+    @pytest.mark.parametrize("partition_by", [None, "value"])
+    def test_a_failed_write_leaves_the_old_rows_and_can_be_repeated(self, spark, warehouse, partition_by):
+        def new_rows(fail_at):
+            key = F.when(F.col("id") == fail_at, F.raise_error("disk full")).otherwise("new")
+            return spark.range(4, numPartitions=2).select(key.alias("key"), F.lit(2).alias("value"))
+
+        for good_writes in range(2):
+            old = rows_of(warehouse.write("gold_things", pairs(spark, ("old", good_writes)), partition_by))
+            with pytest.raises(Exception, match="disk full"):
+                warehouse.write("gold_things", new_rows(fail_at=3), partition_by)
+            assert rows_of(spark.table(warehouse.full_name("gold_things"))) == old
+            assert rows_of(Warehouse(spark, warehouse.root.path).read("gold_things")) == old
+        assert rows_of(warehouse.write("gold_things", new_rows(fail_at=-1), partition_by)) == [("new", 2)] * 4
+
+    def test_a_table_can_be_replaced_by_other_columns_computed_from_itself(self, spark, warehouse):
+        old = warehouse.write("gold_things", pairs(spark, ("a", 1)))
+        assert rows_of(warehouse.write("gold_things", old.selectExpr("value + 0.5d AS more"))) == [(1.5,)]
+        assert rows_of(old) == [("a", 1)]
 
     def test_a_write_leaves_no_old_partition_whatever_the_session_prefers(self, spark, tmp_path):
         session = session_with(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
@@ -103,7 +134,7 @@ class TestBatchTable:
         table = BatchTable(Folder(spark, str(tmp_path)))
         table.write(0, pairs(spark, ("a", 1)))
         table.write(0, pairs(spark, ("again", 1)))
-        pairs(spark, ("cut short", 2)).write.parquet(table.path(1))
+        pairs(spark, ("cut short", 2)).write.parquet(table.folder(1).path)
         assert rows_of(table.read()) == [("a", 1, 0)]
 
         BatchTable(Folder(spark, str(tmp_path))).write(1, pairs(spark, ("b", 2)))
@@ -117,7 +148,7 @@ class TestBatchTable:
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, warehouse):
-        table = KeyedTable(warehouse, "silver_things", ["key"], compact_every=2)
+        table = KeyedTable(warehouse, "silver_things", ["key"])
         table.commit(pairs(spark, ("a", 1), ("b", 1), (None, 1)), progress={"step": 0})
         return table
 
@@ -132,22 +163,53 @@ class TestKeyedTable:
         assert_same(table.changes(0, 1), change)
         assert before.items() <= files_under(tmp_path).items()
 
-    def test_changes_are_folded_into_a_snapshot_in_time(self, spark, table):
+    def test_changes_are_folded_into_a_snapshot_in_time(self, spark, table, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MAX_CHANGE_PARTS", 2)
         for step in (1, 2):
             table.commit(pairs(spark, ("a", 10 * step)), progress={"step": step})
-        assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3"}
+        assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"batch=3"}
         assert rows_of(table.read()) == [(None, 1), ("a", 20), ("b", 1)]
         assert table.progress == {"step": 2}
         assert rows_of(table.changes(0, 3)) == [("a", 10, 1), ("a", 20, 1)]
         assert table.changes(2, 3).isEmpty()
 
-    def test_the_snapshot_is_never_shuffled_even_in_a_new_catalog(self, spark, as_if_large, warehouse, table):
-        table.commit(pairs(spark, ("a", 2)))
-        forget(warehouse, "silver_things_v0")
-        reopened = KeyedTable(Warehouse(as_if_large, warehouse.root.path), table.name, table.keys)
-        rows = reopened.read(keys_in=pairs(as_if_large, ("a", 0), ("b", 0)))
-        assert "Bucketed: true" in plan_of(rows)
-        assert rows_of(rows) == [("a", 2), ("b", 1)]
+    @pytest.fixture
+    def large(self, any_size, tmp_path, monkeypatch):
+        """A table of many ranges, in which the first key column is null in a third of the rows."""
+        monkeypatch.setattr(keyed_table, "RANGE_BYTES", 2400)
+        table = KeyedTable(Warehouse(any_size, str(tmp_path)), "silver_things", ["owner", "key"])
+        table.commit(any_size.range(3000).selectExpr("IF(id < 1000, NULL, id DIV 2) owner", "id key", "0L value"))
+        return table
+
+    def test_a_small_batch_opens_a_small_share_of_the_files(self, any_size, large):
+        asked = frame(any_size, [(None, 5), (700, 1400), (700, 7), (-1, 0)], "owner long, key long")
+        found = large.read(keys_in=asked)
+        assert rows_of(found) == [(None, 5, 0), (700, 1400, 0)]
+        assert len(found.inputFiles()) <= len(large.read().inputFiles()) / 5
+
+    def test_rows_are_found_by_leading_keys_that_span_many_ranges(self, any_size, large):
+        found = large.read(keys_in=frame(any_size, [(None,), (700,)], "owner long"))
+        assert [key for (key,) in rows_of(found, "key")] == [*range(1000), 1400, 1401]
+        assert 5 < len(found.inputFiles()) < len(large.read().inputFiles()) / 2
+
+    def test_only_a_range_with_heavy_changes_is_rewritten_and_split(self, any_size, large):
+        before = set(large.read().inputFiles())
+        added = any_size.range(5000, 7000).selectExpr("700L owner", "id key", "xxhash64(id) value")
+        large.commit(signed(removed=frame(any_size, [(None, 5)], "owner long, key long"), added=added))
+        after = set(large.read().inputFiles())
+        assert len(before - after) == 1 and len(after - before) > 3
+        assert large.read().count() == 4999
+        assert_same(large.read(keys_in=added), added)
+
+    def test_a_writer_expires_only_its_own_old_snapshots(self, spark, warehouse, table, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MAX_CHANGE_PARTS", 1)
+        monkeypatch.setattr(keyed_table, "VERSIONS_KEPT", 2)
+        later_run = KeyedTable(warehouse, table.name, table.keys)
+        for step in range(3):
+            later_run.commit(pairs(spark, ("a", step)))
+        batches = warehouse.location(table.name) / "rows"
+        assert [version for version in range(7) if not (batches / f"batch={version}").names()] == [2]
+        assert rows_of(later_run.read(version=4)) == [(None, 1), ("a", 1), ("b", 1)]
 
 
 class TestReplay:

@@ -1,8 +1,9 @@
 """Taking single CSV lines apart, for checks that must see what a lenient reader would hide.
 
 Commas separate fields. A field that starts with a double quote runs to its closing quote, or else to
-the end of the line; inside it commas are text and ``\\"`` is a quote. All patterns are possessive, so
-they take linear time and constant stack on fields of any length.
+the end of the line; inside it commas are text and ``\\"`` is a quote. An opening quote that ends its line is
+that field's text, as for Spark's reader. All patterns are possessive, so they take linear time and constant stack
+on fields of any length.
 """
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ _SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
 _NEXT_FIELD = rf',("{_INSIDE_QUOTES}|[^,]*+)[^,]*+'
 
 
+def is_blank(line: Column | str) -> Column:
+    """Whether the line has nothing but spaces and control characters, so that Spark's reader skips it."""
+    return ~F.regexp_like(line, F.lit(r"[^\x00-\x20]"))
+
+
 def has_sound_quotes(line: Column) -> Column:
     """Whether every quoted field closes on the line and is followed by a comma or the line's end."""
     return ~line.contains('"') | line.rlike(rf"^{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
@@ -31,14 +37,13 @@ def starts_inside_quotes(line: Column) -> Column:
 
 
 def as_spark_reads_it(line: Column) -> Column:
-    """The line, or an equivalent one in the two cases that Spark's CSV reader gets wrong.
+    """The line of a customer file, or an equivalent one in the two cases that Spark's CSV reader reads otherwise.
 
-    It skips a line of nothing but tabs or control characters, and it takes an opening quote at the very
-    end of a line for that field's text. Quoting the former and closing the latter keeps their meaning.
+    In these files a line of nothing but tabs or control characters is a row, and an opening quote at the very
+    end of a line starts an empty field. Quoting the former and closing the latter keeps their meaning.
     """
-    ends_on_opening_quote = line.endswith('"') & line.rlike(rf'^(?:{_SOUND_FIELD},)*+"\z')
     return (
-        F.when(ends_on_opening_quote, F.concat(line, F.lit('"')))
+        F.when(_ends_on_opening_quote(line), F.concat(line, F.lit('"')))
         .when(line.rlike(r"^ *+[\x00-\x1F][\x00-\x20]*+\z"), F.concat(F.lit('"'), line, F.lit('"')))
         .otherwise(line)
     )
@@ -46,7 +51,8 @@ def as_spark_reads_it(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields as written. A quoted one keeps its opening quote and ends before its closing one."""
-    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
+    lone_quote = F.when(_ends_on_opening_quote(line), '\\"').otherwise("")
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), line, lone_quote), F.lit(_NEXT_FIELD), 1)
     return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
@@ -59,3 +65,7 @@ def field_value(field: Column) -> Column:
 def header_names(header: Column) -> Column:
     """The column names in a header line: without quotes or outer spaces, lower-cased."""
     return F.transform(F.split(F.replace(header, F.lit('"')), ","), lambda name: F.lower(F.trim(name)))
+
+
+def _ends_on_opening_quote(line: Column) -> Column:
+    return line.endswith('"') & line.rlike(rf'^(?:{_SOUND_FIELD},)*+"\z')

@@ -19,6 +19,11 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def without_suffix(text: Column, suffix: str) -> Column:
+    """The text without one ``suffix`` at its end, if it has that."""
+    return F.when(text.endswith(suffix), F.substring(text, 1, F.length(text) - len(suffix))).otherwise(text)
+
+
 def label(text: Column | str) -> Column:
     """Text as a grouping label: tidied, and null where nothing is left."""
     return empty_to_null(tidy(text))

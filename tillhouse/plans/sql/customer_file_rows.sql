@@ -1,5 +1,5 @@
 -- The rows of the customer files, fields taken by position.
-WITH file_lines AS (FROM customer_file_lines)
+WITH file_lines AS (FROM ${customer_csv_lines})
 SELECT
     file_id,
     fields[1] AS customer_id,

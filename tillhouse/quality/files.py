@@ -13,11 +13,15 @@ from tillhouse.functions.csv_text import (
     field_value,
     has_sound_quotes,
     header_names,
+    is_blank,
     split_fields,
     starts_inside_quotes,
 )
 from tillhouse.functions.text import is_missing
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.ordered import running_total
+from tillhouse.quality.profile import narrowest_type
+from tillhouse.scratch import materialize
 from tillhouse.sources.file_lines import fingerprint_files, header_lines
 
 
@@ -41,20 +45,53 @@ def rows_by_header(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def split_records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The records that a line break inside quotes cut in two, put together again and placed by header.
+    """The records that line breaks inside quotes cut into any number of lines, joined again and placed by header.
 
-    A line that ends inside quotes and the line after it are one record if that one closes the quotes and
-    they have as many fields together as the header. ``line_no`` is that of the first half.
+    A record runs from a line that ends inside quotes to the next line that leaves them closed. None of its lines may
+    be missing, and it must have as many fields as the header. ``line_no`` is that of its first line.
     """
-    line = F.col("line_text")
-    second_halves = lines.where(starts_inside_quotes(line)).withColumn("line_no", F.col("line_no") - 1)
-    joined = (
-        lines.where(ends_inside_quotes(line))
-        .join(second_halves.withColumnRenamed("line_text", "rest"), ["file_id", "line_no"])
-        .select("file_id", "line_no", F.concat_ws("\n", line, "rest").alias("line_text"))
+    headers = materialize(_headers(lines, fields))
+    spans = materialize(_record_spans(lines, headers))
+    # A record's last line may look like the first line of another.
+    spans = spans.join(spans.selectExpr("file_id", "last_line AS first_line"), ["file_id", "first_line"], "anti")
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    records = (
+        spans.withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+        .join(lines, ["file_id", "line_no"])
+        .groupBy("file_id", "first_line", "last_line", "places")
+        .agg(parts.alias("parts"))
+        .where("size(parts) = last_line - first_line + 1")
+        .withColumns({"line_no": F.col("first_line"), "line_text": F.array_join("parts.line_text", "\n")})
+    )
+    return _placed(records, fields)
+
+
+def schemas_by_header(lines: DataFrame) -> DataFrame:
+    """For each distinct ``header``: its ``file_count``, and each column's position, name as written and narrowest type.
+
+    Types are judged from all ``row_count`` lines that have as many fields as the header and sound quotes, so that
+    neither a footer nor a file with other columns turns every column into text.
+    """
+    line, headers = F.col("line_text"), materialize(header_lines(lines))
+    values = (
+        _data_lines(lines, headers)
+        .where(has_sound_quotes(line))
+        .withColumn("fields", split_fields(line))
+        .where(F.size("fields") == F.size(F.split("header", ",")))
+        .select(F.xxhash64("header").alias("layout"), F.posexplode("fields").alias("index", "field"))
+    )
+    types = values.groupBy("layout", "index").agg(
+        narrowest_type(field_value(F.col("field"))).alias("data_type"), F.count("*").alias("row_count")
+    )
+    names = F.posexplode(F.split(F.replace("header", F.lit('"')), ",")).alias("index", "column_name")
+    return (
+        headers.groupBy("header")
+        .agg(F.count("*").alias("file_count"))
+        .select("*", F.xxhash64("header").alias("layout"), names)
+        .join(types, ["layout", "index"], "left")
+        .fillna({"data_type": "string", "row_count": 0})
+        .select("header", "file_count", (F.col("index") + 1).alias("position"), "column_name", "data_type", "row_count")
     )
-    records = _data_lines(joined, _headers(lines, fields), skewed_like=lines)
-    return _placed(records.where(F.size(split_fields(line)) == F.col("header_fields")), fields)
 
 
 def audit_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -69,7 +106,7 @@ def audit_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     original = F.min("file_id").over(Window.partitionBy("fingerprint"))
     return (
         fingerprint_files(lines)
-        .join(header_lines(lines), "file_id", "left")
+        .join(header_lines(lines, is_skipped=is_missing), "file_id", "left")
         .withColumn("names", F.coalesce(header_names(F.col("header")), F.array().cast("array<string>")))
         .select(
             "file_id",
@@ -82,6 +119,42 @@ def audit_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def _record_spans(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The ``first_line`` and ``last_line`` of each split record, found without gathering any text.
+
+    Only lines with a quote matter. Read as if a quote were open before it, such a line adds some fields and then
+    either is still inside quotes or is not. Running totals of both tell where a record ends and how wide it is.
+    """
+    line, order = F.col("line_text"), [F.col("line_no")]
+    resumed = F.concat(F.lit('"'), line)
+    marked = lines.where(line.contains('"')).select(
+        "file_id",
+        "line_no",
+        F.when(ends_inside_quotes(line), F.size(split_fields(line))).alias("opening_fields"),
+        starts_inside_quotes(line).alias("closes"),
+        (~ends_inside_quotes(resumed)).cast("int").alias("stops"),
+        (F.size(split_fields(resumed)) - 1).alias("adds"),
+    )
+    for name in ("stops", "adds"):
+        summed = running_total(marked, ["file_id"], order, F.col(name))
+        marked = summed.withColumn(f"{name}_so_far", F.col("before") + F.col(name)).drop("place", "before", "total")
+    marked = materialize(marked.where("closes OR opening_fields IS NOT NULL"))
+
+    sought = (
+        spread_join(marked.dropna(subset="opening_fields"), headers, ["file_id"], "inner")
+        .where("line_no > header_no")
+        .withColumn("adds_so_far", F.expr("adds_so_far + header_fields - opening_fields"))
+    )
+    closers = marked.where("closes").selectExpr(
+        "file_id", "stops_so_far - 1 AS stops_so_far", "adds_so_far", "line_no AS last_line"
+    )
+    return (
+        sought.join(closers, ["file_id", "stops_so_far", "adds_so_far"])
+        .groupBy("file_id", "last_line", "places")
+        .agg(F.min("line_no").alias("first_line"))
+    )
+
+
 def _headers(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Per file, the header's line number, its number of fields, and the ``places`` it gives to ``fields``."""
     names = header_names(F.col("header"))
@@ -89,9 +162,9 @@ def _headers(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     return header_lines(lines).withColumns({"header_fields": F.size(names), "places": places}).drop("header")
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-    filled = lines.where(~is_missing("line_text"))
-    return spread_join(filled, headers, ["file_id"], "inner", skewed_like=skewed_like).where("line_no > header_no")
+def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    filled = lines.where(~is_blank("line_text"))
+    return spread_join(filled, headers, ["file_id"], "inner").where("line_no > header_no")
 
 
 def _placed(data_lines: DataFrame, fields: Sequence[str]) -> DataFrame:

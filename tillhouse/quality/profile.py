@@ -35,25 +35,28 @@ def schema_report(rows: DataFrame) -> DataFrame:
     return summary_rows(rows, starmap(described, enumerate(columns))).where("position > 0")
 
 
+def narrowest_type(value: Column) -> Column:
+    """Over a group of texts, the narrowest of :data:`INFERRED_TYPES` that holds them all; text if all are null."""
+    width, whole = {name: index for index, name in enumerate(INFERRED_TYPES)}, to_integer(value, "bigint")
+    needed = (
+        F.when(~is_number(value), width["string"])
+        .when(whole.between(-(2**31), 2**31 - 1), width["int"])
+        .when(whole.isNotNull(), width["bigint"])
+        .when(value.isNotNull(), width["double"])
+    )
+    return F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(needed)), F.lit("string"))
+
+
 def inferred_types(rows: DataFrame) -> DataFrame:
-    """Per text column, the narrowest of :data:`INFERRED_TYPES` that holds all its values. One pass, no sampling."""
-    width = {name: index for index, name in enumerate(INFERRED_TYPES)}
+    """Per text column, the :func:`narrowest_type` of its values. One pass, no sampling."""
 
     def described(position: int, name: str) -> Column:
-        value = F.col(name)
-        whole = to_integer(value, "bigint")
-        needed = (
-            F.when(~is_number(value), width["string"])
-            .when(whole.between(-(2**31), 2**31 - 1), width["int"])
-            .when(whole.isNotNull(), width["bigint"])
-            .when(value.isNotNull(), width["double"])
-        )
         return F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("column_name"),
-            F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(needed)), F.lit("string")).alias("inferred_type"),
+            narrowest_type(F.col(name)).alias("inferred_type"),
             F.count("*").alias("row_count"),
-            F.count(value).alias("filled_count"),
+            F.count(name).alias("filled_count"),
         )
 
     return summary_rows(rows, starmap(described, enumerate(rows.columns, 1)))

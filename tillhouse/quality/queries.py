@@ -8,7 +8,7 @@ from tillhouse.quality import customers, estimates, files, loads, orders, profil
 from tillhouse.quality.reconciliation import reconcile
 from tillhouse.rules import CUSTOMERS, ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, ORDER_FIELDS
-from tillhouse.sources.csv_files import read_csv, read_csv_inferred
+from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
@@ -39,12 +39,12 @@ def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read both sets of files with no schema at all, and report the column names, types and rows that Spark finds."""
-    order_folder, customer_folder = Dataset(spark, data_dir).restore_files()
+    """Report each header that the files come with: how many have it, and its columns' names and inferred types."""
+    data = Dataset(spark, data_dir)
     return stack(
         "source",
-        orders=profile.schema_report(read_csv_inferred(spark, order_folder)),
-        customers=profile.schema_report(read_csv_inferred(spark, customer_folder)),
+        orders=files.schemas_by_header(data.order_file_lines),
+        customers=files.schemas_by_header(data.customer_file_lines),
     )
 
 
@@ -86,7 +86,7 @@ def csv_load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the orders that a line break inside quotes cut in two."""
+    """Recover the orders that line breaks inside quotes cut into several lines."""
     return files.split_records(Dataset(spark, data_dir).order_file_lines, ORDER_FIELDS)
 
 

@@ -1,4 +1,9 @@
 WITH
+    loaded_lines AS (
+        (WITH file_lines AS (FROM order_file_lines) SELECT 'orders' AS source, * FROM ${data_lines})
+        UNION ALL
+        (WITH file_lines AS (FROM ${customer_csv_lines}) SELECT 'customers' AS source, * FROM ${data_lines})
+    ),
     declared AS (
         SELECT source, generate_subscripts(declared, 1)::INTEGER AS "position", unnest(declared) AS column_name
         FROM ${declared_columns}
@@ -6,7 +11,7 @@ WITH
     cells AS (
         SELECT *, fields["position"] AS cell, regexp_full_match(cell, '\s*[+-]?\d+\s*') AS is_whole
         FROM declared
-        LEFT JOIN ${all_data_lines} USING (source)
+        LEFT JOIN loaded_lines USING (source)
     )
 SELECT
     source,

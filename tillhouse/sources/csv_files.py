@@ -8,9 +8,11 @@ import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.functions.text import empty_to_null, without_suffix
 from tillhouse.schemas import text_schema
 
 CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
@@ -22,14 +24,15 @@ def read_csv(spark: SparkSession, path: str | list[str], fields: Sequence[str])
     """The rows of the CSV files under ``path``, all text.
 
     Values fill ``fields`` by position, whatever the header says. Short lines are padded with nulls,
-    long ones are cut, and empty values are null.
+    long ones are cut, and empty values are null. Lines end in LF or CRLF, and a carriage return is text
+    unless it ends its field.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path, text_schema(fields))
+    return _read_lines_as_rows(spark.read, path, fields)
 
 
 def stream_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """Like :func:`read_csv`, but as a stream of the files that appear under ``path``."""
-    return spark.readStream.options(**CSV_OPTIONS).csv(path, text_schema(fields))
+    return _read_lines_as_rows(spark.readStream, path, fields)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
@@ -69,3 +72,11 @@ def with_path(files: DataFrame, pieces: DataFrame) -> DataFrame:
 def exactly(path: str) -> str:
     """The pattern that matches only ``path``. Spark takes every path it is given for a glob pattern."""
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
+def _read_lines_as_rows(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], fields: Sequence[str]
+) -> DataFrame:
+    """Left alone, Spark ends a line at any carriage return. Told not to, it leaves that of CRLF in the last field."""
+    rows = reader.options(**CSV_OPTIONS, lineSep="\n").csv(path, text_schema(fields))
+    return rows.withColumns({name: empty_to_null(without_suffix(F.col(name), "\r")) for name in fields})

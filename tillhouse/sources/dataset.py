@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import DataCheckError
+from tillhouse.functions.csv_text import as_spark_reads_it
 from tillhouse.rules import CUSTOMERS, ORDERS
 from tillhouse.schemas import CUSTOMER_FIELDS, LINES_SCHEMA, ORDER_FIELDS, bronze_schema
 from tillhouse.scratch import scratch_folder
@@ -77,7 +79,11 @@ class Dataset:
 
     def restore_customer_files(self) -> str:
         """Lay the customer lines out as CSV files in the shared working space; return their folder."""
-        return file_lines.restore_files(self.customer_file_lines, scratch_folder(self.spark, "customer-files").path)
+        return file_lines.restore_files(self.customer_csv_lines(), scratch_folder(self.spark, "customer-files").path)
+
+    def customer_csv_lines(self) -> DataFrame:
+        """The customer lines in the form in which they are laid out as files."""
+        return self.customer_file_lines.withColumn("line_text", as_spark_reads_it(F.col("line_text")))
 
     def restore_files(self) -> list[str]:
         """Lay out both sets of files; return the folders of the orders and of the customers."""

@@ -3,11 +3,14 @@
 In this form a file can be checked line by line, and none is ever gathered into one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import as_spark_reads_it
-from tillhouse.functions.text import is_missing
+from tillhouse.functions.aggregates import named
+from tillhouse.functions.csv_text import is_blank
+from tillhouse.functions.text import is_missing, without_suffix
 from tillhouse.operators.dedup import keep_first
 from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
@@ -21,63 +24,28 @@ _HASH_SEEDS = (1, 2)
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The lines of the files under ``path``, numbered from 1, without the repeated headers of later pieces.
-
-    Each task counts off the block that it reads, and blocks then learn how many lines precede them.
-    The count is stored, because another scan might cut the files into other blocks.
-    """
-    block = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            *[f"_metadata.{name}" for name in block],
-            F.col("value").alias("line_text"),
-            F.monotonically_increasing_id().alias("read_order"),
-        )
-    )
-    earlier = Window.partitionBy("file_id").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    repeats_header = (F.col("file_block_start") == 0) & F.bool_or("has_text").over(earlier).eqNullSafe(True)
-    blocks = (
-        lines.groupBy(*block)
-        .agg(
-            F.min("read_order").alias("first"),
-            F.count("*").alias("lines"),
-            F.bool_or(~is_missing("line_text")).alias("has_text"),
-        )
-        .withColumn("file_id", file_id_of(F.col("file_path")))
-        .withColumn("skipped", repeats_header.cast("int"))
-        .withColumn("preceding", F.coalesce(F.sum(F.col("lines") - F.col("skipped")).over(earlier), F.lit(0)))
-    )
-    place = F.col("read_order") - F.col("first") + 1 - F.col("skipped")
-    return (
-        lines.join(blocks, block)
-        .where(place > 0)
-        .select("file_id", (F.col("preceding") + place).alias("line_no"), "line_text")
-    )
+    """The lines of the files under ``path``, numbered from 1, without the repeated headers of later pieces."""
+    return _numbered(spark, path, {"line_text": F.col("line_text")})
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
+def header_lines(lines: DataFrame, is_skipped: Callable[[str], Column] = is_blank) -> DataFrame:
     """Each file's first line that is not blank: ``file_id``, ``header_no`` and ``header``."""
-    first = keep_first(lines.where(~is_missing("line_text")), ["file_id"], [F.col("line_no")])
+    first = keep_first(lines.where(~is_skipped("line_text")), ["file_id"], [F.col("line_no")])
     return first.select("file_id", F.col("line_no").alias("header_no"), F.col("line_text").alias("header"))
 
 
-def fingerprint_files(lines: DataFrame, has_gaps: bool = True) -> DataFrame:
+def fingerprint_files(lines: DataFrame) -> DataFrame:
     """Per file, its number of ``data_lines`` and a 128-bit ``fingerprint`` of its line texts and their order.
 
     Each line is hashed together with its place in the file, and the hashes are combined in any order.
-    Unless ``line_no`` is known to run from 1 without gaps, places are counted anew, which shuffles the hashes.
+    As ``line_no`` may have gaps, places are counted anew, which shuffles the hashes.
     """
-    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "line_text") for seed in _HASH_SEEDS}
-    hashed = lines.withColumns({**hashes, "is_filled": ~is_missing("line_text")}).drop("line_text")
-    halves = [F.lpad(F.hex(F.bit_xor(F.xxhash64(name, "line_no"))), 16, "0") for name in hashes]
-    return (
-        (_renumbered(hashed) if has_gaps else hashed)
-        .groupBy("file_id")
-        .agg(
-            F.greatest(F.count_if("is_filled") - 1, F.lit(0)).alias("data_lines"),
-            F.concat(*halves).alias("fingerprint"),
-        )
-    )
+    return _fingerprints(_renumbered(lines.withColumns(_line_digests()).drop("line_text")))
+
+
+def fingerprint_folder(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """:func:`fingerprint_files` for the files under ``path``. Only hashes of their lines are stored on the way."""
+    return _fingerprints(_numbered(spark, path, _line_digests()))
 
 
 def restore_files(lines: DataFrame, path: str) -> str:
@@ -98,7 +66,7 @@ def restore_files(lines: DataFrame, path: str) -> str:
         )
         lines = lines.unionByName(repeated_headers)
     (
-        lines.withColumns({"piece": F.lpad("piece", 13, "0"), "line_text": as_spark_reads_it(F.col("line_text"))})
+        lines.withColumn("piece", F.lpad("piece", 13, "0"))
         .repartition("file_id", "piece")
         .sortWithinPartitions("file_id", "piece", "line_no")
         .drop("line_no")
@@ -109,6 +77,44 @@ def restore_files(lines: DataFrame, path: str) -> str:
     return path
 
 
+def _numbered(spark: SparkSession, path: str | list[str], kept: dict[str, Column]) -> DataFrame:
+    """``file_id``, ``line_no`` and what is ``kept`` of the ``line_text`` of every line under ``path``.
+
+    Each task counts off the block that it reads, and blocks then learn how many lines precede them.
+    The count is stored, because another scan might cut the files into other blocks.
+    """
+    block = ["file_path", "file_block_start"]
+    marks = {"read_order": F.monotonically_increasing_id(), "has_text": ~is_blank("line_text"), **kept}
+    lines = materialize(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        .select(*[f"_metadata.{name}" for name in block], without_suffix(F.col("value"), "\r").alias("line_text"))
+        .select(*block, *named(marks))
+    )
+    earlier = Window.partitionBy("file_id").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    repeats_header = (F.col("file_block_start") == 0) & F.bool_or("has_text").over(earlier).eqNullSafe(True)
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.min("read_order").alias("first"), F.count("*").alias("lines"), F.bool_or("has_text").alias("has_text"))
+        .withColumn("file_id", file_id_of(F.col("file_path")))
+        .withColumn("skipped", repeats_header.cast("int"))
+        .withColumn("preceding", F.coalesce(F.sum(F.col("lines") - F.col("skipped")).over(earlier), F.lit(0)))
+    )
+    place = F.col("read_order") - F.col("first") + 1 - F.col("skipped")
+    line_no = (F.col("preceding") + place).alias("line_no")
+    return lines.join(blocks, block).where(place > 0).select("file_id", line_no, *kept)
+
+
+def _line_digests() -> dict[str, Column]:
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "line_text") for seed in _HASH_SEEDS}
+    return {**hashes, "is_filled": ~is_missing("line_text")}
+
+
+def _fingerprints(digests: DataFrame) -> DataFrame:
+    halves = [F.lpad(F.hex(F.bit_xor(F.xxhash64(f"hash_{seed}", "line_no"))), 16, "0") for seed in _HASH_SEEDS]
+    data_lines = F.greatest(F.count_if("is_filled") - 1, F.lit(0))
+    return digests.groupBy("file_id").agg(data_lines.alias("data_lines"), F.concat(*halves).alias("fingerprint"))
+
+
 def _piece_of(line_no: str, piece_lines: int) -> Column:
     return F.greatest(F.floor(F.col(line_no) / piece_lines), F.lit(0))
 

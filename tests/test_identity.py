@@ -2,6 +2,9 @@
 
 import random
 from datetime import date, timedelta
+from itertools import combinations
+
+import pytest
 
 from tests.support import applied, customer, customers, rows_of
 from tillhouse.identity.best_known import best_known_records
@@ -34,6 +37,27 @@ def test_the_last_good_value_of_each_field_stands(spark):
     assert known == [("ana@shop.example", "Öst", "F", None, 2)]
 
 
+def scored_pairs(spark, records):
+    scored = match_probabilities(customers(spark, *records))
+    weighed = rows_of(scored, "customer_id_a", "customer_id_b", "match_weight")
+    return {frozenset(ids): weight for *ids, weight in weighed}
+
+
+def test_all_pairs_of_a_block_are_scored_whatever_their_ids(spark):
+    def person(name, born, **details):
+        return {"customer_name": name, "date_of_birth": f"19{born}-01-01", "email": "none@shop.example", **details}
+
+    housemates = {"Jo Ker": 50, "Li Mar": 61, "Ed Ost": 72}
+    household = [person(name, born, phone="999 555 0001") for name, born in housemates.items()]
+    people = [{}, {}, {}, {"customer_name": "Anna Bell"}, *household, person("Uma Vik", 83)]
+    pairs = scored_pairs(spark, [customer(name, **details) for name, details in zip("ABCDEFGH", people, strict=True)])
+    assert pairs.keys() == set(map(frozenset, [*combinations("ABCD", 2), *combinations("EFG", 2)]))
+
+    renamed = dict(zip("ABCDEFGH", "HGFEDCBA", strict=True))
+    again = scored_pairs(spark, [customer(name, **details) for name, details in zip("HGFEDCBA", people, strict=True)])
+    assert {frozenset(map(renamed.get, ids)): weight for ids, weight in pairs.items()} == pytest.approx(again)
+
+
 class Population:
     """Strangers, some of whom registered twice with slips, and some of whom share a home and its phone."""
 

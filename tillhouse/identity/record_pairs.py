@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import named
 from tillhouse.functions.text import empty_to_null, label, recode
-from tillhouse.identity.clusters import links_by_shared
 from tillhouse.identity.contacts import email_key, phone_key
 from tillhouse.operators.joins import join_both_ends, spread_join
 from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.pairs import member_pairs
 from tillhouse.operators.similarity import similar_texts
 from tillhouse.rules import GENDER_CODES, CustomerRules
 from tillhouse.scratch import materialize
@@ -22,6 +22,16 @@ STRANGERS_PER_RECORD = 5
 # Fields that few people share, on which the search for candidates relies.
 _TELLING_FIELDS = ("birth_date", "email", "phone")
 
+# Records that agree in all fields of one of these rules are compared. A contact alone makes no rule, because
+# a stand-in address is shared by very many strangers.
+_EXACT_RULES = (
+    *combinations(_TELLING_FIELDS, 2),
+    ("sorted_name", "city"),
+    ("phone", "city"),
+    ("phone", "given_name"),
+    ("email", "given_name", "city"),
+)
+
 
 def comparable_profiles(bronze: DataFrame, rules: CustomerRules) -> DataFrame:
     """Each id's latest record, with case, punctuation and word order evened out; null where a field is unusable."""
@@ -35,6 +45,7 @@ def comparable_profiles(bronze: DataFrame, rules: CustomerRules) -> DataFrame:
             "customer_id",
             empty_to_null(F.array_join(words, " ")).alias("name"),
             empty_to_null(F.array_join(F.sort_array(words), " ")).alias("sorted_name"),
+            F.get(words, 0).alias("given_name"),
             rules.values()["date_of_birth"].cast("string").alias("birth_date"),
             label("city").alias("city"),
             label("state").alias("state"),
@@ -46,39 +57,35 @@ def comparable_profiles(bronze: DataFrame, rules: CustomerRules) -> DataFrame:
 
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs that share a telling field and have close names, or share two such fields, a contact, or name and city.
+    """All pairs that share a telling field and have equal or close names, or that meet one of the exact rules.
 
-    Records that are alike in all of a rule's fields are paired with the first of them, who stands for
-    the others. So all records that meet a rule are connected, though no group is ever squared.
+    Which pairs these are depends on the records alone, not on their ids or on the size of any block.
     """
 
-    def blocks(rules: Iterable[Sequence[str]]) -> DataFrame:
-        """One row per record and rule whose fields it has. A hash collision only adds a candidate."""
+    def shared_blocks(rules: Iterable[Sequence[str]]) -> DataFrame:
+        """One row per record and rule in which it agrees with another. A hash collision only adds a candidate."""
         keys = [F.when(F.concat(*rule).isNotNull(), F.xxhash64(F.lit(" ".join(rule)), *rule)) for rule in rules]
-        return profiles.withColumn("block", F.explode(F.array(*keys))).dropna(subset="block")
-
-    members = blocks((field,) for field in _TELLING_FIELDS)
-    shared = materialize(members.groupBy("block").count().where("count > 1").drop("count"))
-    blocked = materialize(
-        spread_join(members, shared, ["block"], "semi")
-        .select("customer_id", "block", F.explode(F.array_distinct(F.array("name", "sorted_name"))).alias("text"))
-        .dropna()
-    )
-    firsts = blocked.groupBy("block", "text").agg(F.min("customer_id"))
-    close = similar_texts(blocked, ["block"], "text", MAX_NAME_EDITS)
-    for side in "ab":
-        close = close.join(firsts.toDF("block", f"text_{side}", f"id_{side}"), ["block", f"text_{side}"])
+        rows = profiles.withColumn("block", F.explode(F.array(*keys))).dropna(subset="block")
+        shared = materialize(rows.groupBy("block").count().where("count > 1").drop("count"))
+        return spread_join(rows, shared, ["block"], "semi")
+
+    spelling = F.explode(F.array_distinct(F.array("name", "sorted_name"))).alias("text")
+    spelled = shared_blocks((field,) for field in _TELLING_FIELDS).select("customer_id", "block", spelling)
+    spelled = materialize(spelled.dropna())
+    alike = shared_blocks(_EXACT_RULES).select("block", "customer_id")
+    members = materialize(alike.union(spelled.select(F.xxhash64("block", "text"), "customer_id")).toDF("group", "id"))
 
-    exact_rules = [*combinations(("sorted_name", *_TELLING_FIELDS), 2), ("sorted_name", "city"), ("email",), ("phone",)]
-    exact = blocks(exact_rules).select("customer_id", "block")
-    pairs = close.select("id_a", "id_b").union(links_by_shared(exact, ["block"])).where("id_a != id_b")
-    ordered = {"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")}
-    return materialize(pairs.select(*named(ordered)).distinct())
+    close = similar_texts(spelled, ["block"], "text", MAX_NAME_EDITS)
+    links = close.select(F.xxhash64("block", "text_a"), F.xxhash64("block", "text_b"))
+    links = links.union(members.select("group").distinct().select("group", "group")).toDF("group_a", "group_b")
+    return materialize(member_pairs(links, members))
 
 
 def random_pairs(profiles: DataFrame) -> DataFrame:
-    """Each record with the next few in a repeatable random order."""
-    shuffled = number_rows(profiles.select("customer_id"), [], [F.xxhash64("customer_id"), F.col("customer_id")])
+    """Each distinct profile with the next few in a repeatable random order, which the ids play no part in."""
+    lot = F.xxhash64(*profiles.drop("customer_id").columns).alias("lot")
+    distinct = profiles.groupBy(lot).agg(F.min("customer_id").alias("customer_id"))
+    shuffled = number_rows(distinct, [], [F.col("lot")]).drop("lot")
     following = F.sequence(F.col("place") + 1, F.col("place") + STRANGERS_PER_RECORD)
     seeking = shuffled.select(F.col("customer_id").alias("id_a"), F.explode(following).alias("place"))
     return seeking.join(shuffled.toDF("id_b", "place"), "place").drop("place")

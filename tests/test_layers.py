@@ -20,7 +20,7 @@ from tests.support import (
 from tillhouse.errors import DataCheckError
 from tillhouse.plans import bronze, export, gold, queries, silver, star
 from tillhouse.plans.refresh import TABLES, refresh, refresh_status
-from tillhouse.rules import CUSTOMERS, ORDERS
+from tillhouse.rules import CUSTOMERS, ORDERS, OrderRules, RuleSet
 from tillhouse.schemas import LOAD_TIME
 from tillhouse.sources.warehouse import Warehouse
 
@@ -71,6 +71,16 @@ class TestSilver:
         assert "3 ids (2 distinct) before" in caplog.text
         assert "2 ids (2 distinct) after" in caplog.text
 
+    def test_duplicates_that_stay_are_noticed(self, spark, warehouse):
+        class Careless(OrderRules):
+            latest = OrderRules.prepare
+
+        rows = orders(spark, order("O1"), order("O1", 1), order(""), order(None), order(None, 1))
+        assert rows_of(silver.duplicate_check(rows, ORDERS)) == [("after", 3, 2, 2), ("before", 5, 3, 2)]
+        assert rows_of(silver.duplicate_check(rows, Careless())) == [("after", 5, 3, 2), ("before", 5, 3, 2)]
+        with pytest.raises(DataCheckError, match="3 ids left"):
+            silver.publish(warehouse, Careless(), rows)
+
     def test_cleaning_shuffles_once_and_drops_duplicates_before_that(self, hostile):
         for clean in (hostile.clean_orders(), hostile.clean_customers()):
             _, before_shuffle = plan_of(clean).split("Exchange")
@@ -117,6 +127,12 @@ class TestRefresh:
         runs = dict(rows_of(refresh_status(warehouse), "table_name", "written_in_run"))
         assert runs == {**dict.fromkeys(TABLES, 1), "gold_fact_sales": 2}
 
+    def test_it_refuses_to_resume_with_other_folders_or_rules(self, refreshed, folders):
+        with pytest.raises(DataCheckError, match="other folders"):
+            refresh(refreshed, folders[0], folders[0], resume=True)
+        with pytest.raises(DataCheckError, match="other rules"):
+            refresh(refreshed, *folders, RuleSet(ORDERS.extended(discount_words={"5%": 0.05})), resume=True)
+
     def test_asking_for_the_status_writes_nothing(self, warehouse):
         assert rows_of(refresh_status(warehouse), "row_count") == [(None,)] * len(TABLES)
         assert not warehouse.root.exists()

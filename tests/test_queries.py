@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same, data_dir, plan_of, session_with, side_by_side, stated
+from tests.support import AS_IF_LARGE, assert_same, data_dir, session_with, side_by_side, stated, watching_writes
 from tillhouse.catalog import all_queries
+from tillhouse.scratch import materialize
 from tillhouse.statements import statement_files
 
 QUERIES = all_queries()
@@ -13,12 +14,16 @@ QUERIES = all_queries()
 # The hostile data is also read as if it were large and far from UTC.
 UNUSUAL_SETTINGS = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}
 
-UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas"
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
+
+
+def assert_scalable(rows):
+    assert not re.search(UNSCALABLE_STEPS, rows._jdf.queryExecution().sparkPlan().toString())
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, hostile_dir, empty_dir):
-    """The plan, rows and stated rows of each selected case."""
+    """The rows and stated rows of each selected case. The plans of its result and of all its writes are checked."""
     datasets = {
         "sample": (spark, data_dir("sf0.001")),
         "hostile": (session_with(spark, UNUSUAL_SETTINGS), hostile_dir),
@@ -28,19 +33,25 @@ def outcomes(request, spark, hostile_dir, empty_dir):
     def run(name: str, dataset: str):
         session, folder = datasets[dataset]
         result = QUERIES[name](session, folder)
-        return plan_of(result), result.toArrow(), stated(name, folder) if name in statement_files() else None
+        assert_scalable(result)
+        return result.toArrow(), stated(name, folder) if name in statement_files() else None
 
-    yield from side_by_side(request, run)
+    with watching_writes(assert_scalable):
+        yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("dataset", ["sample", "hostile", "empty"])
 def test_query_gives_what_its_statement_says(request, outcomes, name, dataset):
-    plan, rows, expected = outcomes.pop(request.node).result()
-    assert not re.search(UNSCALABLE_STEPS, plan)
+    rows, expected = outcomes.pop(request.node).result()
     if expected is not None:
         assert_same(rows, expected)
 
 
+def test_an_unscalable_step_cannot_hide_behind_a_stored_table(spark):
+    with watching_writes(assert_scalable), pytest.raises(AssertionError):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())

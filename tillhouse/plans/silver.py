@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.errors import DataCheckError
 from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.operators.summaries import summary_rows
+from tillhouse.operators.joins import stack
 from tillhouse.rules import CUSTOMERS, ORDERS, Rules
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -17,19 +18,24 @@ log = logging.getLogger(__name__)
 def publish(warehouse: Warehouse, rules: Rules, bronze: DataFrame | None = None) -> DataFrame:
     """Replace the silver table of a source, from ``bronze`` or else from its stored bronze table.
 
-    Logs ids and distinct ids before and after duplicates are removed. The ids left afterwards are counted
-    while the table is written. The other figures come from the id column alone, as every id keeps a row.
+    Logs ids and distinct ids before and after duplicates are removed. The ids that are left are counted and hashed
+    while the table is written. Unless both figures show them to be the distinct ids of before, each once,
+    :class:`DataCheckError` is raised.
     """
     table = f"silver_{rules.source}"
     bronze = warehouse.read(f"bronze_{rules.source}") if bronze is None else bronze
-    after = Observation()
-    chosen = rules.latest(bronze).observe(after, F.count(rules.key).alias("ids"))
-    stored, (ids, distinct) = concurrently(
+    key, after = F.col(rules.key), Observation()
+    tally = F.count(key).alias("ids"), F.bit_xor(F.xxhash64(key)).alias("checksum")
+    chosen = rules.latest(bronze).observe(after, *tally)
+    per_id = rules.prepare(bronze).groupBy(key).agg(F.count(key).alias("rows"))
+    stored, (ids, distinct, checksum) = concurrently(
         warehouse.spark,
         lambda: warehouse.write(table, rules.finish(chosen)),
-        lambda: rules.prepare(bronze).agg(F.count(rules.key), F.count_distinct(rules.key)).first(),
+        lambda: per_id.agg(sum_or_zero("rows"), *tally).first(),
     )
     log.info("%s: %d ids (%d distinct) before duplicates are removed", table, ids, distinct)
+    if after.get != {"ids": distinct, "checksum": checksum}:
+        raise DataCheckError(f"{table}: the {after.get['ids']} ids left are not the {distinct} distinct ones")
     log.info("%s: %d ids (%d distinct) after duplicates are removed", table, after.get["ids"], distinct)
     return stored
 
@@ -44,19 +50,13 @@ def publish_both(warehouse: Warehouse, bronze_orders: DataFrame, bronze_customer
 
 
 def duplicate_check(bronze: DataFrame, rules: Rules) -> DataFrame:
-    """Rows, ids and distinct ids at the stages ``before`` and ``after`` duplicates are removed.
+    """Rows, ids and distinct ids ``before`` duplicates are removed, and in what really is left ``after`` that."""
 
-    Which version of an id survives makes no difference to the counts, so only the id column is read, once.
-    """
-    key = F.col(rules.key)
-
-    def figures(stage: str, rows_per_id: Column) -> Column:
-        return F.struct(
-            F.lit(stage).alias("stage"),
-            sum_or_zero(rows_per_id).alias("row_count"),
-            sum_or_zero(F.when(key.isNotNull(), rows_per_id)).alias("id_count"),
-            F.count(key).alias("distinct_ids"),
+    def figures(rows: DataFrame) -> DataFrame:
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            F.count(rules.key).alias("id_count"),
+            F.count_distinct(rules.key).alias("distinct_ids"),
         )
 
-    ids = rules.prepare(bronze).groupBy(key).count()
-    return summary_rows(ids, [figures("before", F.col("count")), figures("after", F.lit(1))])
+    return stack("stage", before=figures(rules.prepare(bronze)), after=figures(rules.latest(bronze)))

@@ -125,13 +125,12 @@ def discount_impact(bronze: DataFrame, rules: OrderRules = ORDERS) -> DataFrame:
     )
 
 
-def price_outliers(orders: DataFrame, factor: int = 3, min_orders: int = 5) -> DataFrame:
-    """Orders priced more than ``factor`` times above or below their product's exact median price.
+def judge_prices(priced: DataFrame, factor: int = 3, min_orders: int = 5) -> DataFrame:
+    """Add the product's exact ``median_price`` and ``priced_orders`` to stored orders with a product and a price.
 
+    ``direction`` is ``high`` or ``low`` for a price more than ``factor`` times above or below that median, else null.
     Products with fewer than ``min_orders`` prices, or a median that is not positive, are not judged.
     """
-    needed = ["product_id", "unit_price"]
-    priced = materialize(orders.select("order_id", *needed).dropna(subset=needed))
     middle = {"lower": lambda count: F.floor((count - 1) / 2), "upper": lambda count: F.floor(count / 2)}
     # The median stays a decimal until it is compared, so that a price exactly on a limit is never flagged.
     price, median = F.col("unit_price"), F.col("median")
@@ -141,18 +140,21 @@ def price_outliers(orders: DataFrame, factor: int = 3, min_orders: int = 5) -> D
         .where((F.col("value_count") >= min_orders) & (median > 0))
     )
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    return (
-        spread_join(priced, materialize(medians), ["product_id"], "inner", scatter_by=["order_id"])
-        .select(
-            *priced.columns,
-            median.cast("double").alias("median_price"),
-            F.col("value_count").alias("priced_orders"),
-            direction.alias("direction"),
-        )
-        .dropna(subset="direction")
+    return spread_join(priced, materialize(medians), ["product_id"], scatter_by=["order_id"]).select(
+        *priced.columns,
+        median.cast("double").alias("median_price"),
+        F.col("value_count").alias("priced_orders"),
+        direction.alias("direction"),
     )
 
 
+def price_outliers(orders: DataFrame, factor: int = 3, min_orders: int = 5) -> DataFrame:
+    """The orders that :func:`judge_prices` finds priced far above or below their product's median."""
+    needed = ["product_id", "unit_price"]
+    priced = materialize(orders.select("order_id", *needed).dropna(subset=needed))
+    return judge_prices(priced, factor, min_orders).dropna(subset="direction")
+
+
 def filled_prices(orders: DataFrame) -> DataFrame:
     """Orders without a readable price, valued at their product's lowest price on the last day that had one."""
     orders = materialize(orders.select("order_id", "product_id", "order_date", "quantity", "unit_price", "discount"))

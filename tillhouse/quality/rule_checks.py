@@ -77,19 +77,23 @@ def value_shapes(bronze: DataFrame, rules: Rules) -> DataFrame:
 
 def preview_change(bronze: DataFrame, current: Rules, proposed: Rules) -> DataFrame:
     """Per converted column of silver: the rows that ``proposed`` would change, and those it would give a value."""
-    old, new = current.values(), proposed.values()
     failed, fails = current.failures(), proposed.failures()
+    fields = F.struct(*current.fields)
+    mended = F.struct(*[(failed[name] & ~fails[name]).alias(name) for name in failed])
+    accepted = current.latest(bronze).where(current.accepts()).withColumns({"raw": fields, "mended": mended})
+    both = proposed.convert(current.convert(accepted).select("raw.*", "mended", fields.alias("old")))
 
     def effect(name: str) -> Column:
-        recovered = failed[name] & ~fails[name] if name in failed else F.lit(False)
+        old, new = F.col("old")[name], F.col(name)
+        recovered = F.col("mended")[name] if name in failed else old.isNull() & new.isNotNull()
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("silver_rows"),
-            F.count_if(~old[name].eqNullSafe(new[name])).alias("changed_rows"),
+            F.count_if(~old.eqNullSafe(new)).alias("changed_rows"),
             F.count_if(recovered).alias("recovered_rows"),
         )
 
-    return summary_rows(current.latest(bronze).where(current.accepts()), map(effect, old))
+    return summary_rows(both, map(effect, current.converted_fields))
 
 
 def _described_values(bronze: DataFrame, rules: Rules, describe: Callable[[Column, Column], Column]) -> DataFrame:

@@ -1,7 +1,11 @@
 WITH
     bronze_orders AS (FROM landed_orders),
     bronze_customers AS (FROM landed_customers),
-    o AS (FROM ${valued_orders} WHERE version_place = 1 AND accepted),
+    o AS (
+        SELECT *, discount IN ('none', 'five', 'Ten', '0%', '5%', '15%', '20%', '25%', '30%') AS has_new_discount
+        FROM ${valued_orders}
+        WHERE version_place = 1 AND accepted
+    ),
     c AS (FROM ${valued_customers} WHERE version_place = 1 AND accepted),
     dates (column_name, written) AS (
         SELECT 'order_date', order_date FROM o
@@ -18,11 +22,12 @@ WITH
         UNION ALL SELECT 'category', clean_category IN ('CLOTHS', 'ELECTORNICS', 'HOME&LIVING'), false FROM o
         UNION ALL SELECT 'quantity', false, false FROM o
         UNION ALL SELECT 'unit_price', false, false FROM o
+        UNION ALL SELECT 'discount', has_new_discount, clean_discount IS NULL FROM o
         UNION ALL
         SELECT
-            'discount',
-            discount IN ('none', 'five', 'Ten', '0%', '5%', '15%', '20%', '25%', '30%'),
-            clean_discount IS NULL
+            'total_amount',
+            has_new_discount AND clean_price IS NOT NULL AND clean_total IS DISTINCT FROM 0,
+            clean_total IS NULL
         FROM o
         UNION ALL SELECT 'gender', upper(gender) IN ('M', 'F'), true FROM c
         UNION ALL SELECT 'loyalty_points', false, false FROM c
@@ -34,7 +39,7 @@ SELECT
     count(*) FILTER (is_changed) AS changed_rows,
     count(*) FILTER (is_changed AND was_lost) AS recovered_rows
 FROM unnest([
-    'order_date', 'category', 'quantity', 'unit_price', 'discount',
+    'order_date', 'category', 'quantity', 'unit_price', 'discount', 'total_amount',
     'gender', 'date_of_birth', 'registration_date', 'loyalty_points', 'status'
 ]) AS converted (column_name)
 LEFT JOIN effects USING (column_name)

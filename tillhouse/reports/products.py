@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import commonest, comparable, sum_or_zero
-from tillhouse.functions.dates import month_start
+from tillhouse.functions.dates import month_start, utc_day
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import join_both_ends
 from tillhouse.operators.ordered import running_total
+from tillhouse.quality.orders import judge_prices
+from tillhouse.schemas import LOAD_TIME
 from tillhouse.scratch import materialize
 
 # A product is in a class while the products ahead of it make up less than this percentage of revenue.
@@ -61,19 +63,24 @@ def abc_classes(orders: DataFrame) -> DataFrame:
     )
 
 
-def price_history(orders: DataFrame) -> DataFrame:
+def price_history(orders: DataFrame, max_delay_days: int = 1000) -> DataFrame:
     """Each product's list prices as numbered versions, valid from one month until the next version's.
 
     A month's list price is the positive price on most of its orders, the lowest if several tie. Months
-    without orders change nothing.
+    without orders change nothing. Prices far from the product's median, such as a lost decimal point, are left out,
+    as are orders dated after their load or more than ``max_delay_days`` before it.
     """
+    needed = ["product_id", "unit_price"]
+    delay = F.datediff(utc_day(LOAD_TIME), "order_date").alias("delay")
+    priced = materialize(orders.select("order_id", "order_date", delay, *needed).dropna(subset=needed))
+    is_plausible = F.isnull("direction") & (F.col("unit_price") > 0) & F.col("delay").between(0, max_delay_days)
     months = Window.partitionBy("product_id").orderBy("valid_from")
     price, price_before = F.col("list_price"), F.lag("list_price").over(months)
     return (
-        orders.where(F.col("unit_price") > 0)
+        judge_prices(priced)
+        .where(is_plausible)
         .groupBy("product_id", month_start("order_date").alias("valid_from"), "unit_price")
         .count()
-        .dropna()
         .groupBy("product_id", "valid_from")
         .agg(commonest(F.col("unit_price"), F.col("count")).alias("list_price"))
         .withColumn("price_before", price_before)

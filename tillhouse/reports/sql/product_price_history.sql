@@ -2,7 +2,10 @@ WITH
     monthly AS (
         SELECT product_id, date_trunc('month', order_date)::DATE AS valid_from, unit_price AS list_price
         FROM ${silver_orders}
-        WHERE product_id IS NOT NULL AND order_date IS NOT NULL AND unit_price > 0
+        ANTI JOIN ${unit_price_outliers} USING (product_id, unit_price)
+        WHERE product_id IS NOT NULL
+            AND unit_price > 0
+            AND make_timestamp(epoch_us(ingest_timestamp))::DATE - order_date BETWEEN 0 AND 1000
         GROUP BY product_id, valid_from, list_price
         QUALIFY row_number() OVER (PARTITION BY product_id, valid_from ORDER BY count(*) DESC, list_price) = 1
     ),

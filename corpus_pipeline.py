@@ -2,19 +2,24 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the dataset folder. Its result is
 stored as Parquet and read back, so a lost executor costs at most a part of one stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATASET OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.curriculum import Curriculum, schedules_in_rotation
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.quality import QualityRules
 from tillhouse.llm.queries import WORD_TOKENIZER, tokenizer_file
 from tillhouse.llm.sanitising import Sanitiser
 from tillhouse.llm.simhash import NearDuplicates
-from tillhouse.scratch import materialize
+from tillhouse.scratch import clear_scratch, materialize
+from tillhouse.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("dataset", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args, spark = parser.parse_args(), build_session()
+    try:
+        assemble_sequences(run(spark, args.dataset)).write.parquet(args.output)
+    finally:
+        clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

@@ -176,9 +176,10 @@ class TestKeyedTable:
     @pytest.fixture
     def large(self, any_size, tmp_path, monkeypatch):
         """A table of many ranges, in which the first key column is null in a third of the rows."""
-        monkeypatch.setattr(keyed_table, "RANGE_BYTES", 2400)
+        monkeypatch.setattr(keyed_table, "RANGE_BYTES", 4000)
         table = KeyedTable(Warehouse(any_size, str(tmp_path)), "silver_things", ["owner", "key"])
-        table.commit(any_size.range(3000).selectExpr("IF(id < 1000, NULL, id DIV 2) owner", "id key", "0L value"))
+        ids = any_size.range(-1000, 5000)
+        table.commit(ids.selectExpr("IF(id < 1000, NULL, id DIV 2) AS owner", "id AS key", "0L AS value"))
         return table
 
     def test_a_small_batch_opens_a_small_share_of_the_files(self, any_size, large):
@@ -189,7 +190,7 @@ class TestKeyedTable:
 
     def test_rows_are_found_by_leading_keys_that_span_many_ranges(self, any_size, large):
         found = large.read(keys_in=frame(any_size, [(None,), (700,)], "owner long"))
-        assert [key for (key,) in rows_of(found, "key")] == [*range(1000), 1400, 1401]
+        assert [key for (key,) in rows_of(found, "key")] == [*range(-1000, 1000), 1400, 1401]
         assert 5 < len(found.inputFiles()) < len(large.read().inputFiles()) / 2
 
     def test_only_a_range_with_heavy_changes_is_rewritten_and_split(self, any_size, large):
@@ -198,7 +199,7 @@ class TestKeyedTable:
         large.commit(signed(removed=frame(any_size, [(None, 5)], "owner long, key long"), added=added))
         after = set(large.read().inputFiles())
         assert len(before - after) == 1 and len(after - before) > 3
-        assert large.read().count() == 4999
+        assert large.read().count() == 7999
         assert_same(large.read(keys_in=added), added)
 
     def test_a_writer_expires_only_its_own_old_snapshots(self, spark, warehouse, table, monkeypatch):

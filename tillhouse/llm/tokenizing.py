@@ -17,11 +17,11 @@ from tokenizers import Tokenizer
 from tillhouse.llm.tasks import Batches, offsets_of, slices_by_weight, text_chunks
 
 _MEMO_BYTES = 32 << 20
-_BYTES_PER_CALL = 64 << 10
+_BYTES_PER_CALL = 4 << 10
 
 # The first bytes of all UTF-8 sequences that can be white space.
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_TRIAL_TEXTS = ["It's  one of the 12 345 small tests,\n\n isn't it ?\t é ü \u00a0 x ", " in a b", "New York", ""]
+_TRIAL_TEXTS = ["It's  12 345 tests,\n\n isn't it ?\t é ü \u00a0 x ", " in a b.\nNew York, e.g.\na\nself.name", ""]
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -45,8 +45,9 @@ def checksums(ids: pa.ListArray) -> list[int]:
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
-    Common tokenizers never merge across the start of a space that leads a word. Texts are cut there, and only words
-    missing from a memo of bounded size go to the tokenizer. One that fails a trial of this is given whole texts.
+    Common tokenizers never merge across the start of a space that leads a word, the end of a lone line break, or
+    a letter and the full stop or comma after it. Texts are cut there, and only words missing from a memo of bounded
+    size go to the tokenizer. One that fails a trial of this is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -56,12 +57,15 @@ class WordEncoder:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-        added = tokenizer.get_added_tokens_decoder().values()
+        added = tokenizer.get_added_tokens_decoder()
+        self._separator = next(((token.content, number) for number, token in added.items()), None)
         self._starts_word = np.ones(256, bool)
-        self._starts_word[_BLANK_LEADS + [token.content.encode()[0] for token in added]] = False
+        self._starts_word[_BLANK_LEADS + [token.content.encode()[0] for token in added.values()]] = False
+        self._may_cut = not any(set(token.content) & set(" \n.,") or token.rstrip for token in added.values())
         by_word = [ids[:-1] for ids in self.encode(pa.array(_TRIAL_TEXTS), 0).to_pylist()]
-        if by_word != self._tokenize(_TRIAL_TEXTS) or any(" " in token.content or token.rstrip for token in added):
-            self._starts_word[:] = False
+        if by_word != self._tokenize_singly(_TRIAL_TEXTS):
+            self._may_cut, self._separator = False, None
+            self._words, self._ids = self._words[:0], self._ids[:0]
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``. No text may be null."""
@@ -77,9 +81,15 @@ class WordEncoder:
         _, offsets, data = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[spaces] = self._starts_word[content[spaces + 1]]
+        if self._may_cut:
+            before, middle, after = content[:-2], content[1:-1], content[2:]
+            spaces, breaks = np.flatnonzero(middle == ord(" ")), np.flatnonzero(middle == ord("\n"))
+            stops = np.flatnonzero((middle == ord(".")) | (middle == ord(",")))
+            is_cut[spaces + 1] = self._starts_word[after[spaces]]
+            is_cut[stops + 1] = (before[stops] >= ord("a")) & (before[stops] <= ord("z"))
+            is_lone = (before[breaks] > ord(" ")) & (before[breaks] <= ord("~"))
+            is_cut[breaks + 2] |= is_lone & self._starts_word[after[breaks]]
         is_cut[bounds - bounds[0]] = True
         cuts = np.flatnonzero(is_cut) + bounds[0]
         return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds)
@@ -89,16 +99,29 @@ class WordEncoder:
             # Frequent words are met early, so the older half is the one to keep.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The memo is the larger side, so it is the one that probes.
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places, remembered = np.full(len(words), -1), np.flatnonzero(wanted_at >= 0)
+        places[wanted_at[remembered]] = remembered
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)
         calls = slices_by_weight(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        new_ids = [pa.array(self._tokenize(new[call].to_pylist()), self._ids.type) for call in calls]
+        new_ids = [self._tokenize(new[call].to_pylist()) for call in calls]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
-    def _tokenize(self, texts: list[str]) -> list[list[int]]:
+    def _tokenize(self, words: list[str]) -> pa.ListArray:
+        """A call has a price, so the words go in as one text, kept apart by a special token that none of them holds."""
+        if self._separator:
+            separator, number = self._separator
+            ids = np.array(self._tokenize_singly([separator.join(["", *words, ""])])[0], np.int32)
+            if len(borders := np.flatnonzero(ids == number)) == len(words) + 1:
+                offsets = pa.array(borders - np.arange(len(borders)), pa.int32())
+                return pa.ListArray.from_arrays(offsets, ids[ids != number])
+        return pa.array(self._tokenize_singly(words), self._ids.type)
+
+    def _tokenize_singly(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 

@@ -133,7 +133,8 @@ def _vocabulary(examples: DataFrame, limit: int) -> dict[str, int]:
             counts = Counter(chain.from_iterable(set(_tokens(text)) for text in chunk["text"].to_pylist()))
             yield [list(counts), list(counts.values())]
 
-    counts = map_partitions(examples, count, "token string, docs long").groupBy("token").agg(F.sum("docs").alias("docs"))
+    partial = map_partitions(examples, count, "token string, docs long")
+    counts = partial.groupBy("token").agg(F.sum("docs").alias("docs"))
     chosen = counts.where("docs > 1 AND length(token) <= 64").orderBy(F.desc("docs"), "token").limit(limit)
     return {token: number for number, token in enumerate(sorted(chosen.toArrow()["token"].to_pylist()), END + 1)}
 
@@ -158,9 +159,10 @@ def _count_ngrams(examples: DataFrame, index: NgramIndex, length: int) -> DataFr
 
 
 def _is_telling(share_of_ones: float) -> Column:
-    observed = [F.col("docs_0"), F.col("docs_1")]
-    rates = [docs / (sum(observed) * share) for docs, share in zip(observed, (1 - share_of_ones, share_of_ones))]
-    g_statistic = 2 * sum(docs * F.coalesce(F.log(rate), F.lit(0.0)) for docs, rate in zip(observed, rates))
+    zeros, ones = F.col("docs_0"), F.col("docs_1")
+    rates = zeros / (zeros + ones) / (1 - share_of_ones), ones / (zeros + ones) / share_of_ones
+    log_rates = [F.coalesce(F.log(rate), F.lit(0.0)) for rate in rates]
+    g_statistic = 2 * (zeros * log_rates[0] + ones * log_rates[1])
     return (g_statistic >= _MIN_G_STATISTIC) & (F.greatest(*rates) >= _MIN_RATE_RATIO * F.least(*rates))
 
 
@@ -170,11 +172,12 @@ def _smoothed(index: NgramIndex, levels: list[_Level]) -> ClassModels:
     discounted, backoff = [], []
     for order, (level, counts) in enumerate(zip(levels, _continuation_counts(index, levels), strict=True)):
         counts = np.where(level.telling[:, None], counts * class_sizes.sum() / class_sizes, counts.sum(axis=1)[:, None])
-        context = level.codes // index.size
+        # Both classes give up the same mass for every n-gram, or else unseen words would favour one of them.
+        counts, context = np.maximum(counts, DISCOUNT), level.codes // index.size
         context_uses = levels[order - 1].uses if order else level.uses.sum(axis=0, keepdims=True)
         pruned = (context_uses - _sums(context, level.uses, len(context_uses))).sum(axis=1, keepdims=True)
         totals = np.maximum(_sums(context, counts, len(context_uses)) + pruned, 1)
-        own = np.maximum(counts - DISCOUNT, 0) / totals[context]
+        own = (counts - DISCOUNT) / totals[context]
         discounted.append(np.vstack([own, [0, 0]]))
         backoff.append(np.vstack([1 - _sums(context, own, len(context_uses)), [1, 1]]))
     return ClassModels(index, discounted, backoff)

@@ -19,6 +19,7 @@ from tillhouse.scratch import materialize
 _NEUTRAL_TOKENS = 20
 
 _CALIBRATION_FOLDS = 4
+_WRONG_LABEL_SHARE = 0.02
 # The slope and intercept assumed where there are too few examples to tell, and how far off they may well be.
 _PRIOR_MEAN, _PRIOR_DEVIATION = np.array([100.0, -2.0]), np.array([100.0, 2.0])
 
@@ -33,7 +34,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, order: int = 3, max_ngrams: int = 200_000
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, order: int = 3, max_ngrams: int = 200_000
     ) -> Self:
         """Learn from the whole texts of at most ``max_examples`` documents of each class, chosen by a hash of the id.
 
@@ -85,11 +86,15 @@ def _margin() -> Column:
 
 
 def _fit_curve(margins: np.ndarray, labels: np.ndarray) -> list[float]:
-    """The most probable slope and intercept of a logistic regression, by damped Newton steps."""
+    """The most probable slope and intercept of a logistic regression, by damped Newton steps.
+
+    A few labels are expected to be wrong, so that one which its text gives no sign of cannot drag the threshold.
+    """
     inputs, precision = np.column_stack([margins, np.ones(len(margins))]), np.diag(_PRIOR_DEVIATION**-2)
-    curve = np.zeros(2)
-    for _ in range(100):
+    curve, if_toxic = np.zeros(2), np.abs(labels - _WRONG_LABEL_SHARE)
+    for _ in range(200):
         predicted = (1 + np.tanh(inputs @ curve / 2)) / 2
-        gradient = inputs.T @ (labels - predicted) - precision @ (curve - _PRIOR_MEAN)
+        believed = predicted * if_toxic / (predicted * if_toxic + (1 - predicted) * (1 - if_toxic))
+        gradient = inputs.T @ (believed - predicted) - precision @ (curve - _PRIOR_MEAN)
         curve += 0.5 * np.linalg.solve(inputs.T * (predicted * (1 - predicted)) @ inputs + precision, gradient)
     return curve.tolist()

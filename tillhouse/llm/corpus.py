@@ -6,8 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLANKS = r"\x20\x09-\x0D"
-WORD = f"[^{BLANKS}]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 ROW_KEY = ["id_key", "content_key"]
 

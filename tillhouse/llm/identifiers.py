@@ -58,13 +58,14 @@ def find_identifiers(docs: DataFrame, context_words: int) -> DataFrame:
         .select(*ROW_KEY, F.inline(F.concat(*[_matches(kind, context_words) for kind in KINDS])))
     )
     end = F.sum("advance").over(Window.partitionBy(*ROW_KEY, "kind").orderBy("number")).cast("int")
-    is_valid = F.coalesce(*[F.when(F.col("kind") == name, kind.is_valid(F.col("value"))) for name, kind in KINDS.items()])
+    value = F.col("value")
+    is_valid = F.coalesce(*[F.when(F.col("kind") == name, kind.is_valid(value)) for name, kind in KINDS.items()])
     return (
         candidates.groupBy(*candidates.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("end", end)
         .where(is_valid)
-        .select(*ROW_KEY, "copies", "kind", "value", (F.col("end") - F.length("value")).alias("start"), "end", "context")
+        .select(*ROW_KEY, "copies", "kind", value, (F.col("end") - F.length(value)).alias("start"), "end", "context")
     )
 
 

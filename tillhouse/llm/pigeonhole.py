@@ -32,7 +32,7 @@ _HISTOGRAM_BITS = 16
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """The bit positions of each part, and for both halves of each, how many fingerprints lie how far from each value."""
+    """The bits of each part, and for both halves of each, how many fingerprints lie how far from each value."""
 
     distance: int
     fingerprints: int
@@ -85,7 +85,7 @@ class SearchPlan:
 
 
 def near_links(distinct: DataFrame, distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pairs from a stored column of distinct ``fingerprint`` values that connect just what links within ``distance`` do.
+    """Pairs of the stored, distinct ``fingerprint`` values that connect just what all links within ``distance`` do.
 
     Every candidate is verified. A bucket with over ``tile_size`` members is dealt out to tiles, all of which get
     its probes, and a task reduces the links it finds to a forest, so a dense group costs neither one task nor

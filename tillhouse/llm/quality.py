@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import BLANKS, ROW_KEY, WORD, beside_rows, let, row_key, whole_text, with_text, words
+from tillhouse.llm.corpus import ROW_KEY, WORD, beside_rows, let, row_key, whole_text, with_text, words
 from tillhouse.operators.joins import spread_join
 from tillhouse.scratch import materialize
 

@@ -73,7 +73,7 @@ class Sanitiser:
         )
 
     def sanitise(self, docs: DataFrame) -> DataFrame:
-        """All documents, with each span replaced, say by ``[EMAIL]``. Texts without a span, and nulls, are unchanged."""
+        """All documents, with each span replaced, say by ``[EMAIL]``. Other texts, and nulls, are unchanged."""
         edit = F.struct("start", "covered", "end", "replacement")
         edits = (
             self.spans(docs)
@@ -95,6 +95,7 @@ class Sanitiser:
         forms = docs.select(F.explode(self._forms(whole_text())).alias("term"))
         frequencies = materialize(forms.groupBy(_term_key()).agg(F.count("*").alias("term_rows")))
         revealing = materialize(self._revealing(mentions, frequencies, docs.count()))
+        terms = self._occurrences(docs, revealing, frequencies, mentions)
 
         label = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
         identifiers = mentions.select(*ROW_KEY, "kind", "start", "end", label)
@@ -102,7 +103,7 @@ class Sanitiser:
         earlier = Window.partitionBy(*ROW_KEY).orderBy("start", is_term, F.desc("end"), "kind")
         covered = F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         return (
-            identifiers.unionByName(self._occurrences(docs, revealing, frequencies))
+            identifiers.unionByName(terms)
             .withColumn("covered", covered)
             .where(~is_term | (F.col("end") > F.col("covered")))
         )
@@ -118,26 +119,29 @@ class Sanitiser:
         keys = {"entity": F.xxhash64("kind", F.lower("value")), "context_key": F.xxhash64("context")}
         mentions = mentions.withColumns(keys)
         entities = evidence(mentions, "entity").select("entity", F.log2(corpus_rows / F.col("contexts")).alias("bits"))
-        beside = mentions.withColumn("term", F.explode(self._forms(F.col("context"))))
-        pairs = materialize(evidence(beside, "entity", "term").select("*", _term_key()))
+        pairs = materialize(evidence(self._neighbours(mentions), "entity", "term", "term_key"))
 
         confidence = F.col("contexts") / (F.col("contexts") + F.col("term_rows") - F.col("rows"))
-        mutual_information = F.col("bits") + F.log2("confidence")
-        return (
+        confident = (
             spread_join(pairs, frequencies, ["term_key"], "inner")
             # Text glued to an identifier can leave a part of a term in its context, which is no term of the corpus.
             .withColumn("confidence", F.when(F.col("term_rows") >= F.col("rows"), confidence))
             .where(F.col("confidence") > self.max_confidence)
-            .join(entities, "entity")
+        )
+        mutual_information = F.col("bits") + F.log2("confidence")
+        return (
+            spread_join(confident, entities, ["entity"], "inner", skewed_like=pairs, scatter_by=["term_key"])
             .where(mutual_information > self.max_disclosure * F.col("bits"))
             .select("term", "term_key")
             .distinct()
         )
 
-    def _occurrences(self, docs: DataFrame, revealing: DataFrame, frequencies: DataFrame) -> DataFrame:
+    def _occurrences(
+        self, docs: DataFrame, revealing: DataFrame, frequencies: DataFrame, mentions: DataFrame
+    ) -> DataFrame:
         """The spans of the ``revealing`` terms in all documents.
 
-        A bounded list of the commonest harmless terms is broadcast. That keeps nine in ten occurrences, and all
+        A bounded list of the commonest harmless terms is broadcast. That keeps most occurrences, and all
         stop words, out of the join that finds the revealing ones.
         """
         stems = revealing.select(F.col("term").alias("stem"), F.lit(True).alias("stem_reveals"))
@@ -152,15 +156,21 @@ class Sanitiser:
 
         end = F.col("origin") + F.length(F.array_join(F.slice("pieces", 1, F.col("number") + 1), " "))
         start = F.col("end") - F.col("length")
-        return (
+        candidates = (
             _terms_in_stretches(docs)
             .join(F.broadcast(harmless), "term_key", "anti")
             .select(*ROW_KEY, "term_key", F.length("written").alias("length"), end.alias("end"))
-            .join(verdicts, "term_key")
+        )
+        # A revealing term mostly stands beside an entity, so those places show cheaply whether it is hot.
+        return (
+            spread_join(candidates, verdicts, ["term_key"], "inner", skewed_like=self._neighbours(mentions))
             .select(*ROW_KEY, F.lit(TERM).alias("kind"), start.alias("start"), "end", "replacement")
             .distinct()
         )
 
+    def _neighbours(self, mentions: DataFrame) -> DataFrame:
+        return mentions.withColumn("term", F.explode(self._forms(F.col("context")))).select("*", _term_key())
+
     def _forms(self, text: Column) -> Column:
         """The distinct terms of a text, in lower case, and their stems."""
         pieces = F.array_remove(F.array_distinct(F.split(text, f"[^{_TERM_CHARS}]+")), "")

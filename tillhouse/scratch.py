@@ -15,6 +15,11 @@ _OWN_NAME = f"tillhouse-{uuid.uuid4().hex}"
 _choosing_root = threading.Lock()
 
 
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that all executors share. What is put directly into it outlasts :func:`clear_scratch`."""
+    return Folder(spark, _shared_root(spark))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder in the shared working space."""
     return _own_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}"
@@ -37,7 +42,7 @@ def clear_scratch(spark: SparkSession) -> None:
 
 
 def _own_folder(spark: SparkSession) -> Folder:
-    return Folder(spark, _shared_root(spark)) / _OWN_NAME
+    return shared_folder(spark) / _OWN_NAME
 
 
 def _shared_root(spark: SparkSession) -> str:

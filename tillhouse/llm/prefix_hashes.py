@@ -5,7 +5,7 @@ common extension of any two positions is found by binary search. The hashes are
 """
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -33,14 +33,18 @@ class PrefixHashes:
         points = np.frombuffer((text or "").encode("utf-32-le"), "<u4")
         self.length = len(points)
         self._powers = _powers(max(self.length.bit_length(), _LEAST_POWER_BITS))
-        terms = self._powers[:, : self.length] * (points + np.uint64(1)) % _PRIME_COLUMN
         # Terms have 32 bits, so the sums cannot overflow; they are reduced when they are read.
         self._sums = np.zeros((len(PRIMES), self.length + 1), np.uint64)
-        np.cumsum(terms, axis=1, out=self._sums[:, 1:])
+        terms = np.multiply(self._powers[:, : self.length], points + np.uint64(1), out=self._sums[:, 1:])
+        np.cumsum(np.remainder(terms, _PRIME_COLUMN, out=terms), axis=1, out=terms)
 
-    def fingerprint(self) -> str:
-        """The hash of the whole text, as 24 hexadecimal digits."""
-        return "".join(f"{self._sums.item(lane, -1) % prime:08x}" for lane, prime in enumerate(PRIMES))
+    def fingerprint(self, start: int = 0, end: int | None = None) -> str:
+        """The hash of the text, or of a slice of it wherever that stands, as 24 hexadecimal digits."""
+        span = range(self.length)[start:end]
+        return "".join(
+            f"{self._span_sum(lane, span.start, len(span)) * pow(base, -span.start, prime) % prime:08x}"
+            for lane, (base, prime) in enumerate(zip(BASES, PRIMES, strict=True))
+        )
 
     def span_equals(self, start: int, other: "PrefixHashes", other_start: int, length: int) -> bool:
         """Whether both texts have ``length`` code points from these positions on, and the same ones."""
@@ -81,11 +85,25 @@ def fingerprint_texts(docs: DataFrame, *others: str, into: str = "hashes") -> Da
     return docs.withColumn(into, describe_rows("text", *others))
 
 
+def fingerprint_spans(docs: DataFrame, spans: str, into: str = "span_fingerprints") -> DataFrame:
+    """Add, or replace, the array ``into``: for each of the ``spans``, the fingerprint that its text would have alone.
+
+    A span is an array of start and end, read as a Python slice; a null span is the whole text, and null spans are
+    none. Spans of different documents can thus be compared by a join on short keys, without moving either text.
+    """
+
+    def describe(text: str | None, limits: list | None) -> list[str]:
+        hashes = PrefixHashes(text)
+        return [hashes.fingerprint(*span or ()) for span in limits or ()]
+
+    return docs.withColumn(into, _for_each_row(docs, describe, "array<string>")("text", spans))
+
+
 def extend_matches(pairs: DataFrame, other: str, anchors: str, into: str = "extensions") -> DataFrame:
     """Add, or replace, the array ``into``: how far ``text`` and column ``other`` agree from each of the ``anchors``.
 
-    An anchor is an array of two positions from 0, one in each text. Two spans are equal just if the extension at
-    their starts reaches their length. It is 0 at a null position or one outside its text; null anchors are none.
+    An anchor is an array of two positions from 0, one in each text. The extension is 0 at a null position
+    or one outside its text, and null anchors are none.
     """
 
     def extend(text: str | None, other_text: str | None, starts: list | None) -> list[int]:
@@ -118,7 +136,7 @@ def _longest(agrees: Callable[[int], bool], limit: int) -> int:
     return bisect_left(range(1, limit + 1), True, key=lambda length: not agrees(length)) if agrees(1) else 0
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(bits: int) -> np.ndarray:
     """The first ``2 ** bits`` powers of each base."""
     powers, factor = np.ones_like(_PRIME_COLUMN), np.array(BASES, np.uint64)[:, None]

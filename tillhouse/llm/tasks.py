@@ -1,6 +1,7 @@
 """Running Arrow and NumPy code inside Spark tasks."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tillhouse
-from tillhouse.scratch import scratch_folder
+from tillhouse.scratch import shared_folder
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -92,7 +93,8 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        folder = scratch_folder(spark, "library").absolute()
+        # Executors that start later fetch it too, so it must not go with the working files.
+        folder = shared_folder(spark).absolute() / f"library-{uuid.uuid4().hex}"
         folder.write_file("tillhouse-library.zip", content.getvalue())
         context.addPyFile((folder / "tillhouse-library.zip").path)
         _supplied_contexts.add(context)

@@ -17,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.tasks import Batches, map_partitions
+from tillhouse.session import shuffle_partitions
 
 END = b"\n"
 ORDERS = (2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_PLACE_MULTIPLIERS = np.cumprod(np.full(64, 0x85EBCA6B, np.uint32), dtype=np.uint32)
-_SHARD_CELLS = 1 << 15
+# No context reaches further back than this. All later bytes of a longer word share one word context.
+_REACH = 32
+_PLACE_MULTIPLIERS = np.cumprod(np.full(_REACH, 0x85EBCA6B, np.uint32), dtype=np.uint32)
+_SHARD_SLOTS = 1 << 9
 _MIN_SLOT_BITS = 16
 
 # A context is known if it was met so often and makes up so much of its slot.
@@ -32,11 +35,14 @@ _MIN_SIGHTINGS, _MIN_SLOT_SHARE = 4, 0.6
 _PRIOR_COUNT = 0.25
 _LOGIT_STEPS = 16
 
+# Log-odds are even numbers of one byte each. The lowest bits of a cell's four hold the check value of the slot's owner.
+_CHECK_BITS, _SPREAD_CHECK = np.uint32(0x01010101), np.uint32(0x00204081)
+
 # A text's weights are updated after each block. Blocks start short, for a quick start, and double up to a limit.
 _FIRST_BLOCK, _LONGEST_BLOCK = 64, 1024
-_MIXER_RATE, _MAP_RATE = 0.04, 0.02
+_MIXER_RATE, _MAP_RATE = 0.08, 0.04
 _MAP_BUCKETS, _MAX_LOGIT = 8, 16.0
-_MATRIX_BYTES = 1 << 17
+_MATRIX_BYTES = 1 << 16
 
 
 def token_stream(text: bytes) -> bytes:
@@ -46,68 +52,72 @@ def token_stream(text: bytes) -> bytes:
 
 @dataclass(frozen=True)
 class ContextModel:
-    """Per cell: the log-odds that its slot gives each bit of its half byte, and whether its check value is known."""
+    """For each slot and half byte, the log-odds that the slot gives each of the four bits, packed into one number."""
 
-    logits: np.ndarray
-    is_known: np.ndarray
+    cells: np.ndarray
 
     def code_lengths(self, streams: Sequence[bytes]) -> np.ndarray:
         """The bits that coding each stream takes. Streams do not affect one another."""
         bits = np.zeros(len(streams))
-        for rows, matrix, is_text in _matrices(streams):
-            inputs, gates = np.empty((PREDICTORS, *is_text.shape), np.uint32), np.zeros(is_text.shape, np.uint8)
-            for predictor, (cells, checks) in enumerate(_cells(matrix, len(self.logits))):
-                known = self.is_known.take(checks) & is_text
-                np.multiply(self.logits.take(cells), known, out=inputs[predictor])
-                gates += known * np.uint8(1 << predictor)
-            mixer, start = _Mixer(len(rows)), 0
+        for rows, offset, matrix, is_text in _matrices(streams):
+            if offset == 0:
+                mixer = _Mixer(len(rows))
+            (inputs, gates), start = self._predictions(matrix, is_text), 0
             while start < is_text.shape[1]:
-                block = slice(start, start + min(max(start, 2 * _FIRST_BLOCK), 2 * _LONGEST_BLOCK))
+                block = slice(start, start + 2 * min(max(offset + start // 2, _FIRST_BLOCK), _LONGEST_BLOCK))
                 costs = mixer.code(inputs[:, :, block], gates[:, block])
                 bits[rows] += (costs * is_text[:, block]).sum(axis=1, dtype=np.float64)
                 start = block.stop
         return bits
 
+    def _predictions(self, matrix: np.ndarray, is_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """At each half byte: every predictor's packed log-odds, zero in a context it does not know, and the gate."""
+        inputs, gates = np.empty((PREDICTORS, *is_text.shape), np.uint32), np.zeros(is_text.shape, np.uint8)
+        for predictor, (slot, nibble, check) in enumerate(_sightings(matrix, len(self.cells) // 16)):
+            found = self.cells.take(slot << 4 | nibble)
+            known = ((found ^ check * _SPREAD_CHECK) & _CHECK_BITS == 0) & is_text
+            np.multiply(found & ~_CHECK_BITS, known, out=inputs[predictor])
+            gates += known * np.uint8(1 << predictor)
+        return inputs, gates
+
 
 def count_contexts(texts: DataFrame, corpus_bytes: int, max_slot_bits: int) -> ContextModel:
     """Count every byte of the binary column ``text``, in a table that grows with the corpus up to the bound given.
 
     Each task fills one table. Tables are added up shard by shard, and only the finished model is collected:
-    80 bytes for each of at most ``2 ** max_slot_bits`` slots.
+    64 bytes for each of at most ``2 ** max_slot_bits`` slots.
     """
-    size = 16 << max(min(corpus_bytes.bit_length(), max_slot_bits), _MIN_SLOT_BITS)
+    slots = 1 << max(min(corpus_bytes.bit_length(), max_slot_bits), _MIN_SLOT_BITS)
 
     def count(batches: Batches) -> Iterator[list]:
-        counts, pending = np.zeros((2, size), np.uint32), 0
+        counts, pending = np.zeros(32 * slots, np.uint32), 0
         for batch in batches:
-            for _, matrix, is_text in _matrices([token_stream(text.as_py()) for text in batch["text"]]):
+            for *_, matrix, is_text in _matrices([token_stream(text.as_py()) for text in batch["text"]]):
                 weights = is_text.ravel().astype(np.uint32)
-                for places in _cells(matrix, size):
-                    for table, cells in zip(counts, places, strict=True):
-                        np.add.at(table, cells.ravel(), weights)
+                for slot, nibble, check in _sightings(matrix, slots):
+                    for cell in (nibble, check + 16):
+                        np.add.at(counts, (slot << 5 | cell).ravel().astype(np.intp), weights)
                 pending += PREDICTORS * len(weights)
-                if pending >= 1 << 30:
-                    yield from _shards(counts)
+                if pending >= 1 << 31:
+                    yield _shards(counts)
                     counts[:], pending = 0, 0
-        yield from _shards(counts)
+        if pending:
+            yield _shards(counts)
 
     def add_up(batches: Batches) -> Iterator[list]:
-        totals = defaultdict(lambda: np.zeros(2 * _SHARD_CELLS, np.int64))
+        totals = defaultdict(lambda: np.zeros(32 * _SHARD_SLOTS, np.int64))
         for batch in batches:
-            for shard, cells, counts in zip(*batch.columns, strict=True):
-                totals[shard.as_py()][cells.values.to_numpy()] += counts.values.to_numpy()
+            for shard, packed in zip(*batch.columns, strict=True):
+                counts = pa.decompress(packed.as_buffer(), 4 * 32 * _SHARD_SLOTS, "zstd")
+                totals[shard.as_py()] += np.frombuffer(counts, np.uint32)
         for shard, total in totals.items():
-            nibbles, checks = total.reshape(2, -1, 16)
-            is_known = checks >= np.maximum(_MIN_SIGHTINGS, _MIN_SLOT_SHARE * checks.sum(axis=1, keepdims=True))
-            yield [[shard], [_bit_logits(nibbles).tobytes()], [is_known.tobytes()]]
+            yield [[shard], [_finished_cells(total.reshape(-1, 32)).tobytes()]]
 
-    partial = map_partitions(texts, count, "shard int, cells array<int>, counts array<int>")
-    finished = map_partitions(partial.repartition("shard"), add_up, "shard int, logits binary, is_known binary")
-    model = ContextModel(np.zeros(size, np.uint32), np.zeros(size, bool))
-    for shard, logits, is_known in finished.collect():
-        model.logits.reshape(-1, _SHARD_CELLS)[shard] = np.frombuffer(logits, np.uint32)
-        model.is_known.reshape(-1, _SHARD_CELLS)[shard] = np.frombuffer(is_known, bool)
-    return model
+    schema, cells = "shard int, content binary", np.zeros((slots // _SHARD_SLOTS, 16 * _SHARD_SLOTS), np.uint32)
+    partial = map_partitions(texts, count, schema).repartition(shuffle_partitions(texts.sparkSession), "shard")
+    for shard, content in map_partitions(partial, add_up, schema).collect():
+        cells[shard] = np.frombuffer(content, np.uint32)
+    return ContextModel(cells.ravel())
 
 
 class _Learner:
@@ -142,16 +152,14 @@ class _Mixer:
         weight_set = (gates + (self._texts << PREDICTORS)).ravel()
         mixed = np.einsum("pbn,pn->bn", logits, (self._weights.values / _LOGIT_STEPS).take(weight_set, axis=1))
 
-        bucket = np.minimum(np.abs(mixed), _MAP_BUCKETS - 1).astype(np.intp)
-        bucket += np.repeat(self._texts * _MAP_BUCKETS, gates.shape[1])
-        odds_against = np.exp(np.clip(mixed * (-self._gains.values).take(bucket), -_MAX_LOGIT, _MAX_LOGIT))
-        surprise = odds_against + 1
+        first_bucket = np.repeat(self._texts * _MAP_BUCKETS, gates.shape[1])
+        bucket = np.minimum(np.abs(mixed), _MAP_BUCKETS - 1).astype(np.int32) + first_bucket
+        surprise = 1 + np.exp(np.minimum(mixed * (-self._gains.values).take(bucket), _MAX_LOGIT))
 
-        pulls = np.einsum("pbn,bn->pn", logits, 1 - np.tanh(mixed / 2))
-        sets = self._weights.values.shape[1]
-        self._weights.follow(np.stack([np.bincount(weight_set, pull, sets) for pull in pulls]) / (2 * _LOGIT_STEPS))
-        gain_pulls = mixed * odds_against / surprise
-        self._gains.follow(np.bincount(bucket.ravel(), gain_pulls.ravel(), len(self._gains.values)))
+        error = 1 - 1 / surprise
+        pulls, sets = np.einsum("pbn,bn->pn", logits, error), self._weights.values.shape[1]
+        self._weights.follow(np.array([np.bincount(weight_set, pull, sets) for pull in pulls]) / _LOGIT_STEPS)
+        self._gains.follow(np.bincount(bucket.ravel(), (mixed * error).ravel(), len(self._gains.values)))
         return np.log2(surprise.prod(axis=0)).reshape(gates.shape)
 
 
@@ -162,57 +170,68 @@ def _opening_weights() -> np.ndarray:
     return weights / np.maximum(weights.sum(axis=0), 1)
 
 
-def _matrices(streams: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Streams of like length as the padded rows of a matrix, with their numbers and a mask of their half bytes."""
+def _matrices(streams: Sequence[bytes]) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+    """Streams of like length as the padded rows of matrices of bounded size; a long stream fills several in turn.
+
+    Gives the numbers of the streams, the offset within them, the bytes from :data:`_REACH` before that offset on,
+    and a mask of the half bytes that are no padding.
+    """
     lengths = np.array([len(stream) for stream in streams])
-    waiting, lead = np.argsort(-lengths), END * max(ORDERS)
+    waiting = np.argsort(-lengths)
     while len(waiting):
         width = lengths[waiting[0]]
-        rows, waiting = np.split(waiting, [max(1, _MATRIX_BYTES // width)])
-        padded = b"".join(lead + streams[row].ljust(width, END) for row in rows)
-        yield rows, np.frombuffer(padded, np.uint8).reshape(len(rows), -1), np.arange(2 * width) < 2 * lengths[rows, None]
-
-
-def _cells(matrix: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each predictor and half byte, the cell that counts it and the cell of its context's check value."""
-    coded = matrix[:, max(ORDERS) :].astype(np.uint32)
+        rows, waiting = np.split(waiting, [max(1, _MATRIX_BYTES // (_REACH + width))])
+        padded = b"".join(END * _REACH + streams[row].ljust(width, END) for row in rows)
+        matrix = np.frombuffer(padded, np.uint8).reshape(len(rows), -1)
+        for offset in range(0, width, _MATRIX_BYTES):
+            stop = min(offset + _MATRIX_BYTES, width)
+            is_text = np.arange(2 * offset, 2 * stop) < 2 * lengths[rows, None]
+            yield rows, offset, matrix[:, offset : _REACH + stop], is_text
+
+
+def _sightings(matrix: np.ndarray, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each predictor, at each half byte: its context's slot, its value, and a check value from 1 to 15."""
+    coded = matrix[:, _REACH:].astype(np.uint32)
     nibbles = np.stack([coded >> 4, coded & 15], axis=2).reshape(len(matrix), -1)
     after_high = ((coded >> 4) + 1) * _PLACE_MULTIPLIERS[-1]
     for context in _context_hashes(matrix):
-        checks = np.stack([context, context + after_high], axis=2).reshape(nibbles.shape)
-        checks >>= 33 - size.bit_length()
-        yield (checks & ~np.uint32(15) | nibbles).astype(np.intp), checks.astype(np.intp)
+        hashes = np.stack([context, context + after_high], axis=2).reshape(nibbles.shape)
+        hashes >>= 29 - slots.bit_length()
+        yield hashes >> 4, nibbles, np.maximum(hashes & 15, 1)
 
 
 def _context_hashes(matrix: np.ndarray) -> Iterator[np.ndarray]:
     """For each byte, hashes of the bytes before it: one for each of :data:`ORDERS`, then one of its word so far."""
-    lead, values = max(ORDERS), matrix + np.uint32(1)
-    context = np.uint32(1 << 20)
-    for order in range(1, lead + 1):
-        context = (context + values[:, lead - order : -order]) * _MULTIPLIER
+    values, context = matrix + np.uint32(1), np.uint32(1 << 20)
+    for order in range(1, max(ORDERS) + 1):
+        context = (context + values[:, _REACH - order : -order]) * _MULTIPLIER
         if order in ORDERS:
             yield context
 
-    previous = matrix[:, lead - 1 : -1].ravel()
-    starts = np.flatnonzero((previous == ord(" ")) | (previous == ord(END)))
-    sizes = np.diff(starts, append=len(previous))
-    place = (np.arange(len(previous)) - np.repeat(starts, sizes)) & (len(_PLACE_MULTIPLIERS) - 1)
-    sums = np.cumsum(previous * _PLACE_MULTIPLIERS.take(place), dtype=np.uint32)
-    yield (sums - np.repeat(sums[starts], sizes)).reshape(len(matrix), -1)
+    previous = matrix[:, :-1]
+    opens_word = (previous == ord(" ")) | (previous == ord(END))
+    opens_word[:, 0] = True
+    starts = np.flatnonzero(opens_word)
+    sizes = np.diff(starts, append=previous.size)
+    place = np.arange(previous.size) - np.repeat(starts, sizes)
+    sums = np.cumsum(previous.ravel() * _PLACE_MULTIPLIERS.take(place, mode="clip"), dtype=np.uint32)
+    yield ((sums - np.repeat(sums[starts], sizes)) * (place < _REACH - 1)).reshape(previous.shape)[:, _REACH - 1 :]
 
 
-def _shards(counts: np.ndarray) -> Iterator[list]:
-    for shard, start in enumerate(range(0, counts.shape[1], _SHARD_CELLS)):
-        part = counts[:, start : start + _SHARD_CELLS].ravel()
-        if len(cells := np.flatnonzero(part)):
-            yield [[shard], *[pa.array([column.astype(np.int32)]) for column in (cells, part[cells])]]
+def _shards(counts: np.ndarray) -> list:
+    shards = counts.reshape(-1, 32 * _SHARD_SLOTS)
+    return [range(len(shards)), [pa.compress(shard, "zstd", asbytes=True) for shard in shards]]
 
 
-def _bit_logits(counts: np.ndarray) -> np.ndarray:
-    """From slots by half bytes to slots by half bytes by bits: each bit's log-odds given the bits before it."""
-    logits = np.empty((*counts.shape, 4), np.int8)
+def _finished_cells(counts: np.ndarray) -> np.ndarray:
+    """From the 32 counts of each slot to its 16 cells. Each bit's log-odds are those given the bits before it."""
+    nibbles, checks = counts[:, :16], counts[:, 16:]
+    logits = np.empty((*nibbles.shape, 4), np.int8)
     for bit in range(4):
-        branches = np.log(counts.reshape(len(counts), 2 << bit, -1).sum(axis=2) + _PRIOR_COUNT)
+        branches = np.log(nibbles.reshape(len(counts), 2 << bit, -1).sum(axis=2) + _PRIOR_COUNT)
         taken = np.arange(16) >> (3 - bit)
-        logits[:, :, bit] = np.clip(np.rint(_LOGIT_STEPS * (branches[:, taken] - branches[:, taken ^ 1])), -127, 127)
-    return logits
+        steps = _LOGIT_STEPS * (branches[:, taken] - branches[:, taken ^ 1])
+        logits[:, :, bit] = 2 * np.clip(np.rint(steps / 2), -63, 63)
+    has_owner = checks.max(axis=1) >= np.maximum(_MIN_SIGHTINGS, _MIN_SLOT_SHARE * checks.sum(axis=1))
+    owner = (checks.argmax(axis=1) * has_owner).astype(np.uint32)
+    return logits.view(np.uint32)[:, :, 0] | (owner * _SPREAD_CHECK & _CHECK_BITS)[:, None]

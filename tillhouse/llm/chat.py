@@ -6,7 +6,7 @@ a backslash goes in after its ``<``; one more goes in where there are backslashe
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import let, whole_text, word_count
@@ -17,8 +17,9 @@ from tillhouse.scratch import materialize
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 _MARKER_TAIL = r"\\*+(?:turn|text|/turn)>"
 
-# A conversation is windowed in sections of so many budgets, so that no task ever holds more of it than that.
+# A conversation is windowed in sections of so many budgets, so that no row ever holds more of it than that.
 _BUDGETS_PER_SECTION = 32
+_BYTES_PER_ROW = 100
 
 
 def escape(text: Column) -> Column:
@@ -38,11 +39,15 @@ class ChatWindows:
     A window holds at most ``budget`` tokens: the system turn, if the conversation opens with one, then up to
     ``history`` tokens of turns that earlier windows have shown, then as many new turns as fit. Only the texts
     of new assistant turns are under the loss mask. A turn costs the tokens of its text plus ``turn_overhead``.
+
+    Turns are shuffled once, by conversation. One of over ``max_task_bytes`` takes a longer route instead, on which
+    it is spread over many tasks; its windows are the same.
     """
 
     budget: int = 512
     history: int = 128
     turn_overhead: int = 4
+    max_task_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
         if not 0 <= self.history < self.budget or self.turn_overhead < 1:
@@ -58,14 +63,6 @@ class ChatWindows:
         or text is empty, and rows without a ``conv_id`` form one conversation. No turn is cut or dropped: one
         that cannot fit gets a window without history, whose ``n_tokens`` exceeds the budget.
         """
-        windows = self._sections(self._placed(turns, text_tokens)).withColumn("span", F.explode(self._spans()))
-        span, system = F.col("span"), F.col("system")
-        spanned = F.filter("turns", lambda turn: (turn["before"] >= span["start"]) & (turn["after"] <= span["end"]))
-        shown = F.when(system["after"] <= span["start"], F.array_prepend(spanned, system)).otherwise(spanned)
-        return _rendered(windows.select("conv_id", span["new"].alias("new"), shown.alias("turns")))
-
-    def _placed(self, turns: DataFrame, text_tokens: Column | None) -> DataFrame:
-        """Each ``turn`` as a struct, with the prefix sums of its conversation's tokens ``before`` and ``after`` it."""
         tokens = word_count(whole_text()) if text_tokens is None else F.greatest(text_tokens.cast("long"), F.lit(0))
         rows = turns.select(
             "conv_id",
@@ -74,31 +71,42 @@ class ChatWindows:
             whole_text().alias("text"),
             (tokens + self.turn_overhead).alias("tokens"),
         )
-        order = [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
-        turn = F.struct(
-            "place",
-            "before",
-            (F.col("before") + F.col("tokens")).alias("after"),
-            escape(F.col("role")).alias("role"),
-            escape(F.col("text")).alias("text"),
-        )
-        summed = running_total(rows, ["conv_id"], order, F.col("tokens"))
-        return materialize(summed.select("conv_id", turn.alias("turn")))
-
-    def _sections(self, placed: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("conv_id").agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW).alias("bytes"))
+        huge = materialize(sizes.where(F.col("bytes") > self.max_task_bytes).select("conv_id"))
+        if huge.isEmpty():
+            return self._within_tasks(rows)
+        ordinary, spread = (spread_join(rows, huge, ["conv_id"], how, nulls_match=True) for how in ("anti", "semi"))
+        return self._within_tasks(ordinary).union(self._across_tasks(spread))
+
+    def _within_tasks(self, rows: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy("conv_id").orderBy(*_order()).rowsBetween(Window.unboundedPreceding, 0)
+        sums = {"place": F.count("*").over(so_far), "before": F.sum("tokens").over(so_far) - F.col("tokens")}
+        placed = rows.withColumns(sums).select("conv_id", _turn())
+        placed = placed.withColumn("system", F.first(_system(), ignorenulls=True).over(Window.partitionBy("conv_id")))
+        return self._windows(self._sections(placed, F.first("system").alias("system")))
+
+    def _across_tasks(self, rows: DataFrame) -> DataFrame:
+        placed = materialize(running_total(rows, ["conv_id"], _order(), F.col("tokens")).select("conv_id", _turn()))
+        systems = placed.select("conv_id", _system().alias("system")).dropna(subset="system")
+        sections = spread_join(self._sections(placed), systems, ["conv_id"], nulls_match=True, skewed_like=placed)
+        return self._windows(sections)
+
+    def _sections(self, placed: DataFrame, *more: Column) -> DataFrame:
         """The ``turns`` of each section, led by those before its ``origin`` that may serve as history."""
         size, before = _BUDGETS_PER_SECTION * self.budget, F.col("turn.before")
         origins = F.sequence(before - before % size, before + self.history, F.lit(size))
-        sections = (
-            placed.withColumn("origin", F.explode(origins))
-            .groupBy("conv_id", "origin")
-            .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        )
-        systems = placed.where("turn.place = 1 AND turn.role = 'system'").withColumnRenamed("turn", "system")
-        return spread_join(sections, systems, ["conv_id"], nulls_match=True, skewed_like=placed)
+        sections = placed.withColumn("origin", F.explode(origins)).groupBy("conv_id", "origin")
+        return sections.agg(F.sort_array(F.collect_list("turn")).alias("turns"), *more)
+
+    def _windows(self, sections: DataFrame) -> DataFrame:
+        span, system = F.col("span"), F.col("system")
+        spanned = F.filter("turns", lambda turn: (turn["before"] >= span["start"]) & (turn["after"] <= span["end"]))
+        shown = F.when(system["after"] <= span["start"], F.array_prepend(spanned, system)).otherwise(spanned)
+        windows = sections.withColumn("span", F.explode(self._spans()))
+        return _rendered(windows.select("conv_id", span["new"].alias("new"), shown.alias("turns")))
 
     def _spans(self) -> Column:
-        """A section's windows as prefix sums: where each one's history ``start``s, its ``new`` turns begin and ``end``."""
+        """A section's windows as prefix sums: the ``start`` of history, that of the ``new`` turns, and the ``end``."""
         pinned = F.coalesce("system.after", F.lit(0))
         room = self.budget - pinned
 
@@ -135,13 +143,13 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     SHA-256 cannot be computed in parts, so this audit, unlike the formatting, needs a conversation to fit one task.
     """
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("first_turn", F.array_join(transcript, "").alias("turns"), F.array_join("targets", "").alias("loss"))
+    texts = F.array_join(transcript, "").alias("turns"), F.array_join("targets", "").alias("loss")
     loss = F.array_join("parts.loss", "")
     return (
         read_windows(windows)
         .groupBy("conv_id")
         .agg(
-            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sort_array(F.collect_list(F.struct("first_turn", *texts))).alias("parts"),
             F.sum(F.size("turns")).alias("n_turns"),
             F.sum(F.length("text")).alias("formatted_chars"),
             F.count("*").alias("n_windows"),
@@ -158,6 +166,21 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
+def _order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+
+
+def _turn() -> Column:
+    """A row as a struct, escaped, with the prefix sums of its conversation's tokens ``before`` and ``after`` it."""
+    after = (F.col("before") + F.col("tokens")).alias("after")
+    escaped = [escape(F.col(name)).alias(name) for name in ("role", "text")]
+    return F.struct("place", "before", after, *escaped).alias("turn")
+
+
+def _system() -> Column:
+    return F.when((F.col("turn.place") == 1) & (F.col("turn.role") == "system"), F.col("turn"))
+
+
 def _rendered(windows: DataFrame) -> DataFrame:
     """Write out each window's ``turns``, of which those from the prefix sum ``new`` on are shown for the first time."""
 

@@ -41,8 +41,9 @@ _CHECK_BITS, _SPREAD_CHECK = np.uint32(0x01010101), np.uint32(0x00204081)
 # A text's weights are updated after each block. Blocks start short, for a quick start, and double up to a limit.
 _FIRST_BLOCK, _LONGEST_BLOCK = 64, 1024
 _MIXER_RATE, _MAP_RATE = 0.08, 0.04
-_MAP_BUCKETS, _MAX_LOGIT = 8, 16.0
-_MATRIX_BYTES = 1 << 16
+_MAP_KNOTS = np.array([1, 3, 12], np.float32)
+_MAX_LOGIT = 16.0
+_BYTES_CODED_AT_ONCE, _BYTES_COUNTED_AT_ONCE = 1 << 16, 1 << 18
 
 
 def token_stream(text: bytes) -> bytes:
@@ -59,7 +60,7 @@ class ContextModel:
     def code_lengths(self, streams: Sequence[bytes]) -> np.ndarray:
         """The bits that coding each stream takes. Streams do not affect one another."""
         bits = np.zeros(len(streams))
-        for rows, offset, matrix, is_text in _matrices(streams):
+        for rows, offset, matrix, is_text in _matrices(streams, _BYTES_CODED_AT_ONCE):
             if offset == 0:
                 mixer = _Mixer(len(rows))
             (inputs, gates), start = self._predictions(matrix, is_text), 0
@@ -73,8 +74,11 @@ class ContextModel:
     def _predictions(self, matrix: np.ndarray, is_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """At each half byte: every predictor's packed log-odds, zero in a context it does not know, and the gate."""
         inputs, gates = np.empty((PREDICTORS, *is_text.shape), np.uint32), np.zeros(is_text.shape, np.uint8)
-        for predictor, (slot, nibble, check) in enumerate(_sightings(matrix, len(self.cells) // 16)):
-            found = self.cells.take(slot << 4 | nibble)
+        values = matrix[:, _REACH:].astype(np.uint32)
+        nibbles = _halves(values >> 4, values & 15)
+        for predictor, context in enumerate(_context_hashes(matrix)):
+            slot, check = _slots(context, values, len(self.cells) // 16)
+            found = self.cells.take(slot << 4 | nibbles)
             known = ((found ^ check * _SPREAD_CHECK) & _CHECK_BITS == 0) & is_text
             np.multiply(found & ~_CHECK_BITS, known, out=inputs[predictor])
             gates += known * np.uint8(1 << predictor)
@@ -92,12 +96,11 @@ def count_contexts(texts: DataFrame, corpus_bytes: int, max_slot_bits: int) -> C
     def count(batches: Batches) -> Iterator[list]:
         counts, pending = np.zeros(32 * slots, np.uint32), 0
         for batch in batches:
-            for *_, matrix, is_text in _matrices([token_stream(text.as_py()) for text in batch["text"]]):
-                weights = is_text.ravel().astype(np.uint32)
-                for slot, nibble, check in _sightings(matrix, slots):
-                    for cell in (nibble, check + 16):
-                        np.add.at(counts, (slot << 5 | cell).ravel().astype(np.intp), weights)
-                pending += PREDICTORS * len(weights)
+            streams = [token_stream(text.as_py()) for text in batch["text"]]
+            for *_, matrix, is_text in _matrices(streams, _BYTES_COUNTED_AT_ONCE):
+                for context in _context_hashes(matrix):
+                    _tally(counts, (context.astype(np.uint64) << 8 | matrix[:, _REACH:])[is_text[:, ::2]])
+                pending += PREDICTORS * is_text.size
                 if pending >= 1 << 31:
                     yield _shards(counts)
                     counts[:], pending = 0, 0
@@ -139,7 +142,7 @@ class _Mixer:
     def __init__(self, texts: int) -> None:
         self._texts = np.arange(texts)[:, None]
         self._weights = _Learner(np.tile(_opening_weights(), texts), _MIXER_RATE)
-        self._gains = _Learner(np.ones(texts * _MAP_BUCKETS), _MAP_RATE)
+        self._slopes = _Learner(np.tile(_MAP_KNOTS[:, None] == _MAP_KNOTS[-1], texts), _MAP_RATE)
 
     def code(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
         """The cost in bits of each half byte of the next block; afterwards, learn from it.
@@ -152,15 +155,17 @@ class _Mixer:
         weight_set = (gates + (self._texts << PREDICTORS)).ravel()
         mixed = np.einsum("pbn,pn->bn", logits, (self._weights.values / _LOGIT_STEPS).take(weight_set, axis=1))
 
-        first_bucket = np.repeat(self._texts * _MAP_BUCKETS, gates.shape[1])
-        bucket = np.minimum(np.abs(mixed), _MAP_BUCKETS - 1).astype(np.int32) + first_bucket
-        surprise = 1 + np.exp(np.minimum(mixed * (-self._gains.values).take(bucket), _MAX_LOGIT))
+        # The map is linear between its knots: a weighted sum of the mixed log-odds, clipped at each of them.
+        ramps = np.empty((len(_MAP_KNOTS), 4, *gates.shape), np.float32)
+        for ramp, knot in zip(ramps, _MAP_KNOTS, strict=True):
+            mixed.clip(-knot, knot, out=ramp.reshape(mixed.shape))
+        surprise = 1 + np.exp(np.minimum(np.einsum("kbtn,kt->btn", ramps, -self._slopes.values), _MAX_LOGIT))
 
         error = 1 - 1 / surprise
-        pulls, sets = np.einsum("pbn,bn->pn", logits, error), self._weights.values.shape[1]
+        pulls, sets = np.einsum("pbn,bn->pn", logits, error.reshape(mixed.shape)), self._weights.values.shape[1]
         self._weights.follow(np.array([np.bincount(weight_set, pull, sets) for pull in pulls]) / _LOGIT_STEPS)
-        self._gains.follow(np.bincount(bucket.ravel(), (mixed * error).ravel(), len(self._gains.values)))
-        return np.log2(surprise.prod(axis=0)).reshape(gates.shape)
+        self._slopes.follow(np.einsum("kbtn,btn->kt", ramps, error))
+        return np.log2(surprise.prod(axis=0))
 
 
 def _opening_weights() -> np.ndarray:
@@ -170,8 +175,8 @@ def _opening_weights() -> np.ndarray:
     return weights / np.maximum(weights.sum(axis=0), 1)
 
 
-def _matrices(streams: Sequence[bytes]) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
-    """Streams of like length as the padded rows of matrices of bounded size; a long stream fills several in turn.
+def _matrices(streams: Sequence[bytes], size: int) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+    """Streams of like length as the padded rows of matrices of bounded ``size``; a long stream fills several in turn.
 
     Gives the numbers of the streams, the offset within them, the bytes from :data:`_REACH` before that offset on,
     and a mask of the half bytes that are no padding.
@@ -180,24 +185,34 @@ def _matrices(streams: Sequence[bytes]) -> Iterator[tuple[np.ndarray, int, np.nd
     waiting = np.argsort(-lengths)
     while len(waiting):
         width = lengths[waiting[0]]
-        rows, waiting = np.split(waiting, [max(1, _MATRIX_BYTES // (_REACH + width))])
+        rows, waiting = np.split(waiting, [max(1, size // (_REACH + width))])
         padded = b"".join(END * _REACH + streams[row].ljust(width, END) for row in rows)
         matrix = np.frombuffer(padded, np.uint8).reshape(len(rows), -1)
-        for offset in range(0, width, _MATRIX_BYTES):
-            stop = min(offset + _MATRIX_BYTES, width)
+        for offset in range(0, width, size):
+            stop = min(offset + size, width)
             is_text = np.arange(2 * offset, 2 * stop) < 2 * lengths[rows, None]
             yield rows, offset, matrix[:, offset : _REACH + stop], is_text
 
 
-def _sightings(matrix: np.ndarray, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each predictor, at each half byte: its context's slot, its value, and a check value from 1 to 15."""
-    coded = matrix[:, _REACH:].astype(np.uint32)
-    nibbles = np.stack([coded >> 4, coded & 15], axis=2).reshape(len(matrix), -1)
-    after_high = ((coded >> 4) + 1) * _PLACE_MULTIPLIERS[-1]
-    for context in _context_hashes(matrix):
-        hashes = np.stack([context, context + after_high], axis=2).reshape(nibbles.shape)
-        hashes >>= 29 - slots.bit_length()
-        yield hashes >> 4, nibbles, np.maximum(hashes & 15, 1)
+def _tally(counts: np.ndarray, sightings: np.ndarray) -> None:
+    """Count pairs of a context and a byte. Sorting them first spares most visits to the large table."""
+    distinct, times = np.unique(sightings, return_counts=True)
+    contexts, values, times = (column.astype(np.uint32) for column in (distinct >> 8, distinct & 255, times))
+    slot, check = _slots(contexts, values, len(counts) // 32)
+    for cell in (_halves(values >> 4, values & 15), check + 16):
+        np.add.at(counts, (slot << 5 | cell).astype(np.intp), _halves(times, times))
+
+
+def _slots(contexts: np.ndarray, values: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """For both halves of each byte, the slot of its context and a check value from 1 to 15."""
+    hashes = _halves(contexts, contexts + ((values >> 4) + 1) * _PLACE_MULTIPLIERS[-1])
+    hashes >>= 29 - slots.bit_length()
+    return hashes >> 4, np.maximum(hashes & 15, 1)
+
+
+def _halves(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The two arrays interleaved along their last axis."""
+    return np.stack([high, low], axis=-1).reshape(*high.shape[:-1], -1)
 
 
 def _context_hashes(matrix: np.ndarray) -> Iterator[np.ndarray]:

@@ -96,7 +96,8 @@ def fit_class_models(examples: DataFrame, order: int, max_ngrams: int) -> ClassM
     is_telling = _is_telling((ones + 0.5) / (documents + 1))
     index, levels = NgramIndex(_vocabulary(examples, max_ngrams)), []
     for length in range(1, order + 1):
-        counted = _count_ngrams(examples, index, length).withColumn("telling", is_telling)
+        counted = _count_ngrams(examples, index, length)
+        counted = counted.withColumn("telling", is_telling & (F.col("code") % index.size != UNKNOWN))
         if length > 1:
             spread = F.col("docs_0") + F.col("docs_1")
             counted = counted.where(F.col("telling") | (spread >= _MIN_SHARED_DOCUMENTS))

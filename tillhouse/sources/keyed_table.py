@@ -4,6 +4,7 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -132,7 +133,7 @@ class KeyedTable:
         paths = [path for version in range(since + 1, until + 1) for path in self._batches.note(version)["changes"]]
         return self._scan(paths).drop(_VERSION)
 
-    @property
+    @cached_property
     def _schema(self) -> StructType:
         return self._batches.schema(0)
 
@@ -158,8 +159,8 @@ class KeyedTable:
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         """The rows in these folders. Those of a snapshot have no sign and no version."""
-        reader = self.warehouse.spark.read.schema(self._schema.add(SIGN, "integer").add(_VERSION, "integer"))
-        return reader.parquet(*[(self._folder / path).path for path in paths])
+        schema = StructType([*self._schema]).add(SIGN, "integer").add(_VERSION, "integer")
+        return self.warehouse.spark.read.schema(schema).parquet(*[(self._folder / path).path for path in paths])
 
     def _write(self, version: int, placed: DataFrame) -> dict[str, dict[str, int]]:
         """Store the rows in a folder per range; return each range's folder with its bytes."""
@@ -213,7 +214,7 @@ def _sort_text(rows: DataFrame, keys: Sequence[str], end: str = "\0") -> Column:
     types = dict(rows.dtypes)
     values = [(F.unix_micros(key) if types[key] == "timestamp" else F.col(key)).cast("string") for key in keys]
     pieces = [F.coalesce(F.substring(value, 1, _SORTED_CHARS), F.lit("")) for value in values]
-    return F.concat(F.concat_ws("\0", *pieces), F.lit(end))
+    return F.concat(F.make_valid_utf8(F.concat_ws("\0", *pieces)), F.lit(end))
 
 
 def _place(ranges: Sequence[_Range], text: Column) -> Column:

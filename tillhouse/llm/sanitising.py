@@ -199,7 +199,8 @@ def _terms_in_stretches(docs: DataFrame) -> DataFrame:
         docs.select(*row_key(), "text")
         .select(*ROW_KEY, F.posexplode(stretches).alias("place", "stretch"))
         .withColumns({"origin": F.col("place") * size - 1, "pieces": F.split("stretch", f"[^{_TERM_CHARS}]")})
-        .select("*", F.posexplode("pieces").alias("number", "written"))
+        # For an inner explode, Spark would split every stretch a second time to see whether it has pieces.
+        .select("*", F.posexplode_outer("pieces").alias("number", "written"))
         .where("number > 0 AND written != ''")
         .withColumn("term_key", F.xxhash64(F.lower("written")))
     )

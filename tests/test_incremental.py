@@ -127,7 +127,7 @@ class TestDerivedTables:
         assert revenues == [(pytest.approx(-20 * float(discount)),), (40.0,)]
 
     def test_an_update_neither_opens_nor_shuffles_most_stored_rows(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(keyed_table, "estimated_bytes", lambda _: 12 * keyed_table.RANGE_BYTES)
+        monkeypatch.setattr(keyed_table, "input_bytes", lambda _: 12 * keyed_table.RANGE_BYTES)
         settings = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"}
         session = session_with(spark, settings)
         silver = [MergedSilver(Warehouse(session, str(tmp_path)), rules) for rules in RuleSet()]

@@ -177,6 +177,7 @@ class TestKeyedTable:
     def large(self, any_size, tmp_path, monkeypatch):
         """A table of many ranges, in which the first key column is null in a third of the rows."""
         monkeypatch.setattr(keyed_table, "RANGE_BYTES", 4000)
+        monkeypatch.setattr(keyed_table, "input_bytes", lambda _: 24 * 4000)
         table = KeyedTable(Warehouse(any_size, str(tmp_path)), "silver_things", ["owner", "key"])
         ids = any_size.range(-1000, 5000)
         table.commit(ids.selectExpr("IF(id < 1000, NULL, id DIV 2) AS owner", "id AS key", "0L AS value"))

@@ -60,9 +60,8 @@ class CustomerHistory:
             records = self._records.read(keys_in=news)
             rows = signed(removed=self.table.read(keys_in=news), added=customer_versions(records, self.rules))
         else:
-            records = self._records.read()
-            rows = customer_versions(records, self.rules)
-        self.table.commit(rows, progress={"records": stored}, sized_like=records)
+            rows = customer_versions(self._records.read(), self.rules)
+        self.table.commit(rows, progress={"records": stored})
 
     def read(self) -> DataFrame:
         """All versions of all customers."""

@@ -50,6 +50,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from. Unlike :func:`estimated_bytes`, no join inflates it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

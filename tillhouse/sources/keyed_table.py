@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.arrays import count_at_most
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import having_keys, lacking_keys, union_all
-from tillhouse.session import estimated_bytes
+from tillhouse.session import input_bytes
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.warehouse import Warehouse
 
@@ -82,18 +82,17 @@ class KeyedTable:
         version = self.version
         return {} if version is None else self._batches.note(version)["progress"]
 
-    def commit(self, rows: DataFrame, progress: dict | None = None, sized_like: DataFrame | None = None) -> None:
+    def commit(self, rows: DataFrame, progress: dict | None = None) -> None:
         """As one step, insert or replace ``rows`` and record ``progress``.
 
         If the rows have a :data:`SIGN`, the keys of the negative ones are deleted first, and only the others written.
-        The first commit cuts the ranges by Spark's guess at its size, or that of ``sized_like``, and cuts them
-        again if the guess was far too low.
+        The first commit cuts the ranges by the size of its input, and again if they turn out far too large.
         """
         rows = rows.withColumn(SIGN, F.col(SIGN).cast("int") if SIGN in rows.columns else F.lit(1))
         last = self.version
         if last is None:
             rows = rows.where(F.col(SIGN) > 0).drop(SIGN)
-            guess = estimated_bytes(rows if sized_like is None else sized_like)
+            guess = input_bytes(rows)
             self._rewrite(0, rows, guess if guess < _NO_GUESS else 0, [_Range("", {}, {})], {0}, progress or {})
             self._compact(0, _Range.is_oversized)
             return

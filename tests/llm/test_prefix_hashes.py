@@ -8,7 +8,14 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, odd_rows, passed_through
 from tests.support import frame
-from tillhouse.llm.prefix_hashes import BASES, PRIMES, PrefixHashes, extend_matches, fingerprint_spans, fingerprint_texts
+from tillhouse.llm.prefix_hashes import (
+    BASES,
+    PRIMES,
+    PrefixHashes,
+    extend_matches,
+    fingerprint_spans,
+    fingerprint_texts,
+)
 
 TEXTS = st.text("aaab\x00\U0010ffff", max_size=30)
 POSITIONS = st.integers(0, 12)

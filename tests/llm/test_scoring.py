@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, lower_ascii, numbered, odd_rows, plain_words, prose
 from tests.support import assert_same, frame, rows_of
 from tillhouse.llm import context_mixing
-from tillhouse.llm.context_mixing import count_contexts, token_stream
+from tillhouse.llm.context_mixing import symbol_costs
+from tillhouse.llm.hashed_contexts import Alphabet, count_contexts, token_stream
 from tillhouse.llm.scoring import score_documents
 
 HELD_OUT_FROM = 180
 
+TRAINING_TEXT = prose(random.Random(4), 20_000).encode()
+ALPHABET = Alphabet(np.bincount(list(TRAINING_TEXT), minlength=256))
+
+
+def spelled(text):
+    return ALPHABET.spell(token_stream(text.encode()))
+
 
 @pytest.fixture(scope="module")
 def corpus():
@@ -35,8 +43,7 @@ def scores(spark, corpus):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = frame(spark, [(prose(random.Random(4), 20_000).encode(),)], "text binary")
-    return count_contexts(texts, corpus_bytes=1, max_slot_bits=16)
+    return count_contexts(frame(spark, [(TRAINING_TEXT,)], "text binary"), ALPHABET, slot_bits=16)
 
 
 def test_base_scores_follow_from_the_exact_training_counts(spark, corpus, scores):
@@ -71,31 +78,38 @@ def test_scores_do_not_depend_on_partitions_or_on_which_tokens_are_broadcast(as_
     assert sorted(again["score"].to_pylist()) == pytest.approx(sorted(scores["score"].to_pylist()), rel=1e-5)
 
 
+def test_no_byte_is_spelled_as_the_start_of_another():
+    codes = [ALPHABET.spell(bytes([byte])) for byte in set(token_stream(bytes(range(256))))]
+    assert sum(longer.startswith(code) for code in codes for longer in codes) == len(codes) == 226
+    assert len(ALPHABET.spell(TRAINING_TEXT)) < 1.3 * len(TRAINING_TEXT)
+
+
 @pytest.mark.parametrize("length", [0, 3, 64, 701])
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, length):
-    prefix = token_stream(prose(random.Random(5), 200).encode())[: length + 1]
-    before, *after = model.code_lengths([prefix, *[prefix + bytes([byte]) for byte in range(256)]])
-    assert np.exp2(before - np.array(after)).sum() == pytest.approx(1, abs=1e-3)
+def test_the_probabilities_of_all_next_symbols_add_up_to_one(model, length):
+    prefix = spelled(prose(random.Random(5), 200))[:length]
+    costs = symbol_costs(model, [prefix + bytes([symbol]) for symbol in range(16)])
+    assert sum(2 ** -float(bits[-1]) for bits in costs) == pytest.approx(1, abs=1e-5)
 
 
 def test_coding_a_long_text_in_parts_changes_nothing(model, monkeypatch):
-    stream = [token_stream(prose(random.Random(6), 5000).replace("o ", "o").replace("t ", "t" * 20).encode())]
-    whole = model.code_lengths(stream)
-    monkeypatch.setattr(context_mixing, "_BYTES_CODED_AT_ONCE", 1024)
-    assert model.code_lengths(stream) == whole
+    text = [spelled(prose(random.Random(6), 4000).replace("t ", "t" * 20))]
+    whole = symbol_costs(model, text)
+    monkeypatch.setattr(context_mixing, "_MATRIX_BYTES", 1024)
+    assert np.array_equal(symbol_costs(model, text), whole)
 
 
 @pytest.mark.parametrize("rate", ["_MIXER_RATE", "_MAP_RATE"])
 def test_each_stage_learns_while_it_codes_an_unusual_text(model, monkeypatch, rate):
-    stream = [token_stream(prose(random.Random(6), 3000).replace("a", "o").replace("r", "l").encode())]
-    learning = model.code_lengths(stream)
+    text = [spelled(prose(random.Random(6), 3000).replace("a", "o").replace("r", "l"))]
+    learning = np.sum(symbol_costs(model, text))
     monkeypatch.setattr(context_mixing, rate, 0)
-    assert learning < model.code_lengths(stream)
+    assert learning < np.sum(symbol_costs(model, text))
 
 
-def test_without_training_rows_a_byte_costs_eight_bits(spark):
+def test_without_training_rows_every_bit_has_even_odds(spark):
+    symbols = len(Alphabet(np.zeros(256)).spell(b"two words \n"))
     scores = scores_of(spark, [(500, "two words", "a")])
-    assert rows_of(scores, "n_known", "train_tokens", "bits_per_byte") == [(0, 0, 8.0)]
+    assert rows_of(scores, "n_known", "train_tokens", "bits_per_byte") == [(0, 0, pytest.approx(4 * symbols / 11))]
 
 
 def test_an_empty_table(spark):

@@ -1,126 +1,32 @@
-"""A bitwise language model by online logistic mixing of hashed contexts (Mahoney, 2005).
+"""A bitwise language model by online logistic context mixing (Mahoney, 2005).
 
-Each bit of a text is predicted from the last few bytes and from the word so far. These predictors are counted over
-the whole corpus. While a text is coded, a mixer of its own learns how far to trust each, with one set of weights for
-each combination of contexts that the corpus knows, and an adaptive map then corrects the mixer's confidence.
-
-Bits are handled four at a time. A context has a slot of 16 cells that count the half bytes seen after it, from which
-the odds of all their bits follow. Another 16 cells count a check value, which shows whose slot it mainly is.
+While a text is coded, a mixer of its own learns how far to trust each of the corpus's bit predictors, with one set of
+weights for each combination of contexts that are known. An adaptive map then corrects the mixer's confidence.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from tillhouse.llm.tasks import Batches, map_partitions
-from tillhouse.session import shuffle_partitions
-
-END = b"\n"
-ORDERS = (2, 3, 5)
-PREDICTORS = len(ORDERS) + 1
-
-_MULTIPLIER = np.uint32(0x9E3779B1)
-# No context reaches further back than this. All later bytes of a longer word share one word context.
-_REACH = 32
-_PLACE_MULTIPLIERS = np.cumprod(np.full(_REACH, 0x85EBCA6B, np.uint32), dtype=np.uint32)
-_SHARD_SLOTS = 1 << 9
-_MIN_SLOT_BITS = 16
-
-# A context is known if it was met so often and makes up so much of its slot.
-_MIN_SIGHTINGS, _MIN_SLOT_SHARE = 4, 0.6
-_PRIOR_COUNT = 0.25
-_LOGIT_STEPS = 16
 
-# Log-odds are even numbers of one byte each. The lowest bits of a cell's four hold the check value of the slot's owner.
-_CHECK_BITS, _SPREAD_CHECK = np.uint32(0x01010101), np.uint32(0x00204081)
+from tillhouse.llm.hashed_contexts import LOGIT_STEPS, PREDICTORS, REACH, ContextModel
 
 # A text's weights are updated after each block. Blocks start short, for a quick start, and double up to a limit.
 _FIRST_BLOCK, _LONGEST_BLOCK = 64, 1024
 _MIXER_RATE, _MAP_RATE = 0.08, 0.04
 _MAP_KNOTS = np.array([1, 3, 12], np.float32)
-_MAX_LOGIT = 16.0
-_BYTES_CODED_AT_ONCE, _BYTES_COUNTED_AT_ONCE = 1 << 16, 1 << 18
-
-
-def token_stream(text: bytes) -> bytes:
-    """The text as the model sees it: its words with A-Z lower-cased, each followed by one space, then :data:`END`."""
-    return b" ".join([*text.lower().split(), END])
-
-
-@dataclass(frozen=True)
-class ContextModel:
-    """For each slot and half byte, the log-odds that the slot gives each of the four bits, packed into one number."""
-
-    cells: np.ndarray
-
-    def code_lengths(self, streams: Sequence[bytes]) -> np.ndarray:
-        """The bits that coding each stream takes. Streams do not affect one another."""
-        bits = np.zeros(len(streams))
-        for rows, offset, matrix, is_text in _matrices(streams, _BYTES_CODED_AT_ONCE):
-            if offset == 0:
-                mixer = _Mixer(len(rows))
-            (inputs, gates), start = self._predictions(matrix, is_text), 0
-            while start < is_text.shape[1]:
-                block = slice(start, start + 2 * min(max(offset + start // 2, _FIRST_BLOCK), _LONGEST_BLOCK))
-                costs = mixer.code(inputs[:, :, block], gates[:, block])
-                bits[rows] += (costs * is_text[:, block]).sum(axis=1, dtype=np.float64)
-                start = block.stop
-        return bits
-
-    def _predictions(self, matrix: np.ndarray, is_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """At each half byte: every predictor's packed log-odds, zero in a context it does not know, and the gate."""
-        inputs, gates = np.empty((PREDICTORS, *is_text.shape), np.uint32), np.zeros(is_text.shape, np.uint8)
-        values = matrix[:, _REACH:].astype(np.uint32)
-        nibbles = _halves(values >> 4, values & 15)
-        for predictor, context in enumerate(_context_hashes(matrix)):
-            slot, check = _slots(context, values, len(self.cells) // 16)
-            found = self.cells.take(slot << 4 | nibbles)
-            known = ((found ^ check * _SPREAD_CHECK) & _CHECK_BITS == 0) & is_text
-            np.multiply(found & ~_CHECK_BITS, known, out=inputs[predictor])
-            gates += known * np.uint8(1 << predictor)
-        return inputs, gates
-
-
-def count_contexts(texts: DataFrame, corpus_bytes: int, max_slot_bits: int) -> ContextModel:
-    """Count every byte of the binary column ``text``, in a table that grows with the corpus up to the bound given.
-
-    Each task fills one table. Tables are added up shard by shard, and only the finished model is collected:
-    64 bytes for each of at most ``2 ** max_slot_bits`` slots.
-    """
-    slots = 1 << max(min(corpus_bytes.bit_length(), max_slot_bits), _MIN_SLOT_BITS)
-
-    def count(batches: Batches) -> Iterator[list]:
-        counts, pending = np.zeros(32 * slots, np.uint32), 0
-        for batch in batches:
-            streams = [token_stream(text.as_py()) for text in batch["text"]]
-            for *_, matrix, is_text in _matrices(streams, _BYTES_COUNTED_AT_ONCE):
-                for context in _context_hashes(matrix):
-                    _tally(counts, (context.astype(np.uint64) << 8 | matrix[:, _REACH:])[is_text[:, ::2]])
-                pending += PREDICTORS * is_text.size
-                if pending >= 1 << 31:
-                    yield _shards(counts)
-                    counts[:], pending = 0, 0
-        if pending:
-            yield _shards(counts)
-
-    def add_up(batches: Batches) -> Iterator[list]:
-        totals = defaultdict(lambda: np.zeros(32 * _SHARD_SLOTS, np.int64))
-        for batch in batches:
-            for shard, packed in zip(*batch.columns, strict=True):
-                counts = pa.decompress(packed.as_buffer(), 4 * 32 * _SHARD_SLOTS, "zstd")
-                totals[shard.as_py()] += np.frombuffer(counts, np.uint32)
-        for shard, total in totals.items():
-            yield [[shard], [_finished_cells(total.reshape(-1, 32)).tobytes()]]
-
-    schema, cells = "shard int, content binary", np.zeros((slots // _SHARD_SLOTS, 16 * _SHARD_SLOTS), np.uint32)
-    partial = map_partitions(texts, count, schema).repartition(shuffle_partitions(texts.sparkSession), "shard")
-    for shard, content in map_partitions(partial, add_up, schema).collect():
-        cells[shard] = np.frombuffer(content, np.uint32)
-    return ContextModel(cells.ravel())
+_MAX_LOGIT = np.float32(16)
+
+_MATRIX_BYTES, _MIN_ROWS = 1 << 15, 3
+
+
+def symbol_costs(model: ContextModel, texts: Sequence[bytes]) -> list[np.ndarray]:
+    """For each text, spelled in symbols, the bits that coding each symbol takes. Texts do not affect one another."""
+    costs = {}
+    for rows, matrix in _matrices(texts):
+        costs.update(zip(rows, _code_rows(model, matrix), strict=True))
+    return [costs[row][: len(text)] for row, text in enumerate(texts)]
 
 
 class _Learner:
@@ -141,11 +47,12 @@ class _Mixer:
 
     def __init__(self, texts: int) -> None:
         self._texts = np.arange(texts)[:, None]
+        self._is_open = np.tile(_opening_weights() > 0, texts)
         self._weights = _Learner(np.tile(_opening_weights(), texts), _MIXER_RATE)
         self._slopes = _Learner(np.tile(_MAP_KNOTS[:, None] == _MAP_KNOTS[-1], texts), _MAP_RATE)
 
     def code(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """The cost in bits of each half byte of the next block; afterwards, learn from it.
+        """The cost in bits of each symbol of the next block; afterwards, learn from it.
 
         All log-odds are those of the bit that really follows. Every step is odd in them, so the other bit would
         have got exactly the remaining probability.
@@ -153,21 +60,23 @@ class _Mixer:
         packed = np.ascontiguousarray(inputs).view(np.int8).reshape(PREDICTORS, -1, 4)
         logits = packed.transpose(0, 2, 1).astype(np.float32, order="C")
         weight_set = (gates + (self._texts << PREDICTORS)).ravel()
-        mixed = np.einsum("pbn,pn->bn", logits, (self._weights.values / _LOGIT_STEPS).take(weight_set, axis=1))
+        mixed = np.einsum("pbn,pn->bn", logits, (self._weights.values / LOGIT_STEPS).take(weight_set, axis=1))
 
         # The map is linear between its knots: a weighted sum of the mixed log-odds, clipped at each of them.
         ramps = np.empty((len(_MAP_KNOTS), 4, *gates.shape), np.float32)
         for ramp, knot in zip(ramps, _MAP_KNOTS, strict=True):
             mixed.clip(-knot, knot, out=ramp.reshape(mixed.shape))
-        surprise = 1 + np.exp(np.minimum(np.einsum("kbtn,kt->btn", ramps, -self._slopes.values), _MAX_LOGIT))
+        against = np.einsum("kbtn,kt->btn", ramps, -self._slopes.values).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        surprise = 1 + np.exp(against, out=against)
 
-        error = 1 - 1 / surprise
+        error = np.divide(against, surprise, out=against)
         pulls, sets = np.einsum("pbn,bn->pn", logits, error.reshape(mixed.shape)), self._weights.values.shape[1]
-        self._weights.follow(np.array([np.bincount(weight_set, pull, sets) for pull in pulls]) / _LOGIT_STEPS)
+        self._weights.follow(self._is_open / LOGIT_STEPS * [np.bincount(weight_set, pull, sets) for pull in pulls])
         self._slopes.follow(np.einsum("kbtn,btn->kt", ramps, error))
         return np.log2(surprise.prod(axis=0))
 
 
+@cache
 def _opening_weights() -> np.ndarray:
     """Predictors by gates. Each known context starts with a quarter of the weight of the next more specific one."""
     known = np.arange(1 << PREDICTORS) >> np.arange(PREDICTORS)[:, None] & 1
@@ -175,78 +84,26 @@ def _opening_weights() -> np.ndarray:
     return weights / np.maximum(weights.sum(axis=0), 1)
 
 
-def _matrices(streams: Sequence[bytes], size: int) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
-    """Streams of like length as the padded rows of matrices of bounded ``size``; a long stream fills several in turn.
-
-    Gives the numbers of the streams, the offset within them, the bytes from :data:`_REACH` before that offset on,
-    and a mask of the half bytes that are no padding.
-    """
-    lengths = np.array([len(stream) for stream in streams])
+def _matrices(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts of like length, by their numbers and as the rows of a matrix, padded before and after."""
+    lengths = np.array([len(text) for text in texts])
     waiting = np.argsort(-lengths)
     while len(waiting):
         width = lengths[waiting[0]]
-        rows, waiting = np.split(waiting, [max(1, size // (_REACH + width))])
-        padded = b"".join(END * _REACH + streams[row].ljust(width, END) for row in rows)
-        matrix = np.frombuffer(padded, np.uint8).reshape(len(rows), -1)
-        for offset in range(0, width, size):
-            stop = min(offset + size, width)
-            is_text = np.arange(2 * offset, 2 * stop) < 2 * lengths[rows, None]
-            yield rows, offset, matrix[:, offset : _REACH + stop], is_text
-
-
-def _tally(counts: np.ndarray, sightings: np.ndarray) -> None:
-    """Count pairs of a context and a byte. Sorting them first spares most visits to the large table."""
-    distinct, times = np.unique(sightings, return_counts=True)
-    contexts, values, times = (column.astype(np.uint32) for column in (distinct >> 8, distinct & 255, times))
-    slot, check = _slots(contexts, values, len(counts) // 32)
-    for cell in (_halves(values >> 4, values & 15), check + 16):
-        np.add.at(counts, (slot << 5 | cell).astype(np.intp), _halves(times, times))
-
-
-def _slots(contexts: np.ndarray, values: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """For both halves of each byte, the slot of its context and a check value from 1 to 15."""
-    hashes = _halves(contexts, contexts + ((values >> 4) + 1) * _PLACE_MULTIPLIERS[-1])
-    hashes >>= 29 - slots.bit_length()
-    return hashes >> 4, np.maximum(hashes & 15, 1)
-
-
-def _halves(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """The two arrays interleaved along their last axis."""
-    return np.stack([high, low], axis=-1).reshape(*high.shape[:-1], -1)
-
-
-def _context_hashes(matrix: np.ndarray) -> Iterator[np.ndarray]:
-    """For each byte, hashes of the bytes before it: one for each of :data:`ORDERS`, then one of its word so far."""
-    values, context = matrix + np.uint32(1), np.uint32(1 << 20)
-    for order in range(1, max(ORDERS) + 1):
-        context = (context + values[:, _REACH - order : -order]) * _MULTIPLIER
-        if order in ORDERS:
-            yield context
-
-    previous = matrix[:, :-1]
-    opens_word = (previous == ord(" ")) | (previous == ord(END))
-    opens_word[:, 0] = True
-    starts = np.flatnonzero(opens_word)
-    sizes = np.diff(starts, append=previous.size)
-    place = np.arange(previous.size) - np.repeat(starts, sizes)
-    sums = np.cumsum(previous.ravel() * _PLACE_MULTIPLIERS.take(place, mode="clip"), dtype=np.uint32)
-    yield ((sums - np.repeat(sums[starts], sizes)) * (place < _REACH - 1)).reshape(previous.shape)[:, _REACH - 1 :]
-
-
-def _shards(counts: np.ndarray) -> list:
-    shards = counts.reshape(-1, 32 * _SHARD_SLOTS)
-    return [range(len(shards)), [pa.compress(shard, "zstd", asbytes=True) for shard in shards]]
-
-
-def _finished_cells(counts: np.ndarray) -> np.ndarray:
-    """From the 32 counts of each slot to its 16 cells. Each bit's log-odds are those given the bits before it."""
-    nibbles, checks = counts[:, :16], counts[:, 16:]
-    logits = np.empty((*nibbles.shape, 4), np.int8)
-    for bit in range(4):
-        branches = np.log(nibbles.reshape(len(counts), 2 << bit, -1).sum(axis=2) + _PRIOR_COUNT)
-        taken = np.arange(16) >> (3 - bit)
-        steps = _LOGIT_STEPS * (branches[:, taken] - branches[:, taken ^ 1])
-        logits[:, :, bit] = 2 * np.clip(np.rint(steps / 2), -63, 63)
-    has_owner = checks.max(axis=1) >= np.maximum(_MIN_SIGHTINGS, _MIN_SLOT_SHARE * checks.sum(axis=1))
-    owner = (checks.argmax(axis=1) * has_owner).astype(np.uint32)
-    return logits.view(np.uint32)[:, :, 0] | (owner * _SPREAD_CHECK & _CHECK_BITS)[:, None]
+        fitting = lengths[waiting[: max(_MIN_ROWS, _MATRIX_BYTES // (REACH + width))]]
+        rows, waiting = np.split(waiting, [np.count_nonzero(fitting >= 0.75 * width - REACH)])
+        padded = b"".join(bytes(REACH) + texts[row].ljust(width, b"\0") for row in rows)
+        yield rows, np.frombuffer(padded, np.uint8).reshape(len(rows), -1)
+
+
+def _code_rows(model: ContextModel, matrix: np.ndarray) -> np.ndarray:
+    """Code the rows side by side. Predictions are fetched for a bounded number of columns at a time."""
+    mixer, costs = _Mixer(len(matrix)), []
+    step = _LONGEST_BLOCK * math.ceil(_MATRIX_BYTES / len(matrix) / _LONGEST_BLOCK)
+    for offset in range(0, matrix.shape[1] - REACH, step):
+        (inputs, gates), start = model.predict(matrix[:, offset : offset + REACH + step]), 0
+        while start < gates.shape[-1]:
+            stop = start + min(max(offset + start, _FIRST_BLOCK), _LONGEST_BLOCK)
+            costs.append(mixer.code(inputs[..., start:stop], gates[..., start:stop]))
+            start = stop
+    return np.hstack(costs)

@@ -9,9 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.context_mixing import count_contexts, token_stream
+from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.llm.context_mixing import symbol_costs
 from tillhouse.llm.corpus import ids_and_texts, most_frequent
-from tillhouse.llm.tasks import CHUNK_BYTES, Batches, map_partitions, offsets_of, slices_by_weight, text_chunks
+from tillhouse.llm.hashed_contexts import Alphabet, count_contexts, token_stream
+from tillhouse.llm.tasks import Batches, map_partitions, offsets_of, places_in, summed_counts, text_chunks
 from tillhouse.scratch import materialize
 
 SMOOTHING = 0.1
@@ -34,28 +36,28 @@ def score_documents(
     count as often as they occur. Returns ``doc_id``, ``held_out`` (null is false), ``n_tokens``, ``n_known`` (those
     seen in training), ``train_tokens``, and two log10 probabilities: ``base_score`` by smoothed exact token counts,
     and ``score`` by context mixing over the tokens' bytes, which is also given as ``bits_per_byte``.
-    Without training rows every byte costs eight bits.
+    Without training rows every bit has even odds.
 
     ``max_slot_bits`` bounds the memory of the hashed contexts. ``common_tokens`` never changes a result.
     """
     rows = ids_and_texts(docs, held_out.eqNullSafe(True).alias("held_out"))
     rows = rows.withColumn("text", F.col("text").cast("binary"))
     counts, count = materialize(_token_counts(rows)), F.col("count")
-    totals = counts.agg(F.sum(count), F.count_if(count > 0), F.sum(count * (F.length("token") + 1))).first()
-    train_tokens, train_types, train_bytes = (total or 0 for total in totals)
+    train_tokens, train_types = counts.agg(sum_or_zero(count), F.count_if(count > 0)).first()
+    byte_counts = summed_counts(counts.where(count > 0).drop("uses"), _count_bytes, (256,))
+    alphabet, slot_bits = Alphabet(byte_counts), min(int(byte_counts.sum()).bit_length(), max_slot_bits)
 
     context = docs.sparkSession.sparkContext
     commonest = most_frequent(counts.where(F.length("token") <= _COMMON_TOKEN_BYTES), "uses", common_tokens)
     common = context.broadcast(commonest.select("token", "count").toArrow().combine_chunks())
-    model = context.broadcast(count_contexts(rows.where("NOT held_out").select("text"), train_bytes, max_slot_bits))
+    model = context.broadcast(count_contexts(rows.where("NOT held_out").select("text"), alphabet, slot_bits))
 
     def score(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            streams = [token_stream(text.as_py()) for text in batch["text"]]
-            sizes, bits = np.array([len(stream) for stream in streams]), model.value.code_lengths(streams)
-            for part in slices_by_weight(sizes, CHUNK_BYTES):
-                looked_up = _look_up_common(streams[part], common.value)
-                yield [batch["doc_id"][part], batch["held_out"][part], sizes[part], bits[part], *looked_up]
+        for chunk in text_chunks(batches):
+            streams = [token_stream(text.as_py()) for text in chunk["text"]]
+            costs = symbol_costs(model.value, [alphabet.spell(stream) for stream in streams])
+            coded = [len(stream) for stream in streams], [bits.sum(dtype=np.float64) for bits in costs]
+            yield [chunk["doc_id"], chunk["held_out"], *coded, *_look_up_common(streams, common.value)]
 
     scored = materialize(map_partitions(rows, score, _SCORED_SCHEMA).withColumn("row", F.monotonically_increasing_id()))
     rare = (
@@ -93,10 +95,17 @@ def _token_counts(rows: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 
 
+def _count_bytes(counts: pa.RecordBatch) -> np.ndarray:
+    content = np.frombuffer(b"".join(counts["token"].to_numpy(zero_copy_only=False)), np.uint8)
+    weights = np.repeat(counts["count"].to_numpy(), pc.binary_length(counts["token"]).to_numpy())
+    return np.bincount(content, weights, 256).astype(np.int64)
+
+
 def _look_up_common(streams: Sequence[bytes], common: pa.Table) -> list:
     """Per stream: its number of tokens, how many common ones are known, their summed logs, and the other tokens."""
     tokens, owners = _tokens(streams)
-    places = pc.index_in(tokens, common["token"]).fill_null(-1).to_numpy()
+    distinct = tokens.dictionary_encode()
+    places = places_in(common["token"], distinct.dictionary)[distinct.indices.to_numpy()]
     is_rare, counts = places < 0, common["count"].to_numpy()
 
     def per_stream(values: np.ndarray) -> np.ndarray:

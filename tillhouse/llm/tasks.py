@@ -23,6 +23,7 @@ Batches = Iterable[pa.RecordBatch]
 
 # Work arrays take many times the space of their text, so a task handles about this much text at a time.
 CHUNK_BYTES = 4 << 20
+_REUSED_BLOCK_BYTES = 24 << 20
 
 _supplied_contexts = WeakSet()
 _supplying = Lock()
@@ -34,15 +35,17 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[list]], s
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
+        # Once a block this large has been freed, glibc reuses smaller ones instead of mapping new pages for each.
+        np.empty(_REUSED_BLOCK_BYTES, np.uint8)
         return (pa.record_batch(columns, schema=arrow_schema) for columns in work(batches))
 
     return rows.mapInArrow(run, schema)
 
 
-def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about :data:`CHUNK_BYTES` of ``text`` each. No row is divided."""
+def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about ``size`` bytes of ``text`` each. No row is divided."""
     for batch in batches:
-        for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+        for part in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[part]
 
 
@@ -67,6 +70,14 @@ def run_members(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(lengths)[run]
 
 
+def places_in(table: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each of some ``distinct`` values stands in a larger ``table``; -1 if nowhere. The larger side probes."""
+    wanted_at = pc.index_in(table, distinct).fill_null(-1).to_numpy()
+    places, found = np.full(len(distinct), -1), np.flatnonzero(wanted_at >= 0)
+    places[wanted_at[found]] = found
+    return places
+
+
 def summed_counts(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
     """The sum of ``count`` over all batches of ``rows``. Only that one array, of fixed ``shape``, is collected."""
 

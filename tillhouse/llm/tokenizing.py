@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.tasks import Batches, offsets_of, slices_by_weight, text_chunks
+from tillhouse.llm.tasks import Batches, offsets_of, places_in, slices_by_weight, text_chunks
 
 _MEMO_BYTES = 32 << 20
 _BYTES_PER_CALL = 4 << 10
@@ -99,10 +99,7 @@ class WordEncoder:
             # Frequent words are met early, so the older half is the one to keep.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        # The memo is the larger side, so it is the one that probes.
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places, remembered = np.full(len(words), -1), np.flatnonzero(wanted_at >= 0)
-        places[wanted_at[remembered]] = remembered
+        places = places_in(self._words, words)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)

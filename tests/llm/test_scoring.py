@@ -16,6 +16,7 @@ from tillhouse.llm.hashed_contexts import Alphabet, count_contexts, token_stream
 from tillhouse.llm.scoring import score_documents
 
 HELD_OUT_FROM = 180
+MODEL_COLUMNS = ["score", "bits_per_byte", "context_bits_per_byte"]
 
 TRAINING_TEXT = prose(random.Random(4), 20_000).encode()
 ALPHABET = Alphabet(np.bincount(list(TRAINING_TEXT), minlength=256))
@@ -62,22 +63,30 @@ def test_base_scores_follow_from_the_exact_training_counts(spark, corpus, scores
         for doc_id, found in tokens
     ]
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double"
-    assert_same(scores.drop_columns(["score", "bits_per_byte"]), frame(spark, expected, schema))
+    assert_same(scores.drop_columns(MODEL_COLUMNS), frame(spark, expected, schema))
 
 
 def test_held_out_prose_is_cheap_and_noise_is_dear(scores):
-    bits = dict(rows_of(scores, "doc_id", "bits_per_byte"))
-    assert all(bits[doc_id] < 1.8 for doc_id in range(HELD_OUT_FROM, 200))
-    assert bits[999] > 5
+    for column in ("bits_per_byte", "context_bits_per_byte"):
+        bits = dict(rows_of(scores, "doc_id", column))
+        assert all(bits[doc_id] < 1.8 for doc_id in range(HELD_OUT_FROM, 200))
+        assert bits[999] > 5
     assert all(-math.inf < score < 0 for (score,) in rows_of(scores, "score"))
 
 
 def test_scores_do_not_depend_on_partitions_or_on_which_tokens_are_broadcast(as_if_large, corpus, scores):
     again = scores_of(as_if_large, reversed(corpus), common_tokens=20)
-    assert_same(again.drop_columns(["score", "bits_per_byte"]), scores.drop_columns(["score", "bits_per_byte"]))
+    assert_same(again.drop_columns(MODEL_COLUMNS), scores.drop_columns(MODEL_COLUMNS))
     assert sorted(again["score"].to_pylist()) == pytest.approx(sorted(scores["score"].to_pylist()), rel=1e-5)
 
 
+def test_a_word_too_rare_for_the_contexts_gets_its_exact_share(spark):
+    word = "thequickbrownfoxjumps"
+    scores = scores_of(spark, [(1, word, "a"), (500, word, "a")]).to_pylist()[0]
+    assert scores["context_bits_per_byte"] > 4
+    assert 10 ** scores["score"] == pytest.approx(0.2 / 2 * (0.2 / 2 + 0.8 / 16))
+
+
 def test_no_byte_is_spelled_as_the_start_of_another():
     codes = [ALPHABET.spell(bytes([byte])) for byte in set(token_stream(bytes(range(256))))]
     assert sum(longer.startswith(code) for code in codes for longer in codes) == len(codes) == 226

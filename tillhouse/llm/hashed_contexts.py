@@ -1,6 +1,6 @@
 """Bit predictors that are counted over a whole corpus: one for each of a few short contexts, and one for the word.
 
-Bytes are first spelled in symbols of four bits, frequent ones in a single symbol, which leaves a third fewer bits to
+Bytes are first spelled in symbols of four bits, frequent ones in a single symbol, which leaves far fewer bits to
 predict. A context is hashed to a slot with 16 counts of the symbols seen after it, from which the odds of all their
 bits follow. Another 16 count a check value, which shows whose slot it mainly is.
 """

@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.functions.aggregates import named, sum_or_zero
 from tillhouse.llm.context_mixing import symbol_costs
 from tillhouse.llm.corpus import ids_and_texts, most_frequent
-from tillhouse.llm.hashed_contexts import Alphabet, count_contexts, token_stream
+from tillhouse.llm.hashed_contexts import Alphabet, ContextModel, count_contexts, token_stream
 from tillhouse.llm.tasks import Batches, map_partitions, offsets_of, places_in, summed_counts, text_chunks
 from tillhouse.scratch import materialize
 
@@ -22,24 +22,33 @@ SMOOTHING = 0.1
 COMMON_TOKENS, _COMMON_TOKEN_BYTES = 1 << 18, 32
 
 _SCORED_SCHEMA = (
-    "doc_id long, held_out boolean, n_bytes long, bits double, n_tokens long, "
-    "common_known long, common_logs double, rare array<binary>"
+    "doc_id long, held_out boolean, n_bytes long, n_tokens long, context_bits double, "
+    "known long, logs double, bits double, rare array<struct<token:binary,token_bits:float>>"
 )
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, *, max_slot_bits: int = 19, common_tokens: int = COMMON_TOKENS
+    docs: DataFrame,
+    held_out: Column,
+    *,
+    max_slot_bits: int = 19,
+    vocabulary_weight: float = 0.2,
+    common_tokens: int = COMMON_TOKENS,
 ) -> DataFrame:
     """Learn from all rows that are not ``held_out``, and score every row.
 
     Tokens are the words, with A-Z lower-cased, and one end, which is all that a null or empty text has. Repeated rows
     count as often as they occur. Returns ``doc_id``, ``held_out`` (null is false), ``n_tokens``, ``n_known`` (those
-    seen in training), ``train_tokens``, and two log10 probabilities: ``base_score`` by smoothed exact token counts,
+    seen in training), ``train_tokens``, and two log10 probabilities: ``base_score`` by smoothed token counts alone,
     and ``score`` by context mixing over the tokens' bytes, which is also given as ``bits_per_byte``.
     Without training rows every bit has even odds.
 
-    ``max_slot_bits`` bounds the memory of the hashed contexts. ``common_tokens`` never changes a result.
+    The table of contexts grows with the corpus until it has ``2 ** max_slot_bits`` slots, and rare words then find no
+    room in it. So each token takes ``vocabulary_weight`` of its probability from the exact counts, which know no
+    bound; ``context_bits_per_byte`` is the figure without them. ``common_tokens`` never changes a result.
     """
+    if not 0 <= vocabulary_weight < 1:
+        raise ValueError("vocabulary_weight must be at least 0 and below 1")
     rows = ids_and_texts(docs, held_out.eqNullSafe(True).alias("held_out"))
     rows = rows.withColumn("text", F.col("text").cast("binary"))
     counts, count = materialize(_token_counts(rows)), F.col("count")
@@ -51,32 +60,29 @@ def score_documents(
     commonest = most_frequent(counts.where(F.length("token") <= _COMMON_TOKEN_BYTES), "uses", common_tokens)
     common = context.broadcast(commonest.select("token", "count").toArrow().combine_chunks())
     model = context.broadcast(count_contexts(rows.where("NOT held_out").select("text"), alphabet, slot_bits))
+    per_use = vocabulary_weight / max(train_tokens, 1)
+    escape_bits = -math.log2(1 - per_use * train_tokens)
 
     def score(batches: Batches) -> Iterator[list]:
         for chunk in text_chunks(batches):
             streams = [token_stream(text.as_py()) for text in chunk["text"]]
-            costs = symbol_costs(model.value, [alphabet.spell(stream) for stream in streams])
-            coded = [len(stream) for stream in streams], [bits.sum(dtype=np.float64) for bits in costs]
-            yield [chunk["doc_id"], chunk["held_out"], *coded, *_look_up_common(streams, common.value)]
+            token_bits = _token_bits(model.value, [alphabet.spell(stream) for stream in streams])
+            sums = _sum_common(streams, token_bits, common.value, per_use, escape_bits)
+            yield [chunk["doc_id"], chunk["held_out"], [len(stream) for stream in streams], *sums]
 
     scored = materialize(map_partitions(rows, score, _SCORED_SCHEMA).withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        scored.select("row", F.explode("rare").alias("token"))
-        .join(counts, "token")
-        .groupBy("row")
-        .agg(F.count_if(count > 0).alias("rare_known"), F.sum(F.log10(count + SMOOTHING)).alias("rare_logs"))
-    )
+    known, logs, bits = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in ("known", "logs", "bits"))
     log_total = math.log10(train_tokens + SMOOTHING * (train_types + 1))
-    logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(_sum_rare(scored, counts, per_use, escape_bits), "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        known.alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("bits") * -math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (bits * -math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
+        (F.col("context_bits") / F.col("n_bytes")).alias("context_bits_per_byte"),
     )
 
 
@@ -101,19 +107,38 @@ def _count_bytes(counts: pa.RecordBatch) -> np.ndarray:
     return np.bincount(content, weights, 256).astype(np.int64)
 
 
-def _look_up_common(streams: Sequence[bytes], common: pa.Table) -> list:
-    """Per stream: its number of tokens, how many common ones are known, their summed logs, and the other tokens."""
-    tokens, owners = _tokens(streams)
-    distinct = tokens.dictionary_encode()
-    places = places_in(common["token"], distinct.dictionary)[distinct.indices.to_numpy()]
-    is_rare, counts = places < 0, common["count"].to_numpy()
+def _token_bits(model: ContextModel, spelled: Sequence[bytes]) -> np.ndarray:
+    """What context mixing spends on each token of all texts, with the space after it."""
+    starts_token = np.roll(np.frombuffer(b"".join(spelled), np.uint8) == 0, 1)
+    starts_token[offsets_of([len(text) for text in spelled])[:-1]] = True
+    return np.add.reduceat(np.concatenate(symbol_costs(model, spelled)), np.flatnonzero(starts_token))
 
-    def per_stream(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, np.searchsorted(owners, np.arange(len(streams))))
 
-    known, logs = np.append(counts > 0, 0), np.append(np.log10(counts + SMOOTHING), 0.0)
-    rare = pa.ListArray.from_arrays(pa.array(offsets_of(per_stream(is_rare)), pa.int32()), tokens.filter(is_rare))
-    return [np.bincount(owners), per_stream(known[places]), per_stream(logs[places]), rare]
+def _sum_common(
+    streams: Sequence[bytes], token_bits: np.ndarray, common: pa.Table, per_use: float, escape_bits: float
+) -> list:
+    """The columns from ``n_tokens`` on: two sums over all tokens, three over the common ones, and the rare ones."""
+    tokens, owners = _tokens(streams)
+    distinct, firsts = tokens.dictionary_encode(), np.searchsorted(owners, np.arange(len(streams)))
+    places = places_in(common["token"], distinct.dictionary)[distinct.indices.to_numpy()]
+    is_rare, count = places < 0, np.append(common["count"].to_numpy(), 0)[places]
+    with np.errstate(divide="ignore"):
+        bits = -np.logaddexp2(np.log2(per_use * count), -escape_bits - token_bits.astype(np.float64))
+
+    of_common = [values * ~is_rare for values in (count > 0, np.log10(count + SMOOTHING), bits)]
+    sums = [np.add.reduceat(values, firsts) for values in (token_bits.astype(np.float64), *of_common)]
+    rare = pa.StructArray.from_arrays([tokens.filter(is_rare), token_bits[is_rare]], ["token", "token_bits"])
+    rare_offsets = pa.array(offsets_of(np.add.reduceat(is_rare, firsts)), pa.int32())
+    return [np.bincount(owners), *sums, pa.ListArray.from_arrays(rare_offsets, rare)]
+
+
+def _sum_rare(scored: DataFrame, counts: DataFrame, per_use: float, escape_bits: float) -> DataFrame:
+    """Per ``row``, the three sums of :func:`_sum_common` over its rare tokens."""
+    count, spelled_out = F.col("count"), F.col("token_bits").cast("double") + escape_bits
+    bits = F.when(per_use * count > 0, -F.log2(per_use * count + F.pow(2.0, -spelled_out))).otherwise(spelled_out)
+    logs = F.log10(count + SMOOTHING)
+    sums = {"rare_known": F.count_if(count > 0), "rare_logs": F.sum(logs), "rare_bits": F.sum(bits)}
+    return scored.select("row", F.inline("rare")).join(counts, "token").groupBy("row").agg(*named(sums))
 
 
 def _tokens(streams: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:

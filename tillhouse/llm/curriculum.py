@@ -71,7 +71,7 @@ class Curriculum:
         middles = [epoch * F.col("source_size") + F.col("before") + supply / 2 for epoch in range(self.max_epochs)]
         reached = F.filter(F.array(*middles), lambda middle: (middle < F.col("target")) & (supply > 0))
         positions = F.transform(reached, lambda middle: _moment_of(middle / F.col("target")))
-        placed = spread_join(queued, targets, ["source"], nulls_match=True, skewed_like=distinct)
+        placed = spread_join(queued, targets, ["source"], nulls_match=True, skewed_like=distinct, scatter_by=ROW_KEY)
         return placed.withColumn("positions", positions)
 
     def _targets(self, sizes: DataFrame) -> DataFrame:

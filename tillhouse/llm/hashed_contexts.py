@@ -30,7 +30,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 
 _MIN_SLOT_BITS = 16
 _SHARD_SLOTS = 1 << 9
-_SYMBOLS_AT_ONCE = 1 << 20
+_SYMBOLS_AT_ONCE = 1 << 19
 
 # A context is known if it was met so often and makes up so much of its slot.
 _MIN_SIGHTINGS, _MIN_SLOT_SHARE = 4, 0.6

@@ -28,6 +28,7 @@ DISCOUNT = 0.75
 _MIN_G_STATISTIC, _MIN_RATE_RATIO = 12.0, 4.0
 _MIN_SHARED_DOCUMENTS = 20
 
+_BYTES_COUNTED_AT_ONCE = 2 << 20
 _TOKEN = re.compile(r"\b\w{1,4}|\w+")
 _COUNTS = ("uses_0", "uses_1", "docs_0", "docs_1")
 
@@ -146,7 +147,7 @@ def _count_ngrams(examples: DataFrame, index: NgramIndex, length: int) -> DataFr
 
     def count(batches: Batches) -> Iterator[list]:
         known = shared_index.value
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _BYTES_COUNTED_AT_ONCE):
             tokens, owners = known.tokenize(chunk["text"].to_pylist())
             codes = known.extend([*known.walk(tokens)][-1], tokens) if length > 1 else tokens
             sightings, uses = np.unique((codes * len(chunk) + owners)[codes >= 0], return_counts=True)

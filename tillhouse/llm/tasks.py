@@ -37,7 +37,8 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[list]], s
     def run(batches: Batches) -> Batches:
         # Once a block this large has been freed, glibc reuses smaller ones instead of mapping new pages for each.
         np.empty(_REUSED_BLOCK_BYTES, np.uint8)
-        return (pa.record_batch(columns, schema=arrow_schema) for columns in work(batches))
+        yield from (pa.record_batch(columns, schema=arrow_schema) for columns in work(batches))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

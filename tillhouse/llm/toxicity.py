@@ -18,6 +18,8 @@ from tillhouse.scratch import materialize
 # Every text is taken to have so many neutral tokens more, so that one odd token cannot decide a very short one.
 _NEUTRAL_TOKENS = 20
 
+_BYTES_SCORED_AT_ONCE = 1 << 19
+
 _CALIBRATION_FOLDS = 4
 _WRONG_LABEL_SHARE = 0.02
 # The slope and intercept assumed where there are too few examples to tell, and how far off they may well be.
@@ -73,7 +75,7 @@ def _likelihoods(rows: DataFrame, models: ClassModels) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(models)
 
     def measure(batches: Batches) -> Iterator[list]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _BYTES_SCORED_AT_ONCE):
             logs, n_tokens = shared.value.log_likelihoods(chunk["text"].to_pylist())
             yield [*chunk.drop_columns("text").columns, n_tokens, *logs.T]
 

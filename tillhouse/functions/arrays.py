@@ -7,16 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
-    """A list as one constant. ``lit`` would make an expression, and a call into the JVM, of every element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
 def count_at_most(ascending: Sequence[str], text: Column) -> Column:
     """How many of the sorted texts are at most ``text``, by binary search."""
     if not ascending:
         return F.lit(0)
-    texts = constant_array(ascending, "string")
+    # As one constant: ``lit`` would make an expression, and a call into the JVM, of every element.
+    texts = F.from_json(F.lit(json.dumps(ascending)), "array<string>")
     steps = F.lit([1 << power for power in reversed(range(len(ascending).bit_length()))])
 
     def advance(count: Column, step: Column) -> Column:

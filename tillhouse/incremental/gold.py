@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.money import EXACT, OUTSIZED, amount_parts, whole_amount
 from tillhouse.incremental.silver import Advance, MergedSilver
-from tillhouse.operators.joins import null_safe_join, union_all
+from tillhouse.operators.joins import hash_first_join, union_all
 from tillhouse.plans import gold
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
@@ -119,7 +119,7 @@ class SalesFact(DerivedTable):
             lambda: materialize(customers.changes(gold.BUYER_COLUMNS).select("customer_id").distinct()),
         )
         new_sums = gold.summed_sales(self._orders.table.read(keys_in=groups))
-        kept_sums = null_safe_join(self.table.read(keys_in=buyers), groups, self.keys, "anti")
+        kept_sums = hash_first_join(self.table.read(keys_in=buyers), groups, "anti")
         sums = materialize(new_sums.union(kept_sums.select(new_sums.columns)))
         return signed(removed=groups, added=gold.describe_sales(sums, customers.after(keys_in=sums)))
 

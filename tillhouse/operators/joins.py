@@ -3,15 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arrays import constant_array
 from tillhouse.operators.skew import lane, lanes_needed
 from tillhouse.session import estimated_bytes, fits_broadcast
 
-# A sieve of keys has so many 64-bit words: as many bytes as the keys themselves, but at most 4 MB.
-_MIN_SIEVE_WORDS, _MAX_SIEVE_WORDS = 1 << 8, 1 << 19
+# A sieve of keys has so many 64-bit words: as many bytes as the keys themselves, but at most 8 MB.
+_MIN_SIEVE_WORDS, _MAX_SIEVE_WORDS = 1 << 8, 1 << 20
 
 
 def spread_join(
@@ -67,22 +66,26 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFr
     return table.join(F.broadcast(keys), list(on), "semi")
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def having_keys(rows: DataFrame, keys: DataFrame, may_be_hot: bool = True) -> DataFrame:
     """The ``rows`` that agree with a row of ``keys`` in all its columns; null equals null. Pass stored tables.
 
-    If the keys are too many to broadcast, a sieve still keeps most other rows out of the shuffle.
+    If the keys are too many to broadcast, a sieve still keeps most other rows out of the shuffle. Hot keys are
+    searched for, which takes a pass over ``rows``, unless none ``may_be_hot``.
     """
     if fits_broadcast(keys):
         return null_safe_join(rows, F.broadcast(keys), keys.columns, "semi")
-    return spread_join(rows.where(_sieve(keys)), keys.distinct(), keys.columns, "semi", nulls_match=True)
+    passed, _ = _sifted(rows, keys)
+    if may_be_hot:
+        return spread_join(passed, keys.distinct(), keys.columns, "semi", nulls_match=True)
+    return hash_first_join(passed, keys.distinct(), "semi")
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that :func:`having_keys` leaves out. Those that the sieve rejects are not shuffled."""
     if fits_broadcast(keys):
         return null_safe_join(rows, F.broadcast(keys), keys.columns, "anti")
-    passes = _sieve(keys)
-    return rows.where(~passes).unionByName(null_safe_join(rows.where(passes), keys, keys.columns, "anti"))
+    passed, rejected = _sifted(rows, keys)
+    return rejected.union(hash_first_join(passed, keys, "anti"))
 
 
 def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -101,6 +104,12 @@ def null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def hash_first_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A null-safe join on all columns of ``keys``, led by their hash, which sorts much faster than they do."""
+    hashed = [side.withColumn("_hash", F.xxhash64(*keys.columns)) for side in (rows, keys)]
+    return null_safe_join(*hashed, ["_hash", *keys.columns], how).drop("_hash")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, columns matched by name; a column that a table lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
@@ -111,10 +120,13 @@ def stack(column: str, /, **tables: DataFrame) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
 
 
-def _sieve(keys: DataFrame) -> Column:
-    """A test that every row of ``keys`` passes and few others do: a bitmap of their hashes, of bounded size."""
+def _sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys`` and those that cannot, by a broadcast bitmap of bounded size."""
     size = min(max(estimated_bytes(keys) // 8, _MIN_SIEVE_WORDS), _MAX_SIEVE_WORDS)
     key_hash = F.xxhash64(*keys.columns)
-    word, bit = F.pmod(key_hash, F.lit(size)).cast("int"), F.shiftrightunsigned(key_hash, 58).cast("int")
-    marked = dict(keys.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).collect())
-    return F.getbit(constant_array([marked.get(place, 0) for place in range(size)], "long")[word], bit) == 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key_hash, 58).cast("int"))
+    marks = {"_word": F.pmod(key_hash, F.lit(size)), "_bit": bit}
+    bitmap = keys.withColumns(marks).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    tested = rows.withColumns(marks).join(F.broadcast(bitmap), "_word", "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(F.col("_bit")) != 0
+    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)

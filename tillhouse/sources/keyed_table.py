@@ -148,7 +148,7 @@ class KeyedTable:
             return latest.where(~F.col(SIGN).eqNullSafe(-1))
 
         if wanted is not None:
-            rows = newest(having_keys(self._scan(snapshots + changes), wanted))
+            rows = newest(having_keys(self._scan(snapshots + changes), wanted, may_be_hot=wanted.columns != self.keys))
         elif changes:
             changed = self._scan(changes)
             rows = lacking_keys(self._scan(snapshots), changed.select(self.keys)).unionByName(newest(changed))

@@ -135,7 +135,7 @@ def test_csv_fields(spark):
         'a,"b,c",,""': ["a", "b,c", None, None],
         '"say \\"hi\\"", "x"': ['say "hi"', ' "x"'],
         'a,"never, closed': ["a", "never, closed"],
-        'a,"': ["a", None],
+        'a,"': ["a", '"'],
         '"' + "x" * 200_000 + '"': ["x" * 200_000],
     }
     assert_rule(spark, lambda line: F.transform(csv_text.split_fields(line), csv_text.field_value), fields)

@@ -80,6 +80,14 @@ def test_copies_are_no_evidence_and_distant_terms_reveal_nothing(spark):
     assert masked[-2:] == [f"Farfield {EVERYDAY} Tarnwick [PHONE]", "Tarnwick"]
 
 
+def test_the_context_is_five_words_whatever_white_space_parts_them(spark):
+    said = "{0}far {0}near or call the clinic u{0}@shop.example and ask for them {0}close {0}distant"
+    left = "{0}far [REMOVED] or call the clinic [EMAIL] and ask for them [REMOVED] {0}distant"
+    spacings = {"B": " ", "D": "\n", "G": "\t", "J": "   ", "K": " \r\n"}
+    masked = sanitised(spark, [said.format(mark).replace(" ", space) for mark, space in spacings.items()])
+    assert masked == [left.format(mark).replace(" ", space) for mark, space in spacings.items()]
+
+
 def test_an_entity_that_everyone_knows_has_nothing_to_reveal(spark):
     docs = documents(spark, numbered(f"{name} help@shop.example" for name in ("Ulm", "Vik", "Wen")))
     assert {row.spans for row in Sanitiser().report(docs).collect()} == {"email:4:21"}

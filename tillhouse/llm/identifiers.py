@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import ROW_KEY, let, row_key
+from tillhouse.llm.corpus import ROW_KEY, SPACE, WORD, let, row_key
 
 
 class Kind(NamedTuple):
@@ -50,7 +50,7 @@ def find_identifiers(docs: DataFrame, context_words: int) -> DataFrame:
     """One row per identifier and distinct document, with the document's key and its number of ``copies``.
 
     Gives the ``kind``, the ``value``, ``start`` and ``end`` in code points (end exclusive), and a ``context`` of up to
-    ``context_words`` words on each side, which stops at the next match of the same pattern.
+    ``context_words`` words on each side, parted by any white space. It stops at the next match of the same pattern.
     """
     candidates = (
         docs.where(F.col("text").rlike(_IN_EVERY_IDENTIFIER))
@@ -71,11 +71,15 @@ def find_identifiers(docs: DataFrame, context_words: int) -> DataFrame:
 
 def _matches(kind: str, context_words: int) -> Column:
     """The matches in ``text``, each with how far its end is an ``advance`` on the end of the one before."""
-    pattern, reach = KINDS[kind].pattern, context_words + 1
+    pattern = KINDS[kind].pattern
+
+    def first_words(gap: Column) -> Column:
+        """What is glued to the match, which counts as no word, and the words after that."""
+        return F.regexp_extract(gap, f"^(?:{WORD}+)?(?:{SPACE}+{WORD}+){{0,{context_words}}}", 0)
 
     def with_gaps(gaps: Column) -> Column:
         def described(match: Column, number: Column) -> Column:
-            sides = F.substring_index(gaps[number], " ", -reach), F.substring_index(gaps[number + 1], " ", reach)
+            sides = F.reverse(first_words(F.reverse(gaps[number]))), first_words(gaps[number + 1])
             return F.struct(
                 F.lit(kind).alias("kind"),
                 number.alias("number"),

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, lower_ascii, numbered, odd_rows, plain_words, prose
-from tests.support import assert_same, frame, rows_of
+from tests.support import assert_same, frame, plan_of, rows_of
 from tillhouse.llm import context_mixing
 from tillhouse.llm.context_mixing import symbol_costs
 from tillhouse.llm.hashed_contexts import Alphabet, count_contexts, token_stream
@@ -80,6 +81,13 @@ def test_scores_do_not_depend_on_partitions_or_on_which_tokens_are_broadcast(as_
     assert sorted(again["score"].to_pylist()) == pytest.approx(sorted(scores["score"].to_pylist()), rel=1e-5)
 
 
+def test_a_frequent_token_too_long_to_broadcast_is_split_over_tasks(as_if_large):
+    docs = documents(as_if_large, numbered(f"{'=' * 80} " * 20 + f"own{number}" for number in range(50)))
+    scores = score_documents(docs, F.lit(False))
+    assert re.search(r"Exchange hashpartitioning\(_salt#\w+, token#", plan_of(scores))
+    assert set(rows_of(scores, "n_tokens", "n_known", "train_tokens")) == {(22, 22, 22 * 50)}
+
+
 def test_a_word_too_rare_for_the_contexts_gets_its_exact_share(spark):
     word = "thequickbrownfoxjumps"
     scores = scores_of(spark, [(1, word, "a"), (500, word, "a")]).to_pylist()[0]

@@ -14,6 +14,7 @@ from tillhouse.llm.context_mixing import symbol_costs
 from tillhouse.llm.corpus import ids_and_texts, most_frequent
 from tillhouse.llm.hashed_contexts import Alphabet, ContextModel, count_contexts, token_stream
 from tillhouse.llm.tasks import Batches, map_partitions, offsets_of, places_in, summed_counts, text_chunks
+from tillhouse.operators.joins import spread_join
 from tillhouse.scratch import materialize
 
 SMOOTHING = 0.1
@@ -133,12 +134,16 @@ def _sum_common(
 
 
 def _sum_rare(scored: DataFrame, counts: DataFrame, per_use: float, escape_bits: float) -> DataFrame:
-    """Per ``row``, the three sums of :func:`_sum_common` over its rare tokens."""
+    """Per ``row``, the three sums of :func:`_sum_common` over the tokens that were not broadcast.
+
+    Most of them are rare, but a long one, such as an address in a footer, may stand in any number of documents.
+    """
     count, spelled_out = F.col("count"), F.col("token_bits").cast("double") + escape_bits
     bits = F.when(per_use * count > 0, -F.log2(per_use * count + F.pow(2.0, -spelled_out))).otherwise(spelled_out)
     logs = F.log10(count + SMOOTHING)
     sums = {"rare_known": F.count_if(count > 0), "rare_logs": F.sum(logs), "rare_bits": F.sum(bits)}
-    return scored.select("row", F.inline("rare")).join(counts, "token").groupBy("row").agg(*named(sums))
+    counted = spread_join(scored.select("row", F.inline("rare")), counts.drop("uses"), ["token"], scatter_by=["row"])
+    return counted.groupBy("row").agg(*named(sums))
 
 
 def _tokens(streams: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:

@@ -4,11 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, numbered, odd_rows, prose, with_clashes
 from tests.support import frame
 from tillhouse.llm.kneser_ney import START
-from tillhouse.llm.toxicity import ToxicityModel
+from tillhouse.llm.toxicity import ToxicityModel, sample_labels
 
 INSULTS = ["grub{}", "Grub{}!", "snarfle", "pale moon"]
 TRAINED, TESTED = 1200, 300
@@ -64,6 +65,14 @@ def test_every_odd_row_gets_a_score_from_its_text_alone(spark, model):
     assert len({row.score for row in scored if row.n_tokens == 1}) == 1
 
 
+@pytest.mark.parametrize("limit", [1, 50, 3000])
+def test_the_sample_has_the_lowest_hashes_of_each_class(spark, limit):
+    labels = labels_of(spark, [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(20_000)])
+    ranked = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).collect()
+    expected = [row for label in (0, 1) for row in [row for row in ranked if row.toxic == label][:limit]]
+    assert sorted(sample_labels(labels, limit).collect()) == sorted(expected)
+
+
 def test_without_examples_nothing_is_toxic_and_an_empty_table_stays_empty(spark):
     untrained = ToxicityModel.fit(documents(spark, []), labels_of(spark, []))
     assert {row.predicted for row in untrained.score(documents(spark, odd_rows())).collect()} == {0}

@@ -20,6 +20,9 @@ _NEUTRAL_TOKENS = 20
 
 _BYTES_SCORED_AT_ONCE = 1 << 19
 
+# With so many more candidates, not even a small sample falls short by chance.
+_SPARE_CANDIDATES = 100
+
 _CALIBRATION_FOLDS = 4
 _WRONG_LABEL_SHARE = 0.02
 # The slope and intercept assumed where there are too few examples to tell, and how far off they may well be.
@@ -44,11 +47,7 @@ class ToxicityModel:
         are one example, which is toxic if any label says so. The curve is fitted on a quarter of the examples that
         a first pair of models has not seen. Without examples, every text gets the same low score.
         """
-        known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-        known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-        sample = union_all(
-            known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples) for label in (0, 1)
-        )
+        sample = sample_labels(labels, max_examples)
         labelled = ids_and_texts(docs).join(F.broadcast(sample), "doc_id").withColumn("key", F.xxhash64("text"))
         examples = materialize(keep_first(labelled, ["key"], [F.desc("label")]))
 
@@ -70,6 +69,23 @@ class ToxicityModel:
         return rows.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def sample_labels(labels: DataFrame, limit: int) -> DataFrame:
+    """``doc_id`` and ``label`` of the ``limit`` documents of each class whose ids have the lowest hashes.
+
+    One task makes the final choice. A threshold on the hash lets only some twice ``limit`` rows reach it, where
+    it would otherwise get ``limit`` rows from every partition.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    known = materialize(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")))
+    sizes, lot = dict(known.groupBy("label").count().collect()), F.xxhash64("doc_id")
+
+    def lowest(label: int) -> DataFrame:
+        share = (2 * limit + _SPARE_CANDIDATES) / sizes.get(label, 1)
+        return known.where((F.col("label") == label) & (lot / 2.0**64 + 0.5 <= share)).orderBy(lot).limit(limit)
+
+    return union_all(map(lowest, (0, 1)))
+
+
 def _likelihoods(rows: DataFrame, models: ClassModels) -> DataFrame:
     """The rows with their ``text`` replaced by its length and its log-likelihood in each class."""
     shared = rows.sparkSession.sparkContext.broadcast(models)

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the dataset folder. Its result is
-stored as Parquet and read back, so a lost executor costs at most a part of one stage.
+stored as Parquet and read back, so a lost executor costs at most a part of one stage. Every stage reads texts whole,
+however long, and gives an empty table for an empty one. All but the last pass on further columns of any name.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATASET OUTPUT
 """
@@ -23,28 +24,45 @@ from tillhouse.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate lines, and drop the documents that are empty, too short, repetitive or depleted."""
+    """Remove boilerplate lines, and drop the documents that are too short, repetitive or depleted.
+
+    Null and empty texts are too short. Null sources form one host, and a null id is no reason to drop a row.
+    Repeated rows stay or go together, and a figure exactly at a limit passes. ``n_chars`` follows the edited text.
+    """
     return QualityRules().clean(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies and near copies."""
+    """Keep one row, that with the least id, of each group of copies and near copies.
+
+    Null, empty and blank texts form one group, and so do repeated rows. A null id loses against any other;
+    between equal ids the hash of the text decides.
+    """
     return NearDuplicates(shingle_words=3, max_distance=3).remove(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that reveal them. Every row stays, and null texts stay null."""
+    """Replace identifiers and the terms that reveal them. ``n_chars`` follows the edited text.
+
+    Every row stays, also one with a null id, and repeated rows are masked alike. Null and empty texts stay as they
+    are. Of two identifiers that start together, the longer gives the label.
+    """
     return Sanitiser().sanitise(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as the mix takes it: never, once or twice."""
+    """Put the documents in training order, each as often as the mix takes it: never, once or twice.
+
+    Null and empty texts are never taken. A null source is the last source, and a null id an id like any other.
+    Repeated rows all count and are drawn together; equal positions are ordered by hash.
+    """
     return Curriculum(schedules_in_rotation(docs)).arrange(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces, with their ids, in sequences. A null or empty text is one token.
 
+    Repeated rows and rows with a null id are all packed. Of equally good sequences the oldest is filled first.
     ``shard`` is the number of the sorted file that a piece came from, or null if it came from none. Taking
     sequences by shard and then by id follows the curriculum.
     """

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import SCHEMA, documents, numbered, odd_rows, plain_ids, prose
+from tests.llm.support import SCHEMA, documents, numbered, odd_rows, passed_through, plain_ids, plain_words, prose
 from tests.support import frame, watching_writes
 from tillhouse.llm.queries import WORD_TOKENIZER
 from tillhouse.scratch import materialize
@@ -66,6 +66,47 @@ def test_a_stage_needs_no_python_and_no_cross_join(stages, name):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(stages[name][1]))
 
 
+def test_the_length_of_a_document_follows_its_edited_text(spark):
+    chance = random.Random(23)
+    edited = [f"{prose(chance, 30)} 😀 ana@shop.example\nAll rights reserved." for _ in range(8)]
+    rows = [(*row, len(row[1])) for row in numbered(edited)]
+    untouched = [(1, prose(chance, 30), "b", None), (2, prose(chance, 30), "b", -1)]
+    docs = frame(spark, [*rows, *untouched], f"{SCHEMA}, n_chars long")
+    for stage in (corpus_pipeline.apply_quality_rules, corpus_pipeline.mask_personal_data):
+        before, docs = docs, materialize(stage(spark, docs, ""))
+        changed = set(docs.collect()) - set(before.collect())
+        assert docs.dtypes == before.dtypes and docs.count() == 10
+        assert len(changed) == 8 and all(row.n_chars == len(row.text) for row in changed)
+
+
+class TestEachStageAloneOnOddRows:
+    """The first stage drops null and empty texts, so only these tests show the later stages such rows."""
+
+    @pytest.fixture
+    def result_of(self, spark):
+        return lambda stage: stage(spark, documents(spark, odd_rows()), "")
+
+    def test_quality_rules_drop_what_has_too_few_words(self, result_of):
+        kept = passed_through(result_of(corpus_pipeline.apply_quality_rules))
+        assert Counter(kept) == Counter(row for row in odd_rows() if len(plain_words(row[1])) >= 10)
+
+    def test_texts_without_words_are_one_group_and_so_are_repeated_rows(self, result_of):
+        kept = passed_through(result_of(corpus_pipeline.remove_near_duplicates))
+        assert Counter(kept) == Counter({row for row in odd_rows() if plain_words(row[1]) or row[0] == 1})
+
+    def test_masking_keeps_every_row(self, result_of):
+        assert Counter(passed_through(result_of(corpus_pipeline.mask_personal_data))) == Counter(odd_rows())
+
+    def test_the_mix_takes_no_row_without_words_and_none_more_than_twice(self, result_of):
+        taken = Counter(passed_through(result_of(corpus_pipeline.mix_sources)))
+        assert taken and taken <= Counter(2 * [row for row in odd_rows() if plain_words(row[1])])
+
+    def test_packing_gives_every_row_its_tokens_and_an_end(self, result_of):
+        pieces = result_of(corpus_pipeline.pack_sequences).collect()
+        expected = Counter((n, token) for n, text, _ in odd_rows() for token in plain_ids(WORD_TOKENIZER, text))
+        assert Counter((row.doc_id, token) for row in pieces for token in row.ids) == expected
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -6,7 +6,7 @@ The operators take documents with a ``doc_id`` and a ``text``, and some a ``sour
 * texts are processed whole, however long;
 * a repeated row gives a repeated result, and an empty table an empty one;
 * further columns, whatever their names, are ignored by operators that report on documents and
-  passed through untouched by those that return documents.
+  passed through untouched by those that return documents; only ``n_chars`` follows a text that is edited.
 
 Nothing outside this package depends on it.
 """

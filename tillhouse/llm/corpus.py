@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -74,5 +75,12 @@ def beside_rows(docs: DataFrame, findings: DataFrame, how: str, *content: str) -
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """The documents of :func:`beside_rows` in their own columns again, with a new ``text``."""
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    """The documents of :func:`beside_rows` in their own columns again, with a new ``text``.
+
+    If they have an int or long column ``n_chars``, it gets the new length wherever the text has changed.
+    """
+    row, is_unchanged = F.col("row").withField("text", F.col("text")), F.col("text").eqNullSafe(F.col("row.text"))
+    length_types = [field.dataType for field in rows.schema["row"].dataType if field.name == "n_chars"]
+    if length_types in ([IntegerType()], [LongType()]):
+        row = row.withField("n_chars", F.when(is_unchanged, F.col("row.n_chars")).otherwise(F.length("text")))
+    return rows.select("row", text.alias("text")).select(row.alias("row")).select("row.*")

@@ -58,6 +58,28 @@ def test_a_line_must_also_pass_the_share_of_its_host(spark):
     assert verdicts.first().removed_lines == [2]
 
 
+def test_a_large_host_loses_its_boilerplate_like_a_small_one(spark):
+    chance = random.Random(13)
+    notice = f"\n{prose(chance, 60)}\nAll rights reserved.\nYes."
+    rows = numbered((prose(chance, 5 if n < 10 else 40) + notice * (n < 50) for n in range(20_000)), start=0)
+    verdicts = QualityRules().judge(documents(spark, rows)).where("removed_words > 0").collect()
+    assert {row.doc_id: (row.removed_lines, row.kept) for row in verdicts} == {n: ([1, 2], n >= 10) for n in range(50)}
+
+
+def test_one_of_many_near_copies_keeps_its_content_but_not_the_footer(any_size):
+    chance = random.Random(14)
+    paragraphs, footer = [prose(chance, 150) for _ in range(6)], "\nAll rights reserved."
+    copies = [
+        "\n".join(line + f" {'x' * (n + 1)}" * (place == n % 6) for place, line in enumerate(paragraphs))
+        for n in range(30)
+    ]
+    others = [prose(chance, 30) for _ in range(40)]
+    rows = numbered(text + footer for text in [*copies, *others])
+    cleaned = {text for _, text, _ in passed_through(QualityRules().clean(documents(any_size, rows)))}
+    [survivor] = cleaned - set(others)
+    assert survivor in copies and cleaned > set(others)
+
+
 def test_odd_rows_are_kept_as_often_as_they_came_unless_they_fail(spark):
     kept = [row for row in odd_rows() if not plain_figures(row[1])[-1]]
     assert Counter(passed_through(QualityRules().clean(documents(spark, odd_rows())))) == Counter(kept)

@@ -12,6 +12,9 @@ from tillhouse.scratch import materialize
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
 
+# Texts are near copies if they agree in so many of their words, namely those with the least hashes.
+_SKETCH_WORDS = 8
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -20,10 +23,13 @@ class QualityRules:
     A document fails outright with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them
     in five-word windows that it repeats.
 
-    A line is boilerplate if it stands in more than ``max_line_documents`` distinct documents of its ``host`` and in
-    more than ``max_line_share`` of them. Lines are compared without regard to case, spacing and the values of
-    numbers; lines without a word always stay. Copies of a text count as one document, as they are a matter for
-    deduplication. Documents without a host form one host.
+    A line is boilerplate if it stands in more than ``max_line_documents`` distinct documents of its ``host``, however
+    large that is. Only a line of at most ``chance_line_words`` words, which a large host repeats by chance, must also
+    stand in more than ``max_line_share`` of them. Lines are compared without regard to case, spacing and the values of
+    numbers; lines without a word always stay. Documents without a host form one host.
+
+    Copies of a text count as one document, as they are a matter for deduplication. If most documents with a line are
+    near copies of one another, the line is their content: one of them keeps it, so that the text is not lost.
 
     A document is depleted, and rejected, if fewer than ``min_words`` words or less than ``min_share_left`` of its
     words remain without its boilerplate. A value exactly at a limit passes.
@@ -35,6 +41,7 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     min_share_left: float = 0.2
+    chance_line_words: int = 2
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """The figures and the verdict for each row. No text is shuffled.
@@ -89,17 +96,22 @@ class QualityRules:
         """For each document that has any, the ``number`` and ``words`` of its ``removed`` lines."""
         lines = materialize(self._hashed_lines(docs))
         hosts = lines.groupBy("host_key").agg(F.count_distinct("content_key").alias("host_documents"))
-        shared = lines.groupBy("host_key", "line_key").agg(F.count_distinct("content_key").alias("documents"))
+        shared = lines.groupBy("host_key", "line_key", "words").agg(F.count_distinct("content_key").alias("documents"))
         shared = materialize(shared.where(F.col("documents") > self.max_line_documents))
+        is_widespread = F.col("documents") > self.max_line_share * F.col("host_documents")
         frequent = spread_join(shared, materialize(hosts), ["host_key"]).where(
-            F.col("documents") > self.max_line_share * F.col("host_documents")
+            (F.col("words") > self.chance_line_words) | is_widespread
         )
-        removed = spread_join(lines, materialize(frequent.select("line_key")), ["line_key"], "semi")
+        frequent = materialize(frequent.select("line_key", "documents"))
+        found = materialize(spread_join(lines, frequent, ["line_key"], "inner"))
+        removed = spread_join(found, materialize(_spared(found)), ["content_key", "line_key"], "anti")
         return removed.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("removed"))
 
     def _hashed_lines(self, docs: DataFrame) -> DataFrame:
         keyed = docs.select(*row_key(self.host), F.xxhash64(self.host).alias("host_key"), whole_text().alias("text"))
-        lines = keyed.select(*ROW_KEY, "host_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        keyed = keyed.withColumn("group_key", F.xxhash64("host_key", _sketch(F.col("text"))))
+        numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+        lines = keyed.select(*ROW_KEY, "host_key", "group_key", numbered)
         normal = words(F.regexp_replace(F.lower("line"), "[0-9]+", "0"))
         return (
             lines.where(F.col("line").rlike(WORD))
@@ -109,6 +121,18 @@ class QualityRules:
         )
 
 
+def _sketch(text: Column) -> Column:
+    hashes = F.array_distinct(F.transform(words(text), lambda word: F.xxhash64(word)))
+    return F.slice(F.sort_array(hashes), 1, _SKETCH_WORDS)
+
+
+def _spared(found: DataFrame) -> DataFrame:
+    """One text of each group of near copies, with each frequent line that stands mostly in that group."""
+    holders = found.groupBy("group_key", "line_key", "documents").agg(F.count_distinct("content_key").alias("members"))
+    chosen = found.groupBy("group_key").agg(F.min("content_key").alias("content_key"))
+    return holders.where("2 * members > documents").join(chosen, "group_key").select("content_key", "line_key")
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
 

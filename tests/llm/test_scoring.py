@@ -81,6 +81,16 @@ def test_scores_do_not_depend_on_partitions_or_on_which_tokens_are_broadcast(as_
     assert sorted(again["score"].to_pylist()) == pytest.approx(sorted(scores["score"].to_pylist()), rel=1e-5)
 
 
+def test_contexts_that_find_no_room_in_the_broadcast_still_predict(spark):
+    chance = random.Random(7)
+    texts = [" ".join("".join(chance.choices("abcdefghijkl", k=12)) for _ in range(500)) for _ in range(30)]
+    rows = numbered(texts * 4, start=0)
+    crowded, roomy = (scores_of(spark, rows, max_slot_bits=bits).sort_by("doc_id") for bits in (16, 19))
+    for column in MODEL_COLUMNS:
+        assert crowded[column].to_pylist() == pytest.approx(roomy[column].to_pylist(), rel=1e-5)
+    assert max(crowded["context_bits_per_byte"].to_pylist()) < 1
+
+
 def test_a_frequent_token_too_long_to_broadcast_is_split_over_tasks(as_if_large):
     docs = documents(as_if_large, numbered(f"{'=' * 80} " * 20 + f"own{number}" for number in range(50)))
     scores = score_documents(docs, F.lit(False))

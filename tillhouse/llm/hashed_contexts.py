@@ -1,18 +1,27 @@
 """Bit predictors that are counted over a whole corpus: one for each of a few short contexts, and one for the word.
 
 Bytes are first spelled in symbols of four bits, frequent ones in a single symbol, which leaves far fewer bits to
-predict. A context is hashed to a slot with 16 counts of the symbols seen after it, from which the odds of all their
-bits follow. Another 16 count a check value, which shows whose slot it mainly is.
+predict. Every context has exact counts of the 16 symbols seen after it, from which the odds of all their bits follow.
+Contexts are hashed to slots. The most frequent one of each slot is broadcast; all others stay in a sharded table,
+from which each bundle of texts fetches what it needs.
+
+A sighting is one number: a symbol in the lowest four bits, and its context above. Contexts of a fixed order have that
+order in the highest four bits and zeros after it, which no word has, so no two contexts share a number.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import Batches, map_partitions, text_chunks
+from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.llm.tasks import Batches, map_groups, map_partitions, text_chunks
+from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
 
 END = b"\n"
@@ -27,17 +36,20 @@ _EVEN_SPELLING = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 _NO_SYMBOL = 255
 _EVERY_SYMBOL = 0x1111111111111111
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_NO_CONTEXT = (1 << 64) - 1
 
 _MIN_SLOT_BITS = 16
-_SHARD_SLOTS = 1 << 9
-_SYMBOLS_AT_ONCE = 1 << 19
+_SYMBOLS_AT_ONCE, _SIGHTINGS_AT_ONCE = 1 << 16, 1 << 21
+
+# The table has a shard for every so many bytes of the vocabulary.
+_SHARD_BYTES = 1 << 18
 
-# A context is known if it was met so often and makes up so much of its slot.
-_MIN_SIGHTINGS, _MIN_SLOT_SHARE = 4, 0.6
+# A context is known if it was met so often.
+_MIN_SIGHTINGS = 4
 _PRIOR_COUNT = 0.25
 
-# Log-odds are even numbers of one byte each. The lowest bits of a cell's four hold the check value of the slot's owner.
-_CHECK_BITS, _SPREAD_CHECK = np.uint32(0x01010101), np.uint32(0x00204081)
+# Distinct sightings in ascending order, and how often each was made.
+Tally = tuple[np.ndarray, np.ndarray]
 
 
 def token_stream(text: bytes) -> bytes:
@@ -46,6 +58,27 @@ def token_stream(text: bytes) -> bytes:
     return b" ".join([*(spaced.split() if b"  " in spaced or not spaced else [spaced]), END])
 
 
+def split_tokens(streams: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """All tokens of the streams, and the stream that each is from."""
+    split = pc.split_pattern(pa.array(streams, pa.binary()), " ")
+    return split.flatten(), pc.list_parent_indices(split).to_numpy()
+
+
+def token_counts(rows: DataFrame) -> DataFrame:
+    """Every ``token`` of the corpus, with its ``uses`` in all and its ``count`` in the training rows."""
+
+    def count(batches: Batches) -> Iterator[list]:
+        for chunk in text_chunks(batches):
+            tokens, owners = split_tokens([token_stream(text.as_py()) for text in chunk["text"]])
+            distinct = tokens.dictionary_encode()
+            codes, is_held_out = distinct.indices.to_numpy(), chunk["held_out"].to_numpy(zero_copy_only=False)
+            uses = np.bincount(codes)
+            yield [distinct.dictionary, uses, np.bincount(codes[~is_held_out[owners]], minlength=len(uses))]
+
+    partial = map_partitions(rows, count, "token binary, uses long, count long")
+    return partial.groupBy("token").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
+
+
 class Alphabet:
     """A prefix code for the bytes of token streams, fitted to their counts. Only a space has the symbol zero."""
 
@@ -64,15 +97,28 @@ class Alphabet:
         return self._table.take(np.frombuffer(stream, np.uint8)).tobytes().translate(None, bytes([_NO_SYMBOL]))
 
 
+@dataclass(frozen=True, eq=False)
 class ContextModel:
-    """For each slot and symbol, the log-odds that the slot gives each of its four bits, packed into one number."""
+    """The context that owns each slot, and its 16 ``cells``: the log-odds of a symbol's four bits in one number.
+
+    All other known contexts are in the table ``shards``, which tasks do not get. To predict from them too, a task has
+    its model :meth:`completed_by` the :func:`rare_cells` of its texts.
+    """
 
-    def __init__(self, cells: np.ndarray) -> None:
-        # NumPy asks for huge pages for arrays of its own, but not for unpickled ones. Random access needs them.
-        self._cells = cells.copy()
+    owners: np.ndarray
+    cells: np.ndarray
+    shards: DataFrame | None = None
+    fetched: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    fetched_cells: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint32))
 
     def __reduce__(self) -> tuple:
-        return type(self), (self._cells,)
+        return _unpickled_model, (self.owners, self.cells)
+
+    def completed_by(self, rare: pa.Table) -> "ContextModel":
+        """This model with one bundle's rows of :func:`rare_cells`."""
+        sightings, cells = _unpacked(rare["sightings"], np.uint64), _unpacked(rare["cells"], np.uint32)
+        order = np.argsort(sightings)
+        return replace(self, fetched=sightings[order], fetched_cells=cells[order])
 
     def predict(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each symbol from column :data:`REACH` on: packed log-odds by predictor, and a gate.
@@ -80,50 +126,134 @@ class ContextModel:
         The log-odds are in :data:`LOGIT_STEPS`, and those of the bits that the symbol really has. The gate has
         a bit for each predictor that knows its context; what the others say means nothing.
         """
-        grams, current = _grams(symbols), symbols[:, REACH:].astype(np.uint32)
-        cells, gates = np.empty((PREDICTORS, *grams.shape), np.uint32), np.zeros(grams.shape, np.uint8)
-        for predictor, (first_cell, check) in enumerate(_slots(grams, len(self._cells) // 16)):
-            found = self._cells.take(first_cell | current, out=cells[predictor], mode="clip")
-            found ^= check * _SPREAD_CHECK & _CHECK_BITS
-            gates += (found & _CHECK_BITS == 0).view(np.uint8) * np.uint8(1 << predictor)
-        return cells, gates
+        grams, current = _grams(symbols), symbols[:, REACH:].ravel()
+        cells, gates = np.empty((PREDICTORS, grams.size), np.uint32), np.zeros(grams.size, np.uint8)
+        for predictor, sightings in enumerate(_sightings(grams.ravel())):
+            slots, is_known = self.locate(sightings)
+            self.cells.take(slots << 4 | current, out=cells[predictor], mode="clip")
+            others = np.flatnonzero(~is_known)
+            found, places = _search(self.fetched, sightings[others])
+            cells[predictor, others[found]], is_known[others[found]] = self.fetched_cells[places], True
+            gates += is_known.view(np.uint8) * np.uint8(1 << predictor)
+        return cells.reshape(PREDICTORS, *grams.shape), gates.reshape(grams.shape)
+
+    def locate(self, sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each sighting's context, and whether it owns that slot."""
+        contexts = sightings >> 4
+        slots = _slots(contexts, len(self.owners))
+        return slots, self.owners.take(slots, mode="clip") == contexts
+
+
+def count_contexts(
+    texts: DataFrame, alphabet: Alphabet, slot_bits: int, tokens: DataFrame | None = None
+) -> ContextModel:
+    """Count every symbol of the binary column ``text`` in each of its contexts.
+
+    Word contexts follow from the :func:`token_counts`; pass them as ``tokens`` if they are stored already. Counts are
+    added up shard by shard. Only the owners of the ``2 ** slot_bits`` slots are collected, at 72 bytes each.
+    """
+    if tokens is None:
+        tokens = materialize(token_counts(texts.withColumn("held_out", F.lit(False))))
+    vocabulary = tokens.where(F.col("count") > 0).select(F.col("token").alias("text"), "count")
+    [size] = vocabulary.agg(sum_or_zero(F.length("text"))).first()
+    slots = 1 << max(slot_bits, _MIN_SLOT_BITS)
+    shards = max(size // _SHARD_BYTES, shuffle_partitions(texts.sparkSession))
+
+    def count_orders(batches: Batches) -> Iterator[list]:
+        def tally(chunk: pa.RecordBatch) -> Tally:
+            parts = [grams.astype(np.uint32) for grams in _text_grams(chunk, alphabet)]
+            longest, times = np.unique(np.concatenate(parts) & (16 << 4 * max(ORDERS)) - 1, return_counts=True)
+            is_padding = longest & 255 == 0
+            return longest[~is_padding], times[~is_padding]
+
+        for longest, times in _merged(map(tally, text_chunks(batches))):
+            for order in ORDERS:
+                yield _by_shard(shards, *_added_up(_of_order(longest.astype(np.uint64), order), times))
+
+    def count_words(batches: Batches) -> Iterator[list]:
+        def tally(chunk: pa.RecordBatch) -> Tally:
+            spelled = alphabet.spell(b" ".join([*chunk["text"].to_numpy(zero_copy_only=False), b""]))
+            symbols = np.frombuffer(bytes(REACH) + spelled, np.uint8)
+            lengths = np.diff(np.flatnonzero(symbols[REACH - 1 :] == 0))
+            return _added_up(_of_word(_grams(symbols)), np.repeat(chunk["count"].to_numpy(), lengths))
+
+        for sightings, times in _merged(map(tally, text_chunks(batches, _SHARD_BYTES))):
+            yield _by_shard(shards, sightings, times)
+
+    def add_up(parts: pa.Table) -> Iterator[list]:
+        sightings, times = _added_up(_unpacked(parts["sightings"], np.uint64), _unpacked(parts["times"], np.int64))
+        contexts, totals = _added_up(sightings >> 4, times)
+        is_known, is_owner = totals >= _MIN_SIGHTINGS, np.zeros(len(contexts), bool)
+        by_frequency = np.argsort(-totals, kind="stable")
+        is_owner[by_frequency[np.unique(_slots(contexts[by_frequency], slots), return_index=True)[1]]] = True
+        # A slot on the border between shards is given away by the first of them only.
+        is_owner &= _slots(contexts, slots) * shards // slots == _slots(contexts, shards)
+        members = np.searchsorted(contexts, sightings >> 4)
+        owned, rare = (is_known & is_owner)[members], (is_known & ~is_owner)[members]
+        columns = *_finished_cells(sightings[owned], times[owned]), sightings[rare], times[rare]
+        yield [[parts["shard"][0].as_py()], [shards], *[[_packed(column)] for column in columns]]
+
+    schema = "shard long, sightings binary, times binary"
+    partial = map_partitions(texts, count_orders, schema).union(map_partitions(vocabulary, count_words, schema))
+    schema = "shard long, shards long, owners binary, cells binary, sightings binary, times binary"
+    table = materialize(map_groups(partial, "shard", add_up, schema))
+
+    frequent = table.select("owners", "cells").toArrow()
+    contexts = _unpacked(frequent["owners"], np.uint64)
+    owners, cells = np.full(slots, _NO_CONTEXT, np.uint64), np.zeros((slots, 16), np.uint32)
+    owners[_slots(contexts, slots)] = contexts
+    cells[_slots(contexts, slots)] = _unpacked(frequent["cells"], np.uint32).reshape(-1, 16)
+    return ContextModel(owners, cells.ravel(), table.drop("owners", "cells"))
+
+
+def rare_cells(texts: DataFrame, alphabet: Alphabet, model: Broadcast, table: DataFrame) -> DataFrame:
+    """For each ``bundle`` of texts, its ``sightings`` that only the model's sharded ``table`` knows, with ``cells``.
+
+    A bundle asks for a sighting once, however often it holds it, so no shard is hot.
+    """
+    shards = table.agg(F.max("shards")).first()[0] or 1
+
+    def ask(bundle: pa.Table) -> Iterator[list]:
+        wanted = [
+            sightings[~model.value.locate(sightings)[1]]
+            for chunk in text_chunks(bundle.to_batches())
+            for grams in _text_grams(chunk, alphabet)
+            for sightings in _sightings(grams)
+        ]
+        wanted = np.sort(np.concatenate(wanted))
+        asked, sightings = _by_shard(shards, wanted[_run_starts(wanted)])
+        yield [asked, sightings, np.full(len(asked), bundle["bundle"][0].as_py())]
+
+    def answer(batches: Batches) -> Iterator[list]:
+        loaded = None
+        for batch in batches:
+            for shard, packed, times, bundle in zip(*batch.columns, strict=True):
+                sightings = _unpacked([packed], np.uint64)
+                if times.is_valid:
+                    loaded, (contexts, cells) = shard.as_py(), _finished_cells(sightings, _unpacked([times], np.int64))
+                elif shard.as_py() == loaded:
+                    found, places = _search(contexts, sightings >> 4)
+                    known = sightings[found]
+                    yield [[bundle.as_py()], [_packed(known)], [_packed(cells[places, known & 15])]]
 
+    questions = map_groups(texts, "bundle", ask, "shard long, sightings binary, bundle long")
+    met = table.select("shard", "sightings", "times").unionByName(questions, allowMissingColumns=True)
+    # A shard's own row has no bundle, so it comes before all the questions to it.
+    met = met.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("bundle"))
+    return map_partitions(met, answer, "bundle long, sightings binary, cells binary")
 
-def count_contexts(texts: DataFrame, alphabet: Alphabet, slot_bits: int) -> ContextModel:
-    """Count every symbol of the binary column ``text`` in a table of ``2 ** slot_bits`` slots.
 
-    Each task fills one table. Tables are added up shard by shard, and only the finished model is collected,
-    at 64 bytes a slot.
-    """
-    slots, opening = 1 << max(slot_bits, _MIN_SLOT_BITS), bytes(max(ORDERS))
+def _unpickled_model(owners: np.ndarray, cells: np.ndarray) -> ContextModel:
+    """NumPy asks for huge pages for arrays of its own, but not for unpickled ones. Random access needs them."""
+    return ContextModel(owners.copy(), cells.copy())
 
-    def count(batches: Batches) -> Iterator[list]:
-        counts, pending = np.zeros(32 * slots, np.uint32), 0
-        for chunk in text_chunks(batches):
-            spelled = (alphabet.spell(token_stream(text.as_py())) for text in chunk["text"])
-            symbols = np.frombuffer(opening.join([bytes(REACH), *spelled, b""]), np.uint8)
-            for start in range(REACH, len(symbols), _SYMBOLS_AT_ONCE):
-                _tally(counts, symbols[start - REACH : start + _SYMBOLS_AT_ONCE])
-                if (pending := pending + PREDICTORS * _SYMBOLS_AT_ONCE) >= 1 << 31:
-                    yield _shards(counts)
-                    counts[:], pending = 0, 0
-        if pending:
-            yield _shards(counts)
-
-    def add_up(batches: Batches) -> Iterator[list]:
-        totals = defaultdict(lambda: np.zeros(32 * _SHARD_SLOTS, np.int64))
-        for batch in batches:
-            for shard, packed in zip(*batch.columns, strict=True):
-                counts = pa.decompress(packed.as_buffer(), 4 * 32 * _SHARD_SLOTS, "zstd")
-                totals[shard.as_py()] += np.frombuffer(counts, np.uint32)
-        for shard, total in totals.items():
-            yield [[shard], [_finished_cells(total.reshape(-1, 32)).tobytes()]]
 
-    schema, cells = "shard int, content binary", np.zeros((slots // _SHARD_SLOTS, 16 * _SHARD_SLOTS), np.uint32)
-    partial = map_partitions(texts, count, schema).repartition(shuffle_partitions(texts.sparkSession), "shard")
-    for shard, content in map_partitions(partial, add_up, schema).collect():
-        cells[shard] = np.frombuffer(content, np.uint32)
-    return ContextModel(cells.ravel())
+def _text_grams(chunk: pa.RecordBatch, alphabet: Alphabet) -> Iterator[np.ndarray]:
+    """The grams of all texts, some at a time. Zeros part the texts, so zero after zero is padding."""
+    spelled = (alphabet.spell(token_stream(text.as_py())) for text in chunk["text"])
+    symbols = np.frombuffer(bytes(max(ORDERS)).join([bytes(REACH), *spelled, b""]), np.uint8)
+    for start in range(REACH, len(symbols), _SYMBOLS_AT_ONCE):
+        yield _grams(symbols[start - REACH : start + _SYMBOLS_AT_ONCE])
 
 
 def _grams(symbols: np.ndarray) -> np.ndarray:
@@ -142,41 +272,95 @@ def _word_masks(grams: np.ndarray) -> np.ndarray:
     return spaces ^ (spaces - 1)
 
 
-def _slots(grams: np.ndarray, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each predictor: the first cell of the slot of each gram's context, and a check value from 1 to 15."""
-    recent = grams.astype(np.uint32) >> 4
-    by_order = [(recent & (1 << 4 * order) - 1 | 1 << 4 * order) * (_MULTIPLIER >> 32) for order in ORDERS]
-    by_word = ((grams & _word_masks(grams) | 15) * _MULTIPLIER >> 32).astype(np.uint32)
-    for hashes in (*by_order, by_word):
-        hashes >>= 29 - slots.bit_length()
-        check = hashes & 15
-        yield hashes - check, check.clip(np.uint32(1), np.uint32(15), out=check)
+def _of_order(grams: np.ndarray, order: int) -> np.ndarray:
+    return grams & (16 << 4 * order) - 1 | order << 60
+
+
+def _of_word(grams: np.ndarray) -> np.ndarray:
+    return grams & _word_masks(grams)
+
+
+def _sightings(grams: np.ndarray) -> list[np.ndarray]:
+    """What each predictor sees of the grams."""
+    return [*[_of_order(grams, order) for order in ORDERS], _of_word(grams)]
+
+
+def _slots(contexts: np.ndarray, count: int) -> np.ndarray:
+    """In which of ``count`` equal ranges the hash of each context lies. Shards are such ranges too."""
+    hashes = contexts * _MULTIPLIER
+    hashes >>= 32
+    hashes *= count
+    hashes >>= 32
+    return hashes.view(np.int64)
+
+
+def _search(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``values`` stand in a sorted ``table``, and where."""
+    places = np.searchsorted(table, values)
+    found = np.flatnonzero(table.take(places, mode="clip") == values if len(table) else [])
+    return found, places[found]
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    is_first = np.ones(len(ordered), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_first)
+
+
+def _added_up(keys: np.ndarray, times: np.ndarray) -> Tally:
+    order = np.argsort(keys, kind="stable")
+    starts = _run_starts(keys := keys[order])
+    return keys[starts], np.add.reduceat(times[order], starts)
+
+
+def _merged(tallies: Iterable[Tally]) -> Iterator[Tally]:
+    """The same counts in fewer tallies. One is passed on whenever it has grown large."""
+    total = None
+    for tally in tallies:
+        total = tally if total is None else _added_up(*map(np.concatenate, zip(total, tally, strict=True)))
+        if len(total[0]) >= _SIGHTINGS_AT_ONCE:
+            yield total
+            total = None
+    if total is not None:
+        yield total
+
+
+def _by_shard(shards: int, sightings: np.ndarray, *more: np.ndarray) -> list:
+    """As columns: each shard that has some of the ``sightings``, those packed, and their part of each of ``more``."""
+    homes = _slots(sightings >> 4, shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    starts = _run_starts(homes := homes[order])
+    parts = [list(map(_packed, np.split(column[order], starts)[1:])) for column in (sightings, *more)]
+    return [homes[starts].astype(np.int64), *parts]
 
 
-def _tally(counts: np.ndarray, symbols: np.ndarray) -> None:
-    """Sorting equal sightings together first spares most visits to the large table. Zero after zero is padding."""
-    grams = _grams(symbols)
-    grams, times = np.unique(grams & (_word_masks(grams) | (16 << 4 * max(ORDERS)) - 1), return_counts=True)
-    current, times = (grams & 15).astype(np.uint32), (times * (grams & 255 != 0)).astype(np.uint32)
-    for first_cell, check in _slots(grams, len(counts) // 32):
-        for place in (current, check + 16):
-            np.add.at(counts, (2 * first_cell + place).astype(np.intp), times)
+def _packed(numbers: np.ndarray) -> bytes:
+    """The size in bytes, then all first bytes, all second bytes and so on, which compress well."""
+    planes = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _shards(counts: np.ndarray) -> list:
-    shards = counts.reshape(-1, 32 * _SHARD_SLOTS)
-    return [range(len(shards)), [pa.compress(shard, "zstd", asbytes=True) for shard in shards]]
+def _unpacked(parts: Iterable[pa.BinaryScalar], dtype: type) -> np.ndarray:
+    """The numbers of all :func:`_packed` parts, end to end."""
+    width = np.dtype(dtype).itemsize
+    planes = [np.empty((width, 0), np.uint8)]
+    for part in parts:
+        packed = part.as_py()
+        content = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True)
+        planes.append(np.frombuffer(content, np.uint8).reshape(width, -1))
+    return np.stack(np.hstack(planes), axis=1).ravel().view(dtype)
 
 
-def _finished_cells(counts: np.ndarray) -> np.ndarray:
-    """From the 32 counts of each slot to its 16 cells. Each bit's log-odds are those given the bits before it."""
-    symbols, checks = counts[:, :16], counts[:, 16:]
+def _finished_cells(sightings: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of a tally, and the 16 cells of each. Each bit's log-odds are those given the bits before it."""
+    contexts, members = np.unique(sightings >> 4, return_inverse=True)
+    symbols = np.zeros((len(contexts), 16), np.int64)
+    symbols[members, sightings & 15] = times
     logits = np.empty((*symbols.shape, 4), np.int8)
-    for bit in range(4):
-        branches = np.log(symbols.reshape(len(counts), 2 << bit, -1).sum(axis=2) + _PRIOR_COUNT)
-        taken = np.arange(16) >> (3 - bit)
-        steps = LOGIT_STEPS * (branches[:, taken] - branches[:, taken ^ 1])
-        logits[:, :, bit] = 2 * np.clip(np.rint(steps / 2), -63, 63)
-    has_owner = checks.max(axis=1) >= np.maximum(_MIN_SIGHTINGS, _MIN_SLOT_SHARE * checks.sum(axis=1))
-    owner = (checks.argmax(axis=1) * has_owner).astype(np.uint32)
-    return logits.view(np.uint32)[:, :, 0] | (owner * _SPREAD_CHECK & _CHECK_BITS)[:, None]
+    for bit in reversed(range(4)):
+        zeros, ones = symbols[:, ::2], symbols[:, 1::2]
+        steps = LOGIT_STEPS * (np.log(zeros + _PRIOR_COUNT) - np.log(ones + _PRIOR_COUNT))
+        of_zero, taken = (2 * np.clip(np.rint(steps / 2), -63, 63)).astype(np.int8), np.arange(16) >> (3 - bit)
+        logits[:, :, bit] = of_zero[:, taken >> 1] * (1 - 2 * (taken & 1)).astype(np.int8)
+        symbols = zeros + ones
+    return contexts, logits.view(np.uint32)[:, :, 0]

@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import named, sum_or_zero
 from tillhouse.llm.context_mixing import symbol_costs
 from tillhouse.llm.corpus import ids_and_texts, most_frequent
-from tillhouse.llm.hashed_contexts import Alphabet, ContextModel, count_contexts, token_stream
-from tillhouse.llm.tasks import Batches, map_partitions, offsets_of, places_in, summed_counts, text_chunks
+from tillhouse.llm.hashed_contexts import (
+    END,
+    Alphabet,
+    ContextModel,
+    count_contexts,
+    rare_cells,
+    split_tokens,
+    token_counts,
+    token_stream,
+)
+from tillhouse.llm.tasks import map_groups, offsets_of, places_in, summed_counts, text_chunks
 from tillhouse.operators.joins import spread_join
 from tillhouse.scratch import materialize
 
@@ -22,6 +31,9 @@ SMOOTHING = 0.1
 # The commonest tokens are broadcast, at most 8 MB of them. All others meet their counts in a join.
 COMMON_TOKENS, _COMMON_TOKEN_BYTES = 1 << 18, 32
 
+# Documents fetch their rare contexts in bundles of about so many bytes, of which a row takes some besides its text.
+_BUNDLE_BYTES, _ROW_BYTES = 8 << 20, 64
+
 _SCORED_SCHEMA = (
     "doc_id long, held_out boolean, n_bytes long, n_tokens long, context_bits double, "
     "known long, logs double, bits double, rare array<struct<token:binary,token_bits:float>>"
@@ -44,34 +56,42 @@ def score_documents(
     and ``score`` by context mixing over the tokens' bytes, which is also given as ``bits_per_byte``.
     Without training rows every bit has even odds.
 
-    The table of contexts grows with the corpus until it has ``2 ** max_slot_bits`` slots, and rare words then find no
-    room in it. So each token takes ``vocabulary_weight`` of its probability from the exact counts, which know no
-    bound; ``context_bits_per_byte`` is the figure without them. ``common_tokens`` never changes a result.
+    All contexts are counted exactly. At most ``2 ** max_slot_bits`` of them and ``common_tokens`` tokens are broadcast
+    and the others are joined, so neither setting changes a result. A word met only a few times makes no known context,
+    so each token takes ``vocabulary_weight`` of its probability from its count; ``context_bits_per_byte`` is the figure
+    without that.
     """
     if not 0 <= vocabulary_weight < 1:
         raise ValueError("vocabulary_weight must be at least 0 and below 1")
     rows = ids_and_texts(docs, held_out.eqNullSafe(True).alias("held_out"))
     rows = rows.withColumn("text", F.col("text").cast("binary"))
-    counts, count = materialize(_token_counts(rows)), F.col("count")
-    train_tokens, train_types = counts.agg(sum_or_zero(count), F.count_if(count > 0)).first()
+    counts, count = materialize(token_counts(rows)), F.col("count")
+    size = F.col("uses") * F.when(F.col("token") == F.lit(END), _ROW_BYTES).otherwise(F.length("token") + 1)
+    totals = counts.agg(sum_or_zero(count), F.count_if(count > 0), sum_or_zero(size))
+    train_tokens, train_types, n_bytes = totals.first()
     byte_counts = summed_counts(counts.where(count > 0).drop("uses"), _count_bytes, (256,))
     alphabet, slot_bits = Alphabet(byte_counts), min(int(byte_counts.sum()).bit_length(), max_slot_bits)
 
     context = docs.sparkSession.sparkContext
     commonest = most_frequent(counts.where(F.length("token") <= _COMMON_TOKEN_BYTES), "uses", common_tokens)
     common = context.broadcast(commonest.select("token", "count").toArrow().combine_chunks())
-    model = context.broadcast(count_contexts(rows.where("NOT held_out").select("text"), alphabet, slot_bits))
+    model = count_contexts(rows.where("NOT held_out").select("text"), alphabet, slot_bits, counts)
+    frequent = context.broadcast(model)
     per_use = vocabulary_weight / max(train_tokens, 1)
     escape_bits = -math.log2(1 - per_use * train_tokens)
 
-    def score(batches: Batches) -> Iterator[list]:
-        for chunk in text_chunks(batches):
+    def score(bundle: pa.Table, fetched: pa.Table) -> Iterator[list]:
+        whole = frequent.value.completed_by(fetched)
+        for chunk in text_chunks(bundle.to_batches()):
             streams = [token_stream(text.as_py()) for text in chunk["text"]]
-            token_bits = _token_bits(model.value, [alphabet.spell(stream) for stream in streams])
+            token_bits = _token_bits(whole, [alphabet.spell(stream) for stream in streams])
             sums = _sum_common(streams, token_bits, common.value, per_use, escape_bits)
             yield [chunk["doc_id"], chunk["held_out"], [len(stream) for stream in streams], *sums]
 
-    scored = materialize(map_partitions(rows, score, _SCORED_SCHEMA).withColumn("row", F.monotonically_increasing_id()))
+    bundles = max(n_bytes // _BUNDLE_BYTES, 2 * context.defaultParallelism)
+    bundled = rows.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)))
+    scored = map_groups(bundled, "bundle", score, _SCORED_SCHEMA, rare_cells(bundled, alphabet, frequent, model.shards))
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     known, logs, bits = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in ("known", "logs", "bits"))
     log_total = math.log10(train_tokens + SMOOTHING * (train_types + 1))
     return scored.join(_sum_rare(scored, counts, per_use, escape_bits), "row", "left").select(
@@ -87,21 +107,6 @@ def score_documents(
     )
 
 
-def _token_counts(rows: DataFrame) -> DataFrame:
-    """Every ``token`` of the corpus, with its ``uses`` in all and its ``count`` in the training rows."""
-
-    def count(batches: Batches) -> Iterator[list]:
-        for chunk in text_chunks(batches):
-            tokens, owners = _tokens([token_stream(text.as_py()) for text in chunk["text"]])
-            distinct = tokens.dictionary_encode()
-            codes, is_held_out = distinct.indices.to_numpy(), chunk["held_out"].to_numpy(zero_copy_only=False)
-            uses = np.bincount(codes)
-            yield [distinct.dictionary, uses, np.bincount(codes[~is_held_out[owners]], minlength=len(uses))]
-
-    partial = map_partitions(rows, count, "token binary, uses long, count long")
-    return partial.groupBy("token").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
-
-
 def _count_bytes(counts: pa.RecordBatch) -> np.ndarray:
     content = np.frombuffer(b"".join(counts["token"].to_numpy(zero_copy_only=False)), np.uint8)
     weights = np.repeat(counts["count"].to_numpy(), pc.binary_length(counts["token"]).to_numpy())
@@ -119,7 +124,7 @@ def _sum_common(
     streams: Sequence[bytes], token_bits: np.ndarray, common: pa.Table, per_use: float, escape_bits: float
 ) -> list:
     """The columns from ``n_tokens`` on: two sums over all tokens, three over the common ones, and the rare ones."""
-    tokens, owners = _tokens(streams)
+    tokens, owners = split_tokens(streams)
     distinct, firsts = tokens.dictionary_encode(), np.searchsorted(owners, np.arange(len(streams)))
     places = places_in(common["token"], distinct.dictionary)[distinct.indices.to_numpy()]
     is_rare, count = places < 0, np.append(common["count"].to_numpy(), 0)[places]
@@ -144,9 +149,3 @@ def _sum_rare(scored: DataFrame, counts: DataFrame, per_use: float, escape_bits:
     sums = {"rare_known": F.count_if(count > 0), "rare_logs": F.sum(logs), "rare_bits": F.sum(bits)}
     counted = spread_join(scored.select("row", F.inline("rare")), counts.drop("uses"), ["token"], scatter_by=["row"])
     return counted.groupBy("row").agg(*named(sums))
-
-
-def _tokens(streams: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """All tokens of the streams, and the stream that each is from."""
-    split = pc.split_pattern(pa.array(streams, pa.binary()), " ")
-    return split.flatten(), pc.list_parent_indices(split).to_numpy()

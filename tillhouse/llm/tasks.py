@@ -43,6 +43,23 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[list]], s
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[..., Iterable[list]], schema: str, beside: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`map_partitions`, but ``work`` gets each ``key``'s rows as a table, then those ``beside``."""
+    supply_library(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(*tables: pa.Table) -> pa.Table:
+        np.empty(_REUSED_BLOCK_BYTES, np.uint8)
+        batches = [pa.record_batch(columns, schema=arrow_schema) for columns in work(*tables)]
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    if beside is None:
+        return rows.groupBy(key).applyInArrow(lambda table: run(table), schema)
+    return rows.groupBy(key).cogroup(beside.groupBy(key)).applyInArrow(lambda left, right: run(left, right), schema)
+
+
 def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices with about ``size`` bytes of ``text`` each. No row is divided."""
     for batch in batches:

@@ -70,6 +70,18 @@ def test_a_term_that_reveals_an_entity_is_masked_even_where_the_entity_is_absent
     assert masked[5:] == ["ask 😀 for qua*.", *elsewhere[1:]]
 
 
+def test_disclosure_decides_once_a_term_has_met_identifiers_twice(spark):
+    two_entities = ["write Quarnby at q@shop.example", "call Quarnby at +1 (999) 555-0100"]
+    one_entity = ["write Zyxwell at z@shop.example", "ask Zyxwell at z@shop.example", "ask for Zyxwell"]
+    assert sanitised(spark, two_entities + one_entity) == [
+        "write [REMOVED] at [EMAIL]",
+        "call [REMOVED] at [PHONE]",
+        "write [REMOVED] at [EMAIL]",
+        "ask [REMOVED] at [EMAIL]",
+        "ask for [REMOVED]",
+    ]
+
+
 def test_a_term_is_removed_if_its_stem_reveals_as_much_or_is_all_of_it(spark):
     assert sanitised(spark, ["call Zyxwell at 192.0.2.7 or Cli"]) == ["call [REMOVED] at [IP] or [REMOVED]"]
 

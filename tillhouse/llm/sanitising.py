@@ -29,9 +29,11 @@ class Sanitiser:
 
     A term occurs with an entity if it is within ``context_words`` words of it. Documents that do so in the very same
     words count once, since copies are no new evidence. The term is revealing if it discloses more than
-    ``max_disclosure`` of the entity's bits, and more than ``max_confidence`` of all documents with the term have
-    it beside that entity. It is then masked in every document, whether the entity is there or not: generalised to its
-    first ``stem_chars`` characters and a ``*``, or removed if it is no longer than that or the stem reveals as much.
+    ``max_disclosure`` of the entity's bits. One meeting may be chance, so it takes two in different documents, with one
+    such entity or with two; one is enough if it makes up more than ``max_confidence`` of all documents with the term.
+
+    A revealing term is masked in every document, whether the entity is there or not: generalised to its first
+    ``stem_chars`` characters and a ``*``, or removed if it is no longer than that or the stem reveals as much.
     """
 
     context_words: int = 5
@@ -114,7 +116,7 @@ class Sanitiser:
         def evidence(rows: DataFrame, *keys: str) -> DataFrame:
             per_document = rows.groupBy(*keys, *ROW_KEY, "copies").agg(F.min("context_key").alias("context_key"))
             sums = F.sum("copies").alias("rows"), F.count_distinct("context_key").alias("contexts")
-            return per_document.groupBy(*keys).agg(*sums)
+            return per_document.groupBy(*keys).agg(*sums, F.min("content_key").alias("witness"))
 
         keys = {"entity": F.xxhash64("kind", F.lower("value")), "context_key": F.xxhash64("context")}
         mentions = mentions.withColumns(keys)
@@ -122,18 +124,21 @@ class Sanitiser:
         pairs = materialize(evidence(self._neighbours(mentions), "entity", "term", "term_key"))
 
         confidence = F.col("contexts") / (F.col("contexts") + F.col("term_rows") - F.col("rows"))
-        confident = (
+        rated = (
             spread_join(pairs, frequencies, ["term_key"], "inner")
             # Text glued to an identifier can leave a part of a term in its context, which is no term of the corpus.
             .withColumn("confidence", F.when(F.col("term_rows") >= F.col("rows"), confidence))
-            .where(F.col("confidence") > self.max_confidence)
+            .dropna(subset="confidence")
         )
         mutual_information = F.col("bits") + F.log2("confidence")
+        is_repeated = (F.max("contexts") > 1) | (F.min("witness") != F.max("witness"))
         return (
-            spread_join(confident, entities, ["entity"], "inner", skewed_like=pairs, scatter_by=["term_key"])
+            spread_join(rated, entities, ["entity"], "inner", skewed_like=pairs, scatter_by=["term_key"])
             .where(mutual_information > self.max_disclosure * F.col("bits"))
+            .groupBy("term", "term_key")
+            .agg((is_repeated | (F.max("confidence") > self.max_confidence)).alias("is_attested"))
+            .where("is_attested")
             .select("term", "term_key")
-            .distinct()
         )
 
     def _occurrences(

@@ -63,6 +63,14 @@ def test_a_huge_conversation_is_spread_over_tasks_and_gets_the_same_windows(spar
         assert window.n_tokens <= SMALL["budget"]
 
 
+def test_only_a_huge_conversation_is_hashed_window_by_window_and_gets_the_same_digests(spark, turns):
+    session = session_with(spark, {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    streamed = ChatWindows(**SMALL, max_task_bytes=1000).digests(turns_of(session, turns))
+    gathered = ChatWindows(**SMALL).digests(turns_of(spark, turns))
+    assert "MapInArrow" in plan_of(streamed) and "MapInArrow" not in plan_of(gathered)
+    assert_same(streamed, gathered)
+
+
 def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
     said = [("system", "S"), ("user", "u1"), ("assistant", "a1"), ("user", "u2"), ("assistant", "a2")]
     said += [("user", "far too long"), ("assistant", "a3")]

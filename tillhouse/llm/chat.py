@@ -4,12 +4,17 @@ A turn is written ``<turn>role<text>text</turn>`` and a line end. Where a role o
 a backslash goes in after its ``<``; one more goes in where there are backslashes already. All else stays as it is.
 """
 
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import let, whole_text, word_count
+from tillhouse.llm.tasks import Batches, map_partitions, text_chunks
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.ordered import running_total
 from tillhouse.scratch import materialize
@@ -21,6 +26,10 @@ _MARKER_TAIL = r"\\*+(?:turn|text|/turn)>"
 _BUDGETS_PER_SECTION = 32
 _BYTES_PER_ROW = 100
 
+_DIGEST_SCHEMA = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
+)
+
 
 def escape(text: Column) -> Column:
     """The text with no marker left in it."""
@@ -63,6 +72,20 @@ class ChatWindows:
         or text is empty, and rows without a ``conv_id`` form one conversation. No turn is cut or dropped: one
         that cannot fit gets a window without history, whose ``n_tokens`` exceeds the budget.
         """
+        ordinary, huge = self._by_size(turns, text_tokens)
+        return ordinary if huge is None else ordinary.union(huge)
+
+    def digests(self, turns: DataFrame, text_tokens: Column | None = None) -> DataFrame:
+        """The :func:`conversation_digests` of the windows of ``turns``, for conversations of any size.
+
+        One of over ``max_task_bytes`` is hashed window by window, in Python, as Spark has no incremental SHA-256.
+        """
+        ordinary, huge = self._by_size(turns, text_tokens)
+        digests = conversation_digests(ordinary)
+        return digests if huge is None else digests.union(_streamed_digests(huge))
+
+    def _by_size(self, turns: DataFrame, text_tokens: Column | None) -> tuple[DataFrame, DataFrame | None]:
+        """The windows of the conversations that fit a task, and those of the others if there are any."""
         tokens = word_count(whole_text()) if text_tokens is None else F.greatest(text_tokens.cast("long"), F.lit(0))
         rows = turns.select(
             "conv_id",
@@ -74,9 +97,9 @@ class ChatWindows:
         sizes = rows.groupBy("conv_id").agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW).alias("bytes"))
         huge = materialize(sizes.where(F.col("bytes") > self.max_task_bytes).select("conv_id"))
         if huge.isEmpty():
-            return self._within_tasks(rows)
+            return self._within_tasks(rows), None
         ordinary, spread = (spread_join(rows, huge, ["conv_id"], how, nulls_match=True) for how in ("anti", "semi"))
-        return self._within_tasks(ordinary).union(self._across_tasks(spread))
+        return self._within_tasks(ordinary), self._across_tasks(spread)
 
     def _within_tasks(self, rows: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("conv_id").orderBy(*_order()).rowsBetween(Window.unboundedPreceding, 0)
@@ -140,24 +163,22 @@ def read_windows(windows: DataFrame) -> DataFrame:
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of each conversation as read back from its windows, to hold against its source.
 
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, needs a conversation to fit one task.
+    Each conversation is gathered into one row. :meth:`ChatWindows.digests` also takes those too large for that.
     """
-    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    texts = F.array_join(transcript, "").alias("turns"), F.array_join("targets", "").alias("loss")
     loss = F.array_join("parts.loss", "")
     return (
-        read_windows(windows)
+        _digest_parts(windows)
         .groupBy("conv_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("first_turn", *texts))).alias("parts"),
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
+            F.sort_array(F.collect_list(F.struct("first_turn", "text", "loss"))).alias("parts"),
+            F.sum("n_turns").alias("n_turns"),
+            F.sum("formatted_chars").alias("formatted_chars"),
             F.count("*").alias("n_windows"),
         )
         .select(
             "conv_id",
             "n_turns",
-            F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+            F.sha2(F.array_join("parts.text", ""), 256).alias("turns_sha256"),
             F.length(loss).cast("long").alias("loss_chars"),
             F.sha2(loss, 256).alias("loss_sha256"),
             "formatted_chars",
@@ -166,6 +187,41 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
+def _digest_parts(windows: DataFrame) -> DataFrame:
+    """What each window adds to its conversation's transcript (``text``), to its ``loss`` text and to its counts."""
+    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_windows(windows).select(
+        "conv_id",
+        "first_turn",
+        F.size("turns").alias("n_turns"),
+        F.length("text").alias("formatted_chars"),
+        F.array_join(transcript, "").alias("text"),
+        F.array_join("targets", "").alias("loss"),
+    )
+
+
+def _streamed_digests(windows: DataFrame) -> DataFrame:
+    """The same as :func:`conversation_digests`, with only one batch of windows in memory at a time."""
+
+    def digest(batches: Batches) -> Iterator[list]:
+        parts = (part for chunk in text_chunks(batches) for part in chunk.to_pylist())
+        for conv_id, conversation in groupby(parts, itemgetter("conv_id")):
+            transcript, loss = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = formatted_chars = n_windows = 0
+            for part in conversation:
+                transcript.update(part["text"].encode())
+                loss.update(part["loss"].encode())
+                n_turns += part["n_turns"]
+                loss_chars += len(part["loss"])
+                formatted_chars += part["formatted_chars"]
+                n_windows += 1
+            row = conv_id, n_turns, transcript.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
+            yield [[value] for value in row]
+
+    ordered = _digest_parts(windows).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return map_partitions(ordered, digest, f"conv_id {dict(windows.dtypes)['conv_id']}, {_DIGEST_SCHEMA}")
+
+
 def _order() -> list[Column]:
     return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
 

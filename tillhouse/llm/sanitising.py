@@ -34,6 +34,7 @@ class Sanitiser:
 
     A revealing term is masked in every document, whether the entity is there or not: generalised to its first
     ``stem_chars`` characters and a ``*``, or removed if it is no longer than that or the stem reveals as much.
+    A stem must always pass ``max_confidence`` for that.
     """
 
     context_words: int = 5
@@ -132,6 +133,8 @@ class Sanitiser:
         )
         mutual_information = F.col("bits") + F.log2("confidence")
         is_repeated = (F.max("contexts") > 1) | (F.min("witness") != F.max("witness"))
+        # A stem pools the meetings of many terms, so their number says nothing about it.
+        is_repeated &= ~F.col("term").endswith("*")
         return (
             spread_join(rated, entities, ["entity"], "inner", skewed_like=pairs, scatter_by=["term_key"])
             .where(mutual_information > self.max_disclosure * F.col("bits"))
@@ -151,9 +154,14 @@ class Sanitiser:
         """
         stems = revealing.select(F.col("term").alias("stem"), F.lit(True).alias("stem_reveals"))
         may_generalise = F.isnull("stem_reveals") & (F.length("term") > self.stem_chars)
+        # A stem that stands only where its term does hides nothing.
+        may_generalise &= F.col("stem_rows") > F.col("term_rows")
         verdicts = materialize(
             revealing.withColumn("stem", self._stem(F.col("term")))
             .join(stems, "stem", "left")
+            .join(frequencies, "term_key")
+            .withColumn("stem_key", F.xxhash64("stem"))
+            .join(frequencies.toDF("stem_key", "stem_rows"), "stem_key", "left")
             .select("term_key", F.when(may_generalise, F.col("stem")).otherwise("[REMOVED]").alias("replacement"))
         )
         commonest = most_frequent(frequencies, "term_rows", _COMMON_TERMS)

@@ -183,6 +183,17 @@ class TestKeyedTable:
         table.commit(ids.selectExpr("IF(id < 1000, NULL, id DIV 2) AS owner", "id AS key", "0L AS value"))
         return table
 
+    def test_several_tasks_write_each_range(self, spark, warehouse, monkeypatch):
+        monkeypatch.setattr(keyed_table, "RANGE_BYTES", 32 << 20)
+        monkeypatch.setattr(keyed_table, "input_bytes", lambda _: 64 << 20)
+        table, rows = KeyedTable(warehouse, "silver_things", ["key"]), spark.range(4000).toDF("key")
+        table.commit(rows)
+        sizes = dict(rows_of(table.read().select(F.input_file_name().alias("file")).groupBy("file").count()))
+        assert len({Path(file).parent for file in sizes}) == 2
+        assert max(sizes.values()) < 1000
+        assert_same(table.read(keys_in=rows), rows)
+        assert len(table.read(keys_in=rows.where("key = 7")).inputFiles()) == 4
+
     def test_a_small_batch_opens_a_small_share_of_the_files(self, any_size, large):
         asked = frame(any_size, [(None, 5), (700, 1400), (700, 7), (-1, 0)], "owner long, key long")
         found = large.read(keys_in=asked)

@@ -1,5 +1,6 @@
 """Starting a Spark session that suits these jobs, asking it about sizes, and keeping it busy."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -33,6 +34,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Stored rows unpack to many times their size, so a task that gets them through a shuffle takes about so many bytes.
+TASK_BYTES = 8 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`SETTINGS`, overridden by ``settings``. Leave ``master`` out under spark-submit."""
@@ -45,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(stored_bytes: float) -> int:
+    """How many tasks keep their shares of so many stored bytes within :data:`TASK_BYTES`; one at least."""
+    return max(math.ceil(stored_bytes / TASK_BYTES), 1)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects ``rows`` to have. No job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

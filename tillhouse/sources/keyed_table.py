@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.arrays import count_at_most
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import having_keys, lacking_keys, union_all
-from tillhouse.session import input_bytes
+from tillhouse.session import input_bytes, tasks_for
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.warehouse import Warehouse
 
@@ -178,11 +178,15 @@ class KeyedTable:
     def _rewrite(
         self, version: int, rows: DataFrame, size: int, ranges: list[_Range], replaced: Collection[int], progress: dict
     ) -> None:
-        """Store ``rows``, of about ``size`` bytes, as new snapshots in place of the ranges numbered ``replaced``."""
+        """Store ``rows``, of about ``size`` bytes, as new snapshots in place of the ranges numbered ``replaced``.
+
+        A range is too much for one task, so neighbouring tasks each write a slice of it.
+        """
         text, count = _sort_text(rows, self.keys), math.ceil(size / RANGE_BYTES)
         splits = count > len(replaced)
-        label = F.concat_ws("_", _place(ranges, text), F.spark_partition_id() if splits else F.lit(0))
-        clustered = rows.repartitionByRange(count, text) if count > 1 else rows
+        slices = tasks_for(size / max(count, 1))
+        label = F.concat_ws("_", _place(ranges, text), F.floor(F.spark_partition_id() / slices) if splits else F.lit(0))
+        clustered = rows.repartitionByRange(count * slices, text) if count > 1 else rows
         parts = self._write(version, clustered.withColumn(_RANGE, label))
         lows = dict.fromkeys(parts, "")
         if splits and parts:

@@ -207,3 +207,25 @@ def test_each_file_is_appended_once_across_stops_and_resends(warehouse, tmp_path
     entries = rows_of(loader.log(), "run_no", "outcome", "rows_loaded")
     assert entries == [(1, "loaded", 2), (2, "loaded", 2), (2, "skipped_copy", 0), (2, "skipped_copy", 0)]
     assert rows_of(loader.log().where("run_no = 1"), "path") == [(f"file:{inbox}/customers 1.csv",)]
+
+
+@pytest.fixture
+def two_ranges(spark, warehouse, monkeypatch):
+    """Merged silver orders, all of February, whose first load is taken to fill two key ranges."""
+    monkeypatch.setattr(keyed_table, "RANGE_BYTES", 32 << 20)
+    monkeypatch.setattr(keyed_table, "input_bytes", lambda _: 64 << 20)
+    silver = MergedSilver(warehouse, ORDERS)
+    silver.merge(orders(spark, *[order(f"O{number}") for number in range(400)]))
+    return silver
+
+
+def rows_of_largest_file(stored):
+    return stored.select(F.input_file_name().alias("file")).groupBy("file").count().agg(F.max("count")).first()[0]
+
+
+def test_a_merge_finds_its_orders_in_ranges_that_several_tasks_wrote(spark, two_ranges):
+    assert rows_of_largest_file(two_ranges.read()) < 100
+    two_ranges.merge(orders(spark, order("O7", 1, quantity="5"), order("O399", 1, quantity="-1"), order(None)))
+    expected = {f"O{number}": 2 for number in range(399)} | {"O7": 5, None: 2}
+    merged = rows_of(two_ranges.read(), "order_id", "quantity")
+    assert len(merged) == 400 and dict(merged) == expected

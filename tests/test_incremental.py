@@ -229,3 +229,14 @@ def test_a_merge_finds_its_orders_in_ranges_that_several_tasks_wrote(spark, two_
     expected = {f"O{number}": 2 for number in range(399)} | {"O7": 5, None: 2}
     merged = rows_of(two_ranges.read(), "order_id", "quantity")
     assert len(merged) == 400 and dict(merged) == expected
+
+
+def test_months_are_restated_from_ranges_that_several_tasks_wrote(spark, warehouse, two_ranges):
+    assert rows_of_largest_file(two_ranges.read()) < 100
+    published = two_ranges.table.version
+    restatement.publish_by_month(warehouse, two_ranges.read())
+    two_ranges.merge(orders(spark, *[order(name, 1, order_date="2024-03-01") for name in ("O0", "O99")]))
+    assert rows_of(restatement.restate(warehouse, two_ranges.since(published))) == [
+        (date(2024, 2, 1), 400, 398, 8000.0, 7960.0),
+        (date(2024, 3, 1), 0, 2, 0.0, 40.0),
+    ]

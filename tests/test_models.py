@@ -1,5 +1,6 @@
 """The learned models: their accuracy on held-out orders, and that those orders do not leak into them."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, data_dir, frame, order, orders, rows_of
+from tests.support import assert_same, data_dir, frame, order, orders, plan_of, rows_of
+from tillhouse import session
 from tillhouse.models import CUT_OFF
 from tillhouse.models.categories import predict_categories
 from tillhouse.models.customers import repeat_purchases, segments
@@ -172,3 +174,16 @@ def test_every_customer_gets_a_full_list_of_new_products_or_all_that_remain(any_
         length = min(10, len(on_offer - own))
         assert list(lists[customer]) == list(range(1, length + 1))
         assert len(set(lists[customer].values()) & (on_offer - own)) == length
+
+
+def test_offers_get_tasks_by_their_number_and_only_a_short_chart_is_completed(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 2, raising=False)
+    baskets = {"C1": "AAB", "C2": "AAC", "C3": "AAC", "C4": "XXY"}
+    sales = [(buyer, product) for buyer, products in baskets.items() for product in products]
+    rows = [order(f"O{n}", customer_id=buyer, product_id=product) for n, (buyer, product) in enumerate(sales)]
+    lists = recommend(orders(spark, *rows).withColumn("order_date", F.to_date("order_date")), count=1)
+
+    offers = 3 * (len(baskets) + 1)
+    [tasks] = re.findall(r"Exchange hashpartitioning\(customer_id#\d+, product_id#\d+, (\d+)\)", plan_of(lists))
+    assert int(tasks) == max(8 * offers, spark.sparkContext.defaultParallelism)
+    assert rows_of(lists) == [("C1", 1, "C"), ("C2", 1, "B"), ("C3", 1, "B"), ("C4", 1, "A")]

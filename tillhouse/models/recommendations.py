@@ -11,18 +11,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import commonest
+from tillhouse.functions.aggregates import commonest, sum_or_zero
 from tillhouse.models import CUT_OFF
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import spread_join, union_all
 from tillhouse.operators.ordered import number_rows
 from tillhouse.scratch import materialize
+from tillhouse.session import tasks_for
 
 # A customer's say in the tastes of products levels off at so many orders, or a shared account would decide them all.
 FULL_SAY_ORDERS = 200
 
 _PURCHASE = ["customer_id", "product_id"]
 
+# About what an offer would take if it were stored.
+_OFFER_BYTES = 16
+
 
 def recommend(orders: DataFrame, count: int = 10, cut_off: date = CUT_OFF, sweeps: int = 1) -> DataFrame:
     """For each customer who bought before ``cut_off``, ``count`` products new to them, or all that remain, best first.
@@ -33,17 +37,19 @@ def recommend(orders: DataFrame, count: int = 10, cut_off: date = CUT_OFF, sweep
     history = orders.where(F.col("order_date") < cut_off).dropna(subset=_PURCHASE)
     purchases = materialize(history.groupBy(*_PURCHASE).agg(F.count("*").alias("orders")))
     customers = learn_tastes(purchases, sweeps)
-
-    # Someone who has bought n products still lacks enough of the first n + count on any chart.
-    wanted = (
-        customers.withColumn("chart", _own_and_common_chart())
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + count)))
-        .select("customer_id", "chart", "place")
-    )
-    offers = spread_join(wanted, _charts(purchases, customers), ["chart", "place"], "inner", nulls_match=True)
+    charts = _charts(purchases, customers)
+    needs = _chart_needs(customers, charts, count)
+
+    # Offers far outnumber the customers they are made from, so their own number sets that of the tasks.
+    [offer_count] = needs.agg(sum_or_zero("depth")).first()
+    tasks = max(tasks_for(offer_count * _OFFER_BYTES), orders.sparkSession.sparkContext.defaultParallelism)
+    places = F.explode(F.sequence(F.lit(1), "depth")).alias("place")
+    wanted = needs.repartition(tasks, "customer_id").select("customer_id", "chart", places)
+    offers = spread_join(wanted, charts, ["chart", "place"], "inner", nulls_match=True)
     is_common = F.col("chart").isNull()
     unbought = (
         union_all([offers, purchases])
+        .repartition(tasks, *_PURCHASE)
         .groupBy(*_PURCHASE)
         .agg(
             F.min(F.when(~is_common, F.col("place"))).alias("own_place"),
@@ -97,6 +103,22 @@ def _own_and_common_chart() -> Column:
     return F.explode(F.array("taste", F.lit(None)))
 
 
+def _chart_needs(customers: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """The charts that each customer's list draws on, and to what ``depth``.
+
+    Someone who has bought n products still lacks enough of the first n + ``count`` on any chart. So the common chart
+    is needed only by those whose own is shorter than that.
+    """
+    lengths = materialize(charts.groupBy(F.col("chart").alias("taste")).agg(F.count("*").alias("length")))
+    return materialize(
+        spread_join(customers, lengths, ["taste"])
+        .select("customer_id", "length", (F.col("products") + count).alias("depth"), "taste")
+        .withColumn("chart", _own_and_common_chart())
+        .where("chart IS NOT NULL OR length < depth")
+        .select("customer_id", "chart", "depth")
+    )
+
+
 def _charts(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Each ``chart`` with all products that its customers bought, in ``place`` order by their number of buyers."""
     buyers = (

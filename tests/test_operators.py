@@ -106,6 +106,17 @@ def test_rows_are_divided_by_whether_their_key_is_listed(any_size, timeline):
         assert_same(operator(rows, keys), timeline_frame(any_size, expected))
 
 
+def test_keys_that_are_small_only_while_compressed_are_not_broadcast(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    rows = materialize(session.range(2000).select("id", F.lpad(F.col("id").cast("string"), 200, "0").alias("key")))
+    keys = materialize(rows.where("id < 1000").select("key"))
+    divided = [having_keys(rows, keys), having_keys(rows, keys, may_be_hot=False), lacking_keys(rows, keys)]
+    for found, first in zip(divided, (0, 0, 1000), strict=True):
+        assert all("_word" in step for step in plan_of(found).splitlines() if "BroadcastHashJoin" in step)
+        assert rows_of(found, "id") == [(number,) for number in range(first, first + 1000)]
+    assert "_word" not in plan_of(having_keys(rows, materialize(keys.limit(300))))
+
+
 def test_the_pairs_of_a_large_group_are_all_listed(as_if_large):
     members = frame(as_if_large, [*[(1, n) for n in range(40)], (2, 39), (2, 50), (3, 6), (3, 61)], "group int, id int")
     links = frame(as_if_large, [(1, 1), (2, 1)], "group_a int, group_b int")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lane, lanes_needed
-from tillhouse.session import estimated_bytes, fits_broadcast
+from tillhouse.session import estimated_bytes, fits_broadcast, fits_broadcast_unpacked
 
 # A sieve of keys has so many 64-bit words: as many bytes as the keys themselves, but at most 8 MB.
 _MIN_SIEVE_WORDS, _MAX_SIEVE_WORDS = 1 << 8, 1 << 20
@@ -22,6 +22,7 @@ def spread_join(
     nulls_match: bool = False,
     skewed_like: DataFrame | None = None,
     scatter_by: Sequence[str] = (),
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``other``, without sending any key's rows to one task.
 
@@ -33,6 +34,7 @@ def spread_join(
     ``skewed_like`` a stored table that has the same keys about as often, such as the one they come from.
     The rows of one input partition stay together unless they differ in ``scatter_by``. Name such columns in a
     chain of joins, where partitions would otherwise clump more with each step.
+    Turn ``may_broadcast`` off if ``other`` is known to be larger than Spark takes it to be.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Keys must have the same types on both sides.
     """
@@ -41,7 +43,9 @@ def spread_join(
         raise TypeError(f"the keys {differing} have different types on the two sides, so their hashes would differ")
 
     join = null_safe_join if nulls_match else DataFrame.join
-    if fits_broadcast(other):
+    if not may_broadcast:
+        other = other.hint("merge")
+    elif fits_broadcast(other):
         return join(rows, F.broadcast(other), list(on), how)
     if how == "inner" and fits_broadcast(rows):
         # Spark would broadcast them instead, on an estimate that does not see how far an explode multiplies them.
@@ -72,20 +76,20 @@ def having_keys(rows: DataFrame, keys: DataFrame, may_be_hot: bool = True) -> Da
     If the keys are too many to broadcast, a sieve still keeps most other rows out of the shuffle. Hot keys are
     searched for, which takes a pass over ``rows``, unless none ``may_be_hot``.
     """
-    if fits_broadcast(keys):
+    if fits_broadcast_unpacked(keys):
         return null_safe_join(rows, F.broadcast(keys), keys.columns, "semi")
     passed, _ = _sifted(rows, keys)
     if may_be_hot:
-        return spread_join(passed, keys.distinct(), keys.columns, "semi", nulls_match=True)
-    return hash_first_join(passed, keys.distinct(), "semi")
+        return spread_join(passed, keys.distinct(), keys.columns, "semi", nulls_match=True, may_broadcast=False)
+    return hash_first_join(passed, keys.distinct().hint("merge"), "semi")
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that :func:`having_keys` leaves out. Those that the sieve rejects are not shuffled."""
-    if fits_broadcast(keys):
+    if fits_broadcast_unpacked(keys):
         return null_safe_join(rows, F.broadcast(keys), keys.columns, "anti")
     passed, rejected = _sifted(rows, keys)
-    return rejected.union(hash_first_join(passed, keys, "anti"))
+    return rejected.union(hash_first_join(passed, keys.distinct().hint("merge"), "anti"))
 
 
 def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

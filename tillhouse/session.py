@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Results never depend on these settings; they only make the jobs cheaper.
 SETTINGS = {
@@ -37,6 +38,9 @@ SETTINGS = {
 # Stored rows unpack to many times their size, so a task that gets them through a shuffle takes about so many bytes.
 TASK_BYTES = 8 << 20
 
+# Rows that would fit a broadcast at so many times their estimate are not worth a job to measure them.
+_SAFE_MARGIN = 128
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`SETTINGS`, overridden by ``settings``. Leave ``master`` out under spark-submit."""
@@ -67,7 +71,20 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def fits_broadcast_unpacked(rows: DataFrame) -> bool:
+    """Like :func:`fits_broadcast`, but by the size of the values themselves, which may take a pass over ``rows``.
+
+    The planner goes by compressed files and takes all texts to be equally long, so it can be far too low.
+    """
+    estimate, limit = estimated_bytes(rows), _broadcast_limit(rows.sparkSession)
+    if estimate > limit or estimate * _SAFE_MARGIN <= limit:
+        return estimate <= limit
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)).cast("long"))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
@@ -78,3 +95,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

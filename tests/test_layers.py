@@ -7,21 +7,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    AS_IF_LARGE,
     assert_same,
     customer,
     customers,
     files_under,
+    largest_task_share,
     order,
     orders,
     plan_of,
     rows_of,
+    session_with,
     stated,
+    watching_writes,
 )
 from tillhouse.errors import DataCheckError
 from tillhouse.plans import bronze, export, gold, queries, silver, star
 from tillhouse.plans.refresh import TABLES, refresh, refresh_status
 from tillhouse.rules import CUSTOMERS, ORDERS, OrderRules, RuleSet
 from tillhouse.schemas import LOAD_TIME
+from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -93,6 +98,18 @@ class TestGold:
         assert plan.count("Exchange hashpartitioning") == 1
         assert "payment_method" not in plan and "email" not in plan
 
+    @pytest.mark.parametrize(("products", "shuffles"), [(500, 2), (1, 3)], ids=["busy buyer", "busy group"])
+    def test_sums_and_buyers_share_a_shuffle_unless_one_group_is_hot(self, spark, products, shuffles):
+        large = session_with(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"})
+        busy = [order(f"O{n}", product_id=f"P{n % products}") for n in range(1000)]
+        others = [order(f"X{n}", customer_id=f"C{n}" if n else None, product_id="X") for n in range(50)]
+        sales = materialize(ORDERS.clean(orders(large, *busy, *others)))
+        buyers = materialize(CUSTOMERS.clean(customers(large, customer("C1"), customer("C2"))))
+        fact = gold.sales_fact(sales, buyers)
+        assert plan_of(fact).count("Exchange hashpartitioning") == shuffles
+        assert largest_task_share(fact) < 0.4
+        assert_same(fact, gold.describe_sales(gold.summed_sales(sales), buyers).select(fact.columns))
+
     def test_only_an_exact_id_finds_its_customer(self, spark):
         buyers = ["C1", " C1", "c1", None]
         sales = ORDERS.clean(orders(spark, *[order(f"O{n}", customer_id=buyer) for n, buyer in enumerate(buyers)]))
@@ -171,6 +188,13 @@ class TestExport:
         assert {path.parent.name for path in files_under(tmp_path / "sales")} == {"period=undated"}
         assert_same(spark.read.csv(str(tmp_path / "manifest"), manifest.schema, header=True), manifest)
 
+    def test_the_rows_reach_their_files_without_a_shuffle(self, fact, tmp_path):
+        stored, written = materialize(fact), []
+        with watching_writes(written.append):
+            export.export_by_month(stored, str(tmp_path))
+        [sales] = [rows for rows in written if "period" in rows.columns]
+        assert "Exchange" not in plan_of(sales)
+
     def test_files_that_read_back_differently_get_no_manifest(self, spark, fact, tmp_path, monkeypatch):
         monkeypatch.setitem(export.DIALECT, "ignoreLeadingWhiteSpace", "true")
         with pytest.raises(DataCheckError, match="do not read back"):

@@ -109,7 +109,7 @@ class SalesFact(DerivedTable):
         return self.table.read().select(*gold.FACT_KEYS, *gold.FACT_MEASURES)
 
     def _build(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
-        return gold.describe_sales(gold.summed_sales(orders), customers, skewed_like=orders)
+        return gold.sum_and_describe(orders, customers)
 
     def _update(self, orders: Advance, customers: Advance) -> DataFrame:
         _, groups, buyers = concurrently(

@@ -25,8 +25,14 @@ def lanes_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
     Sizes are estimated now, in one pass over the key columns. At most two keys per task can be hot, which bounds
     what is collected. Lanes only choose the route that a row takes, so a wrong guess cannot change a result.
     """
-    key_hash, tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
-    hashes = rows.select(key_hash.alias("hash"))
+    key_hash, hot = F.xxhash64(*keys), hot_keys(rows, keys)
+    return F.coalesce(*[F.when(key_hash.isin(values), lanes) for lanes, values in hot.items()], F.lit(1))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the number of lanes they need. See :func:`lanes_needed`."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
     share = min(max(_LEAST_BYTES_INSPECTED / max(estimated_bytes(hashes), 1), _LEAST_SHARE_INSPECTED), 1.0)
     seen = hashes.sample(share, seed=0).rollup("hash").count()
     largest = dict(seen.orderBy(F.desc("count"), "hash").take(int(tasks / _HOT_SHARE) + 1))
@@ -36,7 +42,7 @@ def lanes_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
     for value, count in largest.items():
         if count - 3 * math.sqrt(count) > _HOT_SHARE * fair_share:
             hot[1 << math.ceil(math.log2(_LANES_PER_TASK * count / fair_share))].append(value)
-    return F.coalesce(*[F.when(key_hash.isin(values), lanes) for lanes, values in hot.items()], F.lit(1))
+    return hot
 
 
 def lane(lanes: Column, columns: Sequence[str] = ()) -> Column:

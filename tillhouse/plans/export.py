@@ -36,8 +36,8 @@ def export_by_month(fact: DataFrame, destination: str) -> DataFrame:
     _write_csv(expected.drop("checksum").limit(0), manifest_path)
 
     period = F.coalesce(F.date_format(F.make_date("Year", "Month", F.lit(1)), "yyyy-MM"), F.lit("undated"))
-    by_month = fact.withColumn("period", period).hint("rebalance", "period")
-    _write_csv(by_month, f"{destination}/sales", "period")
+    # Each task writes its own file to a month's folder, so no row is shuffled.
+    _write_csv(fact.withColumn("period", period), f"{destination}/sales", "period")
 
     found = materialize(_control_totals(read_export(spark, destination, fact.schema)))
     evidence = ["Year", "Month", "row_count", "checksum"]

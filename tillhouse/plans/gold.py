@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import named
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.skew import hot_keys, lanes_needed
+from tillhouse.session import fits_broadcast
 from tillhouse.sources.warehouse import Warehouse
 
 DIM_CUSTOMER_COLUMNS = ("customer_id", "customer_name", "email", "city", "state", "loyalty_points", "status")
@@ -94,18 +96,34 @@ def enriched_sales(orders: DataFrame, customers: DataFrame, skewed_like: DataFra
 
 
 def sales_fact(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales summed by product, customer and day, with the buyer's attributes.
+    """Sales summed by product, customer and day, with the buyer's attributes."""
+    return sum_and_describe(orders, customers).select(*FACT_KEYS, *FACT_MEASURES)
 
-    Orders are summed before buyers are attached, so customer attributes never travel through the
-    aggregation's shuffle.
+
+def sum_and_describe(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`summed_sales` followed by :func:`describe_sales`, with one shuffle of the orders for both.
+
+    Buyers that are too many to broadcast meet their orders in the task that sums them. A busy buyer's groups are dealt
+    out to lanes. Only if a single group is too much for one task is it summed in parts first, at a second shuffle.
     """
-    return describe_sales(summed_sales(orders), customers, skewed_like=orders).select(*FACT_KEYS, *FACT_MEASURES)
+    buyers = customers.select("customer_id", *BUYER_COLUMNS)
+    if fits_broadcast(buyers) or hot_keys(orders, FACT_GRAIN):
+        return describe_sales(summed_sales(orders), customers, skewed_like=orders)
+
+    lanes, home = lanes_needed(orders, ["customer_id"]), ["_lane", "customer_id"]
+    dealt = orders.withColumn("_lane", F.pmod(F.xxhash64(*FACT_GRAIN), lanes))
+    copied = buyers.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # Mixed with the buyer's hash, the lane spares the join's sort from comparing the ids themselves.
+    mixed = F.xxhash64("customer_id").bitwiseXOR(F.col("_lane"))
+    dealt, copied = (side.withColumn("_lane", mixed) for side in (dealt, copied))
+    summed = summed_sales(dealt.repartition(*home), within=["_lane"])
+    return _with_derived_columns(summed.join(copied, home, "left").drop("_lane"))
 
 
-def summed_sales(orders: DataFrame) -> DataFrame:
+def summed_sales(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per row of the fact, the measures that need orders alone, and the ``row_count`` of orders behind them.
 
-    Silver order ids are unique, so a plain count of them is a distinct one.
+    Silver order ids are unique, so a plain count of them is a distinct one. Columns ``within`` are grouped by too.
     """
     measures = {
         "Total_revenue": F.sum("total_amount"),
@@ -116,13 +134,12 @@ def summed_sales(orders: DataFrame) -> DataFrame:
         "Min_price": F.min("unit_price"),
         "Max_price": F.max("unit_price"),
     }
-    return orders.groupBy(*FACT_GRAIN).agg(*named(measures), F.count("*").alias("row_count"))
+    return orders.groupBy(*within, *FACT_GRAIN).agg(*named(measures), F.count("*").alias("row_count"))
 
 
 def describe_sales(summed: DataFrame, customers: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add the fact's other columns to summed sales. A row has one buyer, whose points are therefore also their mean."""
-    described = with_calendar(with_buyer(summed, customers, skewed_like=skewed_like)).drop("Day")
-    return described.withColumn("Avg_loyalty_points", F.col("loyalty_points").cast("double"))
+    return _with_derived_columns(with_buyer(summed, customers, skewed_like=skewed_like))
 
 
 def sales_per_buyer(orders: DataFrame) -> DataFrame:
@@ -139,3 +156,7 @@ def publish_sales_fact(warehouse: Warehouse) -> DataFrame:
     """Replace ``gold_fact_sales`` from the two stored silver tables."""
     fact = sales_fact(warehouse.read("silver_orders"), warehouse.read("silver_customers"))
     return warehouse.write("gold_fact_sales", fact)
+
+
+def _with_derived_columns(sales: DataFrame) -> DataFrame:
+    return with_calendar(sales).drop("Day").withColumn("Avg_loyalty_points", F.col("loyalty_points").cast("double"))

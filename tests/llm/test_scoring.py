@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, lower_ascii, numbered, odd_rows, plain_words, prose
 from tests.support import assert_same, frame, plan_of, rows_of
-from tillhouse.llm import context_mixing
+from tillhouse.llm import context_mixing, hashed_contexts
 from tillhouse.llm.context_mixing import symbol_costs
 from tillhouse.llm.hashed_contexts import Alphabet, count_contexts, token_stream
 from tillhouse.llm.scoring import score_documents
@@ -91,6 +91,25 @@ def test_contexts_that_find_no_room_in_the_broadcast_still_predict(spark):
     assert max(crowded["context_bits_per_byte"].to_pylist()) < 1
 
 
+@pytest.mark.parametrize("size", [0, 1, 5, 3000])
+def test_fetched_cells_are_found_by_their_hash(size):
+    numbers = np.random.default_rng(size).integers(1, 1 << 64, 2 * size + 50, np.uint64)
+    numbers[0] = 0
+    index = hashed_contexts.CellIndex(numbers[:size], np.arange(size, dtype=np.uint32))
+    found, cells = index.find(numbers)
+    assert found.tolist() == cells.tolist() == list(range(size))
+
+
+def test_a_bundle_lists_all_its_sightings_and_copies_of_a_text_add_none():
+    streams = [token_stream(text) for text in (TRAINING_TEXT, b"", b"x" * 40, "Größe  7".encode())]
+    padded = [bytes(hashed_contexts.REACH) + ALPHABET.spell(stream + b" ") for stream in streams]
+    grams = np.concatenate([hashed_contexts._grams(np.frombuffer(text, np.uint8)) for text in padded])
+    expected = np.concatenate(hashed_contexts._sightings(grams))
+    once, often = (np.concatenate(list(hashed_contexts.sightings_in(streams * n, ALPHABET))) for n in (1, 5))
+    assert set(once.tolist()) == set(expected.tolist())
+    assert len(often) == len(once) < len(expected) / 4
+
+
 def test_a_frequent_token_too_long_to_broadcast_is_split_over_tasks(as_if_large):
     docs = documents(as_if_large, numbered(f"{'=' * 80} " * 20 + f"own{number}" for number in range(50)))
     scores = score_documents(docs, F.lit(False))

@@ -10,7 +10,8 @@ order in the highest four bits and zeros after it, which no word has, so no two
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.llm.tasks import Batches, map_groups, map_partitions, text_chunks
+from tillhouse.llm.tasks import Batches, map_groups, map_partitions, offsets_of, text_chunks
 from tillhouse.scratch import materialize
 from tillhouse.session import shuffle_partitions
 
@@ -41,6 +42,9 @@ _NO_CONTEXT = (1 << 64) - 1
 _MIN_SLOT_BITS = 16
 _SYMBOLS_AT_ONCE, _SIGHTINGS_AT_ONCE = 1 << 16, 1 << 21
 
+# Repeated words and grams are dropped within so much text before their contexts are asked for.
+_ASKED_BYTES = 10 << 20
+
 # The table has a shard for every so many bytes of the vocabulary.
 _SHARD_BYTES = 1 << 18
 
@@ -97,6 +101,35 @@ class Alphabet:
         return self._table.take(np.frombuffer(stream, np.uint8)).tobytes().translate(None, bytes([_NO_SYMBOL]))
 
 
+class CellIndex:
+    """The cells of distinct sightings, in the order of their hashes, whose first bits tell where to start looking.
+
+    A look-up thus touches memory a few times, where a binary search would some twenty times. The multiplier is odd,
+    so no two sightings share a hash.
+    """
+
+    def __init__(self, sightings: np.ndarray, cells: np.ndarray) -> None:
+        hashes, bits = sightings * _MULTIPLIER, len(sightings).bit_length() + 1
+        order = np.argsort(hashes)
+        self._hashes, self._cells, self._shift = hashes[order], cells[order], 64 - bits
+        sizes = np.bincount((self._hashes >> self._shift).view(np.int64), minlength=1 << bits)
+        self._starts = offsets_of(sizes).astype(np.min_scalar_type(len(hashes)))
+
+    def find(self, sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``sightings`` are listed, and their cells."""
+        if not len(self._hashes):
+            return np.empty(0, np.int64), self._cells
+        hashes = sightings * _MULTIPLIER
+        places = self._starts.take((hashes >> self._shift).view(np.int64), mode="clip").astype(np.int64)
+        places += self._hashes.take(places, mode="clip") < hashes
+        behind = np.flatnonzero(self._hashes.take(places, mode="clip") < hashes)
+        while len(behind := behind[places[behind] < len(self._hashes)]):
+            places[behind] += 1
+            behind = behind[self._hashes.take(places[behind], mode="clip") < hashes[behind]]
+        found = np.flatnonzero(self._hashes.take(places, mode="clip") == hashes)
+        return found, self._cells.take(places[found], mode="clip")
+
+
 @dataclass(frozen=True, eq=False)
 class ContextModel:
     """The context that owns each slot, and its 16 ``cells``: the log-odds of a symbol's four bits in one number.
@@ -108,8 +141,7 @@ class ContextModel:
     owners: np.ndarray
     cells: np.ndarray
     shards: DataFrame | None = None
-    fetched: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    fetched_cells: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint32))
+    fetched: CellIndex = CellIndex(np.empty(0, np.uint64), np.empty(0, np.uint32))
 
     def __reduce__(self) -> tuple:
         return _unpickled_model, (self.owners, self.cells)
@@ -117,8 +149,7 @@ class ContextModel:
     def completed_by(self, rare: pa.Table) -> "ContextModel":
         """This model with one bundle's rows of :func:`rare_cells`."""
         sightings, cells = _unpacked(rare["sightings"], np.uint64), _unpacked(rare["cells"], np.uint32)
-        order = np.argsort(sightings)
-        return replace(self, fetched=sightings[order], fetched_cells=cells[order])
+        return replace(self, fetched=CellIndex(sightings, cells))
 
     def predict(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each symbol from column :data:`REACH` on: packed log-odds by predictor, and a gate.
@@ -126,14 +157,14 @@ class ContextModel:
         The log-odds are in :data:`LOGIT_STEPS`, and those of the bits that the symbol really has. The gate has
         a bit for each predictor that knows its context; what the others say means nothing.
         """
-        grams, current = _grams(symbols), symbols[:, REACH:].ravel()
+        grams = _grams(symbols)
         cells, gates = np.empty((PREDICTORS, grams.size), np.uint32), np.zeros(grams.size, np.uint8)
         for predictor, sightings in enumerate(_sightings(grams.ravel())):
-            slots, is_known = self.locate(sightings)
-            self.cells.take(slots << 4 | current, out=cells[predictor], mode="clip")
-            others = np.flatnonzero(~is_known)
-            found, places = _search(self.fetched, sightings[others])
-            cells[predictor, others[found]], is_known[others[found]] = self.fetched_cells[places], True
+            if predictor < len(self._listed):
+                places = (sightings & (16 << 4 * ORDERS[predictor]) - 1).view(np.int64)
+                cells[predictor], is_known = (column.take(places, mode="clip") for column in self._listed[predictor])
+            else:
+                cells[predictor], is_known = self._look_up(sightings)
             gates += is_known.view(np.uint8) * np.uint8(1 << predictor)
         return cells.reshape(PREDICTORS, *grams.shape), gates.reshape(grams.shape)
 
@@ -143,6 +174,21 @@ class ContextModel:
         slots = _slots(contexts, len(self.owners))
         return slots, self.owners.take(slots, mode="clip") == contexts
 
+    @cached_property
+    def _listed(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The :meth:`_look_up` of every possible sighting of the lower orders, which are far fewer than their uses."""
+        return [self._look_up(_of_order(np.arange(16 << 4 * order, dtype=np.uint64), order)) for order in ORDERS[:-1]]
+
+    def _look_up(self, sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each sighting, and whether its context is known."""
+        slots, is_known = self.locate(sightings)
+        cells = self.cells.take(slots << 4 | (sightings & 15).view(np.int64), mode="clip")
+        others = np.flatnonzero(~is_known)
+        found, fetched = self.fetched.find(sightings[others])
+        found = others[found]
+        cells[found], is_known[found] = fetched, True
+        return cells, is_known
+
 
 def count_contexts(
     texts: DataFrame, alphabet: Alphabet, slot_bits: int, tokens: DataFrame | None = None
@@ -161,19 +207,15 @@ def count_contexts(
 
     def count_orders(batches: Batches) -> Iterator[list]:
         def tally(chunk: pa.RecordBatch) -> Tally:
-            parts = [grams.astype(np.uint32) for grams in _text_grams(chunk, alphabet)]
-            longest, times = np.unique(np.concatenate(parts) & (16 << 4 * max(ORDERS)) - 1, return_counts=True)
-            is_padding = longest & 255 == 0
-            return longest[~is_padding], times[~is_padding]
+            return _longest_grams([token_stream(text.as_py()) for text in chunk["text"]], alphabet)
 
         for longest, times in _merged(map(tally, text_chunks(batches))):
-            for order in ORDERS:
-                yield _by_shard(shards, *_added_up(_of_order(longest.astype(np.uint64), order), times))
+            for of_order in _order_tallies(longest, times):
+                yield _by_shard(shards, *of_order)
 
     def count_words(batches: Batches) -> Iterator[list]:
         def tally(chunk: pa.RecordBatch) -> Tally:
-            spelled = alphabet.spell(b" ".join([*chunk["text"].to_numpy(zero_copy_only=False), b""]))
-            symbols = np.frombuffer(bytes(REACH) + spelled, np.uint8)
+            symbols = _word_symbols(chunk["text"], alphabet)
             lengths = np.diff(np.flatnonzero(symbols[REACH - 1 :] == 0))
             return _added_up(_of_word(_grams(symbols)), np.repeat(chunk["count"].to_numpy(), lengths))
 
@@ -209,16 +251,15 @@ def count_contexts(
 def rare_cells(texts: DataFrame, alphabet: Alphabet, model: Broadcast, table: DataFrame) -> DataFrame:
     """For each ``bundle`` of texts, its ``sightings`` that only the model's sharded ``table`` knows, with ``cells``.
 
-    A bundle asks for a sighting once, however often it holds it, so no shard is hot.
+    A bundle looks up and asks for a sighting once, however often it holds it, so no shard is hot.
     """
     shards = table.agg(F.max("shards")).first()[0] or 1
 
     def ask(bundle: pa.Table) -> Iterator[list]:
         wanted = [
             sightings[~model.value.locate(sightings)[1]]
-            for chunk in text_chunks(bundle.to_batches())
-            for grams in _text_grams(chunk, alphabet)
-            for sightings in _sightings(grams)
+            for chunk in text_chunks(bundle.to_batches(), _ASKED_BYTES)
+            for sightings in sightings_in([token_stream(text.as_py()) for text in chunk["text"]], alphabet)
         ]
         wanted = np.sort(np.concatenate(wanted))
         asked, sightings = _by_shard(shards, wanted[_run_starts(wanted)])
@@ -243,23 +284,57 @@ def rare_cells(texts: DataFrame, alphabet: Alphabet, model: Broadcast, table: Da
     return map_partitions(met, answer, "bundle long, sightings binary, cells binary")
 
 
+def sightings_in(streams: Sequence[bytes], alphabet: Alphabet) -> Iterator[np.ndarray]:
+    """All sightings of the streams and the space after each. They come from distinct grams and words, so few repeat."""
+    for sightings, _ in _order_tallies(*_longest_grams(streams, alphabet)):
+        yield sightings
+    for symbols in _stretches(_word_symbols(split_tokens(streams)[0].unique(), alphabet)):
+        yield _of_word(_grams(symbols))
+
+
 def _unpickled_model(owners: np.ndarray, cells: np.ndarray) -> ContextModel:
     """NumPy asks for huge pages for arrays of its own, but not for unpickled ones. Random access needs them."""
     return ContextModel(owners.copy(), cells.copy())
 
 
-def _text_grams(chunk: pa.RecordBatch, alphabet: Alphabet) -> Iterator[np.ndarray]:
-    """The grams of all texts, some at a time. Zeros part the texts, so zero after zero is padding."""
-    spelled = (alphabet.spell(token_stream(text.as_py())) for text in chunk["text"])
-    symbols = np.frombuffer(bytes(max(ORDERS)).join([bytes(REACH), *spelled, b""]), np.uint8)
+def _longest_grams(streams: Sequence[bytes], alphabet: Alphabet) -> Tally:
+    """Every symbol with those of the highest order before it. Zeros part the texts, so zero after zero is padding."""
+    spelled = bytes(max(ORDERS)).join([bytes(REACH), *map(alphabet.spell, streams), b""])
+    grams = np.concatenate([_grams(symbols, width=4) for symbols in _stretches(np.frombuffer(spelled, np.uint8))])
+    grams &= (16 << 4 * max(ORDERS)) - 1
+    grams.sort()
+    starts = _run_starts(grams)
+    longest, times = grams[starts], np.diff(starts, append=len(grams))
+    is_text = longest & 255 != 0
+    return longest[is_text], times[is_text]
+
+
+def _order_tallies(grams: np.ndarray, times: np.ndarray) -> Iterator[Tally]:
+    """The tally of each order, from the :func:`_longest_grams`. Shorter grams are few enough to count in an array."""
+    for order in reversed(ORDERS):
+        if order < max(ORDERS):
+            totals = np.bincount(grams & (16 << 4 * order) - 1, times)
+            grams = np.flatnonzero(totals)
+            times = totals[grams].astype(np.int64)
+        yield _of_order(grams.astype(np.uint64), order), times
+
+
+def _word_symbols(words: pa.Array, alphabet: Alphabet) -> np.ndarray:
+    """:data:`REACH` zeros, then the symbols of the words, each followed by a space."""
+    spelled = alphabet.spell(b" ".join([*words.to_numpy(zero_copy_only=False), b""]))
+    return np.frombuffer(bytes(REACH) + spelled, np.uint8)
+
+
+def _stretches(symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """The symbols from place :data:`REACH` on, some at a time, each stretch led by so many before it."""
     for start in range(REACH, len(symbols), _SYMBOLS_AT_ONCE):
-        yield _grams(symbols[start - REACH : start + _SYMBOLS_AT_ONCE])
+        yield symbols[start - REACH : start + _SYMBOLS_AT_ONCE]
 
 
-def _grams(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol from place :data:`REACH` on and those before it as one number, the latest in the lowest bits."""
-    grams = symbols
-    for size in (1, 2, 4, 8):
+def _grams(symbols: np.ndarray, width: int = 8) -> np.ndarray:
+    """Each symbol from place :data:`REACH` on and those before it in ``width`` bytes, the latest in the lowest bits."""
+    grams = symbols[..., REACH + 1 - 2 * width :]
+    for size in (1, 2, 4, 8)[: width.bit_length()]:
         grams = grams.astype(f"u{size}", copy=False)
         grams = grams[..., :-size] << 4 * size | grams[..., size:]
     return grams

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -68,6 +69,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def hash_shuffle_tasks(rows: DataFrame) -> list[int]:
+    """The number of tasks of each shuffle by hash in the plan, the last shuffle first."""
+    return [int(tasks) for tasks in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan_of(rows))]
+
+
 @contextmanager
 def watching_writes(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
     """Show ``inspect`` every DataFrame that is about to be written."""

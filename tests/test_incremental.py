@@ -12,6 +12,7 @@ from tests.support import (
     customer,
     customers,
     files_under,
+    hash_shuffle_tasks,
     load_time,
     order,
     orders,
@@ -28,6 +29,8 @@ from tillhouse.incremental.history import CustomerHistory
 from tillhouse.incremental.silver import MergedSilver
 from tillhouse.plans import gold
 from tillhouse.rules import CUSTOMERS, ORDERS, RuleSet
+from tillhouse.scratch import materialize
+from tillhouse.session import input_bytes
 from tillhouse.sources import keyed_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -240,3 +243,28 @@ def test_months_are_restated_from_ranges_that_several_tasks_wrote(spark, warehou
         (date(2024, 2, 1), 400, 398, 8000.0, 7960.0),
         (date(2024, 3, 1), 0, 2, 0.0, 40.0),
     ]
+
+
+@pytest.fixture
+def outgrown(as_if_large, tmp_path, monkeypatch):
+    """An empty warehouse, a first load and a feed. Each of the two is worth about 12 tasks in a session that has 3."""
+    first = [order(name) for name in (None, *[f"O{number}" for number in range(600)])]
+    moved = [order(f"O{number}", 1, order_date="2024-03-01") for number in range(100, 700)]
+    others = [order(None, 1, quantity="5"), order("O0", 1, quantity="-1"), order("O1", -1, quantity="9"), order("O2")]
+    landed, feed = (materialize(orders(as_if_large, *rows).coalesce(1)) for rows in (first, moved + others))
+    monkeypatch.setattr("tillhouse.session.TASK_BYTES", input_bytes(landed) // 12)
+    return Warehouse(as_if_large, str(tmp_path)), landed, feed
+
+
+def test_a_merge_gets_tasks_by_the_size_of_its_input(outgrown):
+    warehouse, landed, feed = outgrown
+    silver, shuffles = MergedSilver(warehouse, ORDERS), []
+    with watching_writes(lambda rows: shuffles.append(hash_shuffle_tasks(rows))):
+        silver.merge(landed)
+        silver.merge(feed)
+    shuffles.append(hash_shuffle_tasks(silver.read()))
+    # The first load picks versions. The feed also joins two sides and settles rivals, and a read joins and picks.
+    assert [sum(tasks >= 12 for tasks in plan) for plan in shuffles] == [1, 4, 3]
+    assert rows_of_largest_file(silver.read(0)) < 100
+    assert rows_of_largest_file(silver.table.changes(0, 1)) < 200
+    assert_same(silver.read(), ORDERS.finish(ORDERS.flag_latest(landed.union(feed)).where("chosen")))

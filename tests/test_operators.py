@@ -17,18 +17,20 @@ from tests.support import (
     plan_of,
     rows_of,
     session_with,
+    shuffled_rows,
     watching_writes,
 )
 from tillhouse.operators import ordered
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.days import as_of_day, fill_days
-from tillhouse.operators.dedup import flag_first, keep_first
+from tillhouse.operators.dedup import flag_first, keep_first, spread_keep_first
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import having_keys, lacking_keys, narrowed_to, null_safe_join, spread_join
 from tillhouse.operators.pairs import member_pairs
 from tillhouse.operators.similarity import similar_texts
 from tillhouse.operators.skew import lanes_needed
 from tillhouse.scratch import materialize
+from tillhouse.session import input_bytes
 
 
 @pytest.fixture
@@ -300,3 +302,13 @@ def test_similar_texts_finds_every_close_pair(spark, chance, max_edits, crowded)
     distances = [(1, one, other, edit_distance(one, other)) for one, other in combinations(texts, 2)]
     found = similar_texts(rows, ["block"], "name", max_edits, crowded)
     assert rows_of(found) == [pair for pair in distances if pair[-1] <= max_edits]
+
+
+def test_first_rows_get_tasks_by_their_size_and_a_hot_key_is_cut_before_the_shuffle(spark, monkeypatch):
+    session = session_with(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    rows = session.range(0, 30_000, numPartitions=4).selectExpr("IF(id % 3 > 0, id, NULL) AS key", "id")
+    monkeypatch.setattr("tillhouse.session.TASK_BYTES", input_bytes(rows) // 16)
+    first = spread_keep_first(rows, ["key"], [F.desc("id")])
+    assert largest_task_share(first) < 0.1
+    assert shuffled_rows(first) < 20_010
+    assert_same(first, keep_first(rows, ["key"], [F.desc("id")]))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.rules import Rules
+from tillhouse.session import shuffle_tasks, spread_by
 from tillhouse.sources.keyed_table import SIGN, KeyedTable, signed
 from tillhouse.sources.warehouse import Warehouse
 
@@ -39,6 +40,7 @@ class MergedSilver:
         # A key has two rows here at most. The stored one is signed -1, so it wins against its own copy.
         contest = Window.partitionBy(rules.key).orderBy(*rules.precedence(self._raw_text), SIGN)
         rivals = signed(removed=self.table.read(keys_in=rules.prepare(bronze)), added=incoming)
+        rivals = spread_by(rivals, [rules.key], shuffle_tasks(bronze))
         self.table.commit(rivals.withColumn("winner", F.first(SIGN).over(contest)).where("winner > 0").drop("winner"))
 
     def read(self, version: int | None = None, keys_in: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import lane, lanes_needed
+from tillhouse.operators.skew import hot_keys, lane, lanes_needed
+from tillhouse.session import shuffle_partitions, shuffle_tasks, spread_by
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
@@ -24,6 +25,19 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def spread_keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The rows of :func:`keep_first`, in as many tasks as the size of ``rows`` calls for.
+
+    Spark drops no rows ahead of a shuffle into a chosen number of tasks, so hot keys are cut to one row before it.
+    Large ``rows`` are therefore read more than once; pass a stored table.
+    """
+    tasks = shuffle_tasks(rows)
+    if tasks > shuffle_partitions(rows.sparkSession) and (hot := hot_keys(rows, keys, tasks)):
+        is_hot = F.xxhash64(*keys).isin([value for values in hot.values() for value in values])
+        rows = rows.where(~is_hot).union(keep_first(rows.where(is_hot), keys, order))
+    return keep_first(spread_by(rows, keys, tasks), keys, order)
+
+
 def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
     """All rows, with column ``flag`` true on exactly one row per key: the one :func:`keep_first` keeps.
 

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lane, lanes_needed
-from tillhouse.session import estimated_bytes, fits_broadcast, fits_broadcast_unpacked
+from tillhouse.session import (
+    estimated_bytes,
+    fits_broadcast,
+    fits_broadcast_unpacked,
+    shuffle_partitions,
+    shuffle_tasks,
+)
 
 # A sieve of keys has so many 64-bit words: as many bytes as the keys themselves, but at most 8 MB.
 _MIN_SIEVE_WORDS, _MAX_SIEVE_WORDS = 1 << 8, 1 << 20
@@ -81,7 +87,7 @@ def having_keys(rows: DataFrame, keys: DataFrame, may_be_hot: bool = True) -> Da
     passed, _ = _sifted(rows, keys)
     if may_be_hot:
         return spread_join(passed, keys.distinct(), keys.columns, "semi", nulls_match=True, may_broadcast=False)
-    return hash_first_join(passed, keys.distinct().hint("merge"), "semi")
+    return _sized_join(passed, keys, "semi")
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if fits_broadcast_unpacked(keys):
         return null_safe_join(rows, F.broadcast(keys), keys.columns, "anti")
     passed, rejected = _sifted(rows, keys)
-    return rejected.union(hash_first_join(passed, keys.distinct().hint("merge"), "anti"))
+    return rejected.union(_sized_join(passed, keys, "anti"))
 
 
 def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -124,6 +130,17 @@ def stack(column: str, /, **tables: DataFrame) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
 
 
+def _sized_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A null-safe semi or anti join with tasks enough for all input of ``rows``, as a full sieve holds nothing back."""
+    tasks, keys = shuffle_tasks(rows), keys.distinct()
+    if tasks <= shuffle_partitions(rows.sparkSession):
+        return hash_first_join(rows, keys.hint("merge"), how)
+    # Within a struct null equals null, and a join on plain equality keeps the partitions that it is given.
+    marks = {"_hash": F.xxhash64(*keys.columns), "_key": F.struct(*keys.columns)}
+    marked, wanted = (side.withColumns(marks).repartition(tasks, *marks) for side in (rows, keys))
+    return marked.join(wanted.hint("merge"), list(marks), how).select(rows.columns)
+
+
 def _sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the ``keys`` and those that cannot, by a broadcast bitmap of bounded size."""
     size = min(max(estimated_bytes(keys) // 8, _MIN_SIEVE_WORDS), _MAX_SIEVE_WORDS)

@@ -29,9 +29,12 @@ def lanes_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(key_hash.isin(values), lanes) for lanes, values in hot.items()], F.lit(1))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
-    """The hashes of the hot keys, by the number of lanes they need. See :func:`lanes_needed`."""
-    tasks = shuffle_partitions(rows.sparkSession)
+def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the number of lanes they need. See :func:`lanes_needed`.
+
+    Name the ``tasks`` that will share the rows if their number is not the session's.
+    """
+    tasks = tasks or shuffle_partitions(rows.sparkSession)
     hashes = rows.select(F.xxhash64(*keys).alias("hash"))
     share = min(max(_LEAST_BYTES_INSPECTED / max(estimated_bytes(hashes), 1), _LEAST_SHARE_INSPECTED), 1.0)
     seen = hashes.sample(share, seed=0).rollup("hash").count()

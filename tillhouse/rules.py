@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DATE_LAYOUTS, check_layouts, parse_date
 from tillhouse.functions.numbers import digits_to_int, line_total, to_double, to_integer, to_price
 from tillhouse.functions.text import is_email, is_missing, recode, tidy
-from tillhouse.operators.dedup import flag_first, keep_first
+from tillhouse.operators.dedup import flag_first, keep_first, spread_keep_first
 from tillhouse.schemas import CUSTOMER_FIELDS, LOAD_TIME, ORDER_FIELDS
 
 # Upper-cased category spellings and the standard category each stands for.
@@ -94,7 +94,7 @@ class Rules(ABC):
 
     def latest(self, bronze: DataFrame) -> DataFrame:
         """The chosen version of each key, not yet judged or converted. All null keys count as one."""
-        return keep_first(self.prepare(bronze), [self.key], self.precedence())
+        return spread_keep_first(self.prepare(bronze), [self.key], self.precedence())
 
     def latest_per_load(self, bronze: DataFrame) -> DataFrame:
         """The chosen version of each key within each load: the key's timeline."""

@@ -1,7 +1,7 @@
 """Starting a Spark session that suits these jobs, asking it about sizes, and keeping it busy."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -41,6 +41,9 @@ TASK_BYTES = 8 << 20
 # Rows that would fit a broadcast at so many times their estimate are not worth a job to measure them.
 _SAFE_MARGIN = 128
 
+# Spark gives sizes beyond this when it does not know.
+_NO_GUESS = 1 << 50
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`SETTINGS`, overridden by ``settings``. Leave ``master`` out under spark-submit."""
@@ -58,15 +61,32 @@ def tasks_for(stored_bytes: float) -> int:
     return max(math.ceil(stored_bytes / TASK_BYTES), 1)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks a shuffle of ``rows`` needs, going by their :func:`input_bytes`; the session's number at least."""
+    return max(tasks_for(input_bytes(rows)), shuffle_partitions(rows.sparkSession))
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Give the next window, aggregate or join on ``keys`` so many ``tasks``, if the session would give it fewer.
+
+    This takes the place of that step's own shuffle. All rows of a key go to one task, so no key may be hot.
+    """
+    return rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects ``rows`` to have. No job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` are computed from. Unlike :func:`estimated_bytes`, no join inflates it."""
+    """The size of all that ``rows`` are computed from; 0 if it is unknown.
+
+    Unlike :func:`estimated_bytes`, no join inflates it.
+    """
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return size if size < _NO_GUESS else 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

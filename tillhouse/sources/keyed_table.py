@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.arrays import count_at_most
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import having_keys, lacking_keys, union_all
-from tillhouse.session import input_bytes, tasks_for
+from tillhouse.session import input_bytes, shuffle_tasks, spread_by, tasks_for
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.warehouse import Warehouse
 
@@ -30,8 +30,6 @@ VERSIONS_KEPT = 100
 
 _RANGE, _VERSION = "key_range", "_version"
 _SORTED_CHARS = 64
-# Spark gives sizes beyond this when it does not know.
-_NO_GUESS = 1 << 50
 
 
 def signed(removed: DataFrame, added: DataFrame) -> DataFrame:
@@ -92,8 +90,7 @@ class KeyedTable:
         last = self.version
         if last is None:
             rows = rows.where(F.col(SIGN) > 0).drop(SIGN)
-            guess = input_bytes(rows)
-            self._rewrite(0, rows, guess if guess < _NO_GUESS else 0, [_Range("", {}, {})], {0}, progress or {})
+            self._rewrite(0, rows, input_bytes(rows), [_Range("", {}, {})], {0}, progress or {})
             self._compact(0, _Range.is_oversized)
             return
 
@@ -144,8 +141,10 @@ class KeyedTable:
         changes = [path for entry in ranges for path in entry.changes]
 
         def newest(rows: DataFrame) -> DataFrame:
-            latest = keep_first(rows, self.keys, [F.desc(_VERSION), F.desc(SIGN)]) if changes else rows
-            return latest.where(~F.col(SIGN).eqNullSafe(-1))
+            if changes:
+                spread = spread_by(rows, self.keys, shuffle_tasks(rows))
+                rows = keep_first(spread, self.keys, [F.desc(_VERSION), F.desc(SIGN)])
+            return rows.where(~F.col(SIGN).eqNullSafe(-1))
 
         if wanted is not None:
             rows = newest(having_keys(self._scan(snapshots + changes), wanted, may_be_hot=wanted.columns != self.keys))

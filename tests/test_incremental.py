@@ -268,3 +268,20 @@ def test_a_merge_gets_tasks_by_the_size_of_its_input(outgrown):
     assert rows_of_largest_file(silver.read(0)) < 100
     assert rows_of_largest_file(silver.table.changes(0, 1)) < 200
     assert_same(silver.read(), ORDERS.finish(ORDERS.flag_latest(landed.union(feed)).where("chosen")))
+
+
+def test_a_restatement_gets_tasks_by_the_size_of_the_changes(outgrown, monkeypatch):
+    warehouse, landed, feed = outgrown
+    monkeypatch.setattr("tillhouse.session.TASK_BYTES", input_bytes(landed))
+    silver = MergedSilver(warehouse, ORDERS)
+    silver.merge(landed)
+    restatement.publish_by_month(warehouse, silver.read())
+    silver.merge(feed)
+    step = silver.since(0)
+    monkeypatch.setattr("tillhouse.session.TASK_BYTES", input_bytes(step.movements()) // 8 + 1)
+    assert hash_shuffle_tasks(step.changes(["order_date"])) == [8]
+    assert rows_of(restatement.restate(warehouse, step)) == [
+        (date(2024, 2, 1), 601, 100, 12020.0, 2030.0),
+        (date(2024, 3, 1), 0, 600, 0.0, 12000.0),
+    ]
+    assert_same(warehouse.read(restatement.TABLE).drop(restatement.MONTH), silver.read())

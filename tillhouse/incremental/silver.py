@@ -73,5 +73,6 @@ class Advance:
 
     def changes(self, columns: Sequence[str]) -> DataFrame:
         """The key and ``columns`` of the rows that differ in them: ``sign`` -1 as they were, +1 as they are."""
-        net = self.movements().groupBy(self.silver.rules.key, *columns).agg(F.sum(SIGN).alias(SIGN))
+        key, moved = self.silver.rules.key, self.movements()
+        net = spread_by(moved, [key], shuffle_tasks(moved)).groupBy(key, *columns).agg(F.sum(SIGN).alias(SIGN))
         return net.where(F.col(SIGN) != 0)
